@@ -2,5 +2,5 @@
 
 Most functions here take and return Spark SQL text, for ``selectExpr``, ``where`` and ``expr``.
 Geometry formulas read best that way, and each reaches the JVM in one call instead of hundreds.
-Only column names and numbers are ever put into the text, never names that come from the data.
+Values enter the text only through ``double`` and ``text``, so no name in the data can alter it.
 """

@@ -1,5 +1,8 @@
 """Small formulas that are not about geometry."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,24 @@ def double(number: float) -> Sql:
     return f"{float(number)!r}D"
 
 
+def text(value: str) -> Sql:
+    """Any string as a literal. All but plain words are given as bytes, which need no escaping."""
+    if re.fullmatch(r"[\w ]*", value, re.ASCII):
+        return f"'{value}'"
+    return f"string(X'{value.encode().hex()}')"
+
+
+def texts(values: Iterable[str]) -> Sql:
+    """Strings as an array literal."""
+    return f"cast(array({', '.join(map(text, values))}) AS array<string>)"
+
+
+def one_of(column: Sql, values: Iterable[str]) -> Sql:
+    """Whether a column holds one of some strings, in a form that reaches the scan."""
+    listed = ", ".join(map(text, values))
+    return f"({column} IN ({listed}))" if listed else "false"
+
+
 def let(name: str, value: Sql, body: Sql) -> Sql:
     """Evaluate ``value`` once and make it known to ``body`` as ``name``.
 
@@ -38,6 +59,9 @@ def once(**columns: Sql) -> Sql:
     The optimizer would copy the expression of a plain column into the filter and so compute it
     twice. It cannot look through a generator.
     """
+    if len(columns) == 1:
+        [(name, value)] = columns.items()
+        return f"explode(array({value})) AS {name}"
     fields = ", ".join(f"'{name}', {value}" for name, value in columns.items())
     return f"inline(array(named_struct({fields})))"
 

@@ -74,26 +74,14 @@ def outline_area(edges: Sql) -> Sql:
     return let("base", f"get({edges}, 0).y0", summed)
 
 
-def area_in_box(edges: Sql, box: Box) -> Sql:
-    """Area of an outline's ground inside a box. Edges left or right of the box may be missing."""
-    left, right = f"greatest(e.start, {box.xmin})", f"least(e.stop, {box.xmax})"
-    top = f"({box.ymax} - {box.ymin})"
-    clipped = let(
-        "p",
-        height("e", left, box.ymin),
-        let("q", height("e", right, box.ymin), _mean_clamped("p", "q", top)),
-    )
-    return f"""aggregate({edges}, 0D,
-        (area, e) -> if(
-            greatest(e.y0, e.y1) <= {box.ymin} OR {left} >= {right}, area,
-            area + e.side * ({right} - {left})
-                          * if(least(e.y0, e.y1) >= {box.ymax}, {top}, {clipped})),
-        area -> CASE WHEN area < {double(RESIDUE_SHARE)} * {box.area} THEN 0D
-                     WHEN area > {double(1 - RESIDUE_SHARE)} * {box.area} THEN {box.area}
-                     ELSE area END)"""
-
-
-def _mean_clamped(p: Sql, q: Sql, top: Sql) -> Sql:
+def within_box(area: Sql, box: Box) -> Sql:
+    """An area summed inside a box, set to exactly none or all of it if only rounding differs."""
+    return f"""CASE WHEN {area} < {double(RESIDUE_SHARE)} * {box.area} THEN 0D
+                    WHEN {area} > {double(1 - RESIDUE_SHARE)} * {box.area} THEN {box.area}
+                    ELSE {area} END"""
+
+
+def mean_clamped(p: Sql, q: Sql, top: Sql) -> Sql:
     """Mean of a value that runs evenly from ``p`` to ``q`` but is held within 0 and ``top``."""
     low, high = f"greatest(least({p}, {q}), 0D)", f"least(greatest({p}, {q}), {top})"
     return f"""CASE
@@ -125,12 +113,12 @@ def heights_between(e: Sql, left: Sql, right: Sql) -> Sql:
 
 
 def length_in_box(e: Sql, box: Box) -> Sql:
-    """Length of the part of a whole edge that lies in a box, border included."""
+    """Length of a whole edge in a box that it touches, border included."""
     enter_x, leave_x = _passage(f"{e}.x0", f"{e}.x1", box.xmin, box.xmax)
     enter_y, leave_y = _passage(f"{e}.y0", f"{e}.y1", box.ymin, box.ymax)
     share = f"greatest(least({leave_x}, {leave_y}, 1D) - greatest({enter_x}, {enter_y}, 0D), 0D)"
     length = norm(f"{e}.x1 - {e}.x0", f"{e}.y1 - {e}.y0")
-    return f"if({touches_box(e, box)}, {share} * {length}, 0D)"
+    return f"{share} * {length}"
 
 
 def _passage(begin: Sql, end: Sql, low: Sql, high: Sql) -> tuple[Sql, Sql]:

@@ -43,10 +43,13 @@ def repaired_outline(polygons: pa.Array) -> pa.Array:
 
 @F.arrow_udf(OUTLINE_TYPE)
 def united_outline(outline_lists: pa.Array) -> pa.Array:
-    """Outline of the ground inside any of several outlines, which hold bounding edges only."""
+    """Outline of the ground inside any of several outlines."""
     outlines, shape_of = _unnest(outline_lists)
-    edges, part = _unnest(outlines)
-    *lines, start, stop, _ = (field.to_numpy() for field in edges.flatten())
+    edges, outline_of = _unnest(outlines)
+    fields = np.stack([field.to_numpy() for field in edges.flatten()])
+    bounding = fields[-1] != 0
+    *lines, start, stop, _ = fields[:, bounding]
+    part = outline_of[bounding]
     return _outlines(np.stack(lines), start, stop, part, shape_of[part], len(outline_lists))
 
 

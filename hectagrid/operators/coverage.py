@@ -9,7 +9,7 @@ from hectagrid.functions.edges import length_in_box, touches_box
 from hectagrid.functions.geometry import LINE, Box, dimension, is_polygon
 from hectagrid.operators.grid import Grid
 from hectagrid.operators.joins import lookup_join
-from hectagrid.operators.overlay import SLICE, cut, merge_slices, strips_with_cells
+from hectagrid.operators.overlay import SLICE, cut, strips_with_cells
 from hectagrid.operators.ranking import with_count_below
 from hectagrid.operators.shapes import FEATURE_KEY, MIN_AREA, outlines, usable, with_area
 
@@ -50,14 +50,12 @@ def line_lengths(features: DataFrame, grid: Grid) -> DataFrame:
     lines = usable(features.where(f"{dimension()} = {LINE}"), grid.lattice.srid, *FEATURE_KEY)
     # An edge on the seam between two slices of one cell is left to the slice on its right.
     on_seam = "e.start = slice_xmax AND slice_xmax < xmax"
-    length = f"aggregate(edges, 0D, (sum, e) -> sum + if({on_seam}, 0, {length_in_box('e', SLICE)}))"
-    in_slices = (
-        strips_with_cells(outlines(lines), grid)
-        .where(f"exists(edges, e -> {touches_box('e', SLICE)})")
-        .selectExpr(*FEATURE_KEY, "square_id", f"{length} AS length_m")
-    )
     return (
-        merge_slices(in_slices, grid, length_m="sum(length_m)")
+        strips_with_cells(outlines(lines), grid)
+        .selectExpr("*", "explode(edges) AS e")
+        .where(touches_box("e", SLICE))
+        .groupBy(*LAYER_CELL, "fid")
+        .agg(*named(length_m=f"sum(if({on_seam}, 0D, {length_in_box('e', SLICE)}))"))
         .groupBy(*LAYER_CELL)
         .agg(*named(lines="count(*)", length_m="sum(length_m)"))
     )

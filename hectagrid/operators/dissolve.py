@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from hectagrid.execution import materialize
 from hectagrid.functions.common import Sql, named, percent
-from hectagrid.functions.edges import area_in_box
 from hectagrid.functions.geometry import Box
 from hectagrid.functions.sweep import united_outline
 from hectagrid.operators.coverage import LAYER_CELL, polygon_outlines
 from hectagrid.operators.grid import Grid
 from hectagrid.operators.joins import lookup_join
-from hectagrid.operators.overlay import SLICE, meeting, merge_slices, strips_with_cells
+from hectagrid.operators.overlay import SLICE, cut, edge_terms, strips_with_cells
 
 # Outlines are united about this many at a time; a cell with up to twice as many needs one step.
 FAN_IN = 8
@@ -24,22 +23,14 @@ def dissolved_cover(features: DataFrame, grid: Grid) -> DataFrame:
 
     Most cells have one polygon with area in them, or one that fills them, and need no union.
     """
-    partly_inside = f"shared_area > 0 AND shared_area < {Box.named().area}"
-    slices = materialize(
-        meeting(strips_with_cells(polygon_outlines(features, grid.lattice.srid), grid), SLICE)
-        .selectExpr(
-            *_SLICE_KEY,
-            "fid",
-            "shared_area",
-            f"{Box.named().area} AS cell_area",
-            f"if({partly_inside}, {_clipped('edges', SLICE)}, NULL) AS edges",
+    polygons = materialize(polygon_outlines(features, grid.lattice.srid))
+    pieces = materialize(
+        cut(polygons, grid).selectExpr(
+            *LAYER_CELL, "fid", "shared_area", f"{Box.named().area} AS cell_area"
         )
     )
-    pieces = slices.select(*LAYER_CELL, "cell_area", "fid", "shared_area")
     cells = materialize(
-        merge_slices(pieces, grid, shared_area="sum(shared_area)")
-        .groupBy(*LAYER_CELL, "cell_area")
-        .agg(
+        pieces.groupBy(*LAYER_CELL, "cell_area").agg(
             *named(
                 polygons="count(*)",
                 rivals="count_if(shared_area > 0)",
@@ -49,15 +40,20 @@ def dissolved_cover(features: DataFrame, grid: Grid) -> DataFrame:
         )
     )
     contested = cells.where("rivals > 1 AND largest < cell_area").select(*LAYER_CELL, "rivals")
-    parts = lookup_join(slices.where("edges IS NOT NULL"), contested, LAYER_CELL, "inner")
+    rivals = lookup_join(pieces.where("shared_area > 0"), contested, LAYER_CELL, "inner")
+    parts = (
+        strips_with_cells(polygons, grid)
+        .join(rivals, [*LAYER_CELL, "fid"])
+        .selectExpr(*_SLICE_KEY, "fid", "rivals", f"{_clipped('edges', SLICE)} AS edges")
+    )
     most_rivals = contested.selectExpr("coalesce(max(rivals), 0)").first()[0]
-    unions = _unite(parts, most_rivals).selectExpr(
-        *LAYER_CELL, f"{area_in_box('edges', SLICE)} AS united"
+    unions = (
+        edge_terms(_unite(parts, most_rivals), SLICE)
+        .groupBy(*LAYER_CELL)
+        .agg(*named(united="sum(area_term)"))
     )
-    covered = "least(coalesce(united, largest), summed_area, cell_area)"
-    return cells.join(
-        merge_slices(unions, grid, united="sum(united)"), list(LAYER_CELL), "left"
-    ).selectExpr(
+    covered = "least(greatest(united, largest), summed_area, cell_area)"
+    return cells.join(unions, list(LAYER_CELL), "left").selectExpr(
         *LAYER_CELL,
         "polygons",
         "summed_area",

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import spread
-from hectagrid.functions.common import double, named, once
-from hectagrid.functions.edges import area_in_box, distance_to_box
+from hectagrid.functions.common import double, named
+from hectagrid.functions.edges import distance_to_box, without_residue
 from hectagrid.functions.geometry import Box, is_usable
 from hectagrid.operators.grid import Grid
-from hectagrid.operators.overlay import SLICE, merge_slices, strips_with_cells
+from hectagrid.operators.overlay import SLICE, edge_terms, strips_with_cells
 from hectagrid.operators.shapes import outlines
 from hectagrid.operators.tiles import TILE, with_halo, with_tile
 
@@ -30,15 +30,13 @@ def proximity_scores(layer: DataFrame, grid: Grid, radius: float) -> DataFrame:
         .groupBy("geom")
         .agg(*named(fid="min(fid)", copies="count(*)"))
     )
-    to_edges = f"array_min(transform(edges, e -> {distance_to_box('e', SLICE)}))"
-    distance = f"if({area_in_box('edges', SLICE)} > 0, 0D, {to_edges})"
-    in_reach = (
-        strips_with_cells(outlines(spread(spots, "fid")), grid, reach=radius)
-        .selectExpr("square_id", "fid", "copies", once(distance=distance))
-        .where(f"distance <= {double(radius)}")
-    )
+    near = strips_with_cells(outlines(spread(spots, "fid")), grid, reach=radius)
+    overlaps = f"{without_residue('sum(area_term)')} > 0"
     return (
-        merge_slices(in_reach, grid, distance="min(distance)")
+        edge_terms(near, SLICE)
+        .groupBy("square_id", "fid", "copies")
+        .agg(*named(distance=f"if({overlaps}, 0D, min({distance_to_box('e', SLICE)}))"))
+        .where(f"distance <= {double(radius)}")
         .groupBy("square_id")
         .agg(
             *named(

@@ -1,9 +1,8 @@
 """Check, generate and index the grid along which all layers are cut."""
 
 import threading
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hectagrid.execution import materialize
@@ -35,18 +34,6 @@ def block_of(y: Sql, lattice: Lattice) -> Sql:
     return floor_div(lattice.row(y), BLOCK_ROWS)
 
 
-class CellIndex(NamedTuple):
-    """The cells of a grid, keyed for the join with shapes.
-
-    ``slices`` has one row per cell and bucket (``strip``, ``block``), with the cell's bounds and
-    the ``slice_xmin`` and ``slice_xmax`` of its part in that lattice column. ``aligned`` says that
-    no cell spans two columns, so that a slice is a whole cell.
-    """
-
-    slices: DataFrame
-    aligned: bool
-
-
 class Grid:
     """Cells with ``square_id``, bounds and position, and the lattice that places them.
 
@@ -54,43 +41,53 @@ class Grid:
     lattice matches them.
     """
 
-    def __init__(self, cells: DataFrame, lattice: Lattice) -> None:
+    def __init__(
+        self, cells: DataFrame, lattice: Lattice, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> None:
         self.cells = cells
         self.lattice = lattice
-        self._index: CellIndex | None = None
+        self.max_broadcast_bytes = max_broadcast_bytes
+        self._slices: DataFrame | None = None
         self._lock = threading.Lock()
 
-    def index(self) -> CellIndex:
-        """The join keys of the cells. The first call stores the cells for all later use."""
+    def slices(self) -> DataFrame:
+        """One row per cell and bucket (``strip``, ``block``), ready to be joined to shapes.
+
+        ``slice_xmin`` and ``slice_xmax`` bound the cell's part in that lattice column. The first
+        call stores the cells for all later use, and measures whether they may be broadcast.
+        """
         with self._lock:
-            if self._index is None:
-                self.cells = materialize(self.cells)
-                self._index = _index_cells(self.cells, self.lattice)
-            return self._index
+            if self._slices is None:
+                strips, blocks = _buckets(self.lattice)
+                row_bytes = f"(octet_length(square_id) + {_BYTES_PER_SLICE}L)"
+                size = Observation()
+                measure = named(bytes=f"sum({row_bytes} * size({strips}) * size({blocks}))")
+                self.cells = materialize(self.cells.observe(size, *measure))
+                is_small = (size.get["bytes"] or 0) <= self.max_broadcast_bytes
+                slices = _slice_cells(self.cells, self.lattice)
+                self._slices = slices.hint("broadcast" if is_small else "shuffle_hash")
+            return self._slices
 
     def with_bounds(self, squares: DataFrame, how: str = "left") -> DataFrame:
         """Add the bounds of its cell to each row; squares that are no cell get nulls."""
         return squares.join(self.cells.select("square_id", *BOUNDS), "square_id", how)
 
 
-def _index_cells(cells: DataFrame, lattice: Lattice) -> CellIndex:
+def _buckets(lattice: Lattice) -> tuple[Sql, Sql]:
+    """The strips in which a cell has area, and the blocks that it meets."""
     first = lattice.column("xmin")
-    last = f"greatest({lattice.column_before('xmax')}, {first})"
-    blocks = f"sequence({block_of('ymin', lattice)}, {block_of('ymax', lattice)})"
-    slices = cells.selectExpr(
-        "square_id", *BOUNDS, f"explode(sequence({first}, {last})) AS strip"
-    ).selectExpr(
+    strips = f"sequence({first}, greatest({lattice.column_before('xmax')}, {first}))"
+    return strips, f"sequence({block_of('ymin', lattice)}, {block_of('ymax', lattice)})"
+
+
+def _slice_cells(cells: DataFrame, lattice: Lattice) -> DataFrame:
+    strips, blocks = _buckets(lattice)
+    return cells.selectExpr("square_id", *BOUNDS, f"explode({strips}) AS strip").selectExpr(
         "*",
         f"greatest(xmin, {lattice.x('strip')}) AS slice_xmin",
         f"least(xmax, {lattice.x('strip + 1')}) AS slice_xmax",
         f"explode({blocks}) AS block",
     )
-    size, partial_slices = slices.selectExpr(
-        f"coalesce(sum(octet_length(square_id) + {_BYTES_PER_SLICE}), 0)",
-        "count_if(slice_xmin > xmin OR slice_xmax < xmax)",
-    ).first()
-    strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash"
-    return CellIndex(slices.hint(strategy), aligned=partial_slices == 0)
 
 
 def _with_shape_fault(grid_rows: DataFrame, srid: int) -> DataFrame:

@@ -1,10 +1,12 @@
 """Cut shapes along a grid, and measure the pieces against their cells and layers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hectagrid.functions.common import Sql, assigned, named, once, percent, total
-from hectagrid.functions.edges import area_in_box, touches_box
+from hectagrid.functions.common import Sql, assigned, named, percent, total
+from hectagrid.functions.edges import height, mean_clamped, touches_box, within_box
 from hectagrid.functions.geometry import BOUNDS, Box
 from hectagrid.lattice import Lattice
 from hectagrid.operators.grid import BLOCK_ROWS, POSITION, Grid, block_of
@@ -27,29 +29,46 @@ def strips_with_cells(outlined: DataFrame, grid: Grid, reach: float = 0.0) -> Da
     lowest_shared = block_of("greatest(low, ymin)", grid.lattice)
     return (
         strips(outlined, grid.lattice, reach)
-        .join(grid.index().slices, ["strip", "block"])
+        .join(grid.slices(), ["strip", "block"])
         .where(f"ymax >= low AND ymin <= high AND block = {lowest_shared}")
     )
 
 
-def merge_slices(measured: DataFrame, grid: Grid, **measures: Sql) -> DataFrame:
-    """Combine measures of the slices of a cell; on an aligned grid there is nothing to do."""
-    if grid.index().aligned:
-        return measured
-    keys = [name for name in measured.columns if name not in measures]
-    return measured.groupBy(keys).agg(*named(**measures))
-
-
 def carried_columns(outlined: DataFrame) -> list[str]:
     """The columns that ride along with an outline."""
     return [name for name in outlined.columns if name != "edges"]
 
 
-def meeting(candidates: DataFrame, box: Box, contact: bool = True) -> DataFrame:
-    """The strips that meet their box, with the ``shared_area`` they have in it."""
-    touching = f"exists(edges, e -> {touches_box('e', box)})" if contact else "false"
-    measured = candidates.selectExpr("*", once(shared_area=area_in_box("edges", box)))
-    return measured.where(f"shared_area > 0 OR {touching}")
+def edge_terms(candidates: DataFrame, box: Box, wanted: Sql = "true") -> DataFrame:
+    """One row per ``wanted`` edge ``e`` of outlines beside a box, with its ``area_term``.
+
+    The terms of an outline add up to its area inside the box. As plain rows they are computed in
+    generated code, several times faster than a fold over the array would be.
+    """
+    lifts = [f"if(west < east, {height('e', x, box.ymin)}, 0D) AS {x}_y" for x in ("west", "east")]
+    mean_height = mean_clamped("west_y", "east_y", f"({box.ymax} - {box.ymin})")
+    return (
+        candidates.selectExpr("*", "explode_outer(edges) AS e")
+        .where(wanted)
+        .selectExpr("*", f"greatest(e.start, {box.xmin}) west", f"least(e.stop, {box.xmax}) east")
+        .selectExpr("*", *lifts)
+        .selectExpr("*", f"e.side * (east - west) * {mean_height} AS area_term")
+    )
+
+
+def _pieces(candidates: DataFrame, box: Box, keys: Sequence[str], contact: bool = True) -> DataFrame:
+    """Add up the edges of each outline and cell, and keep the pairs that meet."""
+    matters = "greatest(e.y0, e.y1) >= ymin AND (e.side != 0 OR least(e.y0, e.y1) <= ymax)"
+    touches = f"bool_or({touches_box('e', box)})" if contact else "false"
+    cell = {side: f"max({side})" for side in BOUNDS}
+    return (
+        edge_terms(candidates, box, matters)
+        .groupBy(*keys)
+        .agg(*named(shared_area="sum(area_term)", touches=touches, **cell))
+        .withColumn("shared_area", F.expr(within_box("shared_area", Box.named())))
+        .where("shared_area > 0 OR touches")
+        .drop("touches")
+    )
 
 
 def cut(outlined: DataFrame, grid: Grid, *, contact: bool = True) -> DataFrame:
@@ -58,10 +77,8 @@ def cut(outlined: DataFrame, grid: Grid, *, contact: bool = True) -> DataFrame:
     Touching counts as meeting unless ``contact`` is off. The other columns are carried along and
     must tell the outlines apart.
     """
-    pieces = meeting(strips_with_cells(outlined, grid), SLICE, contact).select(
-        *carried_columns(outlined), "square_id", *BOUNDS, "shared_area"
-    )
-    return merge_slices(pieces, grid, shared_area="sum(shared_area)")
+    keys = [*carried_columns(outlined), "square_id"]
+    return _pieces(strips_with_cells(outlined, grid), SLICE, keys, contact)
 
 
 def cut_features(features: DataFrame, grid: Grid, *columns: Sql) -> DataFrame:
@@ -79,9 +96,7 @@ def cut_along_lattice(outlined: DataFrame, lattice: Lattice) -> DataFrame:
         .selectExpr("*", "strip AS grid_col", f"explode(sequence({first}, {last})) AS grid_row")
         .selectExpr("*", *lattice.square(*POSITION).columns())
     )
-    return meeting(candidates, Box.named()).select(
-        *carried_columns(outlined), *POSITION, *BOUNDS, "shared_area"
-    )
+    return _pieces(candidates, Box.named(), [*carried_columns(outlined), *POSITION])
 
 
 def with_overlap(pieces: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import materialize
-from hectagrid.functions.common import assigned, named, percent, total
+from hectagrid.functions.common import named, one_of, percent, text, total
 from hectagrid.functions.geometry import BOUNDS
 from hectagrid.lattice import Lattice
 from hectagrid.model import Model
@@ -24,7 +24,7 @@ def in_categories(pieces: DataFrame, model: Model, categories: Sequence[str] | N
     """Each piece once for every one of the categories (default: all) that holds its layer."""
     categories = list(model.categories) if categories is None else categories
     # The join would drop the other layers too, but only a filter reaches the scan.
-    held = pieces.where(F.col("origin_layer").isin(model.layers_of(*categories)))
+    held = pieces.where(one_of("origin_layer", model.layers_of(*categories)))
     return held.join(model.memberships(categories), "origin_layer")
 
 
@@ -86,11 +86,12 @@ def total_scores(pieces: DataFrame, model: Model) -> DataFrame:
 
 def score_vectors(pieces: DataFrame, model: Model, categories: Sequence[str]) -> DataFrame:
     """Per square, an array ``scores`` with one item per category, null where it has no pieces."""
-    slot = F.array_position(F.lit(list(categories)).cast("array<string>"), F.col("category_name"))
-    sums = ", ".join(f"sum(if(slot = {i + 1}, score, NULL))" for i in range(len(categories)))
+    sums = ", ".join(
+        f"sum(if(category_name = {text(name)}, coalesce(feature_score, 0D), NULL))"
+        for name in categories
+    )
     return (
         in_categories(pieces, model, categories)
-        .withColumns({"slot": slot, **assigned(score="coalesce(feature_score, 0D)")})
         .groupBy("square_id")
         .agg(*named(scores=f"cast(array({sums}) AS array<double>)"))
     )

@@ -29,6 +29,7 @@ MIN_AREA = 0.001
 # Strips reach this much further up and down than computed, so that rounding loses no contact.
 _SLACK = 1e-6
 _MIN_BAND_COLUMNS = 8
+_TALL_ROWS = 5
 
 
 def usable(features: DataFrame, srid: int, *columns: Sql) -> DataFrame:
@@ -72,39 +73,24 @@ def strips(outlined: DataFrame, lattice: Lattice, reach: float = 0.0) -> DataFra
     small and spread over the cluster.
     """
     margin = double(reach)
-
-    def between(edges: Sql, first: Sql, end: Sql) -> Sql:
-        near = f"filter({edges}, e -> e.start <= east AND e.stop >= west)"
-        west, east = f"{lattice.x(first)} - {margin}", f"{lattice.x(end)} + {margin}"
-        return let("west", west, let("east", east, near))
-
+    spanning = outlined.selectExpr(
+        "*",
+        f"{lattice.column_before(f'array_min(edges.start) - {margin}')} AS strip",
+        f"{lattice.column(f'array_max(edges.stop) + {margin}')} AS last_strip",
+    )
     # A wide shape is first divided into bands, so that not every column scans all its edges.
-    columns = f"""transform(sequence(band, least(band + band_width - 1, last_strip)),
-        c -> named_struct('strip', c, 'edges', {between("band_edges", "c", "c + 1")}))"""
-    band_edges = f"""if(last_strip - first_strip < band_width,
-                        edges, {between("edges", "band", "band + band_width")})"""
-    all_columns = f"""flatten(transform(sequence(first_strip, last_strip, band_width),
-                                        band -> {let("band_edges", band_edges, columns)}))"""
-    band_width = f"greatest(ceil(sqrt(last_strip - first_strip)), {_MIN_BAND_COLUMNS})"
-    heights = f"flatten(transform(edges, e -> {heights_between('e', 'strip_xmin', 'strip_xmax')}))"
+    band_columns = f"greatest(ceil(sqrt(last_strip - strip)), {_MIN_BAND_COLUMNS})"
+    bands = _divide(spanning, band_columns, lattice, margin).drop("strip_xmin", "strip_xmax")
+    lowest = "least(array_min(edges.y0), array_min(edges.y1))"
+    highest = "greatest(array_max(edges.y0), array_max(edges.y1))"
+    # A long slanting edge ends far above or below where it passes this column.
+    passing = f"flatten(transform(edges, e -> {heights_between('e', 'strip_xmin', 'strip_xmax')}))"
+    is_tall = f"ends[1] - ends[0] > {double(_TALL_ROWS * lattice.size)}"
+    heights = let("ends", f"array({lowest}, {highest})", f"if({is_tall}, {passing}, ends)")
     blocks = f"sequence({block_of('low', lattice)}, {block_of('high', lattice)})"
     return (
-        outlined.selectExpr(
-            "*",
-            f"{lattice.column_before(f'array_min(edges.start) - {margin}')} AS first_strip",
-            f"{lattice.column(f'array_max(edges.stop) + {margin}')} AS last_strip",
-        )
-        .selectExpr(
-            "* EXCEPT (edges, first_strip, last_strip)",
-            f"inline({let('band_width', band_width, all_columns)})",
-        )
-        .where("size(edges) > 0")
-        .selectExpr(
-            "*",
-            f"{lattice.x('strip')} - {margin} AS strip_xmin",
-            f"{lattice.x('strip + 1')} + {margin} AS strip_xmax",
-        )
-        .selectExpr("*", once(heights=heights))
+        _divide(bands, "1", lattice, margin)
+        .selectExpr("* EXCEPT (last_strip)", once(heights=heights))
         .selectExpr(
             "* EXCEPT (heights)",
             f"array_min(heights) - {double(reach + _SLACK)} AS low",
@@ -112,3 +98,22 @@ def strips(outlined: DataFrame, lattice: Lattice, reach: float = 0.0) -> DataFra
         )
         .selectExpr("*", f"explode({blocks}) AS block")
     )
+
+
+def _divide(spanning: DataFrame, columns: Sql, lattice: Lattice, margin: Sql) -> DataFrame:
+    """Divide outlines that span ``strip`` to ``last_strip`` into parts of fewer columns."""
+    near = "filter(edges, e -> e.start <= strip_xmax AND e.stop >= strip_xmin)"
+    last = f"least(part + {columns} - 1, last_strip)"
+    return (
+        spanning.selectExpr("*", f"explode(sequence(strip, last_strip, {columns})) AS part")
+        .selectExpr(
+            "* EXCEPT (strip, last_strip, part)",
+            "part AS strip",
+            f"{last} AS last_strip",
+            f"last_strip - strip < {columns} AS is_whole",
+            f"{lattice.x('part')} - {margin} AS strip_xmin",
+            f"{lattice.x(f'{last} + 1')} + {margin} AS strip_xmax",
+        )
+        .selectExpr("* EXCEPT (edges, is_whole)", once(edges=f"if(is_whole, edges, {near})"))
+        .where("size(edges) > 0")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import concurrently, distinct_names, local_table, materialize
+from hectagrid.functions.common import one_of
 from hectagrid.model import default_outputs
 from hectagrid.operators import overlay
 from hectagrid.operators import rules as rule_ops
@@ -98,7 +99,7 @@ def calculate_layers(
     names, *_ = concurrently(
         study.spark,
         lambda: distinct_names(features, "layer_name"),
-        study.grid.index,
+        study.grid.slices,
         study.model.load,
     )
     outputs = study.model.layer_outputs(names)
@@ -127,7 +128,7 @@ def _calculate(
     kinds: RuleKinds,
 ) -> DataFrame:
     reused = {} if recalculate else workspace.layers.stored(outputs)
-    to_cut = features.where(~F.col("layer_name").isin(list(reused)))
+    to_cut = features.where(f"NOT {one_of('layer_name', reused)}")
     kept = workspace.layers.read(reused) if reused else None
     stored, *_ = concurrently(
         study.spark,
@@ -166,6 +167,6 @@ def score_and_store(
     )
     scores = [second_scores(study, gridded, [layer for layer in shaped if layer not in outputs])]
     if at_hand := [layer for layer in shaped if layer in outputs]:
-        scores.append(rule_ops.shape_scores(cut.where(F.col("origin_layer").isin(at_hand))))
+        scores.append(rule_ops.shape_scores(cut.where(one_of("origin_layer", at_hand))))
     scored = rule_ops.score_overlay(overlay.measure(cut, totals), rules, stack(scores), kinds)
     return workspace.layers.replace(scored, outputs, study.lattice.srid)

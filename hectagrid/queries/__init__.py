@@ -3,3 +3,30 @@
 They fix the layer names and parameters that the jobs and operators leave open. Those that store
 results also take an ``output_dir``; without one they write to a new shared scratch folder.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from hectagrid.queries import (
+    changes,
+    comparisons,
+    fieldwork,
+    inputs,
+    overlays,
+    rollups,
+    scoring,
+    siting,
+)
+
+
+def available() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made analysis by name."""
+    modules = (inputs, overlays, scoring, rollups, changes, comparisons, siting, fieldwork)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if "data_dir" in inspect.signature(function).parameters
+    }

@@ -4,8 +4,8 @@ from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from hectagrid.functions.common import one_of
 from hectagrid.lattice import Lattice
 from hectagrid.model import Model
 from hectagrid.operators.grid import Grid, accepted_cells
@@ -75,8 +75,8 @@ class Study:
 
     def features_of(self, layers: Iterable[str]) -> DataFrame:
         """The features of some input layers."""
-        return self.features.where(F.col("layer_name").isin(list(layers)))
+        return self.features.where(one_of("layer_name", layers))
 
     def pieces_of(self, layers: Iterable[str]) -> DataFrame:
         """The pieces of some delivered layers."""
-        return self.pieces.where(F.col("origin_layer").isin(list(layers)))
+        return self.pieces.where(one_of("origin_layer", layers))
