@@ -9,7 +9,7 @@ sum over edges, and only edges in the same range of x take part in it.
 """
 
 from hectagrid.functions.common import Sql, double, let
-from hectagrid.functions.geometry import Box, bounds, each_side, norm
+from hectagrid.functions.geometry import Box, bounds, each_side, norm, vertex
 
 # Signed terms do not cancel exactly. What is left of them stays below this share of the box they
 # were clipped to, or below this many square metres.
@@ -138,13 +138,12 @@ def distance_to_point(e: Sql, x: Sql, y: Sql) -> Sql:
 
 def distance_to_box(e: Sql, box: Box) -> Sql:
     """Shortest distance between a whole edge and a box, 0 if they meet."""
-    ends = [box.distance(Box.at(f"{e}.x{end}", f"{e}.y{end}")) for end in (0, 1)]
-    corners = [
-        distance_to_point(e, x, y) for x in (box.xmin, box.xmax) for y in (box.ymin, box.ymax)
-    ]
-    return f"""CASE WHEN {e}.x0 = {e}.x1 AND {e}.y0 = {e}.y1 THEN {ends[0]}
+    first, second = (box.distance(Box.at(f"{e}.x{end}", f"{e}.y{end}")) for end in (0, 1))
+    corners = ", ".join(vertex(x, y) for x in (box.xmin, box.xmax) for y in (box.ymin, box.ymax))
+    to_corners = f"transform(array({corners}), c -> {distance_to_point(e, 'c.x', 'c.y')})"
+    return f"""CASE WHEN {e}.x0 = {e}.x1 AND {e}.y0 = {e}.y1 THEN {first}
                     WHEN {touches_box(e, box)} THEN 0D
-                    ELSE least({", ".join(ends + corners)}) END"""
+                    ELSE least({first}, {second}, array_min({to_corners})) END"""
 
 
 def turn(e: Sql, x: Sql, y: Sql) -> Sql:

@@ -5,6 +5,7 @@ from hectagrid.functions.geometry import (
     LINE,
     POINT,
     POLYGON,
+    Box,
     dimension,
     make_geometry,
     rings,
@@ -101,3 +102,9 @@ def write_wkt(geom: Sql = "geom") -> Sql:
         WHEN size({geom}.components) = 0 THEN 'EMPTY'
         WHEN startswith({geom}.kind, 'Multi') THEN {several}
         ELSE {body(f"{geom}.components[0]")} END)"""
+
+
+def write_box_wkt(box: Box) -> Sql:
+    """What :func:`write_wkt` gives for the polygon of a box, without building that first."""
+    pattern = "POLYGON ((%1$s %2$s, %3$s %2$s, %3$s %4$s, %1$s %4$s, %1$s %2$s))"
+    return f"format_string('{pattern}', {', '.join(f'string({side})' for side in box)})"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import collect_small, materialize
-from hectagrid.functions.common import comparable, double, named
+from hectagrid.functions.common import comparable, double, texts
 from hectagrid.operators.ranking import with_place
 
 MAX_USES = 4
@@ -56,10 +56,8 @@ def allocate(
     prices = np.zeros(len(uses))
     if quota and highest_bid:
         prices = _search_prices(bids, len(uses), quota, high_bid or highest_bid, tolerance * 3 / 4)
-    chosen = _choices(bids, [prices]).select(
-        "square_id",
-        F.lit(list(uses))[F.col("use")].alias("category_name"),
-        *named(category_score="scores[use]"),
+    chosen = _choices(bids, [prices]).selectExpr(
+        "square_id", f"get({texts(uses)}, use) AS category_name", "scores[use] AS category_score"
     )
     ranked = with_place(chosen, [F.desc("category_score"), "square_id"], ["category_name"])
     return ranked.where(f"place <= {quota}").select(chosen.columns)

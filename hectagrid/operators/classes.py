@@ -86,7 +86,8 @@ def _best_breaks(means: np.ndarray, rows: np.ndarray, classes: int) -> tuple[lis
     first = np.zeros(loss.shape, dtype=int)
     for end in range(1, count + 1):
         offsets, weights = means[:end][::-1] - means[end - 1], rows[:end][::-1]
-        spread = (weights * offsets**2).cumsum() - (weights * offsets).cumsum() ** 2 / weights.cumsum()
+        sizes, sums, squares = ((weights * offsets**power).cumsum() for power in range(3))
+        spread = squares - sums**2 / sizes
         options = loss[:-1, :end] + np.maximum(spread[::-1], 0.0)
         first[1:, end], loss[1:, end] = options.argmin(axis=1), options.min(axis=1)
     firsts, end = [], count

@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hectagrid.execution import local_table, materialize
-from hectagrid.functions.common import comparable, double, named, total
+from hectagrid.functions.common import comparable, double, named, texts, total
 from hectagrid.model import Model
 from hectagrid.operators.rollup import in_categories
 
+_CORRELATIONS = """
+    category_a string, category_b string, squares bigint, correlation double, conflicts bigint"""
+
 
 def suitability_index(vectors: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Scale each category of the score vectors from 0 to 100, and take their weighted mean.
@@ -61,7 +63,6 @@ def correlations(vectors: DataFrame, categories: Sequence[str]) -> DataFrame:
 
     All pairs are measured in one pass over the score vectors; a missing score counts 0.
     """
-    spark = vectors.sparkSession
     slots = range(len(categories))
     pairs = [
         f"""named_struct('a', {a}, 'b', {b}, 'squares', count(*),
@@ -72,17 +73,15 @@ def correlations(vectors: DataFrame, categories: Sequence[str]) -> DataFrame:
         for a, b in combinations(sorted(slots, key=categories.__getitem__), 2)
     ]
     if not pairs:
-        names = "category_a string, category_b string"
-        return local_table(spark, [], f"{names}, squares bigint, correlation double, conflicts long")
-    name = F.lit(list(categories))
+        return local_table(vectors.sparkSession, [], _CORRELATIONS)
     return (
         vectors.selectExpr("scores", *(f"coalesce(scores[{i}], 0D) AS s{i}" for i in slots))
         .selectExpr("*", *(f"signum({comparable(f's{i}')}) AS sign{i}" for i in slots))
         .agg(*named(pairs=f"array({', '.join(pairs)})"))
         .selectExpr("inline(filter(pairs, pair -> pair.used))")
-        .select(
-            name[F.col("a")].alias("category_a"),
-            name[F.col("b")].alias("category_b"),
+        .selectExpr(
+            f"get({texts(categories)}, a) AS category_a",
+            f"get({texts(categories)}, b) AS category_b",
             "squares",
             "correlation",
             "conflicts",

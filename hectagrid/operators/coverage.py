@@ -67,13 +67,15 @@ def apportion_amounts(features: DataFrame, grid: Grid) -> DataFrame:
     A feature with area gives by area and loses what lies off the grid. Any other gives all its
     cells the same.
     """
-    counted = usable(features.where("amount IS NOT NULL"), grid.lattice.srid, *FEATURE_KEY, "amount")
+    with_amount = features.where("amount IS NOT NULL")
+    counted = usable(with_amount, grid.lattice.srid, *FEATURE_KEY, "amount")
     has_area = f"area >= {double(MIN_AREA)}"
     # Pieces of a polygon need no count, so they are not gathered however vast it is.
     cells = f"count(*) OVER (PARTITION BY layer_name, fid, if({has_area}, square_id, NULL))"
+    share = f"if({has_area}, shared_area / area, 1 / {cells})"
     return (
         cut(with_area(outlines(counted)), grid)
-        .selectExpr(*LAYER_CELL, f"amount * if({has_area}, shared_area / area, 1 / {cells}) AS part")
+        .selectExpr(*LAYER_CELL, f"amount * {share} AS part")
         .groupBy(*LAYER_CELL)
         .agg(*named(features="count(*)", amount="sum(part)"))
     )

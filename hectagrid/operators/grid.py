@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hectagrid.execution import materialize
-from hectagrid.functions.common import Sql, assigned, floor_div, named
+from hectagrid.functions.common import Sql, assigned, floor_div, named, once
 from hectagrid.functions.geometry import (
     BOUNDS,
     Box,
@@ -92,23 +92,21 @@ def _slice_cells(cells: DataFrame, lattice: Lattice) -> DataFrame:
 
 def _with_shape_fault(grid_rows: DataFrame, srid: int) -> DataFrame:
     """Each row's ``fid``, ``square_id``, bounds and the ``fault`` it shows on its own."""
-    a, b, c, d = (f"get(ring, {corner})" for corner in range(4))
+    ring = "get(get(geom.components, 0), 0)"
+    # (x0, y0) and (x2, y2) are opposite corners; a rectangle goes round them one way or the other.
+    corners = {f"{axis}{i}": f"get({ring}, {i}).{axis}" for axis in "xy" for i in (0, 2)}
     is_rectangle = f"""{is_polygon()}
         AND size(geom.components) = 1 AND size(get(geom.components, 0)) = 1
-        AND size(ring) = 5 AND get(ring, 4) = {a} AND {a}.x != {c}.x AND {a}.y != {c}.y
-        AND ({a}.y = {b}.y AND {b}.x = {c}.x AND {c}.y = {d}.y AND {d}.x = {a}.x
-             OR {a}.x = {b}.x AND {b}.y = {c}.y AND {c}.x = {d}.x AND {d}.y = {a}.y)"""
-    xs, ys = f"{a}.x, {c}.x", f"{a}.y, {c}.y"
-    box = Box(f"least({xs})", f"least({ys})", f"greatest({xs})", f"greatest({ys})")
-    return grid_rows.withColumn("ring", F.expr("get(get(geom.components, 0), 0)")).selectExpr(
-        "fid",
-        "square_id",
-        *box.columns(),
-        f"""CASE WHEN square_id IS NULL THEN 'no_id'
-                 WHEN NOT {has_shape()} THEN 'no_geometry'
-                 WHEN geom.srid != {srid:d} THEN 'wrong_srid'
-                 WHEN NOT ({is_rectangle}) THEN 'not_rectangle' END AS fault""",
-    )
+        AND x0 != x2 AND y0 != y2
+        AND (xs = array(x0, x2, x2, x0, x0) AND ys = array(y0, y0, y2, y2, y0)
+             OR xs = array(x0, x0, x2, x2, x0) AND ys = array(y0, y2, y2, y0, y0))"""
+    box = Box("least(x0, x2)", "least(y0, y2)", "greatest(x0, x2)", "greatest(y0, y2)")
+    fault = f"""CASE WHEN square_id IS NULL THEN 'no_id'
+                     WHEN NOT {has_shape()} THEN 'no_geometry'
+                     WHEN geom.srid != {srid:d} THEN 'wrong_srid'
+                     WHEN ({is_rectangle}) IS NOT TRUE THEN 'not_rectangle' END"""
+    rows = grid_rows.withColumns(assigned(xs=f"{ring}.x", ys=f"{ring}.y", **corners))
+    return rows.selectExpr("fid", "square_id", *box.columns(), once(fault=fault))
 
 
 def _with_position(cells: DataFrame, lattice: Lattice) -> DataFrame:

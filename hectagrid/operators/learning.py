@@ -18,11 +18,13 @@ from hectagrid.operators.ranking import running_totals
 
 # Keeps a model that fits its visits perfectly from claiming certainty.
 _MIN_SQUARED_ERROR = 0.02
+# Hides the last bits of sums, which differ from run to run with the order of addition.
+_PROBABILITY_DECIMALS = 9
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """``rows`` has, per square, an array ``cover`` with the share that each of ``layers`` covers."""
+    """Per square of ``rows``, an array ``cover`` with the share that each of ``layers`` covers."""
 
     rows: DataFrame
     layers: list[str]
@@ -75,7 +77,8 @@ class LinearModel:
         weights = ", ".join(double(self.weights.get(layer, 0.0)) for layer in profiles.layers)
         terms = f"zip_with(cover, array({weights}), (share, weight) -> share * weight)"
         odds = f"aggregate({terms}, {double(self.intercept)}, (sum, term) -> sum + term)"
-        return profiles.rows.selectExpr("square_id", f"round(1 / (1 + exp(-{odds})), 9) probability")
+        probability = f"round(1 / (1 + exp(-{odds})), {_PROBABILITY_DECIMALS})"
+        return profiles.rows.selectExpr("square_id", f"{probability} AS probability")
 
 
 def _moments(profiles: Profiles, labelled: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:

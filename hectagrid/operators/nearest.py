@@ -9,7 +9,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from hectagrid.execution import materialize
+from hectagrid.execution import local_table, materialize_all
 from hectagrid.functions.common import double, named
 from hectagrid.functions.edges import cover_term, distance_to_point, edge_box
 from hectagrid.functions.geometry import BOUNDS, Box, is_polygon, norm
@@ -31,14 +31,14 @@ _CELL_TILE, _EDGE_TILE = ([f"{side}_{name}" for name in TILE] for side in ("cell
 
 def nearest_features(layer: DataFrame, grid: Grid) -> DataFrame:
     """Per cell: ``distance_m`` from its centre to a layer, and the lowest ``nearest_fid`` there."""
-    centres = materialize(cell_centres(grid.cells))
-    edges = materialize(
+    distinct_edges = (
         outlines(usable(layer, grid.lattice.srid, "fid"))
         .selectExpr("fid", "inline(edges)")
         .groupBy("x0", "y0", "x1", "y1")
         .agg(*named(fid="min(fid)", bounds_ground="bool_or(side != 0)"))
         .selectExpr("fid", "bounds_ground", "x0 AS x", "y0 AS y", "struct(x0, y0, x1, y1) AS e")
     )
+    centres, edges = materialize_all(cell_centres(grid.cells), distinct_edges)
     west, south, span, has_ground = (
         edges.unionByName(centres, allowMissingColumns=True)
         .selectExpr(
@@ -74,7 +74,7 @@ def nearest_features(layer: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _tiles(items: DataFrame, step: int = 1) -> DataFrame:
-    """Merge items into tiles ``step`` times as wide: their box and one point ``x``, ``y`` of them."""
+    """Merge items into tiles ``step`` times as wide, with their box and one of their points."""
     return items.groupBy(*named(**{name: f"{name} div {step}" for name in TILE})).agg(
         *named(x="min(x)", y="min_by(y, x)", **Box.named().extent._asdict())
     )
@@ -91,7 +91,7 @@ def _children(tiles: DataFrame, side: str) -> DataFrame:
 
 def _edge_distances(centres: DataFrame, edges: DataFrame, levels: int) -> DataFrame:
     """The ``distance`` from each centre to every edge that may be its nearest."""
-    cell_leaves, edge_leaves = materialize(_tiles(centres)), materialize(_tiles(edges))
+    cell_leaves, edge_leaves = materialize_all(_tiles(centres), _tiles(edges))
     # No cell of a tile is further from the layer than from any one point that is known to be on it.
     furthest = norm(
         "greatest(cell_xmax - edge_x, edge_x - cell_xmin)",
@@ -99,7 +99,7 @@ def _edge_distances(centres: DataFrame, edges: DataFrame, levels: int) -> DataFr
     )
     reach = f"min({furthest}) OVER (PARTITION BY next_cell_tile_x, next_cell_tile_y)"
     keys = _CELL_TILE + _EDGE_TILE
-    pairs = materialize(centres.sparkSession.range(1).selectExpr(*(f"id AS {key}" for key in keys)))
+    pairs = local_table(centres.sparkSession, [(0, 0, 0, 0)], ", ".join(f"{k} long" for k in keys))
     for level in reversed(range(levels)):
         pairs = (
             pairs.join(_children(_tiles(cell_leaves, FAN_OUT**level), "cell"), _CELL_TILE)

@@ -97,7 +97,7 @@ def pyramid(scored_cells: DataFrame, lattice: Lattice, sizes: Sequence[int]) ->
 
 
 def regrid(cell_sums: DataFrame, target: Lattice) -> DataFrame:
-    """Divide each layer's area and score in a cell among the squares of another lattice, by area."""
+    """Divide each layer's area and score in a cell by area among the squares of another lattice."""
     cell, block = Box.named(), target.square("block_col", "block_row")
     columns = f"sequence({target.column('xmin')}, {target.column_before('xmax')})"
     rows = f"sequence({target.row('ymin')}, {target.row_before('ymax')})"

@@ -14,7 +14,7 @@ from hectagrid.operators.joins import lookup_join
 from hectagrid.operators.shapes import outlines, strips, usable
 
 LAYER_SQUARE = ("origin_layer", "square_id")
-PIECE_COLUMNS = ("origin_layer", "origin_featureid", "square_id", *BOUNDS, "shared_area")
+PIECE_ORIGIN = ("origin_layer", "origin_featureid")
 
 # The part of a cell that lies in the lattice column of the strip it is joined to.
 SLICE = Box("slice_xmin", "ymin", "slice_xmax", "ymax")
@@ -56,7 +56,9 @@ def edge_terms(candidates: DataFrame, box: Box, wanted: Sql = "true") -> DataFra
     )
 
 
-def _pieces(candidates: DataFrame, box: Box, keys: Sequence[str], contact: bool = True) -> DataFrame:
+def _pieces(
+    candidates: DataFrame, box: Box, keys: Sequence[str], contact: bool = True
+) -> DataFrame:
     """Add up the edges of each outline and cell, and keep the pairs that meet."""
     matters = "greatest(e.y0, e.y1) >= ymin AND (e.side != 0 OR least(e.y0, e.y1) <= ymax)"
     touches = f"bool_or({touches_box('e', box)})" if contact else "false"
@@ -105,9 +107,9 @@ def with_overlap(pieces: DataFrame) -> DataFrame:
     In a layer of points and lines every piece counts one square metre, so that rules on area
     still give it a score.
     """
-    return pieces.withColumn("area_overlap", F.expr("if(has_polygons, shared_area, 1D)")).withColumn(
-        "item_percentage_overlap", F.expr(percent("area_overlap", Box.named().area))
-    )
+    area = "if(has_polygons, shared_area, 1D)"
+    of_cell = percent(area, Box.named().area)
+    return pieces.withColumns(assigned(area_overlap=area, item_percentage_overlap=of_cell))
 
 
 def measure(pieces: DataFrame, layer_totals: DataFrame) -> DataFrame:
@@ -157,8 +159,9 @@ def with_cell_totals(pieces: DataFrame, cell_area: Sql) -> DataFrame:
 
 
 def with_own_scores(pieces: DataFrame, features: DataFrame) -> DataFrame:
-    """Give stored pieces the ``score`` that their features have now."""
+    """Stored pieces as if just cut, with the ``score`` that their features have now."""
     scores = features.where("score IS NOT NULL").selectExpr(
         "layer_name AS origin_layer", "fid AS origin_featureid", "score"
     )
-    return pieces.join(scores, ["origin_layer", "origin_featureid"], "left")
+    bare = pieces.select(*PIECE_ORIGIN, "square_id", *BOUNDS, "shared_area")
+    return lookup_join(bare, scores, PIECE_ORIGIN)

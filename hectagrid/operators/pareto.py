@@ -70,7 +70,7 @@ def _thin_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _front(points: pd.DataFrame) -> pd.DataFrame:
-    """One of each unbeaten point: going down ``a``, keep a staircase of the best ``b`` and ``c``."""
+    """One of each unbeaten point: going down ``a``, keep a staircase of the best ``b``, ``c``."""
     points = points.sort_values(_AXES, ascending=False)
     rising_b: list[float] = []
     negated_c: list[float] = []

@@ -71,7 +71,9 @@ def _component_roots(nodes: DataFrame, span: int, tile: int) -> DataFrame:
         passes.append(materialize(merged))
         if tile >= span:
             break
-        crossing = _relabel(_relabel(links.where(f"NOT {inside}"), "a", passes[-1]), "b", passes[-1])
+        crossing = links.where(f"NOT {inside}")
+        for end in ("a", "b"):
+            crossing = _relabel(crossing, end, passes[-1])
         links = materialize(crossing.dropDuplicates(["a", "b"]))
         tile *= TILE_GROWTH
     roots = passes.pop()

@@ -76,7 +76,7 @@ def _offers(positions: DataFrame) -> DataFrame:
     return (
         positions.where("exit_cost < double('Infinity')")
         .selectExpr("*", _STEPS)
-        .selectExpr("grid_col + east AS grid_col", "grid_row + north AS grid_row", "exit_cost offer")
+        .select(*named(grid_col="grid_col + east", grid_row="grid_row + north", offer="exit_cost"))
     )
 
 

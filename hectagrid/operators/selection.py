@@ -18,7 +18,7 @@ def top_squares(category_sums: DataFrame, count: int) -> DataFrame:
 
 
 def screen(scores: DataFrame, blocking: DataFrame) -> DataFrame:
-    """Add the layers that a square is ``blocked_by``, and its ``allowed_score`` if there are none."""
+    """Add the layers that a square is ``blocked_by``, or else its ``allowed_score``."""
     layers = "array_join(sort_array(collect_set(origin_layer)), ',')"
     blocked = blocking.groupBy("square_id").agg(*named(blocked_by=layers))
     return scores.join(blocked, "square_id", "left").selectExpr(

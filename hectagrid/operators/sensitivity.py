@@ -33,7 +33,8 @@ def shortlist_sensitivity(
     slots = range(len(categories))
     baseline = " + ".join(["0D", *(f"coalesce(scores[{i}], 0D)" for i in slots)])
     vectors = materialize(vectors.selectExpr("*", f"{baseline} AS baseline"))
-    squares, *present = vectors.selectExpr("count(*)", *(f"count(scores[{i}])" for i in slots)).first()
+    counts = vectors.selectExpr("count(*)", *(f"count(scores[{i}])" for i in slots))
+    squares, *present = counts.first()
     size = math.ceil(squares * share)
     changes = [(i, weight) for i in slots if present[i] for weight in weight_percents]
     sums = [f"baseline + {double(w / 100 - 1)} * coalesce(scores[{i}], 0D)" for i, w in changes]

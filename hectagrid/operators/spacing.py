@@ -61,7 +61,8 @@ def _decide_tile(tile: pd.DataFrame, spacing: float) -> pd.DataFrame:
     x, y, earlier, sees_all = (tile[name].to_numpy() for name in ("x", "y", "picked", "sees_all"))
     first, last = np.searchsorted(x, x - spacing), np.searchsorted(x, x + spacing, side="right")
     picked, blocked, in_doubt = np.zeros((3, len(tile)), dtype=bool)
-    for i in tile.sort_values(["picked", "order", "square_id"], ascending=[False, True, True]).index:
+    in_turn = tile.sort_values(["picked", "order", "square_id"], ascending=[False, True, True])
+    for i in in_turn.index:
         if blocked[i]:
             continue
         band = slice(first[i], last[i])

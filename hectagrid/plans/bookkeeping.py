@@ -41,7 +41,9 @@ def register_model(study: Study, workspace: Workspace) -> DataFrame:
     return _register(study, workspace, catalog.model_output_names(study.model), study.features)
 
 
-def assign_layers(study: Study, workspace: Workspace, category: str, layers: DataFrame) -> DataFrame:
+def assign_layers(
+    study: Study, workspace: Workspace, category: str, layers: DataFrame
+) -> DataFrame:
     """Put layers into a category in the copy of the definitions, unless they are in it.
 
     ``layers`` has a ``layer_name`` and may have an ``output_layer_name``.
@@ -56,7 +58,9 @@ def assign_layers(study: Study, workspace: Workspace, category: str, layers: Dat
     )
 
 
-def report_model_faults(study: Study, workspace: Workspace, kinds: RuleKinds = BUILT_IN) -> DataFrame:
+def report_model_faults(
+    study: Study, workspace: Workspace, kinds: RuleKinds = BUILT_IN
+) -> DataFrame:
     """Store and return what is wrong with the model."""
     faults = model_faults(study.model, known_layers(study.features, study.pieces), kinds)
     return workspace.replace(MODEL_FAULTS, faults)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import concurrently, local_table
+from hectagrid.functions.common import one_of
 from hectagrid.functions.geometry import Box, rectangle
 from hectagrid.operators import rollup
 from hectagrid.operators.catalog import COMBINED_TABLE
@@ -47,13 +48,14 @@ def write_categories(
     :func:`add_layer`.
     """
     pieces = study.pieces if pieces is None else pieces
-    summed = pieces.where(~F.col("origin_layer").isin(list(leave_out)))
+    summed = pieces.where(f"NOT {one_of('origin_layer', leave_out)}")
     sums = rollup.category_sums(summed, study.model, categories)
     layers = {
         name: [layer for layer in study.model.layers_of(name) if layer not in leave_out]
         for name in categories
     }
-    return _store(study, workspace, rollup.with_shares(sums, study.lattice, ["category_name"]), layers)
+    shares = rollup.with_shares(sums, study.lattice, by=["category_name"])
+    return _store(study, workspace, shares, layers)
 
 
 def add_layer(
@@ -94,7 +96,7 @@ def _store(
 
 
 def combine_categories(study: Study, workspace: Workspace) -> DataFrame:
-    """Replace the combined map by the sum of the included categories' tables, as they are stored."""
+    """Replace the combined map by the sum of the included categories' tables as stored."""
     tables = workspace.categories.read(study.model.category_outputs(study.model.included))
 
     def write() -> DataFrame:

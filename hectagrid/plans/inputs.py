@@ -47,7 +47,8 @@ def _quarantine_grid_rows(workspace: Workspace, graded: DataFrame) -> None:
 def set_aside_unusable(study: Study, workspace: Workspace, features: DataFrame) -> None:
     """Record which features and grid rows this run leaves out, and why."""
     workspace.replace(BAD_FEATURES, unusable_features(features, study.lattice.srid))
-    _quarantine_grid_rows(workspace, grids.grade_grid_rows(study.table("square_grid"), study.lattice))
+    graded = grids.grade_grid_rows(study.table("square_grid"), study.lattice)
+    _quarantine_grid_rows(workspace, graded)
 
 
 def make_grid(study: Study, workspace: Workspace) -> DataFrame:

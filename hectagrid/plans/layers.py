@@ -1,6 +1,6 @@
 """Cut input layers along the grid, score them, and store one table per layer."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -16,41 +16,38 @@ from hectagrid.operators.layers import as_layer, layer_totals
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
 from hectagrid.plans import bookkeeping
 from hectagrid.plans.inputs import set_aside_unusable
-from hectagrid.plans.scoring import second_scores, split_by_form, stack
+from hectagrid.plans.scoring import split_by_form
 from hectagrid.sources.workspace import Outputs, Workspace
 from hectagrid.study import Study
 
 
-def unscored_overlay(study: Study, layers: DataFrame, cut: DataFrame | None = None) -> DataFrame:
-    """The measured pieces of whole layers, or of only those of their features in ``cut``."""
-    totals, pieces = concurrently(
-        study.spark,
-        lambda: broadcast_if_small(layer_totals(layers, study.lattice.srid)),
-        lambda: overlay.cut_features(layers if cut is None else cut, study.grid),
-    )
-    return overlay.measure(pieces, totals)
+def unscored_overlay(study: Study, layers: Collection[str], fid: int | None = None) -> DataFrame:
+    """The measured pieces of some layers, or of only one feature id in them."""
+    features = study.features_of(layers)
+    chosen = features if fid is None else features.where(F.col("fid") == fid)
+    one_row_per_layer = F.broadcast(layer_totals(features, study.lattice.srid))
+    return overlay.measure(overlay.cut_features(chosen, study.grid), one_row_per_layer)
 
 
 def overlay_layers(study: Study, workspace: Workspace, outputs: Outputs | None = None) -> DataFrame:
     """Store the unscored overlays of some layers (default: all), leaving other layers alone."""
-    features = study.features if outputs is None else study.features_of(outputs)
-    tables, pieces, _ = concurrently(
+    if outputs is None:
+        outputs = default_outputs(distinct_names(study.features, "layer_name"))
+    srid = study.lattice.srid
+    stored, _ = concurrently(
         study.spark,
-        lambda: outputs or default_outputs(distinct_names(features, "layer_name")),
-        lambda: unscored_overlay(study, features),
-        lambda: set_aside_unusable(study, workspace, features),
+        lambda: workspace.layers.replace(unscored_overlay(study, outputs), outputs, srid),
+        lambda: set_aside_unusable(study, workspace, study.features_of(outputs)),
     )
-    return workspace.layers.replace(pieces, tables, study.lattice.srid)
+    return stored
 
 
 def append_feature(
     study: Study, workspace: Workspace, layer: str, fid: int, output: str | None = None
 ) -> None:
     """Add the unscored pieces of one feature to its layer's table."""
-    features = study.features_of([layer])
-    pieces = unscored_overlay(study, features, cut=features.where(F.col("fid") == fid))
     outputs = {layer: [output]} if output else default_outputs([layer])
-    workspace.layers.append(pieces, outputs, study.lattice.srid)
+    workspace.layers.append(unscored_overlay(study, [layer], fid), outputs, study.lattice.srid)
 
 
 def calculate_layer(
@@ -129,7 +126,7 @@ def _calculate(
 ) -> DataFrame:
     reused = {} if recalculate else workspace.layers.stored(outputs)
     to_cut = features.where(f"NOT {one_of('layer_name', reused)}")
-    kept = workspace.layers.read(reused) if reused else None
+    kept = workspace.layers.read(reused)
     stored, *_ = concurrently(
         study.spark,
         lambda: score_and_store(study, workspace, features, outputs, to_cut, kept, kinds),
@@ -146,27 +143,29 @@ def score_and_store(
     features: DataFrame,
     outputs: Outputs,
     to_cut: DataFrame,
-    kept: DataFrame | None,
+    kept: DataFrame,
     kinds: RuleKinds,
 ) -> DataFrame:
     """Replace the tables of the layers in ``features`` by freshly scored pieces.
 
-    The pieces are those of the features in ``to_cut`` and the stored ones in ``kept``. A second
-    layer that is among them is not cut a second time.
+    The pieces are those of the features in ``to_cut`` and the stored ones in ``kept``. Other
+    layers whose shapes the rules read are cut in the same pass, but not stored.
     """
-    pieces = overlay.cut_features(to_cut, study.grid, "score")
-    if kept is not None:
-        rescored = overlay.with_own_scores(kept.select(*overlay.PIECE_COLUMNS), features)
-        pieces = pieces.unionByName(rescored)
+    srid = study.lattice.srid
     rules = study.model.rules_of(outputs)
-    cut, totals, (gridded, shaped) = concurrently(
-        study.spark,
-        lambda: materialize(pieces),
-        lambda: broadcast_if_small(layer_totals(features, study.lattice.srid)),
-        lambda: split_by_form(study, rule_ops.second_layers(rules, kinds)),
+    gridded, shaped = split_by_form(study, rule_ops.second_layers(rules, kinds))
+    only_read = study.features_of(layer for layer in shaped if layer not in outputs)
+    shapes = to_cut.unionByName(only_read, allowMissingColumns=True)
+
+    def all_pieces() -> DataFrame:
+        fresh = overlay.cut_features(shapes, study.grid, "score")
+        return materialize(fresh.unionByName(overlay.with_own_scores(kept, features)))
+
+    pieces, totals = concurrently(
+        study.spark, all_pieces, lambda: broadcast_if_small(layer_totals(features, srid))
+    )
+    scores = rule_ops.gridded_scores(study.pieces_of(gridded)).unionByName(
+        rule_ops.shape_scores(pieces.where(one_of("origin_layer", shaped)))
     )
-    scores = [second_scores(study, gridded, [layer for layer in shaped if layer not in outputs])]
-    if at_hand := [layer for layer in shaped if layer in outputs]:
-        scores.append(rule_ops.shape_scores(cut.where(one_of("origin_layer", at_hand))))
-    scored = rule_ops.score_overlay(overlay.measure(cut, totals), rules, stack(scores), kinds)
-    return workspace.layers.replace(scored, outputs, study.lattice.srid)
+    scored = rule_ops.score_overlay(overlay.measure(pieces, totals), rules, scores, kinds)
+    return workspace.layers.replace(scored, outputs, srid)

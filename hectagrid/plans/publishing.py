@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hectagrid.execution import concurrently, distinct_names, materialize
-from hectagrid.functions.common import once
-from hectagrid.functions.geometry import BOUNDS, Box, rectangle
-from hectagrid.functions.wkt import write_wkt
+from hectagrid.execution import collect_small, concurrently, materialize
+from hectagrid.functions.common import assigned, one_of, text
+from hectagrid.functions.geometry import BOUNDS, Box
+from hectagrid.functions.wkt import write_box_wkt
 from hectagrid.lattice import Lattice
 from hectagrid.model import default_outputs
 from hectagrid.operators import neighbourhood
-from hectagrid.operators.joins import broadcast_if_small
 from hectagrid.operators.layers import layer_kinds, with_feature_ids
 from hectagrid.operators.overlay import cut_features, layer_cell_sums, with_overlap
 from hectagrid.operators.regions import region_polygons
@@ -28,12 +27,9 @@ SQUARES_WITHOUT_CELL = "reports/squares_without_cell"
 PIECES_WITHOUT_CELL = "reports/pieces_without_cell"
 
 
-def _store_gridded(
-    study: Study, workspace: Workspace, pieces: DataFrame, layers: Sequence[str]
-) -> DataFrame:
-    order = ["origin_layer", "origin_featureid", "square_id"]
-    numbered = with_feature_ids(pieces, "id", order=order)
-    return workspace.gridded.replace(numbered, default_outputs(layers), study.lattice.srid)
+def _with_piece_ids(rows: DataFrame) -> DataFrame:
+    """Add a unique ``id``. The rows are stored first, so that a repeated task gives the same."""
+    return materialize(rows).withColumn("id", F.monotonically_increasing_id())
 
 
 def pregrid_scored_layers(study: Study, workspace: Workspace) -> DataFrame:
@@ -41,21 +37,35 @@ def pregrid_scored_layers(study: Study, workspace: Workspace) -> DataFrame:
 
     Each piece gets its feature's whole score, so intersect rules can read them without geometry.
     """
-    kinds = broadcast_if_small(layer_kinds(study.features, study.lattice.srid).where("is_scored"))
-    layers = distinct_names(kinds, "layer_name")
-    pieces = cut_features(study.features_of(layers).join(kinds, "layer_name"), study.grid, "score", "has_polygons")
-    gridded = with_overlap(pieces).selectExpr(
-        "square_id", "origin_layer", "origin_featureid", "area_overlap", "score AS feature_score"
+    srid = study.lattice.srid
+    kinds = collect_small(layer_kinds(study.features, srid).where("is_scored"), "layers")
+    layers = [kind.layer_name for kind in kinds]
+    has_polygons = one_of("origin_layer", (kind.layer_name for kind in kinds if kind.has_polygons))
+    pieces = cut_features(study.features_of(layers), study.grid, "score AS feature_score")
+    gridded = with_overlap(pieces.withColumn("has_polygons", F.expr(has_polygons))).select(
+        "square_id", "origin_layer", "origin_featureid", "area_overlap", "feature_score"
     )
-    return _store_gridded(study, workspace, materialize(gridded), layers)
+    return workspace.gridded.replace(_with_piece_ids(gridded), default_outputs(layers), srid)
 
 
-def store_score_layer(study: Study, workspace: Workspace, layer: str, scores: DataFrame) -> DataFrame:
-    """Store a ``score`` per square as a gridded layer: one feature that touches all of them."""
-    pieces = scores.select("square_id", F.lit(layer).alias("origin_layer"), "score").selectExpr(
-        "* EXCEPT (score)", "1L AS origin_featureid", "0D AS area_overlap", "score AS feature_score"
+def store_score_layer(
+    study: Study, workspace: Workspace, layer: str, squares: DataFrame, score_column: str
+) -> DataFrame:
+    """Store a score per square as a gridded layer of one feature that touches them all.
+
+    Returns the squares, which are not computed again.
+    """
+    numbered = _with_piece_ids(squares)
+    pieces = numbered.withColumns(
+        assigned(
+            origin_layer=text(layer),
+            origin_featureid="1L",
+            area_overlap="0D",
+            feature_score=score_column,
+        )
     )
-    return _store_gridded(study, workspace, pieces, [layer])
+    workspace.gridded.replace(pieces, default_outputs([layer]), study.lattice.srid)
+    return numbered.drop("id")
 
 
 def export_scores(study: Study, workspace: Workspace, total_scores: DataFrame) -> DataFrame:
@@ -65,10 +75,8 @@ def export_scores(study: Study, workspace: Workspace, total_scores: DataFrame) -
     """
     srid = study.lattice.srid
     placed = materialize(study.grid.with_bounds(total_scores))
-    cells = (
-        placed.where("xmin IS NOT NULL")
-        .selectExpr("*", once(geom=rectangle(Box.named(), srid)))
-        .selectExpr("square_id", "total_score", f"{srid:d} AS srid", f"{write_wkt()} AS wkt")
+    cells = placed.where("xmin IS NOT NULL").selectExpr(
+        "square_id", "total_score", f"{srid:d} AS srid", f"{write_box_wkt(Box.named())} AS wkt"
     )
     concurrently(
         study.spark,

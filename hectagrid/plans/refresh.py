@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import distinct_names, materialize
+from hectagrid.functions.common import one_of
 from hectagrid.operators import edits as edit_ops
+from hectagrid.operators.overlay import PIECE_ORIGIN
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
 from hectagrid.operators.shapes import FEATURE_KEY
 from hectagrid.plans.build import with_delivered
@@ -43,15 +45,15 @@ def refresh_layers(
     Of a stored layer only the edited features are cut again. All pieces are then scored afresh,
     because an edit also changes its layer's totals and the layers whose rules read it.
     """
-    key, piece_key = list(FEATURE_KEY), ["origin_layer", "origin_featureid"]
+    key, origin = list(FEATURE_KEY), list(PIECE_ORIGIN)
     features = materialize(merge_edits(study, workspace, edits).select(*key, "geom", "score"))
     edited = edits.select(key)
     layers = distinct_names(features.select(key).union(edited), "layer_name")
     outputs = study.model.layer_outputs(layers)
     stored = workspace.layers.stored(outputs)
-    kept = workspace.layers.read(stored).join(edited.toDF(*piece_key), piece_key, "left_anti")
+    kept = workspace.layers.read(stored).join(edited.toDF(*origin), origin, "left_anti")
     marked = features.join(edited.distinct().withColumn("edited", F.lit(True)), key, "left")
-    to_cut = marked.where(F.col("edited") | ~F.col("layer_name").isin(list(stored)))
+    to_cut = marked.where(f"edited OR NOT {one_of('layer_name', stored)}")
     return score_and_store(study, workspace, features, outputs, to_cut, kept, kinds)
 
 

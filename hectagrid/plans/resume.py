@@ -33,9 +33,9 @@ def overlay_pending(
     run that was stopped, is replaced. ``max_steps`` ends the run early, to fit a time slot.
     """
     finished = set(finished_layers(workspace))
-    pending = [name for name in distinct_names(study.features, "layer_name") if name not in finished]
+    pending = sorted(set(distinct_names(study.features, "layer_name")) - finished)
     for layers in list(batched(pending, layers_per_step))[:max_steps]:
-        pieces = unscored_overlay(study, study.features_of(layers))
+        pieces = unscored_overlay(study, layers)
         workspace.layers.replace(pieces, default_outputs(layers), study.lattice.srid)
         workspace.append(FINISHED, local_table(study.spark, zip(layers), "layer_name string"))
         finished.update(layers)

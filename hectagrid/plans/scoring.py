@@ -1,7 +1,6 @@
 """Score layers that were delivered already cut along the grid. The input is never changed."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +41,8 @@ def run_intersect_rule(
     """
     gridded, _ = split_by_form(study, [second_layer])
     second = study.pieces_of(gridded) if gridded else study.features_of([second_layer])
-    wanted = F.col("origin_layer") != second_layer if layer is None else F.col("origin_layer") == layer
+    name = F.col("origin_layer")
+    wanted = name != second_layer if layer is None else name == layer
     scored = rule_ops.intersect_rule(study.pieces.where(wanted), second, study.grid, weight)
     return workspace.replace(output, scored.select(*study.pieces.columns, "sources"))
 
@@ -53,20 +53,6 @@ def split_by_form(study: Study, layers: Sequence[str]) -> tuple[list[str], list[
     return gridded, [layer for layer in layers if layer not in gridded]
 
 
-def stack(tables: Sequence[DataFrame | None]) -> DataFrame | None:
-    """The union of the tables that are there; none if there is none."""
-    present = [table for table in tables if table is not None]
-    return reduce(DataFrame.unionByName, present) if present else None
-
-
-def second_scores(study: Study, gridded: Sequence[str], shaped: Sequence[str]) -> DataFrame | None:
-    """Per square, what second layers of either form offer to intersect rules."""
-    forms = ((gridded, study.pieces_of), (shaped, study.features_of))
-    return stack(
-        [rule_ops.second_layer_scores(read(layers), study.grid) for layers, read in forms if layers]
-    )
-
-
 def rescore_category(
     study: Study, workspace: Workspace, category: str, kinds: RuleKinds = BUILT_IN
 ) -> DataFrame:
@@ -77,7 +63,7 @@ def rescore_category(
     delivered = distinct_names(study.pieces, "origin_layer")
     layers = [layer for layer in study.model.layers_of(category) if layer in delivered]
     rules = study.model.rules_of(layers)
-    scores = _delivered_scores(study, rule_ops.second_layers(rules, kinds), delivered)
+    scores = _second_scores(study, rule_ops.second_layers(rules, kinds), delivered)
     rescored = rule_ops.rescore(_with_shares(study, layers), rules, scores, kinds)
     stored, _ = concurrently(
         study.spark,
@@ -98,13 +84,13 @@ def rescore_in_order(study: Study, workspace: Workspace, kinds: RuleKinds = BUIL
     layers = [layer for level in levels for layer in level]
     rules = study.model.rules_of(layers)
     read = rule_ops.second_layers(rules, kinds)
-    scores = _delivered_scores(study, [layer for layer in read if layer not in layers], delivered)
+    scores = _second_scores(study, [layer for layer in read if layer not in layers], delivered)
     # Only the sums of layers that others read pass from level to level; all pieces follow at once.
     for level in levels:
         if needed := [layer for layer in level if layer in read]:
-            known = None if scores is None else materialize(scores)
+            known = materialize(scores)
             fresh = rule_ops.rescore(_with_shares(study, needed), rules, known, kinds)
-            scores = stack([known, rule_ops.gridded_scores(fresh)])
+            scores = known.union(rule_ops.gridded_scores(fresh))
     rescored = rule_ops.rescore(_with_shares(study, layers), rules, scores, kinds)
     rejected = local_table(study.spark, [(layer,) for layer in circular], "layer_name string")
     stored, *_ = concurrently(
@@ -120,16 +106,19 @@ def rescore_in_order(study: Study, workspace: Workspace, kinds: RuleKinds = BUIL
     return stored.withColumn("status", F.lit("rescored")).unionByName(untouched)
 
 
-def _delivered_scores(
-    study: Study, layers: Sequence[str], delivered: Sequence[str]
-) -> DataFrame | None:
-    gridded = [layer for layer in layers if layer in delivered]
-    return second_scores(study, gridded, [layer for layer in layers if layer not in delivered])
+def _second_scores(study: Study, layers: Sequence[str], delivered: Sequence[str]) -> DataFrame:
+    """Per square, what layers offer to intersect rules as delivered, or else from their shapes."""
+    scores = rule_ops.gridded_scores(study.pieces_of(name for name in layers if name in delivered))
+    if shaped := [name for name in layers if name not in delivered]:
+        scores = scores.union(rule_ops.second_layer_scores(study.features_of(shaped), study.grid))
+    return scores
 
 
 def _with_shares(study: Study, layers: Sequence[str]) -> DataFrame:
     return rule_ops.with_square_share(study.pieces_of(layers), study.lattice)
 
 
-def _store(study: Study, workspace: Workspace, pieces: DataFrame, layers: Sequence[str]) -> DataFrame:
+def _store(
+    study: Study, workspace: Workspace, pieces: DataFrame, layers: Sequence[str]
+) -> DataFrame:
     return workspace.gridded.replace(pieces, study.model.layer_outputs(layers), study.lattice.srid)

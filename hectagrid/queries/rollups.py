@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hectagrid.execution import spread
 from hectagrid.functions.common import once
 from hectagrid.functions.geometry import bounds, vertices
 from hectagrid.functions.wkt import read_wkt
@@ -51,7 +52,7 @@ def category_average_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's mean score per piece in a square, a missing score counting 0."""
     study = Study(spark, data_dir)
     averages = rollup.with_average_score(rollup.category_sums(study.pieces, study.model))
-    return averages.select(*rollup.CATEGORY_SQUARE, "pieces", "category_score", "category_avg_score")
+    return averages.drop("category_area_overlap")
 
 
 def add_layer_to_category(
@@ -69,7 +70,8 @@ def export_cells(spark: SparkSession, data_dir: str, output_dir: str | None = No
     study = Study(spark, data_dir)
     scores = rollup.total_scores(study.pieces, study.model)
     exported = publishing.export_scores(study, Workspace(spark, output_dir), scores)
-    parsed = exported.selectExpr("*", once(geom=read_wkt("wkt", study.lattice.srid)))
+    geom = once(geom=read_wkt("wkt", study.lattice.srid))
+    parsed = spread(exported, "square_id").selectExpr("*", geom)
     return parsed.selectExpr(*exported.columns, *bounds(vertices()).columns())
 
 

@@ -125,7 +125,7 @@ def region_outlines(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def cost_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost of a pipe from each cell to a borehole, when nature is ten times as dear to cross."""
+    """The cost of a pipe from each cell to a borehole, nature being ten times as dear to cross."""
     study = Study(spark, data_dir)
     nature = study.pieces_of(study.model.layers_of("nature"))
     boreholes = study.pieces_of(["boreholes"])

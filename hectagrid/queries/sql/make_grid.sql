@@ -2,7 +2,8 @@ WITH positions AS (
     SELECT floor((v.x - 585000) / 100)::BIGINT AS c, floor((v.y - 6090000) / 100)::BIGINT AS r
     FROM (SELECT unnest(flatten(flatten(geom.components))) AS v FROM shapes WHERE edit_id IS NULL)
 ), extent AS (
-    SELECT generate_series(min(c), max(c)) AS all_columns, generate_series(min(r), max(r)) AS all_rows
+    SELECT generate_series(min(c), max(c)) AS all_columns,
+           generate_series(min(r), max(r)) AS all_rows
     FROM positions
 )
 SELECT grid_col || '_' || grid_row AS square_id, grid_col, grid_row,

@@ -1,4 +1,5 @@
-SELECT square_id, total_score, blocked_by, if(blocked_by IS NULL, total_score, NULL) AS allowed_score
+SELECT square_id, total_score, blocked_by,
+       if(blocked_by IS NULL, total_score, NULL) AS allowed_score
 FROM cells
 JOIN total_scores USING (square_id)
 LEFT JOIN (

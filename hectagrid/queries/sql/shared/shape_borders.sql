@@ -24,7 +24,11 @@ WITH edges AS (
 ), counted AS (
     SELECT *, sum(step) OVER (PARTITION BY shape_id, x1 ORDER BY middle, edge_id) AS depth
     FROM stacked
+), bounding AS (
+    SELECT *, x1 IS DISTINCT FROM lag(x2) OVER (PARTITION BY edge_id, step ORDER BY x1) AS begins
+    FROM counted
+    WHERE depth = 0 OR depth = step
 )
-SELECT shape_id, x1, x2, ax, ay, slope, -step AS side
-FROM counted
-WHERE depth = 0 OR depth = step
+SELECT shape_id, min(x1) AS x1, max(x2) AS x2, ax, ay, slope, -step AS side
+FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY edge_id ORDER BY x1) AS run FROM bounding)
+GROUP BY shape_id, edge_id, run, ax, ay, slope, step

@@ -1,10 +1,12 @@
--- Each shape and each district, groundwater zone or protected site that meet, and their common area.
+-- Each shape and each district, groundwater zone or protected site that meet, with the shared area.
 WITH candidates AS (
     SELECT a.shape_id, b.shape_id AS other_id
     FROM measured_shapes a
     JOIN measured_shapes b ON a.west <= b.east AND b.west <= a.east
                           AND a.south <= b.north AND b.south <= a.north
-    WHERE b.edit_id IS NULL AND b.layer_name IN ('districts', 'groundwater_zones', 'protected_sites')
+    WHERE b.edit_id IS NULL
+      AND (b.layer_name = 'protected_sites'
+           OR b.is_polygon AND b.layer_name IN ('districts', 'groundwater_zones'))
 ), gaps AS (
     SELECT c.*, e.side * f.side AS weight, greatest(e.x1, f.x1) AS u, least(e.x2, f.x2) AS v,
            e.ay - f.ay + (u - e.ax) * e.slope - (u - f.ax) * f.slope AS p,

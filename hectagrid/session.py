@@ -9,6 +9,14 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlocated records pile up in one square, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting wherever the smaller side's partitions turn out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Small per-square sets and maps stay in a hash table instead of falling back to a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # Micro-batches and iterative passes repeat plans that together overflow the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -49,7 +49,7 @@ class KeyedTable:
         return self._overlaid(full, newest.agg(F.min_by("row", "age").alias("row")).select("row.*"))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace the rows with these keys and insert the others, as the next or a given version."""
+        """Replace the rows with these keys and insert the rest, as the next or a given version."""
         folders = self._folders(version)
         if version is None:
             version = _version_of(folders[-1]) + 1 if folders else 0

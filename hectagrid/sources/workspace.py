@@ -151,6 +151,8 @@ class TableFamily:
         )
         # The polygon is the widest column, so it is built after the shuffle and the sort.
         polygon = f"{rectangle(Box.named(), srid)} AS geom"
-        columns = [polygon if name == "geom" else name for name in schemas.column_names(self.schema)]
+        names = schemas.column_names(self.schema)
+        columns = [polygon if name == "geom" else name for name in names]
         writer = ordered.selectExpr(*columns, "table", "part").write.partitionBy("table", "part")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.workspace.path(self.name), mode)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.workspace.path(self.name), mode)

@@ -32,7 +32,8 @@ LATE_AFTER_HOURS = 24
 _MICROS_PER_HOUR = 3_600_000_000
 _PIECE_SCHEMA = """edit_id bigint, square_id string, layer_name string, fid bigint,
     area_overlap double, feature_score double"""
-_ALERT_SCHEMA = "edit_id bigint, site_fid bigint, layer_name string, fid bigint, edited_at timestamp"
+_ALERT_SCHEMA = """edit_id bigint, site_fid bigint, layer_name string, fid bigint,
+    edited_at timestamp"""
 
 
 def _new_shapes(edits: DataFrame) -> DataFrame:
@@ -47,7 +48,9 @@ def overlay_edits(edits: DataFrame, grid: Grid, workspace: Workspace) -> DataFra
     srid = grid.lattice.srid
 
     def process(batch: DataFrame, number: int) -> None:
-        shapes = usable(batch, srid, "edit_id", *FEATURE_KEY, "score", f"{is_polygon()} AS has_area")
+        has_area = f"{is_polygon()} AS has_area"
+        shapes = usable(batch, srid, "edit_id", *FEATURE_KEY, "score", has_area)
+        unusable = unusable_features(batch, srid)
         pieces = cut(outlines(shapes), grid).selectExpr(
             "edit_id",
             "square_id",
@@ -58,7 +61,7 @@ def overlay_edits(edits: DataFrame, grid: Grid, workspace: Workspace) -> DataFra
         concurrently(
             workspace.spark,
             lambda: workspace.replace(f"{EDIT_PIECES}/batch={number}", pieces),
-            lambda: workspace.replace(f"{BAD_EDITS}/batch={number}", unusable_features(batch, srid)),
+            lambda: workspace.replace(f"{BAD_EDITS}/batch={number}", unusable),
         )
 
     catch_up(_new_shapes(edits), workspace, EDIT_PIECES, process)

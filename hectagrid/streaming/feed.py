@@ -78,7 +78,8 @@ def replay(
     def deliver(files: list[str]) -> DataFrame:
         for name in files:
             scratch.folder.move(f"waiting/{name}", f"inbox/{name}")
-        return job(arriving_files(scratch.spark, scratch.path("inbox"), rows.schema, files_per_batch))
+        inbox = scratch.path("inbox")
+        return job(arriving_files(scratch.spark, inbox, rows.schema, files_per_batch))
 
     for batches in deliveries[:-1]:
         deliver(waiting[: batches * files_per_batch])

@@ -41,13 +41,16 @@ def track_cover(edits: DataFrame, study: Study, workspace: Workspace) -> DataFra
             cover.upsert(layer_cover(study.features, study.grid))
 
     features, _ = concurrently(
-        study.spark, lambda: tracked_features(study, workspace, COVERING_FEATURES), store_first_cover
+        study.spark,
+        lambda: tracked_features(study, workspace, COVERING_FEATURES),
+        store_first_cover,
     )
 
     def process(batch: DataFrame, number: int) -> None:
         version = number + 1
         changed = materialize(changed_rows(features.read(before=version), batch))
-        shapes = changed.selectExpr(*FEATURE_KEY, "stack(2, -1, previous_geom, 1, geom) (sign, geom)")
+        old_and_new = "stack(2, -1, previous_geom, 1, geom) AS (sign, geom)"
+        shapes = changed.selectExpr(*FEATURE_KEY, old_and_new)
 
         def update_cover() -> None:
             change = materialize(layer_cover(shapes, study.grid, sign="sign"))
@@ -56,7 +59,9 @@ def track_cover(edits: DataFrame, study: Study, workspace: Workspace) -> DataFra
             cover.upsert(known.unionByName(change).groupBy(key).agg(*sums), version)
 
         concurrently(
-            study.spark, update_cover, lambda: features.upsert(changed.drop("previous_geom"), version)
+            study.spark,
+            update_cover,
+            lambda: features.upsert(changed.drop("previous_geom"), version),
         )
 
     catch_up(edits, workspace, LAYER_COVER, process)

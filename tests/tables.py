@@ -38,4 +38,6 @@ def assert_close(actual: dict, expected: dict, tolerance: float = 1e-7) -> None:
 def _roughly(value, tolerance: float):
     if isinstance(value, tuple):
         return tuple(_roughly(item, tolerance) for item in value)
-    return pytest.approx(value, rel=1e-9, abs=tolerance) if isinstance(value, int | float) else value
+    if isinstance(value, int | float):
+        return pytest.approx(value, rel=1e-9, abs=tolerance)
+    return value

@@ -49,7 +49,7 @@ AWKWARD_NAMES = [
 BROKEN_TEXTS = [
     "POINT (1 2",
     "POINT (1 2) trailing",
-    "POINT (1 2) ",
+    "POINT (1 2)\u2028",
     "POINT (1,5 2,5)",
     "POINT (1 2, 3 4)",
     "POINT (1e999 2)",
@@ -91,7 +91,8 @@ def test_grid_rows_are_graded_and_stored_apart(spark, workspace):
 
 
 def test_a_grid_with_wrong_columns_is_refused(spark, workspace):
-    study = Study(spark, tables={"square_grid": local_table(spark, [], "fid string, square_id string")})
+    wrong = local_table(spark, [], "fid string, square_id string")
+    study = Study(spark, tables={"square_grid": wrong})
     with pytest.raises(ValueError, match="fid must be bigint but is string; geom .* missing"):
         inputs.load_grid(study, workspace)
 
@@ -156,7 +157,8 @@ def test_export_keeps_names_and_reports_squares_without_a_cell(spark, workspace)
 def test_any_name_is_safe_in_folders_and_filters(spark, workspace):
     names = local_table(spark, zip([*AWKWARD_NAMES, "other"]), "name string")
     chosen = names.where(one_of("name", AWKWARD_NAMES))
-    folders = by_key(chosen.selectExpr("name", f"{folder_name_of('name')} folder"), "name", "folder")
+    filed = chosen.selectExpr("name", f"{folder_name_of('name')} AS folder")
+    folders = by_key(filed, "name", "folder")
     assert folders == {name: folder_name(name) for name in AWKWARD_NAMES}
     assert len(set(folders.values())) == len(AWKWARD_NAMES)
     for name in ("", "..", "a/../.."):

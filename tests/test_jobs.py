@@ -138,7 +138,8 @@ def test_a_layer_in_two_categories_gets_the_rules_of_both(spark, workspace):
 def test_a_category_is_replaced_even_by_nothing_and_others_stay(spark, workspace):
     rules = model({"one": {"a": []}, "two": {"b": []}})
     before = pieces(("a", "0_0", 0.0, None), ("b", "no_cell", 4.0, 1.0))
-    stored = categories.rebuild_categories(make_study(spark, gridded_pieces=before, **rules), workspace)
+    study = make_study(spark, gridded_pieces=before, **rules)
+    stored = categories.rebuild_categories(study, workspace)
     values = by_key(stored, "square_id", "category_score category_item_percentage_population")
     assert values == {"0_0": (0, None), "no_cell": (1, 100)}
     other = files_of(workspace, "categories/table=cat_two")
@@ -159,7 +160,8 @@ def test_merging_a_layer_again_changes_nothing(spark, workspace):
     study = make_study(spark, gridded_pieces=new, **rules)
 
     merged = categories.add_layer(study, workspace, "one", "b")
-    assert by_key(merged, "square_id", "change") == {"0_0": "kept", "1_0": "updated", "2_0": "inserted"}
+    changes = by_key(merged, "square_id", "change")
+    assert changes == {"0_0": "kept", "1_0": "updated", "2_0": "inserted"}
     categories.add_layer(study, workspace, "one", "b")
 
     stored = workspace.read("categories/table=cat_one")
@@ -196,7 +198,8 @@ def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, workspace):
 
 def test_edits_may_come_late_twice_and_in_several_runs(spark, workspace):
     here = points((1, 1))
-    study = make_study(spark, layer_features=[(fid, "a", here, 0.0, 7.0, "kept") for fid in (1, 2, 3)])
+    features = [(fid, "a", here, 0.0, 7.0, "kept") for fid in (1, 2, 3)]
+    study = make_study(spark, layer_features=features)
     first = [edit(1, "a", 1, "delete", None, hour=5), edit(2, "a", 2, "delete", None, hour=5)]
     late = [
         edit(3, "a", 1, "update", here, hour=4, score=1),

@@ -69,13 +69,14 @@ CASES = {
 
 def random_shapes(seed: int, count: int, kinds=("Polygon", "Polygon", "LineString", "Point")):
     dice = random.Random(seed)
-    return [random_shape(dice, dice.choice(kinds), dice.choice([25, 25, 23.7])) for _ in range(count)]
+    steps = [25, 25, 23.7]
+    return [random_shape(dice, dice.choice(kinds), dice.choice(steps)) for _ in range(count)]
 
 
 def test_worked_cases(spark):
     features = [row for name, (shape, _) in CASES.items() for row in layer(name, shape)]
     study = make_study(spark, layer_features=features)
-    pieces = unscored_overlay(study, study.features)
+    pieces = unscored_overlay(study, CASES)
     found = by_key(pieces, "origin_layer square_id", "area_overlap item_percentage_population")
     expected = {(name, cell): a for name, (_, areas) in CASES.items() for cell, a in areas.items()}
     assert_close({key: area for key, (area, _) in found.items()}, expected)
@@ -134,7 +135,7 @@ def test_dissolved_and_summed_cover(spark):
     groups = {f"layer{i}": random_shapes(i, 3, ["Polygon"]) for i in range(5)}
     corners = [(dice.randint(0, 80), dice.randint(0, 80)) for _ in range(30)]
     groups["pile"] = [box(x, y, x + 15, y + 30) for x, y in corners] * 5
-    features = [row for name, shapes in groups.items() for row in layer(name, *shapes, points((5, 5)))]
+    features = [row for name in groups for row in layer(name, *groups[name], points((5, 5)))]
     study = make_study(spark, layer_features=features, square_grid=grid_rows(ODD_CELLS))
     expected = {}
     for name, shapes in groups.items():
@@ -143,16 +144,18 @@ def test_dissolved_and_summed_cover(spark):
             areas = [found[cell] for found in singly if cell in found]
             expected[name, cell] = (len(areas), sum(areas), covered)
     cover = dissolve.dissolved_cover(study.features, study.grid)
-    assert_close(by_key(cover, "layer_name square_id", "polygons summed_area covered_area"), expected)
-    preview = by_key(coverage.polygon_cover(study.features, study.grid), "layer_name square_id", "area")
-    assert_close(preview, {key: summed for key, (_, summed, _) in expected.items() if summed > 1e-8})
+    key = "layer_name square_id"
+    assert_close(by_key(cover, key, "polygons summed_area covered_area"), expected)
+    with_area = {place: summed for place, (_, summed, _) in expected.items() if summed > 1e-8}
+    assert_close(by_key(coverage.polygon_cover(study.features, study.grid), key, "area"), with_area)
 
 
 def test_lines_on_borders_count_in_both_cells_but_once_in_each(spark):
     cells = {"left": (0, 0, 100, 100), "right": (100, 0, 200, 100), "both": (0, 0, 200, 100)}
     lines = layer("a", line((100, 10), (100, 60)), line((70, 0), (130, 80)), line((0, 0), (0, 0)))
     study = make_study(spark, layer_features=lines, square_grid=grid_rows(cells))
-    lengths = by_key(coverage.line_lengths(study.features, study.grid), "square_id", "lines length_m")
+    measured = coverage.line_lengths(study.features, study.grid)
+    lengths = by_key(measured, "square_id", "lines length_m")
     assert_close(lengths, {"left": (3, 100), "right": (2, 100), "both": (3, 150)})
 
 
@@ -173,7 +176,8 @@ def test_nearest_feature_however_far(spark):
     cells = {f"{x}/{y}": (x, y, x + 100, y + 100) for x, y in spots[:25]} | SQUARES
     shapes = [line((x, y), (x + 900, y - 300), (x, y + 50)) for x, y in spots[25:]]
     shapes += [shapes[0], line((-30_000, -9_000), (30_000, 800)), box(120, 120, 400, 400)]
-    study = make_study(spark, layer_features=layer("a", *shapes, None), square_grid=grid_rows(cells))
+    features = layer("a", *shapes, None)
+    study = make_study(spark, layer_features=features, square_grid=grid_rows(cells))
     expected = {}
     for name, (x, y, _, _) in cells.items():
         distances = [exact.distance(points((x + 50, y + 50)), shape) for shape in shapes]
@@ -185,4 +189,5 @@ def test_nearest_feature_however_far(spark):
 def test_nearest_feature_of_an_empty_layer_is_null(spark):
     study = make_study(spark, layer_features=layer("a", None))
     found = nearest.nearest_features(study.features, study.grid)
-    assert by_key(found, "square_id", "nearest_fid distance_m") == dict.fromkeys(SQUARES, (None, None))
+    nulls = dict.fromkeys(SQUARES, (None, None))
+    assert by_key(found, "square_id", "nearest_fid distance_m") == nulls

@@ -17,7 +17,8 @@ def test_area_rule_scores_one_layer_in_square_metres(spark, workspace):
 
 def test_gridded_mode_skips_null_scores_and_spatial_mode_does_not(spark, workspace):
     own = [("a", square, 5_000.0, 1.0) for square in ("0_0", "2_0", "0_2", "2_2", "no_cell")]
-    gridded = [("g", "0_0", 1, 5.5), ("g", "0_0", 1, None), ("g", "2_0", 1, None), ("g", "0_2", 0, 2)]
+    offered = [("0_0", 1, 5.5), ("0_0", 1, None), ("2_0", 1, None), ("0_2", 0, 2)]
+    gridded = [("g", *piece) for piece in offered]
     zones = [box(10, 10, 20, 20), box(30, 30, 40, 40), box(210, 10, 220, 20), box(-5, 210, 0, 220)]
     study = make_study(
         spark,
@@ -82,4 +83,5 @@ def test_a_category_is_rescored_from_delivered_scores_every_time(spark, workspac
         rescored = scoring.rescore_category(study, workspace, "all")
         assert_close(by_key(rescored, "origin_layer", "feature_score"), expected)
     assert workspace.read("gridded/table=a_out").first().area_overlap == 5_000
-    assert by_key(workspace.read(bookkeeping.UNKNOWN_RULES), "layer_name", "kind") == {"odd": "slope"}
+    skipped = workspace.read(bookkeeping.UNKNOWN_RULES)
+    assert by_key(skipped, "layer_name", "kind") == {"odd": "slope"}

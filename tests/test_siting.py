@@ -67,7 +67,8 @@ def test_regions_and_their_outlines(spark, workspace):
     }
 
     stored = publishing.store_regions(make_study(spark), workspace, members)
-    drawn = by_key(stored.selectExpr("*", f"{write_wkt()} wkt"), "region_id", "area perimeter holes wkt")
+    with_text = stored.selectExpr("*", f"{write_wkt()} AS wkt")
+    drawn = by_key(with_text, "region_id", "area perimeter holes wkt")
     reader = spark._jvm.org.locationtech.jts.io.WKTReader()
     assert len(drawn) == len(groups) and any(holes for _, _, holes, _ in drawn.values())
     for group in groups:
@@ -125,7 +126,8 @@ def test_windows_and_hotspots(spark):
 
     windows = neighbourhood.with_window_scores(surface, 2)
     assert by_key(windows, "square_id", "window_cells window_sum window_min window_max") == {
-        cell[0]: tuple(measure(window(cell, 2)) for measure in (len, sum, min, max)) for cell in cells
+        cell[0]: tuple(measure(window(cell, 2)) for measure in (len, sum, min, max))
+        for cell in cells
     }
     spots = by_key(neighbourhood.hotspots(surface), "square_id", "z_score spot")
     assert_close(spots, {cell[0]: spot(window(cell, 1)) for cell in cells})

@@ -59,9 +59,10 @@ def run_with_crash(spark, workspace, monkeypatch):
 
             return register(writer, failing)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        with monkeypatch.context() as patch:
             patch.setattr(DataStreamWriter, "foreachBatch", then_fail)
-            job(stream)
+            with pytest.raises(StreamingQueryException, match="made up"):
+                job(stream)
         return job(stream)
 
     return run
@@ -102,10 +103,12 @@ def test_late_edits_correct_their_day(workspace, run_with_crash):
 def test_only_edits_that_meet_a_site_raise_an_alert(spark, workspace, run_with_crash):
     site = polygon(frame(120, 20, 200, 200), frame(140, 140, 160, 160))
     sites = edits.index_sites(table(spark, "layer_features", layer("sites", site)), LATTICE)
+    on_site = edit(6, "a", 9, "insert", points((130, 30)), hour=1)
+    unwatched = edit(7, "b", 1, "insert", site, hour=1)
     alerts = run_with_crash(
         "feature_edits",
         FIRST,
-        [*SECOND, edit(6, "a", 9, "insert", points((130, 30)), 1), edit(7, "b", 1, "insert", site, 1)],
+        [*SECOND, on_site, unwatched],
         lambda stream: edits.alert_on_sites(stream, ["a"], sites, LATTICE, workspace),
     )
     assert by_key(alerts, "edit_id", "site_fid") == {1: 1, 6: 1}

@@ -14,7 +14,8 @@ from tests.builders import Y0, box, geometry, polygon, ring
 COMPONENTS = pa.list_(pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))))
 
 coordinates = st.one_of(st.integers(0, 6), st.integers(0, 600).map(lambda value: value / 100))
-rings = st.lists(st.tuples(coordinates, coordinates), min_size=3, max_size=6).map(lambda p: ring(*p))
+corners = st.lists(st.tuples(coordinates, coordinates), min_size=3, max_size=6)
+rings = corners.map(lambda places: ring(*places))
 shapes = st.lists(st.lists(rings, min_size=1, max_size=2), min_size=1, max_size=2).map(
     lambda components: geometry("Polygon", components)
 )
