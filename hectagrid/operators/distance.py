@@ -60,7 +60,8 @@ def interpolate_ratings(visits: DataFrame, cells: DataFrame, radius: float) -> D
         .groupBy("square_id")
         .agg(*named(visits="count(*)", ratings="sum(rating)"))
         .join(centres, "square_id")
-        .selectExpr("x AS site_x", "y AS site_y", "visits", "ratings")
+        .groupBy(*named(site_x="x", site_y="y"))
+        .agg(*named(visits="sum(visits)", ratings="sum(ratings)"))
     )
     squared = F.expr("pow(x - site_x, 2) + pow(y - site_y, 2)")
     on_site = "sum(if(squared = 0, ratings, NULL)) / sum(if(squared = 0, visits, NULL))"

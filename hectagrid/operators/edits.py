@@ -46,7 +46,7 @@ def changed_rows(tracked: DataFrame, edits: DataFrame) -> DataFrame:
     A deleted feature stays as a marked row, so that an older edit arriving later cannot bring it
     back. Columns that edits do not carry keep their values.
     """
-    before = tracked.join(edits, _KEY, "left_semi").selectExpr(
+    before = tracked.join(edits.select(_KEY).distinct(), _KEY, "left_semi").selectExpr(
         "* EXCEPT (geom, score, deleted, edited_at, edit_id)",
         "geom AS previous_geom",
         "struct(edited_at, edit_id) AS applied",

@@ -9,24 +9,27 @@ import math
 
 from pyspark.sql import DataFrame
 
-from hectagrid.execution import local_table, materialize_all
-from hectagrid.functions.common import double, named
+from hectagrid.execution import local_table, materialize, materialize_all
+from hectagrid.functions.common import assigned, double, named
 from hectagrid.functions.edges import cover_term, distance_to_point, edge_box
 from hectagrid.functions.geometry import BOUNDS, Box, is_polygon, norm
+from hectagrid.lattice import Lattice
 from hectagrid.operators.distance import cell_centres
 from hectagrid.operators.grid import Grid
 from hectagrid.operators.joins import lookup_join
 from hectagrid.operators.overlay import strips_with_cells
 from hectagrid.operators.shapes import outlines, usable
-from hectagrid.operators.tiles import TILE, with_tile
+from hectagrid.operators.tiles import TILE
 
 # Features whose distances differ by no more than this many metres are equally near.
 TIE = 1e-6
-LEAF_SQUARES = 4
-FAN_OUT = 8
+LEAF_SQUARES = 3
+FAN_OUT = 5
 
 _CELLS, _EDGES = Box.named("cell_"), Box.named("edge_")
-_CELL_TILE, _EDGE_TILE = ([f"{side}_{name}" for name in TILE] for side in ("cell", "edge"))
+_CELL_TILE = ["cell_tile_x", "cell_tile_y"]
+_EDGE_TILE = ["edge_tile_x", "edge_tile_y"]
+_SLACK = double(2 * TIE)
 
 
 def nearest_features(layer: DataFrame, grid: Grid) -> DataFrame:
@@ -49,72 +52,100 @@ def nearest_features(layer: DataFrame, grid: Grid) -> DataFrame:
         )
         .first()
     )
-    leaf = LEAF_SQUARES * grid.lattice.size
-    x, y = f"x - {double(west)}", f"y - {double(south)}"
-    distances = _edge_distances(
-        with_tile(centres.selectExpr("*", *Box.at("x", "y").columns()), x, y, leaf),
-        with_tile(edges.selectExpr("*", *edge_box("e").columns()), x, y, leaf),
-        levels=math.ceil(math.log(span / leaf + 2, FAN_OUT)),
-    )
+    leaves = Lattice(west, south, LEAF_SQUARES * grid.lattice.size)
+    levels = math.ceil(math.log(span / leaves.size + 2, FAN_OUT))
+    distances = _edge_distances(centres, edges, leaves, levels)
     if has_ground:
         distances = distances.unionByName(_covered_centres(layer, grid))
-    by_feature = distances.groupBy("square_id", "fid").agg(*named(distance="min(distance)"))
+    by_feature = materialize(
+        distances.groupBy("square_id", "fid").agg(*named(distance="min(distance)"))
+    )
     shortest = by_feature.groupBy("square_id").agg(*named(distance_m="min(distance)"))
     nearest = (
-        lookup_join(by_feature, shortest, "square_id")
+        lookup_join(by_feature, shortest, "square_id", "inner")
+        .where(f"distance <= distance_m + {double(TIE)}")
         .groupBy("square_id")
-        .agg(
-            *named(
-                nearest_fid=f"min(if(distance <= distance_m + {double(TIE)}, fid, NULL))",
-                distance_m="min(distance)",
-            )
-        )
+        .agg(*named(nearest_fid="min(fid)", distance_m="min(distance)"))
     )
     return centres.select("square_id").join(nearest, "square_id", "left")
 
 
-def _tiles(items: DataFrame, step: int = 1) -> DataFrame:
-    """Merge items into tiles ``step`` times as wide, with their box and one of their points."""
-    return items.groupBy(*named(**{name: f"{name} div {step}" for name in TILE})).agg(
-        *named(x="min(x)", y="min_by(y, x)", **Box.named().extent._asdict())
+def _edge_distances(
+    centres: DataFrame, edges: DataFrame, leaves: Lattice, levels: int
+) -> DataFrame:
+    """The ``distance`` from each centre to every edge that may be its nearest."""
+    cell_leaves, edge_leaves = materialize_all(
+        _tiles(centres.selectExpr("*", *Box.at("x", "y").columns()), leaves),
+        _tiles(edges.selectExpr("*", *edge_box("e").columns()), leaves),
     )
+    keys = ", ".join(f"{key} bigint" for key in _CELL_TILE + _EDGE_TILE)
+    pairs = local_table(centres.sparkSession, [(0, 0, 0, 0, math.inf)], f"{keys}, reach double")
+    for level in reversed(range(levels)):
+        tiles = (_tiles(items, leaves, FAN_OUT**level) for items in (cell_leaves, edge_leaves))
+        pairs = _descend(pairs.drop(*_CELLS, "known_x", "known_y"), *tiles)
 
+    def keyed(items: DataFrame, side: str) -> DataFrame:
+        column, row = leaves.column("x"), leaves.row("y")
+        return items.selectExpr("*", f"{column} AS {side}_tile_x", f"{row} AS {side}_tile_y")
 
-def _children(tiles: DataFrame, side: str) -> DataFrame:
-    """Tiles under the key of their parent, with their other columns named for their side."""
-    return tiles.selectExpr(
-        *(f"{name} div {FAN_OUT} AS {side}_{name}" for name in TILE),
-        *(f"{name} AS next_{side}_{name}" for name in TILE),
-        *(f"{name} AS {side}_{name}" for name in ("x", "y", *BOUNDS)),
+    return (
+        pairs.join(keyed(edges, "edge").drop("x", "y"), _EDGE_TILE)
+        .where(f"{_CELLS.distance(edge_box('e'))} <= reach")
+        .join(keyed(centres, "cell"), _CELL_TILE)
+        .selectExpr("*", f"{distance_to_point('e', 'x', 'y')} AS distance")
+        .where(f"distance <= {norm('x - known_x', 'y - known_y')} + {_SLACK}")
+        .select("square_id", "fid", "distance")
     )
 
 
-def _edge_distances(centres: DataFrame, edges: DataFrame, levels: int) -> DataFrame:
-    """The ``distance`` from each centre to every edge that may be its nearest."""
-    cell_leaves, edge_leaves = materialize_all(_tiles(centres), _tiles(edges))
-    # No cell of a tile is further from the layer than from any one point that is known to be on it.
+def _tiles(items: DataFrame, leaves: Lattice, width: int = 1) -> DataFrame:
+    """Per tile of ``width`` leaves: the box around its items, and the most central ``x``, ``y``."""
+    column, row = f"{leaves.column('x')} div {width}", f"{leaves.row('y')} div {width}"
+    off_centre = norm(
+        f"x - {leaves.x(f'({column} + 0.5D) * {width}')}",
+        f"y - {leaves.y(f'({row} + 0.5D) * {width}')}",
+    )
+    central = {axis: f"min_by({axis}, off_centre)" for axis in "xy"}
+    return (
+        items.withColumns(assigned(tile_x=column, tile_y=row, off_centre=off_centre))
+        .groupBy(TILE)
+        .agg(*named(**central, **Box.named().extent._asdict()))
+    )
+
+
+def _descend(pairs: DataFrame, cell_tiles: DataFrame, edge_tiles: DataFrame) -> DataFrame:
+    """The pairs of children of some pairs of tiles that are still in the running.
+
+    No cell of a tile is further from the layer than from a point that is known to be on it. The
+    best such point, ``known_x`` and ``known_y``, gives the tile's ``reach``.
+    """
+
+    def under_parent(tiles: DataFrame, side: str) -> DataFrame:
+        return tiles.selectExpr(
+            *(f"{name} div {FAN_OUT} AS {side}_{name}" for name in TILE),
+            *(f"{name} AS next_{side}_{name}" for name in TILE),
+            *(f"{name} AS {side}_{name}" for name in ("x", "y", *BOUNDS)),
+        )
+
     furthest = norm(
         "greatest(cell_xmax - edge_x, edge_x - cell_xmin)",
         "greatest(cell_ymax - edge_y, edge_y - cell_ymin)",
     )
-    reach = f"min({furthest}) OVER (PARTITION BY next_cell_tile_x, next_cell_tile_y)"
-    keys = _CELL_TILE + _EDGE_TILE
-    pairs = local_table(centres.sparkSession, [(0, 0, 0, 0)], ", ".join(f"{k} long" for k in keys))
-    for level in reversed(range(levels)):
-        pairs = (
-            pairs.join(_children(_tiles(cell_leaves, FAN_OUT**level), "cell"), _CELL_TILE)
-            .join(_children(_tiles(edge_leaves, FAN_OUT**level), "edge"), _EDGE_TILE)
-            .selectExpr(
-                *(f"next_{key} AS {key}" for key in keys),
-                f"{_CELLS.distance(_EDGES)} AS gap",
-                f"{reach} + {double(2 * TIE)} AS reach",
-            )
-            .where("gap <= reach")
-        )
+    in_reach = f"{_CELLS.distance(_EDGES)} <= reach"
+    per_tile = "OVER (PARTITION BY next_cell_tile_x, next_cell_tile_y)"
     return (
-        pairs.join(edges.select("fid", "e", *TILE).toDF("fid", "e", *_EDGE_TILE), _EDGE_TILE)
-        .join(centres.withColumnsRenamed(dict(zip(TILE, _CELL_TILE))), _CELL_TILE)
-        .selectExpr("square_id", "fid", f"{distance_to_point('e', 'x', 'y')} AS distance")
+        pairs.join(under_parent(cell_tiles, "cell"), _CELL_TILE)
+        .join(under_parent(edge_tiles, "edge"), _EDGE_TILE)
+        .where(in_reach)
+        .selectExpr(
+            *(f"next_{key} AS {key}" for key in _CELL_TILE + _EDGE_TILE),
+            *_CELLS,
+            *_EDGES,
+            f"min({furthest}) {per_tile} + {_SLACK} AS reach",
+            *(f"min_by(edge_{axis}, {furthest}) {per_tile} AS known_{axis}" for axis in "xy"),
+        )
+        .where(in_reach)
+        .drop(*_EDGES)
     )
 
 

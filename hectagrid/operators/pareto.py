@@ -13,7 +13,7 @@ from hectagrid.execution import collect_small, local_table, materialize
 from hectagrid.functions.common import comparable
 
 # The most points that one task compares with each other.
-SLAB_POINTS = 2_000_000
+SLAB_POINTS = 500_000
 
 _AXES = ["a", "b", "c"]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
 from hectagrid.plans.bookkeeping import MODEL_FAULTS, report_model_faults
-from hectagrid.plans.categories import combine_categories, rebuild_categories
+from hectagrid.plans.categories import combine_categories, rebuild_categories, with_delivered
 from hectagrid.plans.layers import calculate_layers
 from hectagrid.sources.workspace import Workspace
 from hectagrid.study import Study
@@ -14,12 +14,6 @@ from hectagrid.study import Study
 log = logging.getLogger(__name__)
 
 
-def with_delivered(study: Study, calculated: DataFrame) -> DataFrame:
-    """Calculated pieces together with the delivered ones, in the columns that roll-ups sum."""
-    columns = ["origin_layer", "square_id", "area_overlap", "feature_score"]
-    return calculated.select(columns).unionByName(study.pieces.select(columns))
-
-
 def build_map(study: Study, workspace: Workspace, kinds: RuleKinds = BUILT_IN) -> DataFrame:
     """Check the model, calculate every layer, roll up every category and publish the map.
 

@@ -17,6 +17,17 @@ from hectagrid.sources.workspace import Workspace
 from hectagrid.study import Study
 
 
+def with_delivered(study: Study, calculated: DataFrame) -> DataFrame:
+    """Calculated pieces together with the delivered ones, in the columns that roll-ups sum."""
+    columns = ["origin_layer", "square_id", "area_overlap", "feature_score"]
+    return calculated.select(columns).unionByName(study.pieces.select(columns))
+
+
+def _stored_pieces(study: Study, workspace: Workspace, layers: Sequence[str]) -> DataFrame:
+    calculated = workspace.layers.stored(study.model.layer_outputs(layers))
+    return with_delivered(study, workspace.layers.read(calculated))
+
+
 def rebuild_categories(
     study: Study,
     workspace: Workspace,
@@ -44,10 +55,11 @@ def write_categories(
 ) -> DataFrame:
     """Replace the tables of some categories by the sums of their pieces; others are untouched.
 
-    ``pieces`` defaults to the delivered ones. Layers in ``leave_out`` can follow later through
-    :func:`add_layer`.
+    ``pieces`` defaults to the delivered ones and those calculated in this workspace. Layers in
+    ``leave_out`` can follow later through :func:`add_layer`.
     """
-    pieces = study.pieces if pieces is None else pieces
+    if pieces is None:
+        pieces = _stored_pieces(study, workspace, study.model.layers_of(*categories))
     summed = pieces.where(f"NOT {one_of('origin_layer', leave_out)}")
     sums = rollup.category_sums(summed, study.model, categories)
     layers = {
@@ -71,7 +83,9 @@ def add_layer(
     layers = json.loads(head.summed_from) if head else []
     if layer in layers:
         return stored.withColumn("change", F.lit("kept"))
-    added = (study.pieces if pieces is None else pieces).where(F.col("origin_layer") == layer)
+    if pieces is None:
+        pieces = _stored_pieces(study, workspace, [layer])
+    added = pieces.where(F.col("origin_layer") == layer)
     merged = rollup.with_shares(rollup.add_pieces(stored, added), study.lattice).withColumn(
         "category_name", F.lit(category)
     )

@@ -69,7 +69,7 @@ def ingest_files(workspace: Workspace, path: str, srid: int) -> DataFrame:
     for table in filter(workspace.has, (INGESTED, BAD_RECORDS)):
         loaded = workspace.read(table, records.select(key).schema)
         records = records.join(loaded, key, "left_anti")
-    graded = materialize(grade_records(spread(records, *key).dropDuplicates(key), srid))
+    graded = materialize(grade_records(spread(records.dropDuplicates(key), *key), srid))
     sound = graded.where("status = 'ok'").select(*key, "feature.*")
     faulty = graded.where("status != 'ok'").selectExpr(*key, "text.*", "status AS reason")
     accepted, quarantined = concurrently(

@@ -21,6 +21,11 @@ from hectagrid.sources.workspace import Outputs, Workspace
 from hectagrid.study import Study
 
 
+def model_outputs(study: Study) -> Outputs:
+    """The tables that the model names for all input layers."""
+    return study.model.layer_outputs(distinct_names(study.features, "layer_name"))
+
+
 def unscored_overlay(study: Study, layers: Collection[str], fid: int | None = None) -> DataFrame:
     """The measured pieces of some layers, or of only one feature id in them."""
     features = study.features_of(layers)

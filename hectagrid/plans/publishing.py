@@ -80,7 +80,7 @@ def export_scores(study: Study, workspace: Workspace, total_scores: DataFrame) -
     )
     concurrently(
         study.spark,
-        lambda: write_delimited(cells, workspace.path(EXPORT)),
+        lambda: write_delimited(cells, workspace, EXPORT),
         lambda: workspace.replace(SQUARES_WITHOUT_CELL, placed.where("xmin IS NULL").drop(*BOUNDS)),
     )
     exported = read_delimited(study.spark, workspace.path(EXPORT), EXPORT_SCHEMA)

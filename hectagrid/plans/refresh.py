@@ -9,8 +9,7 @@ from hectagrid.operators import edits as edit_ops
 from hectagrid.operators.overlay import PIECE_ORIGIN
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
 from hectagrid.operators.shapes import FEATURE_KEY
-from hectagrid.plans.build import with_delivered
-from hectagrid.plans.categories import write_categories
+from hectagrid.plans.categories import with_delivered, write_categories
 from hectagrid.plans.layers import score_and_store
 from hectagrid.sources.keyed_table import KeyedTable
 from hectagrid.sources.workspace import Workspace
@@ -47,12 +46,12 @@ def refresh_layers(
     """
     key, origin = list(FEATURE_KEY), list(PIECE_ORIGIN)
     features = materialize(merge_edits(study, workspace, edits).select(*key, "geom", "score"))
-    edited = edits.select(key)
+    edited = edits.select(key).distinct()
     layers = distinct_names(features.select(key).union(edited), "layer_name")
     outputs = study.model.layer_outputs(layers)
     stored = workspace.layers.stored(outputs)
     kept = workspace.layers.read(stored).join(edited.toDF(*origin), origin, "left_anti")
-    marked = features.join(edited.distinct().withColumn("edited", F.lit(True)), key, "left")
+    marked = features.join(edited.withColumn("edited", F.lit(True)), key, "left")
     to_cut = marked.where(f"edited OR NOT {one_of('layer_name', stored)}")
     return score_and_store(study, workspace, features, outputs, to_cut, kept, kinds)
 

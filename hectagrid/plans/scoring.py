@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import concurrently, distinct_names, local_table, materialize
+from hectagrid.functions.common import one_of
 from hectagrid.operators import rules as rule_ops
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
 from hectagrid.plans.bookkeeping import report_unknown_rules
+from hectagrid.sources.files import folder_name
 from hectagrid.sources.workspace import Workspace
 from hectagrid.study import Study
 
+RULE_RESULTS = "rule_results"
 CIRCULAR_LAYERS = "reports/circular_layers"
 
 
@@ -24,7 +27,7 @@ def run_area_rule(
 ) -> DataFrame:
     """Apply the area rule to one delivered layer, or to all, and store the result."""
     pieces = study.pieces if layer is None else study.pieces_of([layer])
-    return workspace.replace(output, rule_ops.area_rule(pieces, weight))
+    return _store_result(workspace, output, rule_ops.area_rule(pieces, weight))
 
 
 def run_intersect_rule(
@@ -44,7 +47,11 @@ def run_intersect_rule(
     name = F.col("origin_layer")
     wanted = name != second_layer if layer is None else name == layer
     scored = rule_ops.intersect_rule(study.pieces.where(wanted), second, study.grid, weight)
-    return workspace.replace(output, scored.select(*study.pieces.columns, "sources"))
+    return _store_result(workspace, output, scored.select(*study.pieces.columns, "sources"))
+
+
+def _store_result(workspace: Workspace, output: str, pieces: DataFrame) -> DataFrame:
+    return workspace.replace(f"{RULE_RESULTS}/{folder_name(output)}", pieces)
 
 
 def split_by_form(study: Study, layers: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -99,9 +106,8 @@ def rescore_in_order(study: Study, workspace: Workspace, kinds: RuleKinds = BUIL
         lambda: workspace.replace(CIRCULAR_LAYERS, rejected),
         lambda: report_unknown_rules(workspace, rules, kinds),
     )
-    layer = F.col("origin_layer")
-    untouched = study.pieces.where(~layer.isin(layers)).withColumn(
-        "status", F.when(layer.isin(circular), "cycle").otherwise("kept")
+    untouched = study.pieces.where(f"NOT {one_of('origin_layer', layers)}").selectExpr(
+        "*", f"if({one_of('origin_layer', circular)}, 'cycle', 'kept') AS status"
     )
     return stored.withColumn("status", F.lit("rescored")).unionByName(untouched)
 

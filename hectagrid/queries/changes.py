@@ -4,9 +4,11 @@ The streaming queries replay a stored table in two deliveries. Their job runs on
 so it stops midway and restarts from its checkpoint.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hectagrid.execution import concurrently, distinct_names
+from hectagrid.execution import concurrently
 from hectagrid.functions.geometry import BOUNDS
 from hectagrid.operators import edits as edit_ops
 from hectagrid.operators.layers import with_shape_summary
@@ -47,13 +49,11 @@ def refresh_categories_after_edits(
 ) -> DataFrame:
     """The categories of the input layers after the edits, reached from their earlier overlays."""
     study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
-
-    def store_unedited() -> None:
-        outputs = study.model.layer_outputs(distinct_names(study.features, "layer_name"))
-        layers.overlay_layers(study, workspace, outputs)
-
     concurrently(
-        spark, store_unedited, lambda: refresh.tracked_features(study, workspace), study.model.load
+        spark,
+        lambda: layers.overlay_layers(study, workspace, layers.model_outputs(study)),
+        lambda: refresh.tracked_features(study, workspace),
+        study.model.load,
     )
     tables = refresh.refresh_categories(study, workspace, study.edits, include_delivered=False)
     return tables.select(*CATEGORY_SQUARE, *MEASURES)
@@ -64,11 +64,8 @@ def stream_overlay_edits(
 ) -> DataFrame:
     """The pieces of every inserted or updated shape, cut as the edits arrive."""
     study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
-    return replay(
-        study.edits,
-        EDIT_ARRIVAL,
-        lambda edits: edit_streams.overlay_edits(edits, study.grid, workspace),
-    )
+    job = partial(edit_streams.overlay_edits, grid=study.grid, workspace=workspace)
+    return replay(study.edits, EDIT_ARRIVAL, workspace, edit_streams.EDIT_PIECES, job)
 
 
 def stream_category_rollup(
@@ -76,9 +73,8 @@ def stream_category_rollup(
 ) -> DataFrame:
     """The sums of every category, kept current while the delivered pieces arrive."""
     study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
-    return replay(
-        study.pieces, ["id"], lambda pieces: sum_streams.roll_up_pieces(pieces, study, workspace)
-    )
+    job = partial(sum_streams.roll_up_pieces, study=study, workspace=workspace)
+    return replay(study.pieces, ["id"], workspace, sum_streams.CATEGORY_SUMS, job)
 
 
 def stream_layer_coverage(
@@ -86,9 +82,8 @@ def stream_layer_coverage(
 ) -> DataFrame:
     """Each layer's features and area per cell, kept current while the edits arrive."""
     study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
-    return replay(
-        study.edits, EDIT_ARRIVAL, lambda edits: sum_streams.track_cover(edits, study, workspace)
-    )
+    job = partial(sum_streams.track_cover, study=study, workspace=workspace)
+    return replay(study.edits, EDIT_ARRIVAL, workspace, sum_streams.LAYER_COVER, job)
 
 
 def stream_edit_activity(
@@ -96,9 +91,8 @@ def stream_edit_activity(
 ) -> DataFrame:
     """Edits per layer and day, counted as they arrive, to see what needs calculating again."""
     study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
-    return replay(
-        study.edits, EDIT_ARRIVAL, lambda edits: edit_streams.count_activity(edits, workspace)
-    )
+    job = partial(edit_streams.count_activity, workspace=workspace)
+    return replay(study.edits, EDIT_ARRIVAL, workspace, edit_streams.EDIT_ACTIVITY, job)
 
 
 def stream_protected_site_alerts(
@@ -106,10 +100,11 @@ def stream_protected_site_alerts(
 ) -> DataFrame:
     """An alert for each arriving settlement or infrastructure edit that meets a protected site."""
     study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
-    watched = study.model.layers_of("settlement", "infrastructure")
-    sites = edit_streams.index_sites(study.features_of(["protected_sites"]), study.lattice)
-    return replay(
-        study.edits,
-        EDIT_ARRIVAL,
-        lambda edits: edit_streams.alert_on_sites(edits, watched, sites, study.lattice, workspace),
+    job = partial(
+        edit_streams.alert_on_sites,
+        layers=study.model.layers_of("settlement", "infrastructure"),
+        site_index=edit_streams.index_sites(study.features_of(["protected_sites"]), study.lattice),
+        lattice=study.lattice,
+        workspace=workspace,
     )
+    return replay(study.edits, EDIT_ARRIVAL, workspace, edit_streams.SITE_ALERTS, job)

@@ -32,8 +32,7 @@ def ingest_layer_files(
 ) -> DataFrame:
     """Put the uploaded records into text files and load those: each record's status and shape."""
     study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
-    files = workspace.path("uploaded_files")
-    write_delimited(study.table("layer_uploads"), files)
+    files = write_delimited(study.table("layer_uploads"), workspace, "uploaded_files")
     loaded = layers.with_shape_summary(inputs.ingest_files(workspace, files, study.lattice.srid))
     return loaded.select(*RECORD_KEY, "status", "layer_name", "kind", "vertices", *BOUNDS, "score")
 

@@ -7,6 +7,7 @@ from hectagrid.functions.common import once
 from hectagrid.functions.geometry import bounds, vertices
 from hectagrid.functions.wkt import read_wkt
 from hectagrid.operators import rollup
+from hectagrid.operators.overlay import layer_cell_sums
 from hectagrid.plans import build, categories, publishing
 from hectagrid.sources.workspace import Workspace
 from hectagrid.study import Study
@@ -32,9 +33,15 @@ def build_suitability_map(
     return combined.select("square_id", *MEASURES)
 
 
+def layer_cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered layer summed per square, to map one layer on its own."""
+    return layer_cell_sums(Study(spark, data_dir).pieces)
+
+
 def rollup_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every category's table, summed per square from its delivered layers."""
-    stored = categories.rebuild_categories(Study(spark, data_dir), Workspace(spark, output_dir))
+    study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
+    stored = categories.rebuild_categories(study, workspace, pieces=study.pieces)
     return stored.select(*rollup.CATEGORY_SQUARE, *MEASURES)
 
 
@@ -43,7 +50,7 @@ def rollup_all_categories(
 ) -> DataFrame:
     """The combined map of the delivered layers, by way of the stored category tables."""
     study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
-    categories.rebuild_categories(study, workspace)
+    categories.rebuild_categories(study, workspace, pieces=study.pieces)
     combined = categories.combine_categories(study, workspace)
     return combined.select("square_id", *MEASURES, "category_avg_score")
 
@@ -60,8 +67,8 @@ def add_layer_to_category(
 ) -> DataFrame:
     """The table of 'nature' after the dunes have been merged into it, with what changed."""
     study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
-    categories.write_categories(study, workspace, ["nature"], leave_out=["dunes"])
-    merged = categories.add_layer(study, workspace, "nature", "dunes")
+    categories.write_categories(study, workspace, ["nature"], study.pieces, leave_out=["dunes"])
+    merged = categories.add_layer(study, workspace, "nature", "dunes", study.pieces)
     return merged.select("square_id", "change", *MEASURES)
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hectagrid.sources.workspace import Workspace
+
 # A fixed record separator keeps the reader from rewriting line breaks inside fields.
 _FORMAT = {
     "header": True,
@@ -16,10 +18,11 @@ _FORMAT = {
 RECORDS_PER_FILE = 250_000
 
 
-def write_delimited(rows: DataFrame, path: str) -> None:
-    """Write rows as files with a header, replacing an earlier export to the same folder."""
+def write_delimited(rows: DataFrame, workspace: Workspace, name: str) -> str:
+    """Write rows as files with a header, replacing an export of that name; return their folder."""
     writer = rows.write.options(**_FORMAT, quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    writer.csv(workspace.path(name), mode="overwrite")
+    return workspace.path(name)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -17,6 +17,12 @@ from hectagrid.sources.files import Folder, folder_name, folder_name_of
 # For each layer or category, the names of the tables it is published in.
 Outputs = Mapping[str, Sequence[str]]
 
+# Whatever the session says: replace all partitions, and mark a finished write as such.
+_WHOLE_TABLE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 class Workspace:
     """Named tables under one root folder. A write only ever replaces the table it names.
@@ -65,7 +71,7 @@ class Workspace:
     def _write(self, name: str, rows: DataFrame, partitions: Sequence[str], mode: str) -> DataFrame:
         if partitions:
             rows = rows.hint("rebalance", *partitions)
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = rows.write.options(**_WHOLE_TABLE_OPTIONS)
         writer.parquet(self.path(name), mode=mode, partitionBy=list(partitions))
         return self.read(name, rows.schema)
 

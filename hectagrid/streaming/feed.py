@@ -62,26 +62,30 @@ def keep_current(aggregate: DataFrame, table: KeyedTable) -> DataFrame:
 def replay(
     rows: DataFrame,
     arrival: Sequence[str],
+    workspace: Workspace,
+    name: str,
     job: Callable[[DataFrame], DataFrame],
     deliveries: Sequence[int] = (2, 1),
 ) -> DataFrame:
     """Feed a stored table to a streaming job in its order of ``arrival``, as for a backfill.
 
     Each delivery brings the given number of batches, and the job runs after it. It thus stops
-    between deliveries and restarts from its checkpoint. Returns the result of its last run.
+    between deliveries and restarts from its checkpoint. A replay of the same ``name`` goes on
+    where the last one ended and delivers nothing twice. Returns the result of the job's last run.
     """
-    scratch = Workspace(rows.sparkSession)
+    waiting, inbox = f"replays/{name}/waiting", f"replays/{name}/inbox"
     files_per_batch = max(len(rows.inputFiles()), 1)
-    scratch.replace("waiting", rows.repartitionByRange(files_per_batch * sum(deliveries), *arrival))
-    waiting = [name for name in scratch.folder.names("waiting") if name.endswith(".parquet")]
+    if not workspace.has(waiting):
+        file_count = files_per_batch * sum(deliveries)
+        workspace.replace(waiting, rows.repartitionByRange(file_count, *arrival))
 
-    def deliver(files: list[str]) -> DataFrame:
-        for name in files:
-            scratch.folder.move(f"waiting/{name}", f"inbox/{name}")
-        inbox = scratch.path("inbox")
-        return job(arriving_files(scratch.spark, inbox, rows.schema, files_per_batch))
+    def deliver(count: int | None) -> DataFrame:
+        files = [file for file in workspace.folder.names(waiting) if file.endswith(".parquet")]
+        for file in files[:count]:
+            workspace.folder.move(f"{waiting}/{file}", f"{inbox}/{file}")
+        path = workspace.path(inbox)
+        return job(arriving_files(workspace.spark, path, rows.schema, files_per_batch))
 
     for batches in deliveries[:-1]:
-        deliver(waiting[: batches * files_per_batch])
-        del waiting[: batches * files_per_batch]
-    return deliver(waiting)
+        deliver(batches * files_per_batch)
+    return deliver(None)

@@ -129,8 +129,8 @@ def test_loading_files_again_adds_nothing(spark, workspace):
     records += [("a", "25832", "POINT (1 2)", "3,5")]
     rows = [("f.csv", line_no, *record) for line_no, record in enumerate(records)]
     for delivery in (rows[2:], rows + rows):
-        write_delimited(table(spark, "layer_uploads", delivery), workspace.path("files"))
-        loaded = inputs.ingest_files(workspace, workspace.path("files"), SRID)
+        files = write_delimited(table(spark, "layer_uploads", delivery), workspace, "files")
+        loaded = inputs.ingest_files(workspace, files, SRID)
     statuses = ["ok", "ok", "bad_layer", "bad_srid", "bad_geometry", "bad_score"]
     assert by_key(loaded, "line_no", "status") == dict(enumerate(statuses))
     assert by_key(workspace.read(inputs.INGESTED), "layer_name", "score") == {"a/b": 10, "søer": 10}
@@ -139,8 +139,8 @@ def test_loading_files_again_adds_nothing(spark, workspace):
 
 def test_fields_survive_delimited_files(spark, workspace):
     rows = [(i, name) for i, name in enumerate([*filter(None, AWKWARD_NAMES), None])]
-    write_delimited(local_table(spark, rows, "i int, name string"), workspace.path("files"))
-    found = read_delimited(spark, workspace.path("files"), "i int, name string")
+    files = write_delimited(local_table(spark, rows, "i int, name string"), workspace, "files")
+    found = read_delimited(spark, files, "i int, name string")
     assert by_key(found, "i", "name") == dict(rows)
 
 
