@@ -83,7 +83,7 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheriting(step)) for step in steps]
+        # Each step is wrapped anew, or the threads would share one set of job properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -100,11 +100,11 @@ class Model:
         return F.broadcast(local_table(self.definitions.sparkSession, sorted(pairs), schema))
 
     def category_outputs(self, categories: Iterable[str]) -> dict[str, list[str]]:
-        """The output tables of each category."""
-        names = list(categories)
-        if unknown := [name for name in names if name not in self.categories]:
-            raise ValueError(f"the model has no category {unknown}")
-        return {name: sorted(self.categories[name].tables) for name in names}
+        """The output tables of each category; one that the model lacks is named after itself."""
+        return {
+            name: sorted(self.categories.get(name, Category()).tables) or [name]
+            for name in categories
+        }
 
     def layer_outputs(self, layers: Iterable[str]) -> dict[str, list[str]]:
         """The output tables of each layer; one without a definition gets the default name."""

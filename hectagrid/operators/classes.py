@@ -73,8 +73,8 @@ def _finer_cuts(bins: pd.DataFrame) -> list[float]:
     claim = np.cbrt(bins["loss"])
     parts = 1 + np.floor(NEW_BINS_PER_PASS * claim / claim.sum()).astype(int)
     parts += claim >= claim.mean()
-    cuts = map(np.linspace, bins["lowest"], bins["highest"], parts + 1)
-    return np.unique(np.concatenate([inner[:-1] for inner in cuts])).tolist()
+    cuts = map(np.linspace, bins["lowest"], bins["highest"], parts)
+    return np.unique(np.concatenate(list(cuts))).tolist()
 
 
 def _best_breaks(means: np.ndarray, rows: np.ndarray, classes: int) -> tuple[list[int], float]:

@@ -34,8 +34,10 @@ def rebuild_categories(
     categories: Sequence[str] | None = None,
     pieces: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`write_categories`, with the tables entered in the catalog."""
+    """Rebuild the tables of some categories (default: all) and enter them in the catalog."""
     names = list(study.model.categories) if categories is None else categories
+    if unknown := [name for name in names if name not in study.model.categories]:
+        raise ValueError(f"the model has no category {', '.join(unknown)}")
     tables = chain(*study.model.category_outputs(names).values())
     stored, _ = concurrently(
         study.spark,

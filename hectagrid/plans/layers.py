@@ -116,7 +116,7 @@ def calculate_category(
     recalculate: bool = True,
     kinds: RuleKinds = BUILT_IN,
 ) -> DataFrame:
-    """:func:`calculate_layers` for the input layers of one category."""
+    """Calculate every input layer that a category holds."""
     layers = study.model.layers_of(category)
     return calculate_layers(study, workspace, layers, recalculate=recalculate, kinds=kinds)
 

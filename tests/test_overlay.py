@@ -10,6 +10,7 @@ from hectagrid.operators import coverage, dissolve, distance, intersections, nea
 from hectagrid.operators.grid import Grid
 from hectagrid.operators.shapes import outlines, usable
 from hectagrid.plans.layers import unscored_overlay
+from hectagrid.queries import overlays, sql
 from tests import exact
 from tests.builders import (
     LATTICE,
@@ -29,7 +30,7 @@ from tests.builders import (
     ring,
     square_bounds,
 )
-from tests.tables import assert_close
+from tests.tables import assert_close, run_sql
 
 SQUARES = square_bounds()
 
@@ -117,6 +118,15 @@ def test_endless_lattice(spark):
     assert_close(by_key(pieces, "fid grid_col grid_row", "shared_area"), expected)
 
 
+def test_sample_polygons_lose_no_area_on_the_endless_grid(spark, data_dir):
+    pieces = overlays.overlay_regular_grid(spark, data_dir)
+    summed = pieces.groupBy("layer_name", "fid").sum("area_overlap")
+    found = by_key(summed, "layer_name fid", "sum(area_overlap)")
+    areas = run_sql(data_dir, sql.statement("repair_feature_areas")).to_pylist()
+    expected = {(row["layer_name"], row["fid"]): row["area"] for row in areas if row["area"]}
+    assert_close({key: found[key] for key in expected}, expected, tolerance=1e-6)
+
+
 def test_shapes_against_zones(spark):
     shapes, zones = random_shapes(3, 40), random_shapes(4, 6, ["Polygon"])
     zones.append(polygon(frame(-900, -900, 900, 900), frame(50, 50, 300, 300)))

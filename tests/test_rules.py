@@ -44,6 +44,12 @@ def test_a_new_kind_of_rule_works_beside_the_built_in_ones(spark):
     assert by_key(scored, "id", "feature_score rules_applied") == {0: (18, 2), 1: (2, 1), 2: (1, 0)}
 
 
+def test_a_layer_can_have_many_rules(spark):
+    rows = table(spark, "gridded_pieces", pieces(("a", "x", 100.0, 0.0), ("b", "x", 100.0, 0.0)))
+    scored = rules.apply_rules(rows, [Rule("a", "area", weight) for weight in range(40)])
+    assert by_key(scored, "id", "feature_score rules_applied") == {0: (780, 40), 1: (0, 0)}
+
+
 def test_layers_are_ordered_by_what_they_read():
     reads = {"b": "a", "c": "b", "self": "self", "x": "y", "y": "x", "behind": "x", "free": "other"}
     chosen = [Rule("a", "area", 1, "c"), *(Rule(k, "intersect", 1, v) for k, v in reads.items())]

@@ -1,5 +1,6 @@
 """The plans have the shape that large and skewed inputs need."""
 
+import threading
 from contextlib import contextmanager
 from types import SimpleNamespace
 
@@ -45,7 +46,7 @@ def final_plan(rows: DataFrame) -> str:
 def test_a_square_with_a_third_of_the_pieces_is_split(spark):
     pieces = spark.range(60_000, numPartitions=6).selectExpr(
         "id",
-        "string(id % 2 * 0) AS origin_layer",
+        "if(id < 0, 'none', 'heath') AS origin_layer",
         "if(id % 3 = 0, 'hot', string(id)) AS square_id",
         "double(id) AS area_overlap",
         "1D AS share_base",
@@ -116,3 +117,16 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         execution.scratch_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_concurrent_steps_inherit_job_properties_but_do_not_share_them(spark):
+    context, both_have_set = spark.sparkContext, threading.Barrier(2)
+
+    def step(name: str) -> tuple[str, str]:
+        context.setLocalProperty("own", name)
+        both_have_set.wait(timeout=30)
+        return context.getLocalProperty("inherited"), context.getLocalProperty("own")
+
+    context.setLocalProperty("inherited", "yes")
+    seen = execution.concurrently(spark, lambda: step("a"), lambda: step("b"))
+    assert seen == [("yes", "a"), ("yes", "b")]

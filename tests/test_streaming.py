@@ -1,6 +1,7 @@
 """Streams count everything once, through late and repeated rows, restarts and failed batches."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -127,6 +128,16 @@ def test_category_sums_grow_with_each_batch(spark, workspace, run_with_crash):
     assert values == {"x": (1, 1, 1), "y": (2, 3, 2)}
 
 
+def test_replaying_a_table_again_delivers_nothing_twice(spark, workspace):
+    rows = pieces(*[("a", "x", 1, 1)] * 6)
+    study = make_study(spark, gridded_pieces=rows, **model({"one": {"a": []}}))
+    job = partial(sums.roll_up_pieces, study=study, workspace=workspace)
+    for _ in range(2):
+        stored = feed.replay(study.pieces, ["id"], workspace, "pieces", job)
+        assert by_key(stored, "square_id", "pieces") == {"x": 6}
+    assert len(workspace.folder.names(sums.CATEGORY_SUMS)) == 3
+
+
 def test_keyed_table_compacts_and_ignores_unfinished_versions(spark, workspace, monkeypatch):
     monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
     counts = KeyedTable(workspace, "counts", ["key"])
