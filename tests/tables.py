@@ -10,7 +10,8 @@ from hectagrid.sources.schemas import INPUTS
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in a folder."""
-    with duckdb.connect() as database:
+    # DuckDB would spill into the working directory; a statement that needs to fails instead.
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "12GB"}) as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in INPUTS:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
