@@ -93,7 +93,7 @@ def _slice_cells(cells: DataFrame, lattice: Lattice) -> DataFrame:
 def _with_shape_fault(grid_rows: DataFrame, srid: int) -> DataFrame:
     """Each row's ``fid``, ``square_id``, bounds and the ``fault`` it shows on its own."""
     ring = "get(get(geom.components, 0), 0)"
-    # (x0, y0) and (x2, y2) are opposite corners; a rectangle goes round them one way or the other.
+    # (x0, y0) and (x2, y2) are opposite corners; a rectangle joins them in one of two ways.
     corners = {f"{axis}{i}": f"get({ring}, {i}).{axis}" for axis in "xy" for i in (0, 2)}
     is_rectangle = f"""{is_polygon()}
         AND size(geom.components) = 1 AND size(get(geom.components, 0)) = 1

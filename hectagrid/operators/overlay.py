@@ -90,15 +90,21 @@ def cut_features(features: DataFrame, grid: Grid, *columns: Sql) -> DataFrame:
 
 
 def cut_along_lattice(outlined: DataFrame, lattice: Lattice) -> DataFrame:
-    """Like :func:`cut` for the endless grid of a lattice, whose squares need no join."""
+    """Like :func:`cut` for the endless grid of a lattice, whose squares need no join.
+
+    The one shuffle comes before the squares are listed, so that no task lists all of a vast shape.
+    """
+    keys = [*carried_columns(outlined), "grid_col", "block"]
     first = f"greatest({lattice.row('low')}, block * {BLOCK_ROWS})"
     last = f"least({lattice.row('high')}, (block + 1) * {BLOCK_ROWS} - 1)"
     candidates = (
         strips(outlined, lattice)
-        .selectExpr("*", "strip AS grid_col", f"explode(sequence({first}, {last})) AS grid_row")
+        .withColumnRenamed("strip", "grid_col")
+        .repartition(*keys)
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS grid_row")
         .selectExpr("*", *lattice.square(*POSITION).columns())
     )
-    return _pieces(candidates, Box.named(), [*carried_columns(outlined), *POSITION])
+    return _pieces(candidates, Box.named(), [*keys, "grid_row"]).drop("block")
 
 
 def with_overlap(pieces: DataFrame) -> DataFrame:

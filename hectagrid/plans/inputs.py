@@ -66,6 +66,7 @@ def ingest_files(workspace: Workspace, path: str, srid: int) -> DataFrame:
     """
     key = list(RECORD_KEY)
     records = read_delimited(workspace.spark, path, schemas.INPUTS["layer_uploads"])
+    records = records.fillna({"file_name": ""})
     for table in filter(workspace.has, (INGESTED, BAD_RECORDS)):
         loaded = workspace.read(table, records.select(key).schema)
         records = records.join(loaded, key, "left_anti")

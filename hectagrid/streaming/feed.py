@@ -1,6 +1,7 @@
 """Read arriving files as a stream, and run a stream until it has caught up."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +10,8 @@ from hectagrid.execution import local_table, materialize
 from hectagrid.sources.keyed_table import KeyedTable
 from hectagrid.sources.workspace import Workspace
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def arriving_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
@@ -37,19 +40,36 @@ def catch_up(
     def handle(batch: DataFrame, number: int) -> None:
         process(in_session.unionByName(materialize(batch)), number)
 
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", workspace.path(f"streams/{name}"))
-        .trigger(availableNow=True)
-        .foreachBatch(handle)
-        .start()
-    )
+    with _state_on_all_cores(workspace.spark):
+        query = (
+            stream.writeStream.outputMode(mode)
+            .option("checkpointLocation", workspace.path(f"streams/{name}"))
+            .trigger(availableNow=True)
+            .foreachBatch(handle)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_on_all_cores(spark: SparkSession) -> Iterator[None]:
+    """Unless the session chose a number, give a stream started here one state partition per core.
+
+    A stream keeps its first number of partitions for good, and nothing adapts it to the cluster.
+    """
+    if spark.conf.get(_PARTITIONS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS_SETTING)
+
+
 def keep_current(aggregate: DataFrame, table: KeyedTable) -> DataFrame:
     """Upsert the groups of a streaming aggregate that each batch changes; return the table."""
     workspace = table.workspace

@@ -5,6 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from hectagrid.queries.sql import with_steps
 from hectagrid.sources.schemas import INPUTS
 
 
@@ -18,6 +19,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def sql_rows(folder: str, select: str) -> list[tuple]:
+    """The rows of a ``SELECT`` that may read the library's SQL files by name."""
+    return [tuple(row.values()) for row in run_sql(folder, with_steps(select)).to_pylist()]
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and, in any order, the same rows up to rounding."""
     assert actual.column_names == expected.column_names

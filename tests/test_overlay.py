@@ -4,13 +4,15 @@ import random
 from dataclasses import replace
 from itertools import product
 
+import numpy as np
 import pytest
 
 from hectagrid.operators import coverage, dissolve, distance, intersections, nearest, overlay
 from hectagrid.operators.grid import Grid
+from hectagrid.operators.rules import gridded_scores
 from hectagrid.operators.shapes import outlines, usable
 from hectagrid.plans.layers import unscored_overlay
-from hectagrid.queries import overlays, sql
+from hectagrid.queries import overlays, scoring
 from tests import exact
 from tests.builders import (
     LATTICE,
@@ -30,7 +32,7 @@ from tests.builders import (
     ring,
     square_bounds,
 )
-from tests.tables import assert_close, run_sql
+from tests.tables import assert_close, sql_rows
 
 SQUARES = square_bounds()
 
@@ -122,8 +124,8 @@ def test_sample_polygons_lose_no_area_on_the_endless_grid(spark, data_dir):
     pieces = overlays.overlay_regular_grid(spark, data_dir)
     summed = pieces.groupBy("layer_name", "fid").sum("area_overlap")
     found = by_key(summed, "layer_name fid", "sum(area_overlap)")
-    areas = run_sql(data_dir, sql.statement("repair_feature_areas")).to_pylist()
-    expected = {(row["layer_name"], row["fid"]): row["area"] for row in areas if row["area"]}
+    areas = sql_rows(data_dir, "SELECT layer_name, fid, area FROM repair_feature_areas")
+    expected = {(name, fid): area for name, fid, area in areas if area}
     assert_close({key: found[key] for key in expected}, expected, tolerance=1e-6)
 
 
@@ -201,3 +203,48 @@ def test_nearest_feature_of_an_empty_layer_is_null(spark):
     found = nearest.nearest_features(study.features, study.grid)
     nulls = dict.fromkeys(SQUARES, (None, None))
     assert by_key(found, "square_id", "nearest_fid distance_m") == nulls
+
+
+def test_sample_cover_lies_between_the_largest_piece_and_the_sum(spark, data_dir):
+    select = """
+        SELECT layer_name, square_id, count(*) AS polygons, sum(shared_area), max(shared_area)
+        FROM shape_pieces WHERE edit_id IS NULL AND is_polygon GROUP BY ALL"""
+    expected = {row[:2]: row[2:] for row in sql_rows(data_dir, select)}
+    dissolved = overlays.dissolved_cell_coverage(spark, data_dir)
+    found = by_key(dissolved, "layer_name square_id", "polygons summed_area covered_area")
+    assert_close(*({key: row[:2] for key, row in rows.items()} for rows in (found, expected)))
+    assert all(expected[key][2] - 1e-6 <= row[2] <= row[1] for key, row in found.items())
+    preview = overlays.approx_cell_coverage(spark, data_dir)
+    summed = {key: row[1] for key, row in expected.items() if row[1]}
+    assert_close(by_key(preview, "layer_name square_id", "area_estimate"), summed)
+
+
+def test_sample_proximity_is_stored_as_a_layer_that_rules_can_read(spark, data_dir, workspace):
+    select = """
+        SELECT square_id, count(*), min(distance), sum(1 - distance / 300)
+        FROM (
+            SELECT square_id, fid, min(sqrt(greatest(xmin - ax, ax - xmax, 0) ** 2
+                                          + greatest(ymin - ay, ay - ymax, 0) ** 2)) AS distance
+            FROM shapes JOIN shape_edges USING (shape_id) JOIN cells ON abs(x - ax) <= 400
+            WHERE edit_id IS NULL AND layer_name = 'wells' GROUP BY ALL
+        ) WHERE distance <= 300 GROUP BY ALL"""
+    expected = {row[0]: row[1:] for row in sql_rows(data_dir, select)}
+    near = scoring.proximity_rule(spark, data_dir, workspace.folder.path)
+    assert_close(by_key(near, "square_id", "wells nearest_m proximity_score"), expected)
+    offered = gridded_scores(workspace.read("gridded/table=well_proximity_cells"))
+    scores = {square: row[2] for square, row in expected.items()}
+    assert_close(by_key(offered, "square_id", "score"), scores)
+
+
+def test_sample_cells_get_the_nearest_of_all_stream_edges(spark, data_dir):
+    select = """
+        SELECT fid, ax, ay, dx, dy FROM shapes JOIN shape_edges USING (shape_id)
+        WHERE edit_id IS NULL AND layer_name = 'streams'"""
+    fids, ax, ay, dx, dy = np.array(sql_rows(data_dir, select)).T
+    expected = {}
+    for name, x, y in sql_rows(data_dir, "SELECT square_id, x, y FROM cells"):
+        along = (((x - ax) * dx + (y - ay) * dy) / np.maximum(dx**2 + dy**2, 1e-30)).clip(0, 1)
+        distances = np.hypot(x - ax - along * dx, y - ay - along * dy)
+        expected[name] = (fids[distances <= distances.min() + 1e-6].min(), distances.min())
+    found = scoring.nearest_watercourse(spark, data_dir)
+    assert_close(by_key(found, "square_id", "nearest_fid distance_m"), expected)

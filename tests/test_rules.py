@@ -1,10 +1,14 @@
 """Scoring rules: their terms, what nulls do to them, and the order of chained layers."""
 
+import math
+from collections import defaultdict
+
 from hectagrid.model import Rule
 from hectagrid.operators import rules
 from hectagrid.plans import bookkeeping, scoring
+from hectagrid.queries import scoring as scoring_queries
 from tests.builders import box, by_key, layer, make_study, model, pieces, table
-from tests.tables import assert_close
+from tests.tables import assert_close, run_sql, sql_rows
 
 
 def test_area_rule_scores_one_layer_in_square_metres(spark, workspace):
@@ -91,3 +95,36 @@ def test_a_category_is_rescored_from_delivered_scores_every_time(spark, workspac
     assert workspace.read("gridded/table=a_out").first().area_overlap == 5_000
     skipped = workspace.read(bookkeeping.UNKNOWN_RULES)
     assert by_key(skipped, "layer_name", "kind") == {"odd": "slope"}
+
+
+def test_sample_chains_equal_rescoring_piece_by_piece(spark, data_dir):
+    select = "SELECT * EXCLUDE (state) FROM second_scores WHERE state = 'before'"
+    offered = {row[:2]: row[2] for row in sql_rows(data_dir, select)}
+    by_layer, circular = defaultdict(list), {"trial_a", "trial_b", "trial_c"}
+    for name, *rule in sql_rows(data_dir, "SELECT * FROM layer_rules"):
+        by_layer[name].append(rule)
+    in_square = defaultdict(list)
+    for piece in run_sql(data_dir, "SELECT * FROM gridded_pieces").to_pylist():
+        in_square[piece["origin_layer"], piece["square_id"]].append(piece)
+
+    def second_score(key: tuple) -> float | None:
+        if key not in in_square:
+            return offered[key]
+        scores = [value for value in map(new_score, in_square[key]) if value is not None]
+        return sum(scores) if scores else None
+
+    def new_score(piece: dict) -> float | None:
+        name, square, area = piece["origin_layer"], piece["square_id"], piece["area_overlap"]
+        if name in circular or name not in by_layer:
+            return piece["feature_score"]
+        factors = [
+            (area, weight, 10_000 if kind == "area" else second_score((second, square)))
+            for kind, weight, second in by_layer[name]
+            if kind == "area" or (kind == "intersect" and (second, square) in offered)
+        ]
+        return None if any(None in term for term in factors) else sum(map(math.prod, factors)) / 1e6
+
+    expected = {piece["id"]: new_score(piece) for group in in_square.values() for piece in group}
+    rescored = scoring_queries.rescore_chained_layers(spark, data_dir)
+    assert_close(by_key(rescored, "id", "feature_score"), expected)
+    assert {row.origin_layer for row in rescored.where("status = 'cycle'").collect()} == circular

@@ -11,14 +11,16 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import product
 
+import numpy as np
 import pytest
 
 from hectagrid.execution import local_table
 from hectagrid.functions.wkt import write_wkt
 from hectagrid.operators import allocation, neighbourhood, pareto, regions, routes, spacing
 from hectagrid.plans import publishing
+from hectagrid.queries import siting
 from tests.builders import LATTICE, X0, Y0, by_key, make_study
-from tests.tables import assert_close
+from tests.tables import assert_close, sql_rows
 
 SURFACE = "square_id string, grid_col bigint, grid_row bigint, total_score double"
 VECTORS = "square_id string, scores array<double>"
@@ -56,6 +58,24 @@ def connected(items, links) -> list[list]:
     return groups
 
 
+def cheapest_routes(cells: list[tuple], sources: list[tuple]) -> dict[str, float]:
+    costs, links, queue = {}, neighbours_of(cells), sorted((0.0, cell) for cell in sources)
+    while queue:
+        cost, cell = heapq.heappop(queue)
+        costs.setdefault(cell[0], cost)
+        for other in links.pop(cell, []):
+            heapq.heappush(queue, (cost + 50 * (cell[3] + other[3]), other))
+    return costs
+
+
+def greedy_sites(cells: list[tuple], apart: float) -> dict[str, float]:
+    picked = []
+    for cell in sorted(cells, key=lambda cell: (-round(cell[3], 6), cell[0])):
+        if all(math.dist(cell[1:3], site[1:3]) >= apart for site in picked):
+            picked.append(cell)
+    return {site[0]: site[3] for site in picked}
+
+
 def test_regions_and_their_outlines(spark, workspace):
     cells = random_map(1, 13, 0.62)
     members = regions.with_regions(local_table(spark, cells, SURFACE), tile_squares=3)
@@ -85,13 +105,8 @@ def test_regions_and_their_outlines(spark, workspace):
 
 def test_cheapest_routes(spark):
     cells = random_map(2, 10, 0.7)
-    sources, links = [cells[0], cells[100], cells[-1]], neighbours_of(cells)
-    costs, queue = {}, sorted((0.0, cell) for cell in sources)
-    while queue:
-        cost, cell = heapq.heappop(queue)
-        if costs.setdefault(cell[0], cost) == cost:
-            for other in links.pop(cell, []):
-                heapq.heappush(queue, (cost + 50 * (cell[3] + other[3]), other))
+    sources = [cells[0], cells[100], cells[-1]]
+    costs = cheapest_routes(cells, sources)
     schema = SURFACE.replace("total_score", "friction") + ", is_source boolean"
     surface = local_table(spark, [(*cell, cell in sources) for cell in cells], schema)
     found = by_key(routes.with_route_cost(surface, LATTICE, tile_squares=6), "square_id", "cost")
@@ -101,14 +116,11 @@ def test_cheapest_routes(spark):
 
 def test_spaced_sites_equal_one_greedy_pass(spark):
     slope = [(f"slope{col}", col, 40, 100.0 - col) for col in range(-20, 20)]
-    cells, picked = random_map(3, 20, 0.8) + slope, []
-    for cell in sorted(cells, key=lambda cell: (-cell[3], cell[0])):
-        if all(math.dist(cell[1:3], site[1:3]) >= 5 for site in picked):
-            picked.append(cell)
+    cells = random_map(3, 20, 0.8) + slope
     bounds = LATTICE.square("grid_col", "grid_row").columns()
     scored = local_table(spark, cells, SURFACE).selectExpr("*", *bounds)
     sites = spacing.spaced_sites(scored, 500, tile_spacings=2, halo_spacings=2)
-    assert by_key(sites, "square_id", "total_score") == {site[0]: site[3] for site in picked}
+    assert by_key(sites, "square_id", "total_score") == greedy_sites(cells, 5)
 
 
 def test_windows_and_hotspots(spark):
@@ -179,3 +191,51 @@ def test_allocation_is_nearly_the_best(spark, case):
     assert all(0 < score == scores[int(i)][USES.index(use)] for i, (use, score) in given.items())
     assert all([use for use, _ in given.values()].count(use) <= 8 for use in USES)
     assert sum(score for _, score in given.values()) >= 0.99 * best_allocation(scores, 8)
+
+
+def sample_cells(data_dir: str, columns: str, where: str) -> list[tuple]:
+    select = f"SELECT {columns} FROM cells JOIN total_scores USING (square_id) WHERE {where}"
+    return sql_rows(data_dir, select)
+
+
+def test_sample_regions(spark, data_dir):
+    columns = "square_id, grid_col, grid_row, total_score"
+    cells = sample_cells(data_dir, columns, "round(total_score, 6) >= 8000")
+    groups = connected(cells, neighbours_of(cells).get)
+    members = by_key(siting.contiguous_regions(spark, data_dir), "square_id", "region_id")
+    assert members == {cell[0]: min(group)[0] for group in groups for cell in group}
+    areas = by_key(siting.region_outlines(spark, data_dir), "region_id", "area")
+    assert areas == {min(group)[0]: 10_000 * len({c[1:3] for c in group}) for group in groups}
+
+
+def test_sample_sites(spark, data_dir):
+    cells = sample_cells(data_dir, "square_id, x, y, total_score", "round(total_score, 6) > 0")
+    sites = siting.pick_spaced_sites(spark, data_dir)
+    assert_close(by_key(sites, "square_id", "total_score"), greedy_sites(cells, 500))
+
+
+def test_sample_routes(spark, data_dir):
+    select = """
+        SELECT square_id, grid_col, grid_row,
+               1 + 9 * least(coalesce(category_area_overlap, 0) / 10000, 1)
+        FROM cells
+        LEFT JOIN (SELECT * FROM category_sums WHERE category_name = 'nature') USING (square_id)"""
+    boreholes = "SELECT square_id FROM gridded_pieces WHERE origin_layer = 'boreholes'"
+    cells = sql_rows(data_dir, select)
+    costs = cheapest_routes(cells, sql_rows(data_dir, f"{select} WHERE square_id IN ({boreholes})"))
+    found = by_key(siting.cost_distance(spark, data_dir), "square_id", "friction cost")
+    assert_close(found, {cell[0]: (cell[3], costs.get(cell[0])) for cell in cells})
+
+
+def test_sample_allocation_comes_close_to_an_upper_bound(spark, data_dir):
+    select = "SELECT nature, water, farming FROM category_score_matrix"
+    rows = sql_rows(data_dir, f"{select} WHERE coalesce(nature, water, farming) IS NOT NULL")
+    scores, quota, prices = np.nan_to_num(np.array(rows, float)), len(rows) // 5, np.zeros(3)
+    for use in [0, 1, 2] * 50:
+        elsewhere = np.delete(scores - prices, use, axis=1).max(axis=1, initial=0)
+        prices[use] = max(np.sort(scores[:, use] - elsewhere)[-quota], 0)
+    bound = (scores - prices).max(axis=1, initial=0).sum() + quota * prices.sum()
+    allocated = siting.allocate_land_uses(spark, data_dir).toPandas()
+    assert allocated["square_id"].is_unique
+    assert allocated["category_name"].value_counts().max() <= quota
+    assert 0.99 * bound <= allocated["category_score"].sum() <= bound

@@ -10,7 +10,7 @@ from hectagrid.execution import local_table
 from hectagrid.operators import classes, clustering, learning, selection
 from hectagrid.queries import comparisons, fieldwork, sql
 from tests.builders import LATTICE, by_key, pieces, table
-from tests.tables import run_sql
+from tests.tables import run_sql, sql_rows
 
 SCORES = "square_id string, total_score double"
 
@@ -33,11 +33,27 @@ def visits(data_dir) -> pd.DataFrame:
 
 def least_loss(values: np.ndarray, groups: int) -> float:
     values = np.sort(values)
-    within = [[values[i:j].var() * (j - i) for i in range(j)] for j in range(1, len(values) + 1)]
-    best = [0.0, *(losses[0] for losses in within)]
-    for _ in range(groups - 1):
-        best = [0.0, *(min(map(sum, zip(best, losses))) for losses in within)]
-    return best[-1]
+    best = np.full((groups + 1, len(values) + 1), np.inf)
+    best[:, 0] = 0.0
+    for first in range(len(values)):
+        run = pd.Series(values[first:]).expanding()
+        reached = best[:-1, first, None] + (run.var(ddof=0) * run.count()).to_numpy()
+        best[1:, first + 1 :] = np.minimum(best[1:, first + 1 :], reached)
+    return best[-1, -1]
+
+
+def assert_natural(classed: pd.DataFrame) -> None:
+    classed = classed.sort_values("total_score")
+    scores, numbers = classed["total_score"], classed["score_class"]
+    assert numbers.is_monotonic_increasing
+    assert numbers.unique().tolist() == list(range(1, min(scores.nunique(), 7) + 1))
+    assert numbers.groupby(scores).nunique().max() == 1
+    loss = ((scores - scores.groupby(numbers).transform("mean")) ** 2).sum()
+    assert loss <= 1.05 * least_loss(scores.to_numpy(), 7)
+
+
+def test_sample_map_gets_natural_classes(spark, data_dir):
+    assert_natural(comparisons.natural_break_classes(spark, data_dir).toPandas())
 
 
 @pytest.mark.parametrize(
@@ -51,12 +67,7 @@ def least_loss(values: np.ndarray, groups: int) -> float:
 )
 def test_natural_classes_are_nearly_the_best(spark, values):
     scores = local_table(spark, [(str(i), value) for i, value in enumerate(values)], SCORES)
-    classed = classes.natural_classes(scores, 7).toPandas().sort_values("total_score")
-    assert classed["score_class"].is_monotonic_increasing
-    assert classed["score_class"].unique().tolist() == list(range(1, min(len(set(values)), 7) + 1))
-    assert classed.groupby("total_score")["score_class"].nunique().max() == 1
-    means = classed.groupby("score_class")["total_score"].transform("mean")
-    assert ((classed["total_score"] - means) ** 2).sum() <= 1.05 * least_loss(np.array(values), 7)
+    assert_natural(classes.natural_classes(scores, 7).toPandas())
 
 
 def test_stratified_sample_is_exact_fair_and_repeatable(spark):
@@ -75,6 +86,17 @@ def test_stratified_sample_is_exact_fair_and_repeatable(spark):
         assert abs(drawn["total_score"].mean() - np.mean(scores)) < 4 * error
 
 
+def test_sample_study_draws_only_unvisited_cells(spark, data_dir):
+    select = """
+        SELECT square_id, CASE WHEN round(total_score, 6) <= 0 THEN 'low'
+                               WHEN round(total_score, 6) < 8000 THEN 'middle' ELSE 'high' END
+        FROM cells JOIN total_scores USING (square_id) ANTI JOIN site_surveys USING (square_id)"""
+    strata = pd.Series(dict(sql_rows(data_dir, select)))
+    drawn = fieldwork.sample_cells_for_survey(spark, data_dir).toPandas()
+    assert drawn["stratum"].tolist() == strata[drawn["square_id"]].tolist()
+    assert dict(zip(drawn["stratum"], drawn["stratum_size"])) == strata.value_counts().to_dict()
+
+
 def test_estimated_quantiles_are_close_in_rank(spark, data_dir, delivered):
     estimates = comparisons.approx_score_quantiles(spark, data_dir).collect()
     scores = delivered.dropna(subset="feature_score").groupby("origin_layer")["feature_score"]
