@@ -52,13 +52,18 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows come from, without fetching every name from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that come from few files, or none, out to all cores ahead of costly work.
 
     A table of many files already has enough splits and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, *keys) if file_count(rows) < cores else rows
 
 
 def collect_small(rows: DataFrame, what: str) -> list[Row]:

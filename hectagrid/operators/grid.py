@@ -2,7 +2,7 @@
 
 import threading
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hectagrid.execution import materialize
@@ -58,36 +58,42 @@ class Grid:
         """
         with self._lock:
             if self._slices is None:
-                strips, blocks = _buckets(self.lattice)
-                row_bytes = f"(octet_length(square_id) + {_BYTES_PER_SLICE}L)"
-                size = Observation()
-                measure = named(bytes=f"sum({row_bytes} * size({strips}) * size({blocks}))")
-                self.cells = materialize(self.cells.observe(size, *measure))
-                is_small = (size.get["bytes"] or 0) <= self.max_broadcast_bytes
-                slices = _slice_cells(self.cells, self.lattice)
-                self._slices = slices.hint("broadcast" if is_small else "shuffle_hash")
+                self._build_index()
             return self._slices
 
     def with_bounds(self, squares: DataFrame, how: str = "left") -> DataFrame:
         """Add the bounds of its cell to each row; squares that are no cell get nulls."""
         return squares.join(self.cells.select("square_id", *BOUNDS), "square_id", how)
 
-
-def _buckets(lattice: Lattice) -> tuple[Sql, Sql]:
-    """The strips in which a cell has area, and the blocks that it meets."""
-    first = lattice.column("xmin")
-    strips = f"sequence({first}, greatest({lattice.column_before('xmax')}, {first}))"
-    return strips, f"sequence({block_of('ymin', lattice)}, {block_of('ymax', lattice)})"
-
-
-def _slice_cells(cells: DataFrame, lattice: Lattice) -> DataFrame:
-    strips, blocks = _buckets(lattice)
-    return cells.selectExpr("square_id", *BOUNDS, f"explode({strips}) AS strip").selectExpr(
-        "*",
-        f"greatest(xmin, {lattice.x('strip')}) AS slice_xmin",
-        f"least(xmax, {lattice.x('strip + 1')}) AS slice_xmax",
-        f"explode({blocks}) AS block",
-    )
+    def _build_index(self) -> None:
+        lattice = self.lattice
+        first = lattice.column("xmin")
+        strips = f"sequence({first}, greatest({lattice.column_before('xmax')}, {first}))"
+        blocks = f"sequence({block_of('ymin', lattice)}, {block_of('ymax', lattice)})"
+        size = f"(octet_length(square_id) + {_BYTES_PER_SLICE}L) * size({strips}) * size({blocks})"
+        self.cells = materialize(self.cells)
+        measures = self.cells.selectExpr(
+            f"sum({size})",
+            f"min({first})",
+            f"max({lattice.column('xmax')})",
+            f"min({block_of('ymin', lattice)})",
+            f"max({block_of('ymax', lattice)})",
+        )
+        size_in_bytes, west, east, south, north = (value or 0 for value in measures.first())
+        # True of every slice, but the optimizer carries it over to the shapes, whose strips
+        # beyond the grid are then neither built nor shuffled.
+        on_grid = f"strip BETWEEN {west} AND {east} AND block BETWEEN {south} AND {north}"
+        self._slices = (
+            self.cells.selectExpr("square_id", *BOUNDS, f"explode({strips}) AS strip")
+            .selectExpr(
+                "*",
+                f"greatest(xmin, {lattice.x('strip')}) AS slice_xmin",
+                f"least(xmax, {lattice.x('strip + 1')}) AS slice_xmax",
+                f"explode({blocks}) AS block",
+            )
+            .where(on_grid)
+            .hint("broadcast" if size_in_bytes <= self.max_broadcast_bytes else "shuffle_hash")
+        )
 
 
 def _with_shape_fault(grid_rows: DataFrame, srid: int) -> DataFrame:

@@ -154,14 +154,21 @@ def with_cell_totals(pieces: DataFrame, cell_area: Sql) -> DataFrame:
     """Write the layer's whole cover of a square to each of its pieces, which know ``share_base``.
 
     The sums are joined back rather than taken over a window, which could not split a hot square.
+    A piece that is alone in its square needs none. ``pieces`` counts those that share it.
     """
-    sums = pieces.groupBy(*LAYER_SQUARE).agg(*named(pieces="count(*)", cover=total("area_overlap")))
+    shared = (
+        pieces.groupBy(*LAYER_SQUARE)
+        .agg(*named(pieces="count(*)", cover="sum(area_overlap)"))
+        .where("pieces > 1")
+    )
+    cover = "coalesce(cover, area_overlap, 0D)"
     totals = assigned(
-        complete_overlap_square="cover",
-        complete_percentage_overlap_square=percent("cover", cell_area),
-        complete_percentage_population=percent("cover", "share_base"),
+        pieces="coalesce(pieces, 1)",
+        complete_overlap_square=cover,
+        complete_percentage_overlap_square=percent(cover, cell_area),
+        complete_percentage_population=percent(cover, "share_base"),
     )
-    return lookup_join(pieces, sums, LAYER_SQUARE).withColumns(totals).drop("cover")
+    return lookup_join(pieces, shared, LAYER_SQUARE).withColumns(totals).drop("cover")
 
 
 def with_own_scores(pieces: DataFrame, features: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from hectagrid.execution import concurrently
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
 from hectagrid.plans.bookkeeping import MODEL_FAULTS, report_model_faults
 from hectagrid.plans.categories import combine_categories, rebuild_categories, with_delivered
@@ -19,8 +20,11 @@ def build_map(study: Study, workspace: Workspace, kinds: RuleKinds = BUILT_IN) -
 
     Each stage reads what the one before has stored, and a rerun replaces all of it.
     """
-    if not report_model_faults(study, workspace, kinds).isEmpty():
-        log.warning("the scoring model has faults, see %s", workspace.path(MODEL_FAULTS))
+    faults, _ = concurrently(
+        study.spark, lambda: report_model_faults(study, workspace, kinds).count(), study.prepare
+    )
+    if faults:
+        log.warning("the scoring model has %d faults, see %s", faults, workspace.path(MODEL_FAULTS))
     calculated = calculate_layers(study, workspace, kinds=kinds)
     rebuild_categories(study, workspace, pieces=with_delivered(study, calculated))
     return combine_categories(study, workspace)

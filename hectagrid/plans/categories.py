@@ -63,7 +63,7 @@ def write_categories(
     if pieces is None:
         pieces = _stored_pieces(study, workspace, study.model.layers_of(*categories))
     summed = pieces.where(f"NOT {one_of('origin_layer', leave_out)}")
-    sums = rollup.category_sums(summed, study.model, categories)
+    sums = study.grid.with_bounds(rollup.category_sums(summed, study.model, categories))
     layers = {
         name: [layer for layer in study.model.layers_of(name) if layer not in leave_out]
         for name in categories
@@ -88,9 +88,8 @@ def add_layer(
     if pieces is None:
         pieces = _stored_pieces(study, workspace, [layer])
     added = pieces.where(F.col("origin_layer") == layer)
-    merged = rollup.with_shares(rollup.add_pieces(stored, added), study.lattice).withColumn(
-        "category_name", F.lit(category)
-    )
+    sums = study.grid.with_bounds(rollup.add_pieces(stored, added))
+    merged = rollup.with_shares(sums, study.lattice).withColumn("category_name", F.lit(category))
     _store(study, workspace, merged, {category: [*layers, layer]})
     return merged
 
@@ -103,9 +102,8 @@ def _store(
         [(category, json.dumps(sorted(names))) for category, names in layers.items()],
         "category_name string, summed_from string",
     )
-    rows = study.grid.with_bounds(rollup.with_average_score(shares))
     return workspace.categories.replace(
-        rows.join(F.broadcast(sources), "category_name"),
+        rollup.with_average_score(shares).join(F.broadcast(sources), "category_name"),
         study.model.category_outputs(layers),
         study.lattice.srid,
     )

@@ -98,11 +98,8 @@ def calculate_layers(
     afresh, which is all that a changed weight needs.
     """
     features = study.features if layers is None else study.features_of(layers)
-    names, *_ = concurrently(
-        study.spark,
-        lambda: distinct_names(features, "layer_name"),
-        study.grid.slices,
-        study.model.load,
+    names, _ = concurrently(
+        study.spark, lambda: distinct_names(features, "layer_name"), study.prepare
     )
     outputs = study.model.layer_outputs(names)
     return _calculate(study, workspace, features, outputs, recalculate, kinds)

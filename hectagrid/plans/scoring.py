@@ -1,6 +1,7 @@
 """Score layers that were delivered already cut along the grid. The input is never changed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def rescore_category(
 
     Rules read the delivered scores of their second layers, so the order of layers is immaterial.
     """
-    delivered = distinct_names(study.pieces, "origin_layer")
+    delivered = _delivered_layers(study)
     layers = [layer for layer in study.model.layers_of(category) if layer in delivered]
     rules = study.model.rules_of(layers)
     scores = _second_scores(study, rule_ops.second_layers(rules, kinds), delivered)
@@ -86,7 +87,7 @@ def rescore_in_order(study: Study, workspace: Workspace, kinds: RuleKinds = BUIL
     Layers on or behind a cycle are reported and keep their scores. Returns all pieces with a
     ``status`` of 'rescored', 'cycle' or 'kept'.
     """
-    delivered = distinct_names(study.pieces, "origin_layer")
+    delivered = _delivered_layers(study)
     levels, circular = rule_ops.dependency_levels(study.model.rules_of(delivered), kinds)
     layers = [layer for level in levels for layer in level]
     rules = study.model.rules_of(layers)
@@ -112,6 +113,12 @@ def rescore_in_order(study: Study, workspace: Workspace, kinds: RuleKinds = BUIL
     return stored.withColumn("status", F.lit("rescored")).unionByName(untouched)
 
 
+def _delivered_layers(study: Study) -> list[str]:
+    """The names of the delivered layers, found while the model loads."""
+    find = partial(distinct_names, study.pieces, "origin_layer")
+    return concurrently(study.spark, find, study.model.load)[0]
+
+
 def _second_scores(study: Study, layers: Sequence[str], delivered: Sequence[str]) -> DataFrame:
     """Per square, what layers offer to intersect rules as delivered, or else from their shapes."""
     scores = rule_ops.gridded_scores(study.pieces_of(name for name in layers if name in delivered))

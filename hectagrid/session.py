@@ -1,33 +1,35 @@
 """A Spark session with the settings that suit this library."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# These are fixed once the application has started.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterative passes repeat plans that together overflow the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Unlocated records pile up in one square, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting wherever the smaller side's partitions turn out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Small per-square sets and maps stay in a hash table instead of falling back to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
-    # Micro-batches and iterative passes repeat plans that together overflow the default cache.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``settings`` win over ``spark-submit``, which wins over the defaults."""
-    conf = SparkConf().setAppName("hectagrid")
-    if master:
-        conf.setMaster(master)
-    conf.setAll(list((settings or {}).items()))
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. ``settings`` win over all else, and the cluster's over the SQL defaults."""
+    chosen = START_SETTINGS | (settings or {})
+    builder = SparkSession.builder.appName("hectagrid").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hectagrid.execution import local_table, materialize
+from hectagrid.execution import file_count, local_table, materialize
 from hectagrid.sources.keyed_table import KeyedTable
 from hectagrid.sources.workspace import Workspace
 
@@ -94,10 +94,10 @@ def replay(
     where the last one ended and delivers nothing twice. Returns the result of the job's last run.
     """
     waiting, inbox = f"replays/{name}/waiting", f"replays/{name}/inbox"
-    files_per_batch = max(len(rows.inputFiles()), 1)
+    files_per_batch = max(file_count(rows), 1)
     if not workspace.has(waiting):
-        file_count = files_per_batch * sum(deliveries)
-        workspace.replace(waiting, rows.repartitionByRange(file_count, *arrival))
+        in_order = rows.repartitionByRange(files_per_batch * sum(deliveries), *arrival)
+        workspace.replace(waiting, in_order)
 
     def deliver(count: int | None) -> DataFrame:
         files = [file for file in workspace.folder.names(waiting) if file.endswith(".parquet")]

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hectagrid.execution import concurrently
 from hectagrid.functions.common import one_of
 from hectagrid.lattice import Lattice
 from hectagrid.model import Model
@@ -73,6 +74,10 @@ class Study:
         names = ("categories", "category_definition", "category_definition_rules", "scoring_rules")
         return Model(*map(self.table, names))
 
+    def prepare(self) -> None:
+        """Index the grid and load the model now, side by side, rather than on first use."""
+        concurrently(self.spark, self.grid.slices, self.model.load)
+
     def features_of(self, layers: Iterable[str]) -> DataFrame:
         """The features of some input layers."""
         return self.features.where(one_of("layer_name", layers))

@@ -1,5 +1,6 @@
 """The plans have the shape that large and skewed inputs need."""
 
+import re
 import threading
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from hectagrid.operators.grid import Grid
 from hectagrid.operators.joins import broadcast_if_small
 from hectagrid.operators.ranking import running_totals, with_count_below
 from hectagrid.study import Study
-from tests.builders import LATTICE, SRID, X0, Y0, by_key, make_study
+from tests.builders import LATTICE, SRID, X0, Y0, box, by_key, layer, make_study
 
 # Limits at which a few thousand rows behave like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -71,6 +72,13 @@ def test_points_piled_on_one_spot_are_split_when_the_grid_is_shuffled(spark):
     assert "Broadcast" not in plan and "Cartesian" not in plan
 
 
+def test_strips_beyond_the_grid_are_dropped_before_the_join(spark):
+    study = make_study(spark, layer_features=layer("country", box(-4e5, -4e5, 4e5, 4e5)))
+    pieces = overlay.cut_features(study.features, study.grid)
+    assert len(re.findall(r"Filter .*\(block#\d+L <= 0\)", final_plan(pieces))) == 2
+    assert list(by_key(pieces, "square_id", "shared_area").values()) == [10_000] * 9
+
+
 def test_scans_read_only_the_layers_and_columns_needed(spark, data_dir):
     study = Study(spark, data_dir)
     sums = rollup.category_sums(study.pieces, study.model, ["culture"])
