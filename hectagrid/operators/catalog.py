@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hectagrid.execution import local_table
 from hectagrid.functions.common import named
 from hectagrid.functions.geometry import dimension, has_shape
 from hectagrid.model import Model
@@ -39,7 +40,7 @@ def output_entries(names: DataFrame, srid: int) -> DataFrame:
 
 def model_output_names(model: Model) -> DataFrame:
     """The name of every table that the model can produce."""
-    combined = model.definitions.sparkSession.range(1).select(F.lit(COMBINED_TABLE))
+    combined = local_table(model.definitions.sparkSession, [(COMBINED_TABLE,)], "name string")
     return (
         model.definitions.select("output_layer_name")
         .union(model.category_rows.select("category_output_layer_name"))

@@ -88,8 +88,8 @@ def add_layer(
     if pieces is None:
         pieces = _stored_pieces(study, workspace, [layer])
     added = pieces.where(F.col("origin_layer") == layer)
-    sums = study.grid.with_bounds(rollup.add_pieces(stored, added))
-    merged = rollup.with_shares(sums, study.lattice).withColumn("category_name", F.lit(category))
+    sums = rollup.add_pieces(stored, added).withColumn("category_name", F.lit(category))
+    merged = rollup.with_shares(study.grid.with_bounds(sums), study.lattice)
     _store(study, workspace, merged, {category: [*layers, layer]})
     return merged
 

@@ -55,17 +55,15 @@ def store_score_layer(
 
     Returns the squares, which are not computed again.
     """
-    numbered = _with_piece_ids(squares)
-    pieces = numbered.withColumns(
-        assigned(
-            origin_layer=text(layer),
-            origin_featureid="1L",
-            area_overlap="0D",
-            feature_score=score_column,
-        )
+    as_piece = assigned(
+        origin_layer=text(layer),
+        origin_featureid="1L",
+        area_overlap="0D",
+        feature_score=score_column,
     )
+    pieces = _with_piece_ids(squares.withColumns(as_piece))
     workspace.gridded.replace(pieces, default_outputs([layer]), study.lattice.srid)
-    return numbered.drop("id")
+    return pieces.select(squares.columns)
 
 
 def export_scores(study: Study, workspace: Workspace, total_scores: DataFrame) -> DataFrame:

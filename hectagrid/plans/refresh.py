@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hectagrid.execution import distinct_names, materialize
+from hectagrid.execution import distinct_names
 from hectagrid.functions.common import one_of
 from hectagrid.operators import edits as edit_ops
 from hectagrid.operators.overlay import PIECE_ORIGIN
@@ -45,7 +45,7 @@ def refresh_layers(
     because an edit also changes its layer's totals and the layers whose rules read it.
     """
     key, origin = list(FEATURE_KEY), list(PIECE_ORIGIN)
-    features = materialize(merge_edits(study, workspace, edits).select(*key, "geom", "score"))
+    features = merge_edits(study, workspace, edits).select(*key, "geom", "score")
     edited = edits.select(key).distinct()
     layers = distinct_names(features.select(key).union(edited), "layer_name")
     outputs = study.model.layer_outputs(layers)

@@ -42,6 +42,12 @@ def overlay_pending(
     return [name for name in pending if name not in finished]
 
 
+def resume_overlay(study: Study, workspace: Workspace, max_steps: int | None = None) -> DataFrame:
+    """Overlay the layers that are not finished yet, and describe all that are."""
+    overlay_pending(study, workspace, max_steps=max_steps)
+    return summarise_finished(workspace)
+
+
 def summarise_finished(workspace: Workspace) -> DataFrame:
     """Per finished layer: the pieces, features, cells and area in its stored table."""
     layers = finished_layers(workspace)

@@ -1,20 +1,17 @@
 """Plan field visits, and learn from them and from the layers what kind of land a square is."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hectagrid.execution import materialize
-from hectagrid.operators import clustering, learning, selection
+from hectagrid.operators import selection
+from hectagrid.plans import models
 from hectagrid.queries.rollups import scored_cells
 from hectagrid.queries.siting import HIGH_SCORE
 from hectagrid.sources.workspace import Workspace
 from hectagrid.study import Study
 
-LAYER_WEIGHTS = "models/layer_weights"
-SUITABILITY_MODEL = "models/suitability"
-LANDSCAPE_TYPES = "models/landscape_types"
-HELD_OUT_QUALITY = "reports/held_out_quality"
-
-HELD_OUT_FROM = "TIMESTAMP '2024-10-01 00:00:00Z'"
+HELD_OUT_FROM = datetime(2024, 10, 1, tzinfo=UTC)
 
 
 def sample_cells_for_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,39 +27,20 @@ def learn_layer_weights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """How much each layer's cover adds to field ratings, as a guide for area weights."""
-    study = Study(spark, data_dir)
-    rated = study.visits.dropna(subset=["square_id", "rating"]).withColumnRenamed("rating", "label")
-    model = learning.fit_ridge(learning.cover_profiles(study.pieces, study.lattice), rated)
-    return Workspace(spark, output_dir).replace(LAYER_WEIGHTS, model.to_table(spark))
+    return models.learn_weights(Study(spark, data_dir), Workspace(spark, output_dir))
 
 
 def predict_site_suitability(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The probability that each square would be found suitable, learned from earlier verdicts.
-
-    The model is stored and used from its stored copy. Later verdicts only measure its quality.
-    """
+    """The probability that each square would be found suitable, learned from earlier verdicts."""
     study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
-    profiles = learning.cover_profiles(study.pieces, study.lattice).materialized()
-    verdicts = (
-        study.visits.dropna(subset=["surveyed_at", "suitable"])
-        .withColumnRenamed("suitable", "label")
-        .join(profiles.rows, "square_id", "left_semi")
-    )
-    trained = learning.fit_discriminant(profiles, verdicts.where(f"surveyed_at < {HELD_OUT_FROM}"))
-    stored = workspace.replace(SUITABILITY_MODEL, trained.to_table(spark))
-    probabilities = materialize(learning.LinearModel.from_table(stored).probabilities(profiles))
-    held_out = verdicts.where(f"surveyed_at >= {HELD_OUT_FROM}")
-    workspace.replace(HELD_OUT_QUALITY, learning.prediction_quality(probabilities, held_out))
-    return probabilities
+    return models.predict_suitability(study, workspace, HELD_OUT_FROM)
 
 
 def cluster_cell_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each square's landscape type, one of eight found from the layers that cover it."""
-    study = Study(spark, data_dir)
-    types = clustering.cluster_profiles(learning.cover_profiles(study.pieces, study.lattice), 8)
-    Workspace(spark, output_dir).replace(LANDSCAPE_TYPES, types.clusters)
-    return types.squares
+    study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
+    return models.find_landscape_types(study, workspace, count=8)
