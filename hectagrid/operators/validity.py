@@ -107,6 +107,7 @@ def _tiled_edges(polygons: DataFrame) -> DataFrame:
         polygons.selectExpr(*_KEY, "components", once(tile=tile))
         .selectExpr(*_KEY, "tile", "posexplode(components) AS (component_no, component)")
         .selectExpr("*", "posexplode(component) AS (ring_no, ring)")
+        .selectExpr("*", "size(ring) - 1 AS edge_count")
         .selectExpr("*", f"posexplode({each_side('ring', edge('a', 'b'))}) AS (edge_no, e)")
         .selectExpr("*", "explode(sequence(floor(e.start / tile), floor(e.stop / tile))) AS tile_x")
         .selectExpr("*", f"{heights} AS heights")
@@ -115,7 +116,7 @@ def _tiled_edges(polygons: DataFrame) -> DataFrame:
             "tile_x",
             f"explode(sequence({rows})) AS tile_y",
             "e",
-            "struct(component_no, ring_no, edge_no, size(ring) - 1 AS edge_count) AS place",
+            "struct(component_no, ring_no, edge_no, edge_count) AS place",
         )
     )
 

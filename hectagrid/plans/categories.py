@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -17,15 +18,27 @@ from hectagrid.sources.workspace import Workspace
 from hectagrid.study import Study
 
 
+def _stacked(*tables: DataFrame) -> DataFrame:
+    columns = ["origin_layer", "square_id", "area_overlap", "feature_score"]
+    return reduce(DataFrame.union, (pieces.select(columns) for pieces in tables))
+
+
 def with_delivered(study: Study, calculated: DataFrame) -> DataFrame:
     """Calculated pieces together with the delivered ones, in the columns that roll-ups sum."""
-    columns = ["origin_layer", "square_id", "area_overlap", "feature_score"]
-    return calculated.select(columns).unionByName(study.pieces.select(columns))
+    return _stacked(calculated, study.pieces)
 
 
 def _stored_pieces(study: Study, workspace: Workspace, layers: Sequence[str]) -> DataFrame:
-    calculated = workspace.layers.stored(study.model.layer_outputs(layers))
-    return with_delivered(study, workspace.layers.read(calculated))
+    """The layers calculated in the workspace, and the delivered ones as rescored there, if so."""
+    outputs = study.model.layer_outputs(layers)
+    calculated = workspace.layers.stored(outputs)
+    others = {layer: tables for layer, tables in outputs.items() if layer not in calculated}
+    rescored = workspace.gridded.stored(others)
+    return _stacked(
+        workspace.layers.read(calculated),
+        workspace.gridded.read(rescored),
+        study.pieces.where(f"NOT {one_of('origin_layer', rescored)}"),
+    )
 
 
 def rebuild_categories(
@@ -57,8 +70,8 @@ def write_categories(
 ) -> DataFrame:
     """Replace the tables of some categories by the sums of their pieces; others are untouched.
 
-    ``pieces`` defaults to the delivered ones and those calculated in this workspace. Layers in
-    ``leave_out`` can follow later through :func:`add_layer`.
+    By default a layer counts as last calculated or rescored in this workspace, or as delivered.
+    Layers in ``leave_out`` can follow later through :func:`add_layer`.
     """
     if pieces is None:
         pieces = _stored_pieces(study, workspace, study.model.layers_of(*categories))

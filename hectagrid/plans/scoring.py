@@ -97,7 +97,8 @@ def rescore_in_order(study: Study, workspace: Workspace, kinds: RuleKinds = BUIL
     for level in levels:
         if needed := [layer for layer in level if layer in read]:
             known = materialize(scores)
-            fresh = rule_ops.rescore(_with_shares(study, needed), rules, known, kinds)
+            own_rules = study.model.rules_of(needed)
+            fresh = rule_ops.rescore(_with_shares(study, needed), own_rules, known, kinds)
             scores = known.union(rule_ops.gridded_scores(fresh))
     rescored = rule_ops.rescore(_with_shares(study, layers), rules, scores, kinds)
     rejected = local_table(study.spark, [(layer,) for layer in circular], "layer_name string")

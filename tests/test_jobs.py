@@ -3,7 +3,7 @@
 import pytest
 
 from hectagrid.model import default_outputs
-from hectagrid.plans import bookkeeping, build, categories, inputs, layers, refresh, resume
+from hectagrid.plans import bookkeeping, build, categories, inputs, layers, refresh, resume, scoring
 from hectagrid.sources.workspace import Workspace
 from tests.builders import (
     box,
@@ -152,6 +152,20 @@ def test_a_category_is_replaced_even_by_nothing_and_others_stay(spark, workspace
         categories.rebuild_categories(make_study(spark, **rules), workspace, ["three"])
 
 
+def test_a_roll_up_uses_what_was_calculated_and_rescored_before(spark, workspace):
+    area = [("area", 100.0, None)]
+    study = make_study(
+        spark,
+        layer_features=layer("drawn", box(10, 10, 20, 20)),
+        gridded_pieces=pieces(("rescored", "0_0", 20.0, -1.0), ("untouched", "0_0", 50.0, 3.0)),
+        **model({"one": {"drawn": area, "rescored": area}, "two": {"untouched": area}}),
+    )
+    layers.calculate_category(study, workspace, "one")
+    scoring.rescore_category(study, workspace, "one")
+    stored = categories.rebuild_categories(study, workspace)
+    assert by_key(stored, "category_name", "category_score") == {"one": 120, "two": 3}
+
+
 def test_merging_a_layer_again_changes_nothing(spark, workspace):
     rules = model({"one": {"a": []}})
     old = pieces(("a", "0_0", 10.0, 1.0), ("a", "1_0", 10.0, 1.0))
