@@ -8,6 +8,7 @@ import pytest
 
 from hectagrid.execution import local_table
 from hectagrid.operators import classes, clustering, learning, selection
+from hectagrid.plans import models
 from hectagrid.queries import comparisons, fieldwork, sql
 from tests.builders import LATTICE, by_key, pieces, table
 from tests.tables import run_sql, sql_rows
@@ -153,7 +154,7 @@ def test_predictions_hold_on_later_visits(spark, data_dir, covers, visits, works
     assert sorted(probability.index) == sorted(covers.index) and probability.between(0, 1).all()
     reached = area_under_roc(probability[late["square_id"]].to_numpy(), verdicts)
     assert reached >= max(baseline - 0.01, 0.6)
-    quality = workspace.read(fieldwork.HELD_OUT_QUALITY).first()
+    quality = workspace.read(models.HELD_OUT_QUALITY).first()
     assert (quality.visits, quality.area_under_roc) == (len(late), pytest.approx(reached))
     assert quality.brier_score < verdicts.var()
 
@@ -191,7 +192,7 @@ def test_landscape_types_are_as_tight_as_converged_k_means(spark, data_dir, cove
     assert (squared.argmin(axis=1) == owner).mean() >= 0.98
     best = min(converged_loss(points, seed) for seed in range(10))
     assert (found["distance"] ** 2).sum() <= 1.05 * best
-    sizes = by_key(workspace.read(fieldwork.LANDSCAPE_TYPES), "cluster", "squares")
+    sizes = by_key(workspace.read(models.LANDSCAPE_TYPES), "cluster", "squares")
     assert sizes == dict(enumerate(np.bincount(owner)))
 
 
