@@ -1,23 +1,31 @@
-"""Group squares into landscape types by k-means on their cover profiles."""
+"""Group squares into landscape types by k-means on their cover profiles.
 
+Several runs share each pass over the squares. Their centres are an array of runs × clusters ×
+layers, in which a cluster without a centre holds NaN.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count as count_from
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import collect_small, local_table, materialize
 from hectagrid.functions.common import named
 from hectagrid.operators.learning import Profiles
 
-SEED_SQUARES = 5_000
-SEED_ATTEMPTS = 12
-SEED_STEPS = 25
-MAX_PASSES = 50
-# The search ends when at most this share of the squares is nearer to another cluster's mean.
+RUNS = 16
+# The search ends when no run lowers its loss by more than this share in a pass ...
+STALLED_GAIN = 0.005
+# ... and, in the best run, at most this share of the squares is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.01
 
+_ROUNDING = 1e-20
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -27,105 +35,121 @@ class Clustering:
     clusters: DataFrame
 
 
+class _Pass(NamedTuple):
+    """The clusters around some ``centres``, and per run the squares that ``moved`` to join them."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    loss: np.ndarray
+    moved: np.ndarray
+
+
 def cluster_profiles(profiles: Profiles, count: int, seed: int = 0) -> Clustering:
-    """Run Lloyd's algorithm over all squares, from centres tried out on a small fixed sample.
+    """The best of ``RUNS`` runs of k-means++ and Lloyd's algorithm, all of them on all squares.
 
-    Good starting centres leave only a few passes to make, and the sample goes by a hash of the
-    squares' names, so the result does not depend on how the input is partitioned.
+    Random draws go by a hash of the squares' names, so they do not depend on the partitioning. The
+    loss falls with every pass until nothing moves, so the search needs no limit.
     """
     rows = materialize(profiles.rows)
-    sample = rows.orderBy(F.xxhash64("square_id", F.lit(seed)), "square_id").limit(SEED_SQUARES)
-    points = np.array(sample.select("cover").toArrow()["cover"].to_pylist())
-    if not len(points):
-        points = np.zeros((1, len(profiles.layers)))
-    centres = _starting_centres(points, count, np.random.default_rng(seed))
-    sizes, means, _ = _lloyd_pass(rows, centres, centres)
-    for _ in range(MAX_PASSES):
-        following = means.copy()
-        vacant = np.flatnonzero(sizes == 0)
-        outlier = _furthest_profile(rows, means[sizes > 0]) if len(vacant) and sizes.any() else None
-        if outlier is not None:
-            following[vacant[0]] = outlier
-        next_sizes, next_means, moved = _lloyd_pass(rows, following, centres)
-        if outlier is None and moved <= UNSETTLED_SHARE * sizes.sum():
-            break
-        centres, sizes, means = following, next_sizes, next_means
-    clusters = local_table(
-        rows.sparkSession,
-        [(i, int(sizes[i]), profiles.layers, means[i].tolist()) for i in np.flatnonzero(sizes)],
-        "cluster int, squares bigint, layers array<string>, mean_cover array<double>",
-    )
-    gaps = "zip_with(cover, mean_cover, (own, mean) -> pow(own - mean, 2))"
-    distance = f"sqrt(aggregate({gaps}, 0D, (sum, gap) -> sum + gap)) AS distance"
-    squares = rows.withColumn("cluster", _nearest(centres)["cluster"])
+    draws = ((seed, number) for number in count_from())
+    centres = _fill_vacancies(rows, np.full((RUNS, count, len(profiles.layers)), np.nan), draws)
+    found = _lloyd_pass(rows, centres, centres)
+    while True:
+        check = _lloyd_pass(rows, _fill_vacancies(rows, found.means, draws), found.centres)
+        best = np.flatnonzero(np.isclose(check.loss, check.loss.min(), 1e-9, _ROUNDING))[0]
+        stalled = (check.loss >= (1 - STALLED_GAIN) * found.loss - _ROUNDING).all()
+        settled = check.moved[best] <= UNSETTLED_SHARE * found.sizes[best].sum()
+        if stalled and settled and not check.sizes[best, found.sizes[best] == 0].any():
+            return _describe(rows, profiles.layers, _Pass(*(values[best] for values in found)))
+        found = check
+
+
+def _describe(rows: DataFrame, layers: list[str], run: _Pass) -> Clustering:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _points(batch)
+            cluster, _ = _nearest(points, run.centres)
+            distance = np.linalg.norm(points - run.means[cluster], axis=1)
+            columns = [batch["square_id"], cluster.astype(np.int32), distance]
+            yield pa.record_batch(columns, ["square_id", "cluster", "distance"])
+
+    clusters = [
+        (cluster, int(run.sizes[cluster]), list(zip(layers, run.means[cluster])))
+        for cluster in np.flatnonzero(run.sizes)
+    ]
+    schema = "cluster int, squares bigint, mean_cover map<string, double>"
     return Clustering(
-        squares.join(F.broadcast(clusters), "cluster", "left").selectExpr(
-            "square_id", "cluster", distance
-        ),
-        clusters.selectExpr("cluster", "squares", "map_from_arrays(layers, mean_cover) mean_cover"),
+        rows.mapInArrow(assign, "square_id string, cluster int, distance double"),
+        local_table(rows.sparkSession, clusters, schema),
     )
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["cover"].flatten().to_numpy().reshape(len(batch), -1)
+
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre of one run and the squared distance; 1 if the run has none."""
+    excess = (centres**2).sum(axis=1) - 2 * np.einsum("pl,cl->pc", points, centres)
+    cluster = np.nan_to_num(excess, nan=np.inf).argmin(axis=1)
+    return cluster, np.nan_to_num(((points - centres[cluster]) ** 2).sum(axis=1), nan=1.0)
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The ``cluster`` whose centre is nearest to a row's cover, and the ``squared`` distance."""
 
-    @F.pandas_udf("cluster int, squared double")
-    def nearest(covers: pd.Series) -> pd.DataFrame:
-        squared = _squared_distances(np.stack(covers), centres)
-        return pd.DataFrame({"cluster": squared.argmin(axis=1), "squared": squared.min(axis=1)})
+def _fill_vacancies(rows: DataFrame, centres: np.ndarray, draws: Iterator[tuple]) -> np.ndarray:
+    """Give vacant clusters a profile each, as long as some profile is not yet a centre."""
+    centres = centres.copy()
+    while (vacant := np.isnan(centres).any(axis=2)).any():
+        runs = {run: centres[run] for run in np.flatnonzero(vacant.any(axis=1))}
+        if not (drawn := _draw_profiles(rows, runs, next(draws))):
+            break
+        for run, cover in drawn:
+            centres[run, vacant[run].argmax()] = cover
+    return centres
 
-    return nearest("cover")
 
+def _draw_profiles(rows: DataFrame, runs: dict[int, np.ndarray], draw: tuple) -> list:
+    """For each run, one square's profile with a chance in proportion to its squared distance.
+
+    That is the winner of a race in which each square's exponential time is divided by its distance.
+    """
 
-def _lloyd_pass(
-    rows: DataFrame, centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """Size and mean of each centre's squares, and how many had another of the earlier centres."""
-    averages = ", ".join(f"avg(cover[{i}])" for i in range(centres.shape[1]))
-    summary = (
-        rows.withColumns({"now": _nearest(centres), "before": _nearest(earlier)})
-        .groupBy("now.cluster")
-        .agg(
-            *named(
-                size="count(*)",
-                mean=f"array({averages})",
-                moved="count_if(now.cluster != before.cluster)",
-            )
-        )
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, winners = _points(batch), []
+            for run, centres in runs.items():
+                speed = _nearest(points, centres)[1] / batch[f"time{run}"].to_numpy()
+                winners.append({"run": run, "speed": speed.max(), "cover": points[speed.argmax()]})
+            yield pa.RecordBatch.from_pylist(winners)
+
+    uniform = "(shiftrightunsigned(xxhash64(square_id, {:d}, {:d}, {:d}), 12) + 0.5D) / pow(2, 52)"
+    times = [f"-ln({uniform.format(*draw, run)}) AS time{run}" for run in runs]
+    winners = (
+        rows.selectExpr("cover", *times)
+        .mapInArrow(race, "run long, speed double, cover array<double>")
+        .where(F.col("speed") > _ROUNDING)
     )
-    sizes, means, moved = np.zeros(len(centres), dtype=int), centres.copy(), 0
-    for row in collect_small(summary, "clusters"):
-        sizes[row.cluster], means[row.cluster] = row.size, row.mean
-        moved += row.moved
-    return sizes, means, moved
-
-
-def _furthest_profile(rows: DataFrame, centres: np.ndarray) -> list[float] | None:
-    """The profile to give a vacant cluster; none if every profile already is a centre."""
-    measured = rows.withColumn("squared", _nearest(centres)["squared"])
-    furthest = measured.orderBy(F.desc("squared"), "square_id").first()
-    return furthest.cover if furthest.squared > 1e-20 else None
-
-
-def _starting_centres(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs on a sample."""
-
-    def attempt() -> np.ndarray:
-        centres = points[random.integers(len(points), size=count)]
-        gaps = np.full(len(points), np.inf)
-        for i in range(1, count):
-            gaps = np.minimum(gaps, ((points - centres[i - 1]) ** 2).sum(axis=1))
-            if gaps.any():
-                centres[i] = random.choice(points, p=gaps / gaps.sum())
-        for _ in range(SEED_STEPS):
-            owner = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-            for i in np.unique(owner):
-                centres[i] = points[owner == i].mean(axis=0)
-        return centres
-
-    attempts = (attempt() for _ in range(SEED_ATTEMPTS))
-    return min(attempts, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
+    return collect_small(winners.groupBy("run").agg(F.max_by("cover", "speed")), "runs")
+
+
+def _lloyd_pass(rows: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Pass:
+    """Assign every square to its nearest centre in each run, and compare with earlier centres."""
+    runs, clusters, layers = centres.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((runs, clusters, 3 + layers))
+        for points in map(_points, batches):
+            for run in range(runs):
+                cluster, squared = _nearest(points, centres[run])
+                moved = cluster != _nearest(points, earlier[run])[0]
+                terms = np.column_stack([np.ones(len(points)), squared, moved, points])
+                sums[run] += np.eye(clusters)[cluster].T @ terms
+        yield pa.record_batch({"slot": np.arange(sums.size), "part": sums.ravel()})
+
+    parts = rows.select("cover").mapInArrow(add_up, "slot long, part double")
+    summed = parts.groupBy("slot").agg(*named(total="sum(part)")).toArrow()
+    sums = np.zeros((runs, clusters, 3 + layers))
+    sums.flat[summed["slot"].to_numpy()] = summed["total"].to_numpy()
+    sizes, loss, moved = np.moveaxis(sums[..., :3], -1, 0)
+    means = sums[..., 3:] / np.where(sizes > 0, sizes, np.nan)[..., None]
+    return _Pass(centres, sizes, means, loss.sum(axis=1), moved.sum(axis=1))
