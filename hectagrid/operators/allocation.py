@@ -1,15 +1,13 @@
-"""Divide squares among a few competing uses under quotas, for nearly the highest summed score.
+"""Divide squares among competing uses under quotas, for nearly the highest summed score.
 
 Each use gets a price, and each square goes to the use in which its score exceeds the price most.
 Any prices also give an upper bound on the best possible sum (Lagrangian duality), so the search
 for prices can stop as soon as it has proof that its allocation is good enough.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,10 +17,9 @@ from hectagrid.execution import collect_small, materialize
 from hectagrid.functions.common import comparable, double, texts
 from hectagrid.operators.ranking import with_place
 
-MAX_USES = 4
-MAX_PASSES = 60
-
-log = logging.getLogger(__name__)
+# Besides its centre, each pass tries these places on every axis of the ellipsoid of prices.
+_TRIAL_STEPS = np.array([-0.3, -0.1, -0.03, 0.03, 0.1, 0.3])
+_ROUNDING = 1e-12
 
 
 def allocate(
@@ -30,10 +27,11 @@ def allocate(
 ) -> DataFrame:
     """Give squares a use in which they score above 0, each use at most ``share`` of all squares.
 
-    The summed ``category_score`` is within ``tolerance`` of the best that the quotas allow.
+    The summed ``category_score`` is within ``tolerance`` of the best that the quotas allow. If
+    rounding makes that impossible to prove, this raises rather than return an unproven result.
     """
-    if not 0 < len(uses) <= MAX_USES:
-        raise ValueError(f"between 1 and {MAX_USES} uses can be allocated, not {len(uses)}")
+    if not uses or tolerance <= 0:
+        raise ValueError("an allocation needs at least one use and a positive tolerance")
     slots = range(len(uses))
     # No price can divide squares with equal scores, so each bid is raised by a tiny fixed lot.
     lot = double(tolerance / 4 / 2**32)
@@ -49,13 +47,14 @@ def allocate(
         )
     )
     top_bid = f"greatest(0D, {', '.join(f'bid{i}' for i in slots)})"
-    squares, high_bid, highest_bid = bids.selectExpr(
-        "count(*)", f"percentile_approx({top_bid}, {double(1 - share)}, 100)", f"max({top_bid})"
+    squares, all_bids, highest_bid = bids.selectExpr(
+        "count(*)", f"sum({top_bid})", f"max({top_bid})"
     ).first()
     quota = math.floor(squares * share)
     prices = np.zeros(len(uses))
     if quota and highest_bid:
-        prices = _search_prices(bids, len(uses), quota, high_bid or highest_bid, tolerance * 3 / 4)
+        ceiling = min(highest_bid, all_bids / quota)
+        prices = _search_prices(bids, _Ellipsoid(len(uses), ceiling), quota, tolerance * 3 / 4)
     chosen = _choices(bids, [prices]).selectExpr(
         "square_id", f"get({texts(uses)}, use) AS category_name", "scores[use] AS category_score"
     )
@@ -79,27 +78,59 @@ def _choices(bids: DataFrame, trials: Sequence[np.ndarray]) -> DataFrame:
     )
 
 
-def _search_prices(bids: DataFrame, uses: int, quota: int, scale: float, gap: float) -> np.ndarray:
-    """Try a cube of prices per pass, and move or shrink it towards the lowest upper bound."""
-    moves = np.array(sorted(product(range(-2, 3), repeat=uses), key=np.linalg.norm))
-    centre, step = np.full(uses, scale / 2), scale / 4
-    best_prices, best_sum = centre, 0.0
-    for _ in range(MAX_PASSES):
-        trials = np.maximum(centre + step * moves, 0.0)
+class _Ellipsoid:
+    """The points ``centre + axes @ z`` for z in the unit ball, among which the best prices are."""
+
+    def __init__(self, uses: int, ceiling: float) -> None:
+        self.centre = np.full(uses, ceiling / 2)
+        self.axes = np.eye(uses) * ceiling * math.sqrt(uses) / 2
+        self.normals, self.limits = -np.eye(uses), np.zeros(uses)
+
+    def trials(self) -> np.ndarray:
+        """Lists of prices spread around the centre, which comes first."""
+        moves = np.multiply.outer(_TRIAL_STEPS, self.axes.T).reshape(-1, len(self.centre))
+        return np.maximum(np.vstack([self.centre, self.centre + moves]), 0.0)
+
+    def narrow(self, normals: np.ndarray, limits: np.ndarray) -> bool:
+        """Learn that ``normals @ prices <= limits``, shrink to fit, and tell whether it did."""
+        self.normals = np.vstack([self.normals, normals])
+        self.limits = np.append(self.limits, limits)
+        size, has_shrunk = len(self.centre), False
+        while True:
+            reach = self.normals @ self.axes
+            depths = (self.normals @ self.centre - self.limits) / np.linalg.norm(reach, axis=1)
+            depth, deepest = depths.max(), reach[depths.argmax()]
+            if not -0.5 / size < depth < 1:
+                return has_shrunk
+            direction = deepest / np.linalg.norm(deepest)
+            step = self.axes @ direction
+            along = size * (1 - depth) / (size + 1)
+            across = size * math.sqrt((1 - depth**2) / max(size**2 - 1, 1))
+            self.centre = self.centre - (1 - along) * step
+            self.axes = across * self.axes + (along - across) * np.outer(step, direction)
+            has_shrunk = True
+
+
+def _search_prices(bids: DataFrame, region: _Ellipsoid, quota: int, gap: float) -> np.ndarray:
+    """Close in on the prices with the lowest upper bound by the ellipsoid method.
+
+    The bound is convex in the prices and its slope is each use's unfilled quota, so every trial
+    rules out a half-space. The trials of a pass grow only linearly with the number of uses.
+    """
+    best_prices, best_sum, least_bound = region.centre, 0.0, math.inf
+    while True:
+        trials = region.trials()
         takers, sums = np.zeros_like(trials), np.zeros_like(trials)
         tally = _choices(bids, trials).groupBy("trial", "use").agg(F.count("*"), F.sum("bid"))
         for trial, use, count, summed in collect_small(tally, "price trials"):
             takers[trial, use], sums[trial, use] = count, summed
         # A use with too many takers keeps its best, which are worth at least their share.
         reached = (sums * quota / np.maximum(takers, quota)).sum(axis=1)
-        bounds = (sums + trials * (quota - takers)).sum(axis=1)
         if reached.max() > best_sum:
             best_prices, best_sum = trials[reached.argmax()], reached.max()
-        if best_sum >= (1 - gap) * bounds.min():
+        slopes = quota - takers
+        least_bound = min(least_bound, (sums + trials * slopes).sum(axis=1).min())
+        if best_sum >= (1 - gap) * least_bound:
             return best_prices
-        lowest = np.flatnonzero(np.isclose(bounds, bounds.min(), rtol=1e-12, atol=0))[0]
-        centre = trials[lowest]
-        if np.abs(moves[lowest]).max() < moves.max():
-            step /= 3
-    log.warning("allocation is only proven to reach %.2f%%", 100 * best_sum / bounds.min())
-    return best_prices
+        if not region.narrow(slopes, (1 + _ROUNDING) * least_bound - sums.sum(axis=1)):
+            raise ArithmeticError(f"only {best_sum / least_bound:.6%} of the best sum is provable")

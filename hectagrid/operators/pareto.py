@@ -3,14 +3,14 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import product
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hectagrid.execution import collect_small, local_table, materialize
-from hectagrid.functions.common import comparable
+from hectagrid.execution import materialize
+from hectagrid.functions.common import comparable, double
 
 # The most points that one task compares with each other.
 SLAB_POINTS = 500_000
@@ -21,51 +21,52 @@ _AXES = ["a", "b", "c"]
 def unbeaten(vectors: DataFrame, slab_points: int = SLAB_POINTS) -> DataFrame:
     """The score vectors of three categories that none beats; a missing score counts 0.
 
-    One beats another if it is nowhere lower and somewhere higher. Nearly all fall to a neighbour
-    in their own batch, before any shuffle.
+    One beats another if it is nowhere lower and somewhere higher.
     """
     axes = [f"{comparable(f'coalesce(scores[{i}], 0D)')} AS {axis}" for i, axis in enumerate(_AXES)]
-    rows = materialize(vectors.selectExpr("*", *axes))
-    points = rows.select(_AXES)
-    survivors = materialize(points.mapInPandas(_thin_batches, points.schema).distinct())
-    slabs = math.ceil(survivors.count() / slab_points)
-    if slabs > 1:
-        front = _front_by_slabs(survivors, slabs)
-    else:
-        front = survivors.coalesce(1).mapInPandas(_thin_partition, points.schema)
-    return rows.join(front, _AXES, "left_semi").drop(*_AXES)
+    rows = _contenders(materialize(vectors.selectExpr("*", *axes)))
+    points = materialize(rows.select(_AXES).distinct())
+    front = _front_by_slabs(points, slabs=1 + math.ceil(points.count() / slab_points))
+    return rows.join(front.select(_AXES), _AXES, "left_semi").drop(*_AXES)
+
+
+def _contenders(rows: DataFrame) -> DataFrame:
+    """The rows that none of a few champions beats, which rules out most in generated code."""
+    merits = ["least(a, b, c)"]
+    merits += [f"{a} * a + {b} * b + {c} * c" for a, b, c in product((1, 8), repeat=3)]
+    champions = rows.selectExpr(*(f"max_by(struct(a, b, c), {merit})" for merit in merits)).first()
+    for champion in set(champions) - {None}:
+        gaps = ", ".join(f"{axis} - {double(value)}" for axis, value in zip(_AXES, champion))
+        rows = rows.where(f"greatest({gaps}) > 0 OR least({gaps}) >= 0")
+    return rows
 
 
 def _front_by_slabs(points: DataFrame, slabs: int) -> DataFrame:
-    """The front of more distinct points than fit one task.
+    """The front of any number of distinct points.
 
     The points are cut into slabs along each axis in turn. Whatever beats a point either shares
     one of its three slabs, where it is found directly, or lies in a higher slab on every axis,
-    which the table of occupied slabs reveals.
+    which running maxima over the table of slabs reveal.
     """
     for turn, axis in enumerate(_AXES):
         ranged = points.repartitionByRange(slabs, *_AXES[turn:], *_AXES[:turn])
         ranged = ranged.withColumn(f"slab_{axis}", F.spark_partition_id())
         points = materialize(ranged.mapInPandas(_thin_partition, ranged.schema))
-    occupied = collect_small(points.groupBy("slab_a", "slab_b").max("slab_c"), "slabs")
-    highest = np.full((slabs + 1, slabs + 1), -1)
-    for a, b, c in occupied:
-        highest[a, b] = c
-    beyond = np.maximum.accumulate(np.maximum.accumulate(highest[::-1, ::-1]), axis=1)[::-1, ::-1]
-    limits = local_table(
-        points.sparkSession,
-        [(a, b, int(beyond[a + 1, b + 1])) for a, b, _ in occupied],
-        "slab_a int, slab_b int, highest_beyond int",
+    place = ["slab_a", "slab_b"]
+    limits = (
+        points.sparkSession.range(slabs * slabs)
+        .selectExpr(f"int(id div {slabs}) AS slab_a", f"int(id % {slabs}) AS slab_b")
+        .join(points.groupBy(place).agg(F.max("slab_c").alias("highest")), place, "left")
     )
-    return points.join(F.broadcast(limits), ["slab_a", "slab_b"]).where("slab_c >= highest_beyond")
-
-
-def _thin_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return map(_front, batches)
+    for fixed, rising in (place, place[::-1]):
+        higher = Window.partitionBy(fixed).orderBy(F.desc(rising))
+        beyond = F.max("highest").over(higher.rowsBetween(Window.unboundedPreceding, -1))
+        limits = limits.withColumn("highest", beyond)
+    return points.join(limits, place).where("slab_c >= coalesce(highest, 0)")
 
 
 def _thin_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    if fronts := list(_thin_batches(batches)):
+    if fronts := list(map(_front, batches)):
         yield _front(pd.concat(fronts))
 
 
