@@ -74,6 +74,28 @@ def outline_area(edges: Sql) -> Sql:
     return let("base", f"get({edges}, 0).y0", summed)
 
 
+def squashed(edges: Sql, box: Box, clearance: float) -> Sql:
+    """An outline that has the same ground in a box, with those above and below it made few.
+
+    Such edges are laid flat, ``clearance`` beyond the box, where their ends mostly cancel. Each end
+    that is left becomes one edge from there to the right side of the box.
+    """
+    above = f"least(e.y0, e.y1) > {box.ymax}"
+    beyond = f"({above} OR greatest(e.y0, e.y1) < {box.ymin})"
+    level = f"if({above}, {box.ymax} + {double(clearance)}, {box.ymin} - {double(clearance)})"
+    ends = f"""flatten(transform(filter({edges}, e -> e.side != 0 AND {beyond}), e -> array(
+        named_struct('y', {level}, 'x', greatest(e.start, {box.xmin}), 'side', e.side),
+        named_struct('y', {level}, 'x', e.stop, 'side', -e.side))))"""
+    loose_ends = f"""aggregate(
+        sort_array(filter({ends}, p -> p.x < {box.xmax})),
+        cast(array() AS array<struct<y: double, x: double, side: double>>),
+        (loose, p) -> if(get(loose, 0) = named_struct('y', p.y, 'x', p.x, 'side', -p.side),
+                         slice(loose, 2, size(loose)), concat(array(p), loose)))"""
+    flat = f"""named_struct('x0', p.x, 'y0', p.y, 'x1', {box.xmax}, 'y1', p.y,
+        'start', p.x, 'stop', {box.xmax}, 'side', p.side)"""
+    return f"concat(filter({edges}, e -> NOT {beyond}), transform({loose_ends}, p -> {flat}))"
+
+
 def within_box(area: Sql, box: Box) -> Sql:
     """An area summed inside a box, set to exactly none or all of it if only rounding differs."""
     return f"""CASE WHEN {area} < {double(RESIDUE_SHARE)} * {box.area} THEN 0D
@@ -174,11 +196,6 @@ def cover_term(e: Sql, x: Sql, y: Sql) -> Sql:
     return f"if({above}, {e}.side, 0D)"
 
 
-def gap(e: Sql, f: Sql, x: Sql) -> Sql:
-    """How far one sloping edge lies above another at ``x``."""
-    return f"({height(e, x, f'{e}.y0')} - {height(f, x, f'{e}.y0')})"
-
-
-def mean_magnitude(p: Sql, q: Sql) -> Sql:
-    """Mean absolute value of something that runs evenly from ``p`` to ``q``."""
-    return f"if({p} * {q} >= 0, abs({p} + {q}), ({p} * {p} + {q} * {q}) / abs({p} - {q})) / 2"
+def mean_lower(first: tuple[Sql, Sql], second: tuple[Sql, Sql], top: Sql) -> Sql:
+    """:func:`mean_clamped` of the lower of two values that do not cross, each given by its ends."""
+    return f"least({mean_clamped(*first, top)}, {mean_clamped(*second, top)})"

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from hectagrid.execution import materialize
 from hectagrid.functions.common import Sql, double, named, percent
-from hectagrid.functions.edges import length_in_box, touches_box
-from hectagrid.functions.geometry import LINE, Box, dimension, is_polygon
+from hectagrid.functions.edges import RESIDUE_SHARE, length_in_box, touches_box
+from hectagrid.functions.geometry import BOUNDS, LINE, Box, dimension, is_polygon
 from hectagrid.operators.grid import Grid
 from hectagrid.operators.joins import lookup_join
-from hectagrid.operators.overlay import SLICE, cut, strips_with_cells
+from hectagrid.operators.overlay import SLICE, cut, edge_terms, strips_with_cells
 from hectagrid.operators.ranking import with_count_below
 from hectagrid.operators.shapes import FEATURE_KEY, MIN_AREA, outlines, usable, with_area
 
@@ -39,17 +39,24 @@ def polygon_cover(features: DataFrame, grid: Grid) -> DataFrame:
     """Per layer and cell with any: the summed ``area`` of its polygons.
 
     This is the cheap part of an overlay. It skips points, lines, tests for mere contact and layer
-    totals, and sums the pieces before they are shuffled.
+    totals. No pieces are formed: edges are summed straight to layer and cell, in one shuffle.
     """
-    pieces = cut(polygon_outlines(features, grid.lattice.srid), grid, contact=False)
-    return pieces.groupBy(*LAYER_CELL).agg(*named(area="sum(shared_area)"))
+    candidates = strips_with_cells(polygon_outlines(features, grid.lattice.srid), grid)
+    return (
+        edge_terms(candidates, SLICE, "e.side != 0 AND greatest(e.y0, e.y1) > slice_ymin")
+        .groupBy(*LAYER_CELL)
+        .agg(*named(area="sum(area_term)", scale=f"sum({SLICE.area})"))
+        .where(f"area > {double(RESIDUE_SHARE)} * scale")
+        .drop("scale")
+    )
 
 
 def line_lengths(features: DataFrame, grid: Grid) -> DataFrame:
     """Per layer and cell: the ``lines`` that meet it and their ``length_m`` in it or on its rim."""
     lines = usable(features.where(f"{dimension()} = {LINE}"), grid.lattice.srid, *FEATURE_KEY)
-    # An edge on the seam between two slices of one cell is left to the slice on its right.
-    on_seam = "e.start = slice_xmax AND slice_xmax < xmax"
+    # An edge on the seam between two slices of one cell is left to the right or upper one.
+    on_seam = """e.start = slice_xmax AND slice_xmax < xmax
+        OR least(e.y0, e.y1) = slice_ymax AND slice_ymax < ymax"""
     return (
         strips_with_cells(outlines(lines), grid)
         .selectExpr("*", "explode(edges) AS e")
@@ -70,11 +77,11 @@ def apportion_amounts(features: DataFrame, grid: Grid) -> DataFrame:
     with_amount = features.where("amount IS NOT NULL")
     counted = usable(with_amount, grid.lattice.srid, *FEATURE_KEY, "amount")
     has_area = f"area >= {double(MIN_AREA)}"
-    # Pieces of a polygon need no count, so they are not gathered however vast it is.
-    cells = f"count(*) OVER (PARTITION BY layer_name, fid, if({has_area}, square_id, NULL))"
-    share = f"if({has_area}, shared_area / area, 1 / {cells})"
+    pieces = materialize(cut(with_area(outlines(counted)), grid).drop(*BOUNDS))
+    cells = pieces.where(f"NOT {has_area}").groupBy(*FEATURE_KEY).agg(*named(cells="count(*)"))
+    share = f"if({has_area}, shared_area / area, 1 / cells)"
     return (
-        cut(with_area(outlines(counted)), grid)
+        lookup_join(pieces, cells, FEATURE_KEY)
         .selectExpr(*LAYER_CELL, f"amount * {share} AS part")
         .groupBy(*LAYER_CELL)
         .agg(*named(features="count(*)", amount="sum(part)"))

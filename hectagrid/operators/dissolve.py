@@ -11,6 +11,7 @@ from hectagrid.operators.coverage import LAYER_CELL, polygon_outlines
 from hectagrid.operators.grid import Grid
 from hectagrid.operators.joins import lookup_join
 from hectagrid.operators.overlay import SLICE, cut, edge_terms, strips_with_cells
+from hectagrid.operators.shapes import FEATURE_KEY
 
 # Outlines are united about this many at a time; a cell with up to twice as many needs one step.
 FAN_IN = 8
@@ -41,8 +42,9 @@ def dissolved_cover(features: DataFrame, grid: Grid) -> DataFrame:
     )
     contested = cells.where("rivals > 1 AND largest < cell_area").select(*LAYER_CELL, "rivals")
     rivals = lookup_join(pieces.where("shared_area > 0"), contested, LAYER_CELL, "inner")
+    contesting = polygons.join(rivals.select(*FEATURE_KEY).distinct(), list(FEATURE_KEY))
     parts = (
-        strips_with_cells(polygons, grid)
+        strips_with_cells(contesting, grid)
         .join(rivals, [*LAYER_CELL, "fid"])
         .selectExpr(*_SLICE_KEY, "fid", "rivals", f"{_clipped('edges', SLICE)} AS edges")
     )

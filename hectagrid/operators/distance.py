@@ -68,7 +68,7 @@ def interpolate_ratings(visits: DataFrame, cells: DataFrame, radius: float) -> D
     around = "sum(try_divide(ratings, squared)) / sum(try_divide(visits, squared))"
     return (
         with_tile(centres, "x", "y", radius)
-        .join(with_halo(sites, "site_x", "site_y", radius, radius).hint("shuffle_hash"), TILE)
+        .join(with_halo(sites, "site_x", "site_y", radius, radius), TILE)
         .withColumn("squared", squared)
         .where(f"squared <= {double(radius**2)}")
         .groupBy("square_id")

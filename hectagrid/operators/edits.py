@@ -1,10 +1,13 @@
 """Apply a change feed to input layers. Of a feature's edits only the last one made counts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hectagrid.execution import materialize
-from hectagrid.functions.common import named, total
-from hectagrid.operators.grid import Grid
+from hectagrid.functions.common import floor_div, named, once, total
+from hectagrid.functions.geometry import bounds, is_usable, vertices
+from hectagrid.operators.grid import BLOCK_ROWS, Grid, block_of
+from hectagrid.operators.joins import lookup_join
 from hectagrid.operators.overlay import cut_features
 from hectagrid.operators.shapes import FEATURE_KEY
 
@@ -37,14 +40,15 @@ def unedited(features: DataFrame) -> DataFrame:
         "false AS deleted",
         "timestamp(NULL) AS edited_at",
         "bigint(NULL) AS edit_id",
+        "0 AS merged_in",
     )
 
 
-def changed_rows(tracked: DataFrame, edits: DataFrame) -> DataFrame:
+def changed_rows(tracked: DataFrame, edits: DataFrame, version: int) -> DataFrame:
     """New rows, with their ``previous_geom``, for tracked features that have a newer edit.
 
     A deleted feature stays as a marked row, so that an older edit arriving later cannot bring it
-    back. Columns that edits do not carry keep their values.
+    back. Columns that edits do not carry keep their values, and ``merged_in`` becomes ``version``.
     """
     before = tracked.join(edits.select(_KEY).distinct(), _KEY, "left_semi").selectExpr(
         "* EXCEPT (geom, score, deleted, edited_at, edit_id)",
@@ -56,6 +60,7 @@ def changed_rows(tracked: DataFrame, edits: DataFrame) -> DataFrame:
         .join(before, _KEY, "left")
         .where("applied.edit_id IS NULL OR struct(edited_at, edit_id) > applied")
         .fillna({"is_original": False})
+        .withColumn("merged_in", F.lit(version))
         .select(*tracked.columns, "previous_geom")
     )
 
@@ -72,15 +77,42 @@ def current_features(tracked: DataFrame) -> DataFrame:
 def coverage_change(features: DataFrame, edits: DataFrame, grid: Grid) -> DataFrame:
     """Features and area before and after the edits, per layer and cell that an edit reaches.
 
-    A feature without edits stands for both states, so every shape is cut once.
+    The edited shapes are cut first. Of the others only those near them are, once for both states.
     """
-    last = materialize(last_edits(edits).selectExpr(*_KEY, "geom", "true AS edited"))
-    old = features.join(last.drop("geom"), _KEY, "left").selectExpr(
-        *_KEY, "geom", "true AS before", "edited IS NULL AS after"
+    last = materialize(last_edits(edits).select(*_KEY, "geom"))
+    old = features.join(last.select(_KEY), _KEY).selectExpr(*_KEY, "geom", "true AS before")
+    edited = old.union(last.selectExpr(*_KEY, "geom", "false"))
+    changes = materialize(_cover(edited.withColumn("after", ~F.col("before")), grid))
+
+    reached = changes.select("layer_name", "square_id")
+    unedited_nearby = features_near(features, reached, grid).join(last, _KEY, "left_anti")
+    both_states = unedited_nearby.selectExpr(*_KEY, "geom", "true AS before", "true AS after")
+    rest = _cover(both_states, grid).join(reached, reached.columns)
+    sums = {name: f"sum({name})" for name in changes.columns if name not in reached.columns}
+    return changes.unionByName(rest).groupBy(reached.columns).agg(*named(**sums))
+
+
+def features_near(features: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
+    """The usable features whose bounds touch a bucket of ``cells(layer_name, square_id)``."""
+    lattice, box = grid.lattice, bounds("points")
+    bucket = ["layer_name", "strip", "block"]
+    wanted = cells.join(grid.slices(), "square_id").select(bucket).distinct()
+    strips = lattice.column_before(box.xmin), lattice.column(box.xmax)
+    blocks = floor_div(lattice.row_before(box.ymin), BLOCK_ROWS), block_of(box.ymax, lattice)
+    touched = (
+        features.where(is_usable(lattice.srid))
+        .selectExpr(*_KEY, once(points=vertices()))
+        .selectExpr(*_KEY, "points", f"sequence({', '.join(blocks)}) AS blocks")
+        .selectExpr(*_KEY, "blocks", f"explode(sequence({', '.join(strips)})) AS strip")
+        .selectExpr(*_KEY, "strip", "explode(blocks) AS block")
     )
-    new = last.selectExpr(*_KEY, "geom", "false AS before", "true AS after")
+    near = lookup_join(touched, wanted, bucket, "inner").select(_KEY).distinct()
+    return features.join(near, _KEY)
+
+
+def _cover(shapes: DataFrame, grid: Grid) -> DataFrame:
     return (
-        cut_features(old.unionByName(new), grid, "before", "after")
+        cut_features(shapes, grid, "before", "after")
         .groupBy(*named(layer_name="origin_layer"), "square_id")
         .agg(
             *named(
@@ -88,9 +120,6 @@ def coverage_change(features: DataFrame, edits: DataFrame, grid: Grid) -> DataFr
                 features_after="count_if(after)",
                 area_before=total("if(before, shared_area, NULL)"),
                 area_after=total("if(after, shared_area, NULL)"),
-                reached="bool_or(before != after)",
             )
         )
-        .where("reached")
-        .drop("reached")
     )

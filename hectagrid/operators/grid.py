@@ -34,6 +34,11 @@ def block_of(y: Sql, lattice: Lattice) -> Sql:
     return floor_div(lattice.row(y), BLOCK_ROWS)
 
 
+def block_bottom(block: Sql, lattice: Lattice) -> Sql:
+    """The lower border of a block of rows."""
+    return lattice.y(f"({block}) * {BLOCK_ROWS}")
+
+
 class Grid:
     """Cells with ``square_id``, bounds and position, and the lattice that places them.
 
@@ -53,7 +58,7 @@ class Grid:
     def slices(self) -> DataFrame:
         """One row per cell and bucket (``strip``, ``block``), ready to be joined to shapes.
 
-        ``slice_xmin`` and ``slice_xmax`` bound the cell's part in that lattice column. The first
+        ``slice_xmin`` to ``slice_ymax`` bound the cell's part in that bucket. The first
         call stores the cells for all later use, and measures whether they may be broadcast.
         """
         with self._lock:
@@ -69,15 +74,17 @@ class Grid:
         lattice = self.lattice
         first = lattice.column("xmin")
         strips = f"sequence({first}, greatest({lattice.column_before('xmax')}, {first}))"
-        blocks = f"sequence({block_of('ymin', lattice)}, {block_of('ymax', lattice)})"
+        lowest = block_of("ymin", lattice)
+        highest = f"greatest({floor_div(lattice.row_before('ymax'), BLOCK_ROWS)}, {lowest})"
+        blocks = f"sequence({lowest}, {highest})"
         size = f"(octet_length(square_id) + {_BYTES_PER_SLICE}L) * size({strips}) * size({blocks})"
         self.cells = materialize(self.cells)
         measures = self.cells.selectExpr(
             f"sum({size})",
             f"min({first})",
             f"max({lattice.column('xmax')})",
-            f"min({block_of('ymin', lattice)})",
-            f"max({block_of('ymax', lattice)})",
+            f"min({lowest})",
+            f"max({highest})",
         )
         size_in_bytes, west, east, south, north = (value or 0 for value in measures.first())
         # True of every slice, but the optimizer carries it over to the shapes, whose strips
@@ -92,7 +99,12 @@ class Grid:
                 f"explode({blocks}) AS block",
             )
             .where(on_grid)
-            .hint("broadcast" if size_in_bytes <= self.max_broadcast_bytes else "shuffle_hash")
+            .selectExpr(
+                "*",
+                f"greatest(ymin, {block_bottom('block', lattice)}) AS slice_ymin",
+                f"least(ymax, {block_bottom('block + 1', lattice)}) AS slice_ymax",
+            )
+            .hint("broadcast" if size_in_bytes <= self.max_broadcast_bytes else "merge")
         )
 
 

@@ -2,17 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from hectagrid.functions.common import assigned, double, named, percent
-from hectagrid.functions.edges import (
-    cover_term,
-    edges_meet,
-    gap,
-    mean_magnitude,
-    without_residue,
-)
+from hectagrid.functions.common import Sql, assigned, double, named, percent
+from hectagrid.functions.edges import cover_term, edges_meet, height, mean_lower, without_residue
 from hectagrid.functions.geometry import is_polygon
 from hectagrid.lattice import Lattice
-from hectagrid.operators.grid import block_of
+from hectagrid.operators.grid import BLOCK_ROWS, block_bottom
 from hectagrid.operators.joins import broadcast_if_small
 from hectagrid.operators.layers import layer_kinds
 from hectagrid.operators.shapes import (
@@ -25,60 +19,110 @@ from hectagrid.operators.shapes import (
     with_area,
 )
 
+# A bucket is divided until the shape with fewer edges there has about this many in each part.
+_EDGES_PER_PART = 4
+
 
 def meeting_pairs(first: DataFrame, second: DataFrame, lattice: Lattice) -> DataFrame:
     """One row per two shapes that meet, with their ``shared_area``; touching counts.
 
     Both sides are given as strips. Their other columns are carried along, and must tell the
     shapes apart and have different names. Shapes meet if two edges do or if a vertex of one is on
-    the ground of the other. That and the area are sums over edges in the same range of x, so a
+    the ground of the other. That and the area are sums over pairs of edges near each other, so a
     pair of vast shapes is worked on in many buckets at once.
     """
     carried = [name for name in first.columns + second.columns if name not in STRIP_COLUMNS]
+    ends = [
+        f"if(e.side * f.side != 0 AND west < east, {height(edge, x, 'bottom')}, 0D) AS {edge}_{x}"
+        for edge in "ef"
+        for x in ("west", "east")
+    ]
+    gaps = "(e_west - f_west)", "(e_east - f_east)"
+    crossing = "if({0} * {1} < 0, {0} / ({0} - {1}), 1D) AS crossing".format(*gaps)
+    at_crossing = [f"{e}_west * (1 - crossing) + {e}_east * crossing AS {e}_cross" for e in "ef"]
+    before, after = (
+        mean_lower((f"e_{a}", f"e_{b}"), (f"f_{a}", f"f_{b}"), double(BLOCK_ROWS * lattice.size))
+        for a, b in (("west", "cross"), ("cross", "east"))
+    )
+    # The common ground is the area below both edges of each pair, signed by their sides.
+    below_both = f"(east - west) * (crossing * {before} + (1 - crossing) * {after})"
+    in_block = "greatest(least(e.y0, e.y1), least(f.y0, f.y1)) <= top"
+    return (
+        edge_pairs(first, second, lattice)
+        .selectExpr("*", *ends)
+        .selectExpr("*", crossing)
+        .selectExpr("*", *at_crossing)
+        .groupBy(carried)
+        .agg(
+            *named(
+                shared_area=f"sum(e.side * f.side * {below_both})",
+                edges_meet=f"bool_or({in_block} AND {edges_meet('e', 'f')})",
+                covered_vertices=f"sum({_start_covered('e', 'f')} + {_start_covered('f', 'e')})",
+            )
+        )
+        .where("edges_meet OR covered_vertices > 0")
+        .selectExpr(*carried, f"{without_residue('shared_area')} AS shared_area")
+    )
+
+
+def edge_pairs(first: DataFrame, second: DataFrame, lattice: Lattice) -> DataFrame:
+    """Edges ``e`` and ``f`` of two strips in one bucket that share x from ``west`` to ``east``.
+
+    The bucket reaches from y = ``bottom`` to ``top``; edges below it are left out.
+    """
     # A strip is far larger than the optimizer's estimate, so no side may be broadcast on it.
     others = (
         second.drop("strip_xmin", "strip_xmax")
         .withColumnsRenamed({name: f"other_{name}" for name in ("edges", "low", "high")})
         .hint("merge")
     )
-    lowest_shared = block_of("greatest(low, other_low)", lattice)
-    bounding = "e.side * f.side != 0 AND west < east"
-    edge_pairs = (
-        first.join(others, ["strip", "block"])
-        .where(f"other_high >= low AND other_low <= high AND block = {lowest_shared}")
-        .selectExpr("*", "explode(edges) AS e")
-        .selectExpr("*", "explode(other_edges) AS f")
-        .where("e.start <= f.stop AND f.start <= e.stop")
+    paired = first.join(others, ["strip", "block"]).where("other_high >= low AND other_low <= high")
+    parts = f"least(size(edges), size(other_edges)) / {_EDGES_PER_PART}"
+    return (
+        _narrowed(_narrowed(paired, f"sqrt({parts})"), parts)
         .selectExpr(
             "*",
-            "greatest(e.start, f.start, strip_xmin) AS west",
-            "least(e.stop, f.stop, strip_xmax) AS east",
+            f"{block_bottom('block', lattice)} AS bottom",
+            f"{block_bottom('block + 1', lattice)} AS top",
+            "explode_outer(edges) AS e",
         )
+        .selectExpr("*", "explode_outer(other_edges) AS f")
+        .where("greatest(e.y0, e.y1) >= bottom AND greatest(f.y0, f.y1) >= bottom")
+        .where("e.start <= f.stop AND f.start <= e.stop")
         .selectExpr(
             "*",
-            f"if({bounding}, {gap('e', 'f', 'west')}, 0D) AS west_gap",
-            f"if({bounding}, {gap('e', 'f', 'east')}, 0D) AS east_gap",
+            "greatest(e.start, f.start, strip_xmin) AS west",
+            "least(e.stop, f.stop, strip_xmax) AS east",
         )
     )
-    # The common ground is minus half the area between all pairs of edges, signed by their sides.
-    between = f"(east - west) * {mean_magnitude('west_gap', 'east_gap')}"
+
+
+def _narrowed(paired: DataFrame, parts: Sql) -> DataFrame:
+    """Divide pairs of strips into about so many narrower ones, where both have edges."""
+    west = "greatest(array_min(edges.start), array_min(other_edges.start), strip_xmin)"
+    east = "least(array_max(edges.stop), array_max(other_edges.stop), strip_xmax)"
+
+    def near(edges: str) -> Sql:
+        kept = f"filter({edges}, e -> e.start <= strip_xmax AND e.stop >= strip_xmin)"
+        return f"if(parts = 1, {edges}, {kept}) AS {edges}"
+
     return (
-        edge_pairs.groupBy(carried)
-        .agg(
-            *named(
-                shared_area=f"sum(e.side * f.side * {between}) / -2",
-                edges_meet=f"bool_or({edges_meet('e', 'f')})",
-                covered_vertices=f"sum({_start_covered('e', 'f')} + {_start_covered('f', 'e')})",
-            )
+        paired.selectExpr("*", f"{west} AS west", f"{east} - {west} AS width")
+        .selectExpr("*", f"if(width > 0, greatest(int({parts}), 1), 1) AS parts")
+        .selectExpr("*", "explode(sequence(1, parts)) AS part")
+        .selectExpr(
+            "* EXCEPT (strip_xmin, strip_xmax, west, width, part)",
+            "if(part = 1, strip_xmin, west + width * (part - 1) / parts) AS strip_xmin",
+            "if(part = parts, strip_xmax, west + width * part / parts) AS strip_xmax",
         )
-        .where("edges_meet OR covered_vertices > 0")
-        .selectExpr(*carried, f"{without_residue('shared_area')} AS shared_area")
+        .selectExpr("* EXCEPT (edges, other_edges, parts)", near("edges"), near("other_edges"))
     )
 
 
-def _start_covered(e: str, f: str) -> str:
-    """The term of ``f`` for the first vertex of ``e``, if that lies in this stretch and strip."""
-    here = f"{e}.x0 BETWEEN greatest({e}.start, strip_xmin) AND {e}.stop AND {e}.x0 < strip_xmax"
+def _start_covered(e: str, f: str) -> Sql:
+    """The term of ``f`` for the first vertex of ``e``, if that lies in this stretch and bucket."""
+    here = f"""{e}.x0 BETWEEN greatest({e}.start, strip_xmin) AND {e}.stop AND {e}.x0 < strip_xmax
+        AND {e}.y0 >= bottom AND {e}.y0 < top"""
     return f"if({here}, {cover_term(f, f'{e}.x0', f'{e}.y0')}, 0D)"
 
 

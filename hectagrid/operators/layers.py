@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import spread
-from hectagrid.functions.common import named, once, total
+from hectagrid.functions.common import Sql, named, once, total
 from hectagrid.functions.edges import signed_ring_area
 from hectagrid.functions.geometry import (
     Box,
@@ -43,19 +43,24 @@ def with_feature_ids(
     return numbered.select("_row.*", F.col("place").alias(id_column))
 
 
-def as_layer(
-    table: DataFrame, name: str, id_column: str = "fid", geometry_column: str = "geom"
-) -> DataFrame:
-    """Bring any table with a geometry column into the form of an input layer."""
+def as_layers(table: DataFrame, id_column: str = "fid", geometry_column: str = "geom") -> DataFrame:
+    """Bring any table with a ``layer_name`` and a geometry column into the form of input layers."""
     score = F.col("score") if has_column(table, "score") else F.lit(None)
-    return with_feature_ids(table, id_column).select(
-        F.lit(name).alias("layer_name"),
+    return with_feature_ids(table, id_column, by=["layer_name"]).select(
+        "layer_name",
         F.col(id_column).cast("bigint").alias("fid"),
         F.col(geometry_column).alias("geom"),
         score.cast("double").alias("score"),
     )
 
 
+def as_layer(
+    table: DataFrame, name: str, id_column: str = "fid", geometry_column: str = "geom"
+) -> DataFrame:
+    """:func:`as_layers` for a table that is one layer."""
+    return as_layers(table.withColumn("layer_name", F.lit(name)), id_column, geometry_column)
+
+
 def unusable_features(features: DataFrame, srid: int) -> DataFrame:
     """The rows that cannot be laid on the grid, each with its ``reason``."""
     return features.withColumn("reason", F.expr(unusable_reason(srid))).where("reason IS NOT NULL")
@@ -77,17 +82,27 @@ def layer_totals(features: DataFrame, srid: int) -> DataFrame:
     Overlaps count again and ground off the grid counts. Shares of a layer of points and lines
     are taken of 1, as it has no area.
     """
-    polygon = f"{is_usable(srid)} AND {is_polygon()}"
+    return outline_totals(layer_outlines(features, srid, chosen="false"))
+
+
+def layer_outlines(features: DataFrame, srid: int, chosen: Sql) -> DataFrame:
+    """Every feature with its repaired ``area``; usable, ``chosen`` ones also with ``edges``."""
+    polygon, wanted = (f"({is_usable(srid)} AND ({test}))" for test in (is_polygon(), chosen))
     shapes = spread(features, *FEATURE_KEY).selectExpr(
-        "layer_name",
+        *FEATURE_KEY,
         "score",
         f"{is_usable(srid)} AS is_usable",
         f"{polygon} AS is_polygon",
-        f"if({polygon}, geom, NULL) AS geom",
+        f"{wanted} AS is_chosen",
+        f"if({polygon} OR {wanted}, geom, NULL) AS geom",
     )
+    return with_area(outlines(shapes)).withColumn("edges", F.expr("if(is_chosen, edges, NULL)"))
+
+
+def outline_totals(outlined: DataFrame) -> DataFrame:
+    """:func:`layer_totals` from :func:`layer_outlines`."""
     return (
-        with_area(outlines(shapes))
-        .groupBy("layer_name")
+        outlined.groupBy("layer_name")
         .agg(
             *named(
                 features="count(*)",

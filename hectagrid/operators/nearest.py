@@ -153,9 +153,10 @@ def _covered_centres(layer: DataFrame, grid: Grid) -> DataFrame:
     """Distance 0 for each centre on the ground of a polygon."""
     x, y = Box.named().centre_x, Box.named().centre_y
     cover = f"aggregate(edges, 0D, (sum, e) -> sum + {cover_term('e', x, y)})"
+    here = f"{x} >= slice_xmin AND {x} < slice_xmax AND {y} BETWEEN slice_ymin AND slice_ymax"
     polygons = outlines(usable(layer.where(is_polygon()), grid.lattice.srid, "fid"))
     return (
         strips_with_cells(polygons, grid)
-        .where(f"{x} BETWEEN strip_xmin AND strip_xmax AND {cover} > 0")
+        .where(f"{here} AND {cover} > 0")
         .selectExpr("square_id", "fid", "0D AS distance")
     )

@@ -5,32 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hectagrid.functions.common import Sql, assigned, named, percent, total
+from hectagrid.execution import distinct_names
+from hectagrid.functions.common import Sql, assigned, named, one_of, percent, total
 from hectagrid.functions.edges import height, mean_clamped, touches_box, within_box
 from hectagrid.functions.geometry import BOUNDS, Box
 from hectagrid.lattice import Lattice
-from hectagrid.operators.grid import BLOCK_ROWS, POSITION, Grid, block_of
+from hectagrid.operators.grid import BLOCK_ROWS, POSITION, Grid
 from hectagrid.operators.joins import lookup_join
 from hectagrid.operators.shapes import outlines, strips, usable
 
 LAYER_SQUARE = ("origin_layer", "square_id")
 PIECE_ORIGIN = ("origin_layer", "origin_featureid")
+AS_ORIGIN = ("layer_name AS origin_layer", "fid AS origin_featureid")
+SHARES = ("item_percentage_overlap", "item_percentage_population")
+# A piece that is ready for scoring. It has its feature's score and knows if its layer has any.
+MEASURED = (*PIECE_ORIGIN, "square_id", *BOUNDS, "shared_area", "area_overlap", *SHARES)
+MEASURED += ("score", "is_scored")
 
-# The part of a cell that lies in the lattice column of the strip it is joined to.
-SLICE = Box("slice_xmin", "ymin", "slice_xmax", "ymax")
+# The part of a cell that lies in the bucket of the strip it is joined to.
+SLICE = Box("slice_xmin", "slice_ymin", "slice_xmax", "slice_ymax")
 
 
 def strips_with_cells(outlined: DataFrame, grid: Grid, reach: float = 0.0) -> DataFrame:
-    """Pair each strip of an outline with the slices of the cells beside it.
-
-    This is an equi-join on the bucket. A pair that shares several blocks is kept only in the
-    lowest, so no duplicates have to be shuffled away.
-    """
-    lowest_shared = block_of("greatest(low, ymin)", grid.lattice)
+    """Pair each strip of an outline with the slices of the cells beside it, by an equi-join."""
     return (
         strips(outlined, grid.lattice, reach)
         .join(grid.slices(), ["strip", "block"])
-        .where(f"ymax >= low AND ymin <= high AND block = {lowest_shared}")
+        .where("slice_ymax >= low AND slice_ymin <= high")
     )
 
 
@@ -60,7 +61,8 @@ def _pieces(
     candidates: DataFrame, box: Box, keys: Sequence[str], contact: bool = True
 ) -> DataFrame:
     """Add up the edges of each outline and cell, and keep the pairs that meet."""
-    matters = "greatest(e.y0, e.y1) >= ymin AND (e.side != 0 OR least(e.y0, e.y1) <= ymax)"
+    matters = f"""greatest(e.y0, e.y1) >= {box.ymin}
+        AND (e.side != 0 OR least(e.y0, e.y1) <= {box.ymax})"""
     touches = f"bool_or({touches_box('e', box)})" if contact else "false"
     cell = {side: f"max({side})" for side in BOUNDS}
     return (
@@ -85,8 +87,7 @@ def cut(outlined: DataFrame, grid: Grid, *, contact: bool = True) -> DataFrame:
 
 def cut_features(features: DataFrame, grid: Grid, *columns: Sql) -> DataFrame:
     """The pieces of the usable features, named by ``origin_layer`` and ``origin_featureid``."""
-    key = ("layer_name AS origin_layer", "fid AS origin_featureid")
-    return cut(outlines(usable(features, grid.lattice.srid, *key, *columns)), grid)
+    return cut(outlines(usable(features, grid.lattice.srid, *AS_ORIGIN, *columns)), grid)
 
 
 def cut_along_lattice(outlined: DataFrame, lattice: Lattice) -> DataFrame:
@@ -119,20 +120,21 @@ def with_overlap(pieces: DataFrame) -> DataFrame:
 
 
 def measure(pieces: DataFrame, layer_totals: DataFrame) -> DataFrame:
-    """The unscored overlay: each piece's area, and its shares of the cell and of the layer.
-
-    The ``complete_`` columns start out as the piece's own values.
-    """
+    """``MEASURED`` pieces: each one's area, and its shares of the cell and of the layer."""
     facts = layer_totals.selectExpr(
         "layer_name AS origin_layer", "has_polygons", "is_scored", "share_base"
     )
-    of_layer = percent("area_overlap", "share_base")
-    return with_overlap(pieces.join(facts, "origin_layer")).withColumns(
+    of_layer = assigned(item_percentage_population=percent("area_overlap", "share_base"))
+    return with_overlap(pieces.join(facts, "origin_layer")).withColumns(of_layer).select(*MEASURED)
+
+
+def unscored(measured: DataFrame) -> DataFrame:
+    """Pieces without a score, whose ``complete_`` columns are still their own values."""
+    return measured.withColumns(
         assigned(
-            item_percentage_population=of_layer,
             complete_overlap_square="area_overlap",
             complete_percentage_overlap_square="item_percentage_overlap",
-            complete_percentage_population=of_layer,
+            complete_percentage_population="item_percentage_population",
             feature_score="double(NULL)",
         )
     )
@@ -172,9 +174,13 @@ def with_cell_totals(pieces: DataFrame, cell_area: Sql) -> DataFrame:
 
 
 def with_own_scores(pieces: DataFrame, features: DataFrame) -> DataFrame:
-    """Stored pieces as if just cut, with the ``score`` that their features have now."""
-    scores = features.where("score IS NOT NULL").selectExpr(
-        "layer_name AS origin_layer", "fid AS origin_featureid", "score"
-    )
-    bare = pieces.select(*PIECE_ORIGIN, "square_id", *BOUNDS, "shared_area")
-    return lookup_join(bare, scores, PIECE_ORIGIN)
+    """Stored pieces as ``MEASURED``, with the ``score`` that their features have now.
+
+    In a layer with scores, a piece whose feature is gone keeps the one it was stored with.
+    """
+    scored = distinct_names(features.where("score IS NOT NULL"), "layer_name")
+    is_scored = one_of("origin_layer", scored)
+    scores = features.selectExpr(*AS_ORIGIN, "score", "true AS is_present").where(is_scored)
+    score = f"CASE WHEN is_present THEN score WHEN {is_scored} THEN feature_score END"
+    joined = pieces.join(scores, list(PIECE_ORIGIN), "left")
+    return joined.withColumns(assigned(score=score, is_scored=is_scored)).select(*MEASURED)

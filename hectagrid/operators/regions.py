@@ -1,24 +1,17 @@
-"""Join neighbouring cells into regions, and draw each region as one polygon."""
+"""Join neighbouring cells into regions."""
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from hectagrid.execution import materialize
-from hectagrid.functions.common import double, named
-from hectagrid.functions.geometry import make_geometry, vertex
-from hectagrid.lattice import Lattice
-from hectagrid.operators.grid import POSITION
+from hectagrid.functions.common import named
 from hectagrid.operators.joins import lookup_join
 
 FIRST_TILE_SQUARES = 128
 TILE_GROWTH = 8
 
-# The four squares around a lattice point as (east, north), each with its bit in a mask.
-_QUADRANT_BITS = {(-1, -1): 1, (1, -1): 2, (-1, 1): 4, (1, 1): 8}
-
 
 def with_regions(cells: DataFrame, tile_squares: int = FIRST_TILE_SQUARES) -> DataFrame:
     """Add ``region_id``, ``region_cells`` and ``region_score`` to cells with a ``total_score``.
@@ -98,76 +91,3 @@ def _lowest_labels(links: pd.DataFrame) -> pd.DataFrame:
             parent = parent[parent]
         ends = parent[ends]
     return pd.DataFrame({"node": labels, "root": labels[parent]})[labels != labels[parent]]
-
-
-def region_polygons(members: DataFrame, lattice: Lattice) -> DataFrame:
-    """Per region: the ``geom`` of its full squares, with ``area``, ``perimeter`` and ``holes``.
-
-    Which squares surround a lattice point tells whether the border turns there. Only those turns,
-    the vertices of the polygon that is returned, are brought together in one row.
-    """
-    quadrants = ", ".join(f"struct({e}, {n}, {bit})" for (e, n), bit in _QUADRANT_BITS.items())
-    points = (
-        members.selectExpr("region_id", *POSITION, f"inline(array({quadrants})) AS (e, n, bit)")
-        .groupBy("region_id", *named(x="grid_col + int(e < 0)", y="grid_row + int(n < 0)"))
-        .agg(*named(mask="bit_or(bit)"))
-    )
-    turns = ", ".join(_turn_around(*quadrant) for quadrant in _QUADRANT_BITS)
-    sides = f"int({_holds(1, 1)} != {_holds(1, -1)}) + int({_holds(1, 1)} != {_holds(-1, 1)})"
-    corner = vertex(lattice.x("turns[i].x"), lattice.y("turns[i].y"))
-    components = f"array(transform(rings, ring -> transform(ring, i -> {corner})))"
-    return (
-        points.groupBy("region_id")
-        .agg(
-            *named(
-                area=f"count_if({_holds(1, 1)}) * {lattice.square_area}",
-                perimeter=f"sum({sides}) * {double(lattice.size)}",
-                turns=f"flatten(collect_list(nullif(array_compact(array({turns})), array())))",
-            )
-        )
-        .withColumn("rings", _trace_rings("turns.x", "turns.y", "turns.east", "turns.north"))
-        .select(
-            "region_id",
-            "area",
-            "perimeter",
-            *named(
-                holes="bigint(size(rings) - 1)",
-                geom=make_geometry("'Polygon'", lattice.srid, components),
-            ),
-        )
-    )
-
-
-def _holds(east: int, north: int) -> str:
-    return f"((mask & {_QUADRANT_BITS[east, north]}) > 0)"
-
-
-def _turn_around(east: int, north: int) -> str:
-    """The turn of the border around one square at a lattice point, or null.
-
-    Where the region meets itself diagonally, the border turns around the two squares outside it.
-    That keeps every ring from touching itself.
-    """
-    alone = f"mask = {_QUADRANT_BITS[east, north]}"
-    notch = f"NOT {_holds(east, north)} AND {_holds(-east, north)} AND {_holds(east, -north)}"
-    return f"if({alone} OR {notch}, struct(x, y, {east} AS east, {north} AS north), NULL)"
-
-
-@F.pandas_udf(ArrayType(ArrayType(IntegerType())))
-def _trace_rings(x: pd.Series, y: pd.Series, east: pd.Series, north: pd.Series) -> pd.Series:
-    return pd.Series(map(_rings, x, y, east, north))
-
-
-def _rings(x: np.ndarray, y: np.ndarray, east: np.ndarray, north: np.ndarray) -> list[list[int]]:
-    """Closed rings of turn numbers, the shell first. Along any line, turns pair up in order."""
-    by_row, by_column = np.lexsort((east, x, y)), np.lexsort((north, y, x))
-    across, along = (order[np.argsort(order) ^ 1].tolist() for order in (by_row, by_column))
-    rings, seen = [], set()
-    for first in by_row.tolist():
-        if first not in seen:
-            ring = [first, across[first], along[across[first]]]
-            while ring[-1] != first:
-                ring += [across[ring[-1]], along[across[ring[-1]]]]
-            seen.update(ring)
-            rings.append(ring[::-1] if rings else ring)
-    return rings

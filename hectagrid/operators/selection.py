@@ -1,20 +1,28 @@
 """Choose squares by their scores: the best, enough to reach a target, or a fair sample."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from hectagrid.functions.common import comparable, double, named, total
 from hectagrid.lattice import Lattice
 from hectagrid.operators.ranking import running_totals, with_place
 
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_squares(category_sums: DataFrame, count: int) -> DataFrame:
     """The best squares of each category with their ``place``; ties go to the lower name.
 
-    Spark applies a limit on a row number before the shuffle, so each task passes on only its best.
+    Spark applies a small limit on a row number before the shuffle, so each task passes on only its
+    best. A limit too large for that is applied to places counted in ranges.
     """
-    order = f"{comparable('category_score')} DESC, square_id"
-    place = f"row_number() OVER (PARTITION BY category_name ORDER BY {order})"
-    return category_sums.selectExpr("*", f"{place} AS place").where(f"place <= {count:d}")
+    order = [F.expr(comparable("category_score")).desc(), "square_id"]
+    if count <= int(category_sums.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        place = F.row_number().over(Window.partitionBy("category_name").orderBy(*order))
+        placed = category_sums.withColumn("place", place)
+    else:
+        placed = with_place(category_sums, order, ["category_name"]).drop("place_total")
+    return placed.where(f"place <= {count:d}").withColumn("place", F.col("place").cast("int"))
 
 
 def screen(scores: DataFrame, blocking: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from hectagrid.functions.edges import (
     outline_area,
     path_edges,
     ring_edges,
+    squashed,
     star_direction,
 )
-from hectagrid.functions.geometry import is_polygon, is_usable, rings
+from hectagrid.functions.geometry import Box, is_polygon, is_usable, rings
 from hectagrid.functions.sweep import repaired_outline
 from hectagrid.lattice import Lattice
-from hectagrid.operators.grid import block_of
+from hectagrid.operators.grid import block_bottom, block_of
 
 FEATURE_KEY = ("layer_name", "fid")
 STRIP_COLUMNS = ("edges", "strip", "strip_xmin", "strip_xmax", "low", "high", "block")
@@ -30,6 +31,8 @@ MIN_AREA = 0.001
 _SLACK = 1e-6
 _MIN_BAND_COLUMNS = 8
 _TALL_ROWS = 5
+# So few edges are cheaper to repeat in every block than to sort out.
+_FEW_EDGES = 16
 
 
 def usable(features: DataFrame, srid: int, *columns: Sql) -> DataFrame:
@@ -68,9 +71,9 @@ def with_area(outlined: DataFrame, name: str = "area") -> DataFrame:
 def strips(outlined: DataFrame, lattice: Lattice, reach: float = 0.0) -> DataFrame:
     """One row per outline and bucket (``strip``, ``block``) that it comes within ``reach`` of.
 
-    A row keeps only the ``edges`` in its lattice column, which lie between y = ``low`` and
-    ``high``. That is all it takes to measure the shape there, so the rows of a vast shape are
-    small and spread over the cluster.
+    In that lattice column the shape lies between y = ``low`` and ``high``. A row keeps only the
+    ``edges`` that it takes to measure the shape in its bucket, so the rows of a vast shape are
+    small and spread over the cluster. Edges that are out of reach may be stand-ins.
     """
     margin = double(reach)
     spanning = outlined.selectExpr(
@@ -87,8 +90,7 @@ def strips(outlined: DataFrame, lattice: Lattice, reach: float = 0.0) -> DataFra
     passing = f"flatten(transform(edges, e -> {heights_between('e', 'strip_xmin', 'strip_xmax')}))"
     is_tall = f"ends[1] - ends[0] > {double(_TALL_ROWS * lattice.size)}"
     heights = let("ends", f"array({lowest}, {highest})", f"if({is_tall}, {passing}, ends)")
-    blocks = f"sequence({block_of('low', lattice)}, {block_of('high', lattice)})"
-    return (
+    columns = (
         _divide(bands, "1", lattice, margin)
         .selectExpr("* EXCEPT (last_strip)", once(heights=heights))
         .selectExpr(
@@ -96,7 +98,27 @@ def strips(outlined: DataFrame, lattice: Lattice, reach: float = 0.0) -> DataFra
             f"array_min(heights) - {double(reach + _SLACK)} AS low",
             f"array_max(heights) + {double(reach + _SLACK)} AS high",
         )
-        .selectExpr("*", f"explode({blocks}) AS block")
+    )
+    return _by_block(columns, lattice, double(reach + _SLACK))
+
+
+def _by_block(columns: DataFrame, lattice: Lattice, margin: Sql) -> DataFrame:
+    """Divide columns into blocks, by way of tiers so that not every block scans all edges."""
+
+    def edges_of(part: Sql, count: Sql, parts: Sql) -> Sql:
+        bottom, top = block_bottom(part, lattice), block_bottom(f"{part} + {count}", lattice)
+        box = Box("strip_xmin", f"({bottom} - {margin})", "strip_xmax", f"({top} + {margin})")
+        fewer = squashed("edges", box, clearance=lattice.size)
+        return f"if({parts} > {count} AND size(edges) > {_FEW_EDGES}, {fewer}, edges) AS edges"
+
+    first, last = block_of("low", lattice), block_of("high", lattice)
+    blocks = f"({last} - {first} + 1)"
+    return (
+        columns.selectExpr("*", f"ceil(sqrt({blocks})) AS tier_blocks")
+        .selectExpr("*", f"explode(sequence({first}, {last}, tier_blocks)) AS tier")
+        .selectExpr("* EXCEPT (edges)", edges_of("tier", "tier_blocks", blocks))
+        .selectExpr("*", f"explode(sequence(tier, least(tier + tier_blocks - 1, {last}))) AS block")
+        .selectExpr("* EXCEPT (edges, tier, tier_blocks)", edges_of("block", "1", "tier_blocks"))
     )
 
 

@@ -6,6 +6,8 @@ from hectagrid.functions.common import once
 from hectagrid.functions.wkt import read_number, read_wkt, trimmed
 
 RECORD_KEY = ("file_name", "line_no")
+# The column with the whole text of a record that could not be split into the declared fields.
+MALFORMED = "malformed_record"
 
 
 def grade_records(records: DataFrame, srid: int) -> DataFrame:
@@ -17,7 +19,8 @@ def grade_records(records: DataFrame, srid: int) -> DataFrame:
     parsed = once(
         name=trimmed("layer_name"), geom=read_wkt("wkt", srid), number=read_number(trimmed("score"))
     )
-    status = f"""CASE WHEN name IS NULL THEN 'bad_layer'
+    status = f"""CASE WHEN {MALFORMED} IS NOT NULL THEN 'malformed'
+                      WHEN name IS NULL THEN 'bad_layer'
                       WHEN {trimmed("srid")} IS DISTINCT FROM '{srid:d}' THEN 'bad_srid'
                       WHEN geom IS NULL THEN 'bad_geometry'
                       WHEN number IS NULL AND {trimmed("score")} IS NOT NULL THEN 'bad_score'
@@ -29,6 +32,6 @@ def grade_records(records: DataFrame, srid: int) -> DataFrame:
             *RECORD_KEY,
             "status",
             "if(status = 'ok', struct(name AS layer_name, geom, number AS score), NULL) AS feature",
-            "if(status = 'ok', NULL, struct(layer_name, srid, wkt, score)) AS text",
+            f"if(status = 'ok', NULL, struct(layer_name, srid, wkt, score, {MALFORMED})) AS text",
         )
     )

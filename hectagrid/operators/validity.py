@@ -124,7 +124,7 @@ def _tiled_edges(polygons: DataFrame) -> DataFrame:
 def _contacts(polygons: DataFrame) -> DataFrame:
     """Where two edges of a polygon meet: a ``fault``, or else the ``point`` where rings touch."""
     tiled = _tiled_edges(polygons)
-    others = tiled.withColumnsRenamed({"e": "f", "place": "other"}).hint("shuffle_hash")
+    others = tiled.withColumnsRenamed({"e": "f", "place": "other"}).hint("merge")
     same_ring = "place.component_no = other.component_no AND place.ring_no = other.ring_no"
     successive = f"{same_ring} AND other.edge_no - place.edge_no IN (1, place.edge_count - 1)"
     ends = [(a, b, end) for a, b in ("ef", "fe") for end in (0, 1)]

@@ -1,11 +1,12 @@
 """Keep the workspace's catalog, memberships and reports on the model."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
-from hectagrid.execution import local_table
-from hectagrid.model import OUTPUT_SUFFIX, Rule
+from hectagrid.execution import local_table, materialize
+from hectagrid.functions.common import one_of
+from hectagrid.model import OUTPUT_SUFFIX
 from hectagrid.operators import catalog
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
 from hectagrid.operators.validation import known_layers, model_faults
@@ -14,6 +15,7 @@ from hectagrid.study import Study
 
 CATALOG = "geometry_columns"
 DEFINITIONS = "category_definition"
+MEMBERSHIPS = "recorded_memberships"
 MODEL_FAULTS = "reports/model_faults"
 UNKNOWN_RULES = "reports/unknown_rules"
 
@@ -46,16 +48,31 @@ def assign_layers(
 ) -> DataFrame:
     """Put layers into a category in the copy of the definitions, unless they are in it.
 
-    ``layers`` has a ``layer_name`` and may have an ``output_layer_name``.
+    ``layers`` has a ``layer_name`` and may have an ``output_layer_name``. Later jobs in this
+    workspace treat them as members.
     """
     if "output_layer_name" not in layers.columns:
         layers = layers.selectExpr("*", f"concat(layer_name, '{OUTPUT_SUFFIX}') output_layer_name")
     model = study.model
-    return workspace.extend_copy(
-        DEFINITIONS,
-        model.definitions,
-        lambda known: catalog.missing_memberships(known, model.category_rows, category, layers),
-    )
+
+    def record_missing(known: DataFrame) -> DataFrame:
+        new = materialize(catalog.missing_memberships(known, model.category_rows, category, layers))
+        workspace.append(MEMBERSHIPS, new.drop("id"))
+        return new
+
+    return workspace.extend_copy(DEFINITIONS, model.definitions, record_missing)
+
+
+def with_recorded_memberships(study: Study, workspace: Workspace) -> Study:
+    """The study with the memberships that jobs have recorded in the workspace.
+
+    They are added to the definitions as those are now, so later changes to the model count too.
+    """
+    if not workspace.has(MEMBERSHIPS):
+        return study
+    recorded = workspace.read(MEMBERSHIPS)
+    definitions = study.table(DEFINITIONS).unionByName(recorded, allowMissingColumns=True)
+    return study.with_tables(**{DEFINITIONS: definitions})
 
 
 def report_model_faults(
@@ -66,8 +83,11 @@ def report_model_faults(
     return workspace.replace(MODEL_FAULTS, faults)
 
 
-def report_unknown_rules(workspace: Workspace, rules: Sequence[Rule], kinds: RuleKinds) -> None:
-    """Store the rules that this run skips because it does not know their kind."""
+def report_unknown_rules(
+    study: Study, workspace: Workspace, layers: Collection[str], kinds: RuleKinds
+) -> None:
+    """Store which rules of some layers are skipped because their kind is unknown."""
+    rules = study.model.rules_of(layers)
     skipped = [(rule.layer, rule.kind, rule.weight) for rule in rules if rule.kind not in kinds]
     report = local_table(workspace.spark, skipped, "layer_name string, kind string, weight double")
-    workspace.replace(UNKNOWN_RULES, report)
+    workspace.replace_rows(UNKNOWN_RULES, report, outdated=one_of("layer_name", layers))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from hectagrid.execution import concurrently
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
-from hectagrid.plans.bookkeeping import MODEL_FAULTS, report_model_faults
-from hectagrid.plans.categories import combine_categories, rebuild_categories, with_delivered
+from hectagrid.plans.bookkeeping import MODEL_FAULTS, report_model_faults, with_recorded_memberships
+from hectagrid.plans.categories import combine_categories, rebuild_categories
 from hectagrid.plans.layers import calculate_layers
+from hectagrid.plans.lookup import LayerLookup, stacked
 from hectagrid.sources.workspace import Workspace
 from hectagrid.study import Study
 
@@ -18,13 +19,19 @@ log = logging.getLogger(__name__)
 def build_map(study: Study, workspace: Workspace, kinds: RuleKinds = BUILT_IN) -> DataFrame:
     """Check the model, calculate every layer, roll up every category and publish the map.
 
-    Each stage reads what the one before has stored, and a rerun replaces all of it.
+    Each stage reads what the one before has stored, and a rerun replaces all of it. Delivered
+    layers count as delivered, and members that exist only in the workspace as stored.
     """
-    faults, _ = concurrently(
-        study.spark, lambda: report_model_faults(study, workspace, kinds).count(), study.prepare
+    current = with_recorded_memberships(study, workspace)
+    current.model.load()
+    members = current.model.layers_of(*current.model.categories)
+    calculated, others, faults = concurrently(
+        study.spark,
+        lambda: calculate_layers(current, workspace, kinds=kinds),
+        lambda: LayerLookup(current, workspace, members, inputs_first=True).pieces(),
+        lambda: report_model_faults(study, workspace, kinds).count(),
     )
     if faults:
         log.warning("the scoring model has %d faults, see %s", faults, workspace.path(MODEL_FAULTS))
-    calculated = calculate_layers(study, workspace, kinds=kinds)
-    rebuild_categories(study, workspace, pieces=with_delivered(study, calculated))
-    return combine_categories(study, workspace)
+    rebuild_categories(current, workspace, pieces=stacked(calculated, others))
+    return combine_categories(current, workspace)

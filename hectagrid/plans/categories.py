@@ -1,8 +1,8 @@
 """Store one table per category, and the combined map of the included categories."""
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -13,32 +13,33 @@ from hectagrid.functions.common import one_of
 from hectagrid.functions.geometry import Box, rectangle
 from hectagrid.operators import rollup
 from hectagrid.operators.catalog import COMBINED_TABLE
-from hectagrid.plans.bookkeeping import register_tables
+from hectagrid.plans.bookkeeping import register_tables, with_recorded_memberships
+from hectagrid.plans.lookup import LayerLookup
 from hectagrid.sources.workspace import Workspace
 from hectagrid.study import Study
 
+MISSING_LAYERS = "reports/missing_layers"
 
-def _stacked(*tables: DataFrame) -> DataFrame:
-    columns = ["origin_layer", "square_id", "area_overlap", "feature_score"]
-    return reduce(DataFrame.union, (pieces.select(columns) for pieces in tables))
+log = logging.getLogger(__name__)
 
 
-def with_delivered(study: Study, calculated: DataFrame) -> DataFrame:
-    """Calculated pieces together with the delivered ones, in the columns that roll-ups sum."""
-    return _stacked(calculated, study.pieces)
-
-
-def _stored_pieces(study: Study, workspace: Workspace, layers: Sequence[str]) -> DataFrame:
-    """The layers calculated in the workspace, and the delivered ones as rescored there, if so."""
-    outputs = study.model.layer_outputs(layers)
-    calculated = workspace.layers.stored(outputs)
-    others = {layer: tables for layer, tables in outputs.items() if layer not in calculated}
-    rescored = workspace.gridded.stored(others)
-    return _stacked(
-        workspace.layers.read(calculated),
-        workspace.gridded.read(rescored),
-        study.pieces.where(f"NOT {one_of('origin_layer', rescored)}"),
-    )
+def _find_and_report(
+    study: Study, workspace: Workspace, layers: Mapping[str, Sequence[str]]
+) -> LayerLookup:
+    """Look up the layers of some categories, and report those that have no pieces to sum."""
+    found = LayerLookup(study, workspace, chain(*layers.values()))
+    if uncalculated := found.uncalculated():
+        log.warning("not calculated yet, and so left out of the sums: %s", ", ".join(uncalculated))
+    missing = [
+        (category, layer, "not_calculated" if layer in uncalculated else "unknown_layer")
+        for category, held in layers.items()
+        for layer in held
+        if layer in found.shaped
+    ]
+    schema = "category_name string, layer_name string, problem string"
+    report = local_table(study.spark, missing, schema)
+    workspace.replace_rows(MISSING_LAYERS, report, outdated=one_of("category_name", layers))
+    return found
 
 
 def rebuild_categories(
@@ -48,6 +49,7 @@ def rebuild_categories(
     pieces: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuild the tables of some categories (default: all) and enter them in the catalog."""
+    study = with_recorded_memberships(study, workspace)
     names = list(study.model.categories) if categories is None else categories
     if unknown := [name for name in names if name not in study.model.categories]:
         raise ValueError(f"the model has no category {', '.join(unknown)}")
@@ -70,17 +72,19 @@ def write_categories(
 ) -> DataFrame:
     """Replace the tables of some categories by the sums of their pieces; others are untouched.
 
-    By default a layer counts as last calculated or rescored in this workspace, or as delivered.
-    Layers in ``leave_out`` can follow later through :func:`add_layer`.
+    By default a layer counts as last scored in this workspace, or else as delivered; one that is
+    neither is reported. Layers in ``leave_out`` can follow later through :func:`add_layer`.
     """
-    if pieces is None:
-        pieces = _stored_pieces(study, workspace, study.model.layers_of(*categories))
-    summed = pieces.where(f"NOT {one_of('origin_layer', leave_out)}")
-    sums = study.grid.with_bounds(rollup.category_sums(summed, study.model, categories))
     layers = {
         name: [layer for layer in study.model.layers_of(name) if layer not in leave_out]
         for name in categories
     }
+    if pieces is None:
+        found = _find_and_report(study, workspace, layers)
+        pieces = found.pieces()
+        layers = {name: sorted({*held} - {*found.shaped}) for name, held in layers.items()}
+    summed = pieces.where(f"NOT {one_of('origin_layer', leave_out)}")
+    sums = study.grid.with_bounds(rollup.category_sums(summed, study.model, categories))
     shares = rollup.with_shares(sums, study.lattice, by=["category_name"])
     return _store(study, workspace, shares, layers)
 
@@ -99,7 +103,9 @@ def add_layer(
     if layer in layers:
         return stored.withColumn("change", F.lit("kept"))
     if pieces is None:
-        pieces = _stored_pieces(study, workspace, [layer])
+        found = LayerLookup(study, workspace, [layer])
+        found.require_pieces()
+        pieces = found.pieces()
     added = pieces.where(F.col("origin_layer") == layer)
     sums = rollup.add_pieces(stored, added).withColumn("category_name", F.lit(category))
     merged = rollup.with_shares(study.grid.with_bounds(sums), study.lattice)

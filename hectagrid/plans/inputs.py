@@ -1,12 +1,15 @@
 """Take in grids, layers and delivered pieces, keeping what is sound apart from what is not."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from hectagrid.execution import concurrently, materialize, spread
+from hectagrid.functions.common import one_of
 from hectagrid.operators import grid as grids
 from hectagrid.operators.layers import unusable_features, with_feature_ids
 from hectagrid.operators.shapes import FEATURE_KEY
-from hectagrid.operators.uploads import RECORD_KEY, grade_records
+from hectagrid.operators.uploads import MALFORMED, RECORD_KEY, grade_records
 from hectagrid.operators.validation import grade_pieces
 from hectagrid.operators.validity import audit_shapes
 from hectagrid.sources import schemas
@@ -44,9 +47,12 @@ def _quarantine_grid_rows(workspace: Workspace, graded: DataFrame) -> None:
     workspace.replace(BAD_GRID_ROWS, rejected)
 
 
-def set_aside_unusable(study: Study, workspace: Workspace, features: DataFrame) -> None:
-    """Record which features and grid rows this run leaves out, and why."""
-    workspace.replace(BAD_FEATURES, unusable_features(features, study.lattice.srid))
+def set_aside_unusable(study: Study, workspace: Workspace, layers: Collection[str]) -> None:
+    """Record which features of some layers, and which grid rows, a cut leaves out, and why."""
+    if not layers:
+        return
+    unusable = unusable_features(study.features_of(layers), study.lattice.srid)
+    workspace.replace_rows(BAD_FEATURES, unusable, outdated=one_of("layer_name", layers))
     graded = grids.grade_grid_rows(study.table("square_grid"), study.lattice)
     _quarantine_grid_rows(workspace, graded)
 
@@ -62,15 +68,17 @@ def ingest_files(workspace: Workspace, path: str, srid: int) -> DataFrame:
     """Add the records in delimited files to the typed layers or to the quarantine.
 
     A record that either already holds is skipped, so a load can be repeated after any failure.
+    One that does not fit the columns is quarantined whole, and does not block a corrected one.
     Returns every record loaded so far with its ``status``.
     """
-    key = list(RECORD_KEY)
-    records = read_delimited(workspace.spark, path, schemas.INPUTS["layer_uploads"])
+    key, identity = list(RECORD_KEY), [*RECORD_KEY, MALFORMED]
+    records = read_delimited(workspace.spark, path, schemas.INPUTS["layer_uploads"], MALFORMED)
     records = records.fillna({"file_name": ""})
     for table in filter(workspace.has, (INGESTED, BAD_RECORDS)):
-        loaded = workspace.read(table, records.select(key).schema)
-        records = records.join(loaded, key, "left_anti")
-    graded = materialize(grade_records(spread(records.dropDuplicates(key), *key), srid))
+        loaded = workspace.read(table, records.select(identity).schema)
+        same = [records[name].eqNullSafe(loaded[name]) for name in identity]
+        records = records.join(loaded, same, "left_anti")
+    graded = materialize(grade_records(spread(records.dropDuplicates(identity), *identity), srid))
     sound = graded.where("status = 'ok'").select(*key, "feature.*")
     faulty = graded.where("status != 'ok'").selectExpr(*key, "text.*", "status AS reason")
     accepted, quarantined = concurrently(

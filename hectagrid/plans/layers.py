@@ -1,48 +1,65 @@
 """Cut input layers along the grid, score them, and store one table per layer."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import concurrently, distinct_names, local_table, materialize
-from hectagrid.functions.common import one_of
+from hectagrid.functions.common import Sql, one_of
 from hectagrid.model import default_outputs
 from hectagrid.operators import overlay
 from hectagrid.operators import rules as rule_ops
 from hectagrid.operators.joins import broadcast_if_small
-from hectagrid.operators.layers import as_layer, layer_totals
+from hectagrid.operators.layers import as_layer, layer_outlines, outline_totals
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
 from hectagrid.plans import bookkeeping
 from hectagrid.plans.inputs import set_aside_unusable
-from hectagrid.plans.scoring import split_by_form
-from hectagrid.sources.workspace import Outputs, Workspace
+from hectagrid.plans.lookup import LayerLookup
+from hectagrid.sources.journal import UNEDITED, Basis, Entry
+from hectagrid.sources.workspace import CUT, OVERLAYS, SCORED, Outputs, Workspace
 from hectagrid.study import Study
 
 
-def model_outputs(study: Study) -> Outputs:
-    """The tables that the model names for all input layers."""
-    return study.model.layer_outputs(distinct_names(study.features, "layer_name"))
-
+def cut_and_measure(
+    study: Study, layers: Collection[str], chosen: Sql = "true", kept: DataFrame | None = None
+) -> DataFrame:
+    """The measured pieces of the ``chosen`` features of some layers, and of stored ``kept`` ones.
 
-def unscored_overlay(study: Study, layers: Collection[str], fid: int | None = None) -> DataFrame:
-    """The measured pieces of some layers, or of only one feature id in them."""
+    Each polygon is repaired once, for the cut and for its layer's total alike.
+    """
     features = study.features_of(layers)
-    chosen = features if fid is None else features.where(F.col("fid") == fid)
-    one_row_per_layer = F.broadcast(layer_totals(features, study.lattice.srid))
-    return overlay.measure(overlay.cut_features(chosen, study.grid), one_row_per_layer)
+
+    def repair() -> tuple[DataFrame, DataFrame]:
+        outlined = materialize(layer_outlines(features, study.lattice.srid, chosen))
+        return outlined, broadcast_if_small(outline_totals(outlined))
+
+    (outlined, totals), _ = concurrently(study.spark, repair, study.grid.slices)
+    shapes = outlined.where("is_chosen").selectExpr(*overlay.AS_ORIGIN, "score", "edges")
+    pieces = overlay.cut(shapes, study.grid)
+    if kept is not None:
+        pieces = pieces.unionByName(overlay.with_own_scores(kept, features).select(pieces.columns))
+    return overlay.measure(pieces, totals)
+
+
+def store_overlays(study: Study, workspace: Workspace, outputs: Outputs) -> DataFrame:
+    """Replace the unscored overlays of some layers. No scored table is touched."""
+    pieces = overlay.unscored(cut_and_measure(study, outputs))
+    bases = dict.fromkeys(outputs, UNEDITED)
+    return workspace.overlays.replace(pieces, outputs, study.lattice.srid, bases)
 
 
 def overlay_layers(study: Study, workspace: Workspace, outputs: Outputs | None = None) -> DataFrame:
     """Store the unscored overlays of some layers (default: all), leaving other layers alone."""
     if outputs is None:
-        outputs = default_outputs(distinct_names(study.features, "layer_name"))
-    srid = study.lattice.srid
+        names = distinct_names(study.features, "layer_name")
+        outputs = _made_from_features(workspace, OVERLAYS) | default_outputs(names)
     stored, _ = concurrently(
         study.spark,
-        lambda: workspace.layers.replace(unscored_overlay(study, outputs), outputs, srid),
-        lambda: set_aside_unusable(study, workspace, study.features_of(outputs)),
+        lambda: store_overlays(study, workspace, outputs),
+        lambda: set_aside_unusable(study, workspace, outputs),
     )
     return stored
 
@@ -50,9 +67,14 @@ def overlay_layers(study: Study, workspace: Workspace, outputs: Outputs | None =
 def append_feature(
     study: Study, workspace: Workspace, layer: str, fid: int, output: str | None = None
 ) -> None:
-    """Add the unscored pieces of one feature to its layer's table."""
-    outputs = {layer: [output]} if output else default_outputs([layer])
-    workspace.layers.append(unscored_overlay(study, [layer], fid), outputs, study.lattice.srid)
+    """Add one feature's unscored pieces to an overlay, by default to its layer's last table."""
+    last = workspace.journal.latest(*CUT).get(layer)
+    if output or not last:
+        family, tables = workspace.overlays, [output] if output else default_outputs([layer])[layer]
+    else:
+        family, tables = workspace.family(last.family), last.tables
+    pieces = overlay.unscored(cut_and_measure(study, [layer], chosen=f"fid = {fid:d}"))
+    family.append(pieces, {layer: tables}, study.lattice.srid)
 
 
 def calculate_layer(
@@ -71,12 +93,20 @@ def calculate_layer(
     """Calculate one layer, from the study or from any ``table`` with a geometry column.
 
     A table without the id column gets ids. If a ``category`` is given, the layer is recorded as
-    its member, once.
+    its member, once. A layer without features is an error, unless that empties its table.
     """
-    source = study.features_of([layer]) if table is None else table
-    features = as_layer(source, layer, id_column, geometry_column)
-    outputs = {layer: [output]} if output else study.model.layer_outputs([layer])
-    stored = _calculate(study, workspace, features, outputs, recalculate, kinds)
+    source = bookkeeping.with_recorded_memberships(study, workspace)
+    if table is None:
+        source = source.with_feature_columns(id_column, geometry_column)
+        is_stored = layer in _made_from_features(workspace, *CUT)
+        if not (is_stored and recalculate) and source.features_of([layer]).isEmpty():
+            raise ValueError(f"there is no input layer {layer}")
+    else:
+        own = as_layer(table, layer, id_column, geometry_column)
+        others = study.features.where(F.col("layer_name") != layer).select(own.columns)
+        source = source.with_tables(layer_features=others.union(own))
+    outputs = {layer: [output]} if output else source.model.layer_outputs([layer])
+    stored = _calculate(source, workspace, outputs, recalculate, kinds, from_study=table is None)
     if category is not None:
         schema = "layer_name string, output_layer_name string"
         membership = local_table(study.spark, [(layer, outputs[layer][0])], schema)
@@ -94,15 +124,19 @@ def calculate_layers(
 ) -> DataFrame:
     """Cut, score, store and register some input layers (default: all) in one plan.
 
-    With ``recalculate`` off, a layer that is already stored keeps its pieces and is only scored
-    afresh, which is all that a changed weight needs.
+    A stored layer that has lost all its features is emptied. With ``recalculate`` off, a stored
+    layer instead keeps its pieces, areas and shares, and is only scored afresh without any work on
+    its shapes, which is all that a changed weight needs.
     """
     features = study.features if layers is None else study.features_of(layers)
     names, _ = concurrently(
-        study.spark, lambda: distinct_names(features, "layer_name"), study.prepare
+        study.spark, lambda: distinct_names(features, "layer_name"), study.model.load
     )
     outputs = study.model.layer_outputs(names)
-    return _calculate(study, workspace, features, outputs, recalculate, kinds)
+    if recalculate:
+        earlier = _made_from_features(workspace, *SCORED)
+        outputs = {n: earlier[n] for n in earlier if layers is None or n in layers} | outputs
+    return _calculate(study, workspace, outputs, recalculate, kinds, from_study=True)
 
 
 def calculate_category(
@@ -111,63 +145,80 @@ def calculate_category(
     category: str,
     *,
     recalculate: bool = True,
+    id_column: str = "fid",
+    geometry_column: str = "geom",
     kinds: RuleKinds = BUILT_IN,
 ) -> DataFrame:
     """Calculate every input layer that a category holds."""
+    study = study.with_feature_columns(id_column, geometry_column)
+    study = bookkeeping.with_recorded_memberships(study, workspace)
+    study.model.load()
     layers = study.model.layers_of(category)
     return calculate_layers(study, workspace, layers, recalculate=recalculate, kinds=kinds)
 
 
+def _made_from_features(workspace: Workspace, *families: str) -> dict[str, list[str]]:
+    """The tables of the stored layers that were cut from the study's features."""
+    stored = workspace.journal.latest(*families).values()
+    return {entry.owner: entry.tables for entry in stored if entry.basis.version is not None}
+
+
 def _calculate(
     study: Study,
     workspace: Workspace,
-    features: DataFrame,
     outputs: Outputs,
     recalculate: bool,
     kinds: RuleKinds,
+    from_study: bool,
 ) -> DataFrame:
-    reused = {} if recalculate else workspace.layers.stored(outputs)
-    to_cut = features.where(f"NOT {one_of('layer_name', reused)}")
-    kept = workspace.layers.read(reused)
+    reused = {} if recalculate else workspace.journal.latest(*CUT)
+
+    def basis(layer: str) -> Basis:
+        if layer in reused:
+            return Basis(reused[layer].basis.version)
+        rules = rule_ops.digest(study.model.rules_of([layer]), kinds) if recalculate else None
+        return Basis(UNEDITED.version, rules) if from_study else Basis()
+
+    def score_and_store() -> DataFrame:
+        scored = scored_pieces(study, workspace, outputs, kinds, reused)
+        bases = {layer: basis(layer) for layer in outputs}
+        return workspace.layers.replace(scored, outputs, study.lattice.srid, bases)
+
+    features = study.features_of(outputs)
     stored, *_ = concurrently(
         study.spark,
-        lambda: score_and_store(study, workspace, features, outputs, to_cut, kept, kinds),
-        lambda: set_aside_unusable(study, workspace, features),
+        score_and_store,
+        lambda: set_aside_unusable(study, workspace, outputs.keys() - reused.keys()),
         lambda: bookkeeping.register_tables(study, workspace, chain(*outputs.values()), features),
-        lambda: bookkeeping.report_unknown_rules(workspace, study.model.rules_of(outputs), kinds),
+        lambda: bookkeeping.report_unknown_rules(study, workspace, outputs, kinds),
     )
     return stored
 
 
-def score_and_store(
+def scored_pieces(
     study: Study,
     workspace: Workspace,
-    features: DataFrame,
-    outputs: Outputs,
-    to_cut: DataFrame,
-    kept: DataFrame,
+    layers: Collection[str],
     kinds: RuleKinds,
+    reused: Mapping[str, Entry],
+    chosen: Sql = "true",
+    kept: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the tables of the layers in ``features`` by freshly scored pieces.
+    """The freshly scored pieces of some input layers.
 
-    The pieces are those of the features in ``to_cut`` and the stored ones in ``kept``. Other
-    layers whose shapes the rules read are cut in the same pass, but not stored.
+    These layers, and those whose shapes their rules read, are taken as stored if they are among
+    the ``reused``. All others go through :func:`cut_and_measure` together.
     """
-    srid = study.lattice.srid
-    rules = study.model.rules_of(outputs)
-    gridded, shaped = split_by_form(study, rule_ops.second_layers(rules, kinds))
-    only_read = study.features_of(layer for layer in shaped if layer not in outputs)
-    shapes = to_cut.unionByName(only_read, allowMissingColumns=True)
-
-    def all_pieces() -> DataFrame:
-        fresh = overlay.cut_features(shapes, study.grid, "score")
-        return materialize(fresh.unionByName(overlay.with_own_scores(kept, features)))
-
-    pieces, totals = concurrently(
-        study.spark, all_pieces, lambda: broadcast_if_small(layer_totals(features, srid))
-    )
-    scores = rule_ops.gridded_scores(study.pieces_of(gridded)).unionByName(
-        rule_ops.shape_scores(pieces.where(one_of("origin_layer", shaped)))
+    rules = study.model.rules_of(layers)
+    seconds = LayerLookup(study, workspace, rule_ops.second_layers(rules, kinds), inputs_first=True)
+    needed = {*layers, *seconds.shaped}
+    to_cut, to_read = sorted(needed - reused.keys()), sorted(needed & reused.keys())
+    parts = [cut_and_measure(study, to_cut, chosen, kept)] if to_cut or not to_read else []
+    if to_read:
+        stored = workspace.read_layers(reused[layer] for layer in to_read)
+        parts.append(overlay.with_own_scores(stored, study.features_of(to_read)))
+    pieces = materialize(reduce(DataFrame.unionByName, parts))
+    gridded = rule_ops.gridded_scores(seconds.pieces())
+    return rule_ops.score_overlay(pieces, rules, gridded, seconds.shaped, kinds).where(
+        one_of("origin_layer", layers)
     )
-    scored = rule_ops.score_overlay(overlay.measure(pieces, totals), rules, scores, kinds)
-    return workspace.layers.replace(scored, outputs, srid)

@@ -14,9 +14,10 @@ from hectagrid.model import default_outputs
 from hectagrid.operators import neighbourhood
 from hectagrid.operators.layers import layer_kinds, with_feature_ids
 from hectagrid.operators.overlay import cut_features, layer_cell_sums, with_overlap
-from hectagrid.operators.regions import region_polygons
+from hectagrid.operators.region_borders import region_polygons
 from hectagrid.sources.delimited import read_delimited, write_delimited
-from hectagrid.sources.workspace import Workspace
+from hectagrid.sources.journal import UNEDITED
+from hectagrid.sources.workspace import GRIDDED, Workspace
 from hectagrid.study import Study
 
 EXPORT = "export/cells"
@@ -27,9 +28,15 @@ SQUARES_WITHOUT_CELL = "reports/squares_without_cell"
 PIECES_WITHOUT_CELL = "reports/pieces_without_cell"
 
 
-def _with_piece_ids(rows: DataFrame) -> DataFrame:
-    """Add a unique ``id``. The rows are stored first, so that a repeated task gives the same."""
-    return materialize(rows).withColumn("id", F.monotonically_increasing_id())
+def _with_piece_ids(workspace: Workspace, rows: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """Give the pieces of some layers negative ids, below those of all other stored layers.
+
+    The rows are stored first, so that a repeated task gives the same.
+    """
+    stored, lowest = workspace.journal.latest(GRIDDED).values(), 0
+    if others := [entry for entry in stored if entry.owner not in layers]:
+        [lowest] = workspace.read_layers(others).selectExpr("least(min(id), 0)").first()
+    return materialize(rows).withColumn("id", lowest - 1 - F.monotonically_increasing_id())
 
 
 def pregrid_scored_layers(study: Study, workspace: Workspace) -> DataFrame:
@@ -45,7 +52,8 @@ def pregrid_scored_layers(study: Study, workspace: Workspace) -> DataFrame:
     gridded = with_overlap(pieces.withColumn("has_polygons", F.expr(has_polygons))).select(
         "square_id", "origin_layer", "origin_featureid", "area_overlap", "feature_score"
     )
-    return workspace.gridded.replace(_with_piece_ids(gridded), default_outputs(layers), srid)
+    numbered, bases = _with_piece_ids(workspace, gridded, layers), dict.fromkeys(layers, UNEDITED)
+    return workspace.gridded.replace(numbered, default_outputs(layers), srid, bases)
 
 
 def store_score_layer(
@@ -61,7 +69,7 @@ def store_score_layer(
         area_overlap="0D",
         feature_score=score_column,
     )
-    pieces = _with_piece_ids(squares.withColumns(as_piece))
+    pieces = _with_piece_ids(workspace, squares.withColumns(as_piece), [layer])
     workspace.gridded.replace(pieces, default_outputs([layer]), study.lattice.srid)
     return pieces.select(squares.columns)
 

@@ -1,18 +1,23 @@
 """Bring stored layers, overlays and category tables up to date from a change feed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hectagrid.execution import distinct_names
-from hectagrid.functions.common import one_of
+from hectagrid.execution import collect_small
+from hectagrid.functions.common import Sql, one_of
 from hectagrid.operators import edits as edit_ops
-from hectagrid.operators.overlay import PIECE_ORIGIN
+from hectagrid.operators import rules as rule_ops
+from hectagrid.operators.overlay import AS_ORIGIN, PIECE_ORIGIN
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
 from hectagrid.operators.shapes import FEATURE_KEY
-from hectagrid.plans.categories import with_delivered, write_categories
-from hectagrid.plans.layers import score_and_store
+from hectagrid.plans.bookkeeping import with_recorded_memberships
+from hectagrid.plans.categories import write_categories
+from hectagrid.plans.layers import scored_pieces
+from hectagrid.plans.lookup import LayerLookup, stacked
+from hectagrid.sources.journal import Basis, Entry
 from hectagrid.sources.keyed_table import KeyedTable
-from hectagrid.sources.workspace import Workspace
+from hectagrid.sources.workspace import CUT, LAYERS, SCORED, Workspace
 from hectagrid.study import Study
 
 FEATURES = "features"
@@ -32,7 +37,9 @@ def merge_edits(study: Study, workspace: Workspace, edits: DataFrame) -> DataFra
     Edits may come in any order and over any number of runs; one seen before changes nothing.
     """
     table = tracked_features(study, workspace)
-    table.upsert(edit_ops.changed_rows(table.read(), edits).drop("previous_geom"))
+    version = table.version() + 1
+    changed = edit_ops.changed_rows(table.read(near=edits), edits, version)
+    table.upsert(changed.drop("previous_geom"), version)
     return edit_ops.current_features(table.read())
 
 
@@ -41,19 +48,48 @@ def refresh_layers(
 ) -> DataFrame:
     """Merge edits, and update the stored layer tables to what a full calculation would give.
 
-    Of a stored layer only the edited features are cut again. All pieces are then scored afresh,
-    because an edit also changes its layer's totals and the layers whose rules read it.
+    Each table is on record with the version of the features that it shows, so edits merged by other
+    jobs count too. Only features changed since are cut again. Only layers are rewritten that have
+    such features, that read such a layer, or whose rules have changed. Returns all layers' pieces.
     """
-    key, origin = list(FEATURE_KEY), list(PIECE_ORIGIN)
-    features = merge_edits(study, workspace, edits).select(*key, "geom", "score")
-    edited = edits.select(key).distinct()
-    layers = distinct_names(features.select(key).union(edited), "layer_name")
-    outputs = study.model.layer_outputs(layers)
-    stored = workspace.layers.stored(outputs)
-    kept = workspace.layers.read(stored).join(edited.toDF(*origin), origin, "left_anti")
-    marked = features.join(edited.withColumn("edited", F.lit(True)), key, "left")
-    to_cut = marked.where(f"edited OR NOT {one_of('layer_name', stored)}")
-    return score_and_store(study, workspace, features, outputs, to_cut, kept, kinds)
+    features = merge_edits(study, workspace, edits)
+    study = with_recorded_memberships(study, workspace).with_tables(layer_features=features)
+    study.model.load()
+    table = tracked_features(study, workspace)
+    last_edit = dict(collect_small(table.read().groupBy("layer_name").max("merged_in"), "layers"))
+    outputs, scored = study.model.layer_outputs(last_edit), workspace.journal.latest(*SCORED)
+
+    def basis(layer: str, version: int | None) -> Basis:
+        return Basis(version, rule_ops.digest(study.model.rules_of([layer]), kinds))
+
+    def is_current(layer: str) -> bool:
+        version = scored[layer].basis.version if layer in scored else None
+        read = [layer, *rule_ops.second_layers(study.model.rules_of([layer]), kinds)]
+        if scored.get(layer) != Entry(LAYERS, layer, outputs[layer], basis(layer, version)):
+            return False
+        return all(last_edit.get(name, 0) <= version for name in read)
+
+    if outdated := {layer: outputs[layer] for layer in outputs if not is_current(layer)}:
+        cut, version = workspace.journal.latest(*CUT).values(), table.version()
+        known = [e for e in cut if e.owner in outputs and e.basis.version is not None]
+        whole = {e.owner: e for e in known if e.basis.version >= last_edit[e.owner]}
+        patched = {e.owner: e for e in known if e.owner not in whole}
+        changed = _changed_since(patched)
+        gone = table.read().where(changed).selectExpr(*AS_ORIGIN)
+        kept = workspace.read_layers(patched.values()).join(gone, list(PIECE_ORIGIN), "left_anti")
+        pieces = scored_pieces(study, workspace, outdated, kinds, whole, changed, kept)
+        bases = {layer: basis(layer, version) for layer in outdated}
+        workspace.layers.replace(pieces, outdated, study.lattice.srid, bases)
+    return workspace.layers.read(outputs)
+
+
+def _changed_since(stored: Mapping[str, Entry]) -> Sql:
+    """Whether a tracked feature is newer than its layer's stored pieces, or there are none."""
+    layers_at: dict[int, list[str]] = {0: []}
+    for layer, entry in stored.items():
+        layers_at.setdefault(entry.basis.version, []).append(layer)
+    shown = (f"merged_in <= {v:d} AND {one_of('layer_name', layers_at[v])}" for v in layers_at)
+    return f"NOT ({' OR '.join(shown)})"
 
 
 def refresh_categories(
@@ -64,8 +100,14 @@ def refresh_categories(
     include_delivered: bool = True,
     kinds: RuleKinds = BUILT_IN,
 ) -> DataFrame:
-    """:func:`refresh_layers`, then rewrite and return all category tables."""
+    """:func:`refresh_layers`, then rewrite and return all category tables.
+
+    Without ``include_delivered`` they sum only the input layers.
+    """
     pieces = refresh_layers(study, workspace, edits, kinds)
+    study = with_recorded_memberships(study, workspace)
+    categories = list(study.model.categories)
     if include_delivered:
-        pieces = with_delivered(study, pieces)
-    return write_categories(study, workspace, list(study.model.categories), pieces)
+        members = study.model.layers_of(*categories)
+        pieces = stacked(pieces, LayerLookup(study, workspace, members, inputs_first=True).pieces())
+    return write_categories(study, workspace, categories, pieces)

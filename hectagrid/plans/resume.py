@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hectagrid.execution import distinct_names, local_table
 from hectagrid.functions.common import named
 from hectagrid.model import default_outputs
-from hectagrid.plans.layers import unscored_overlay
+from hectagrid.plans.layers import store_overlays
 from hectagrid.sources.workspace import Workspace
 from hectagrid.study import Study
 
@@ -35,8 +35,7 @@ def overlay_pending(
     finished = set(finished_layers(workspace))
     pending = sorted(set(distinct_names(study.features, "layer_name")) - finished)
     for layers in list(batched(pending, layers_per_step))[:max_steps]:
-        pieces = unscored_overlay(study, layers)
-        workspace.layers.replace(pieces, default_outputs(layers), study.lattice.srid)
+        store_overlays(study, workspace, default_outputs(layers))
         workspace.append(FINISHED, local_table(study.spark, zip(layers), "layer_name string"))
         finished.update(layers)
     return [name for name in pending if name not in finished]
@@ -57,7 +56,7 @@ def summarise_finished(workspace: Workspace) -> DataFrame:
         "cells": "count(DISTINCT square_id)",
         "area_overlap": "sum(area_overlap)",
     }
-    stored = workspace.layers.read(default_outputs(layers))
+    stored = workspace.overlays.read(default_outputs(layers))
     sums = stored.groupBy(*named(layer_name="origin_layer")).agg(*named(**measures))
     names = local_table(workspace.spark, zip(layers), "layer_name string")
     return names.join(sums, "layer_name", "left").fillna(0)

@@ -1,6 +1,6 @@
-"""Score layers that were delivered already cut along the grid. The input is never changed."""
+"""Score layers that are already cut along the grid. The input is never changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,10 @@ from hectagrid.execution import concurrently, distinct_names, local_table, mater
 from hectagrid.functions.common import one_of
 from hectagrid.operators import rules as rule_ops
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
-from hectagrid.plans.bookkeeping import report_unknown_rules
+from hectagrid.plans.bookkeeping import report_unknown_rules, with_recorded_memberships
+from hectagrid.plans.lookup import LayerLookup
 from hectagrid.sources.files import folder_name
+from hectagrid.sources.journal import Basis
 from hectagrid.sources.workspace import Workspace
 from hectagrid.study import Study
 
@@ -24,11 +26,18 @@ def run_area_rule(
     workspace: Workspace,
     layer: str | None = None,
     weight: float | None = 100.0,
-    output: str = "area_rule",
+    output: str | None = None,
 ) -> DataFrame:
-    """Apply the area rule to one delivered layer, or to all, and store the result."""
-    pieces = study.pieces if layer is None else study.pieces_of([layer])
-    return _store_result(workspace, output, rule_ops.area_rule(pieces, weight))
+    """Add the area rule's term to the scores of a calculated or delivered layer.
+
+    The result replaces the layer's table, or goes to ``output``, and is what later rules and
+    roll-ups see, so successive rules add up. Without a layer, the rule is only tried on all layers
+    as delivered, and the result is kept apart.
+    """
+    rule = partial(rule_ops.area_rule, weight=weight)
+    if layer is None:
+        return _store_trial(workspace, output or "area_rule", rule(study.pieces))
+    return _update_layer(study, workspace, layer, rule, output)
 
 
 def run_intersect_rule(
@@ -37,28 +46,50 @@ def run_intersect_rule(
     layer: str | None,
     second_layer: str,
     weight: float | None = 100.0,
-    output: str = "intersect_rule",
+    output: str | None = None,
 ) -> DataFrame:
-    """Apply the intersect rule to one delivered layer, or to all others, and store the result.
+    """Add the intersect rule's term to the scores of a calculated or delivered layer.
 
-    The second layer is used as delivered if it is gridded, and is otherwise cut from its shapes.
+    The second layer is read as stored or as delivered, and is otherwise cut from its shapes. The
+    result is kept as by :func:`run_area_rule`.
     """
-    gridded, _ = split_by_form(study, [second_layer])
-    second = study.pieces_of(gridded) if gridded else study.features_of([second_layer])
-    name = F.col("origin_layer")
-    wanted = name != second_layer if layer is None else name == layer
-    scored = rule_ops.intersect_rule(study.pieces.where(wanted), second, study.grid, weight)
-    return _store_result(workspace, output, scored.select(*study.pieces.columns, "sources"))
+    found = LayerLookup(study, workspace, [second_layer])
+    found.require_known()
+    second = study.features_of(found.shaped) if found.shaped else found.pieces()
+
+    def rule(pieces: DataFrame) -> DataFrame:
+        scored = rule_ops.intersect_rule(pieces, second, study.grid, weight)
+        return scored.select(*pieces.columns, "sources")
+
+    if layer is None:
+        others = study.pieces.where(F.col("origin_layer") != second_layer)
+        return _store_trial(workspace, output or "intersect_rule", rule(others))
+    return _update_layer(study, workspace, layer, rule, output)
 
 
-def _store_result(workspace: Workspace, output: str, pieces: DataFrame) -> DataFrame:
+def _store_trial(workspace: Workspace, output: str, pieces: DataFrame) -> DataFrame:
     return workspace.replace(f"{RULE_RESULTS}/{folder_name(output)}", pieces)
 
 
-def split_by_form(study: Study, layers: Sequence[str]) -> tuple[list[str], list[str]]:
-    """Those of some layers that were delivered gridded, and the others."""
-    gridded = distinct_names(study.pieces_of(layers), "origin_layer") if layers else []
-    return gridded, [layer for layer in layers if layer not in gridded]
+def _update_layer(
+    study: Study,
+    workspace: Workspace,
+    layer: str,
+    rule: Callable[[DataFrame], DataFrame],
+    output: str | None,
+) -> DataFrame:
+    found = LayerLookup(study, workspace, [layer])
+    found.require_pieces()
+    if entry := found.stored.get(layer):
+        layer, family, tables = entry.owner, workspace.family(entry.family), entry.tables
+        pieces, basis = workspace.read_layers([entry]), Basis(entry.basis.version)
+    else:
+        family, tables = workspace.gridded, study.model.layer_outputs([layer])[layer]
+        pieces, basis = study.pieces_of([layer]), Basis()
+    scored = materialize(rule(pieces))
+    outputs = {layer: [output] if output else tables}
+    family.replace(scored, outputs, study.lattice.srid, {layer: basis})
+    return scored
 
 
 def rescore_category(
@@ -68,15 +99,16 @@ def rescore_category(
 
     Rules read the delivered scores of their second layers, so the order of layers is immaterial.
     """
+    study = with_recorded_memberships(study, workspace)
     delivered = _delivered_layers(study)
     layers = [layer for layer in study.model.layers_of(category) if layer in delivered]
     rules = study.model.rules_of(layers)
-    scores = _second_scores(study, rule_ops.second_layers(rules, kinds), delivered)
+    scores = _second_scores(study, workspace, rule_ops.second_layers(rules, kinds))
     rescored = rule_ops.rescore(_with_shares(study, layers), rules, scores, kinds)
     stored, _ = concurrently(
         study.spark,
         lambda: _store(study, workspace, rescored, layers),
-        lambda: report_unknown_rules(workspace, rules, kinds),
+        lambda: report_unknown_rules(study, workspace, layers, kinds),
     )
     return stored
 
@@ -92,7 +124,7 @@ def rescore_in_order(study: Study, workspace: Workspace, kinds: RuleKinds = BUIL
     layers = [layer for level in levels for layer in level]
     rules = study.model.rules_of(layers)
     read = rule_ops.second_layers(rules, kinds)
-    scores = _second_scores(study, [layer for layer in read if layer not in layers], delivered)
+    scores = _second_scores(study, workspace, [layer for layer in read if layer not in layers])
     # Only the sums of layers that others read pass from level to level; all pieces follow at once.
     for level in levels:
         if needed := [layer for layer in level if layer in read]:
@@ -106,7 +138,7 @@ def rescore_in_order(study: Study, workspace: Workspace, kinds: RuleKinds = BUIL
         study.spark,
         lambda: _store(study, workspace, rescored, layers),
         lambda: workspace.replace(CIRCULAR_LAYERS, rejected),
-        lambda: report_unknown_rules(workspace, rules, kinds),
+        lambda: report_unknown_rules(study, workspace, layers, kinds),
     )
     untouched = study.pieces.where(f"NOT {one_of('origin_layer', layers)}").selectExpr(
         "*", f"if({one_of('origin_layer', circular)}, 'cycle', 'kept') AS status"
@@ -120,12 +152,8 @@ def _delivered_layers(study: Study) -> list[str]:
     return concurrently(study.spark, find, study.model.load)[0]
 
 
-def _second_scores(study: Study, layers: Sequence[str], delivered: Sequence[str]) -> DataFrame:
-    """Per square, what layers offer to intersect rules as delivered, or else from their shapes."""
-    scores = rule_ops.gridded_scores(study.pieces_of(name for name in layers if name in delivered))
-    if shaped := [name for name in layers if name not in delivered]:
-        scores = scores.union(rule_ops.second_layer_scores(study.features_of(shaped), study.grid))
-    return scores
+def _second_scores(study: Study, workspace: Workspace, layers: Sequence[str]) -> DataFrame:
+    return LayerLookup(study, workspace, layers, inputs_first=True).scores()
 
 
 def _with_shares(study: Study, layers: Sequence[str]) -> DataFrame:

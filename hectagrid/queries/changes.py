@@ -51,7 +51,7 @@ def refresh_categories_after_edits(
     study, workspace = Study(spark, data_dir), Workspace(spark, output_dir)
     concurrently(
         spark,
-        lambda: layers.overlay_layers(study, workspace, layers.model_outputs(study)),
+        lambda: layers.overlay_layers(study, workspace),
         lambda: refresh.tracked_features(study, workspace),
         study.model.load,
     )

@@ -25,7 +25,15 @@ def write_delimited(rows: DataFrame, workspace: Workspace, name: str) -> str:
     return workspace.path(name)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read files whose header must match the declared schema. An empty field is read as null."""
-    reader = spark.read.schema(schema).options(**_FORMAT, multiLine=True, enforceSchema=False)
-    return reader.csv(path, mode="FAILFAST")
+def read_delimited(
+    spark: SparkSession, path: str, schema: str, malformed: str | None = None
+) -> DataFrame:
+    """Read files whose header must match the declared schema. An empty field is read as null.
+
+    A record that does not fit is an error, unless a column is named to hold its ``malformed`` text.
+    """
+    reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False)
+    if malformed is None:
+        return reader.csv(path, schema, mode="FAILFAST")
+    with_text = f"{schema}, {malformed} string"
+    return reader.csv(path, with_text, mode="PERMISSIVE", columnNameOfCorruptRecord=malformed)

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,17 @@ class Folder:
         entries = self._system.listStatusIterator(self._child(name))
         return f"{name}/{entries.next().getPath().getName()}" if entries.hasNext() else None
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which appears under its name only when it is complete."""
+        with closing(self._system.create(self._child(f"{name}.unfinished"))) as stream:
+            stream.write(text.encode())
+        self.move(f"{name}.unfinished", name)
+
     def move(self, source: str, target: str) -> None:
         """Rename an entry, making the folders that its new name needs."""
         self._system.mkdirs(self._child(target).getParent())

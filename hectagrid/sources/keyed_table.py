@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,8 +11,12 @@ from hectagrid.sources.workspace import Workspace
 
 # After this many versions of changes the next one holds the whole table again.
 COMPACT_AFTER = 16
+# Rows are stored in the order of a hash bucket of their key, and a file holds runs of buckets.
+BUCKETS = 4096
+BUCKETS_PER_RUN = 16
 
 _FULL, _CHANGES = "full", "changes"
+_BUCKET = "key_bucket"
 
 
 class KeyedTable:
@@ -33,12 +37,23 @@ class KeyedTable:
         """Whether any version has been written."""
         return bool(self._folders())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before some version."""
+    def version(self) -> int:
+        """The number of the last version, or -1."""
+        return max(map(_version_of, self._folders()), default=-1)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before some version.
+
+        With ``near``, the scans skip all but the buckets in which that table has keys.
+        """
         folders = self._folders(before)
         if not folders:
             raise FileNotFoundError(self.workspace.path(self.name))
-        full, *changes = map(self._load, folders)
+        wanted = "true"
+        if near is not None:
+            [buckets] = near.select(F.collect_set(self._bucket())).first()
+            wanted = f"{_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})"
+        full, *changes = (self._load(folder).where(wanted).drop(_BUCKET) for folder in folders)
         if not changes:
             return full
         numbered = [
@@ -56,7 +71,13 @@ class KeyedTable:
         kind = _CHANGES if 0 < len(folders) <= COMPACT_AFTER else _FULL
         if folders and kind == _FULL:
             rows = self._overlaid(self.read(version), rows)
-        self._schema = self.workspace.replace(f"{self.name}/{version:010d}-{kind}", rows).schema
+        bucketed = rows.withColumn(_BUCKET, self._bucket())
+        runs = bucketed.repartition(F.expr(f"{_BUCKET} div {BUCKETS_PER_RUN}"))
+        name = f"{self.name}/{version:010d}-{kind}"
+        self._schema = self.workspace.replace(name, runs.sortWithinPartitions(_BUCKET)).schema
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(BUCKETS))
 
     def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return older.join(newer, self.keys, "left_anti").unionByName(newer).select(older.columns)

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hectagrid.execution import concurrently, local_table, scratch_folder
+from hectagrid.execution import concurrently, local_table, materialize, scratch_folder
+from hectagrid.functions.common import Sql
 from hectagrid.functions.geometry import Box, rectangle
 from hectagrid.sources import schemas
 from hectagrid.sources.files import Folder, folder_name, folder_name_of
+from hectagrid.sources.journal import Basis, Entry, Journal
 
 # For each layer or category, the names of the tables it is published in.
 Outputs = Mapping[str, Sequence[str]]
 
+# The families of layer tables: unscored overlays, calculated layers, and layers without geometry.
+OVERLAYS, LAYERS, GRIDDED = "overlays", "layers", "gridded"
+CUT, SCORED = (OVERLAYS, LAYERS), (LAYERS, GRIDDED)
+
 # Whatever the session says: replace all partitions, and mark a finished write as such.
 _WHOLE_TABLE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -33,9 +40,22 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, root or scratch_folder(spark))
-        self.layers = TableFamily(self, "layers", "origin_layer", schemas.LAYER_TABLE)
+        self.journal = Journal(self.folder)
+        self.overlays, self.layers, self.gridded = map(self.family, (OVERLAYS, LAYERS, GRIDDED))
         self.categories = TableFamily(self, "categories", "category_name", schemas.CATEGORY_TABLE)
-        self.gridded = TableFamily(self, "gridded", "origin_layer", schemas.GRIDDED_TABLE)
+
+    def family(self, name: str) -> TableFamily:
+        """A family of layer tables."""
+        schema = schemas.GRIDDED_TABLE if name == GRIDDED else schemas.LAYER_TABLE
+        return TableFamily(self, name, "origin_layer", schema)
+
+    def read_layers(self, entries: Iterable[Entry]) -> DataFrame:
+        """The pieces of some stored layers. Columns that a layer's family lacks are null."""
+        outputs: dict[str, dict] = {}
+        for entry in entries:
+            outputs.setdefault(entry.family, {})[entry.owner] = entry.tables
+        tables = [self.family(name).read(own) for name, own in (outputs or {LAYERS: {}}).items()]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
     def path(self, name: str) -> str:
         """Where a table lies. No name can stand for the root or reach outside it."""
@@ -60,6 +80,13 @@ class Workspace:
         """Add rows to a table, and return all of it as stored."""
         return self._write(name, rows, partitions, "append")
 
+    def replace_rows(self, name: str, rows: DataFrame, outdated: Sql) -> DataFrame:
+        """Replace only the ``outdated`` rows of a report, and return all of it as stored."""
+        if self.has(name):
+            others = materialize(self.read(name).where(f"NOT {outdated}"))
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        return self.replace(name, rows)
+
     def extend_copy(
         self, name: str, original: DataFrame, missing: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -103,22 +130,18 @@ class TableFamily:
         reader = self.workspace.spark.read.schema(self.schema)
         return reader.parquet(*map(self.workspace.path, parts))
 
-    def stored(self, outputs: Outputs) -> Outputs:
-        """Those of the outputs that have been written before."""
-        has = self.workspace.folder.has
-        return {
-            owner: tables for owner, tables in outputs.items() if has(self._part(tables[0], owner))
-        }
-
     def append(self, rows: DataFrame, outputs: Outputs, srid: int) -> None:
         """Add rows to their owners' tables."""
         self._write(rows, outputs, srid, "append")
+        self._record(outputs, {})
 
-    def replace(self, rows: DataFrame, outputs: Outputs, srid: int) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, outputs: Outputs, srid: int, bases: Mapping[str, Basis] | None = None
+    ) -> DataFrame:
         """Replace all rows of the given owners, by none if need be, and return them as stored.
 
         Spark swaps the folders when the job has succeeded, so ``rows`` may be derived from the
-        tables they replace.
+        tables they replace. The journal then gets an entry for each owner, with its basis.
         """
         folder = self.workspace.folder
         parts = [self._part(table, owner) for owner, tables in outputs.items() for table in tables]
@@ -132,8 +155,15 @@ class TableFamily:
         if without_rows:
             clear = partial(self.workspace.replace, rows=self._no_rows())
             concurrently(self.workspace.spark, *(partial(clear, part) for part in without_rows))
+        self._record(outputs, bases or {})
         return self.read(outputs)
 
+    def _record(self, outputs: Outputs, bases: Mapping[str, Basis]) -> None:
+        self.workspace.journal.record(
+            Entry(self.name, owner, list(tables), bases.get(owner, Basis()))
+            for owner, tables in outputs.items()
+        )
+
     def _part(self, table: str, owner: str) -> str:
         return f"{self.name}/table={folder_name(table)}/part={folder_name(owner)}"
 

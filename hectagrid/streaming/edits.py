@@ -15,6 +15,7 @@ from hectagrid.functions.geometry import is_polygon
 from hectagrid.lattice import Lattice
 from hectagrid.operators.grid import Grid
 from hectagrid.operators.intersections import meeting_pairs
+from hectagrid.operators.joins import broadcast_if_small
 from hectagrid.operators.layers import unusable_features
 from hectagrid.operators.overlay import cut
 from hectagrid.operators.shapes import FEATURE_KEY, outlines, strips, usable
@@ -84,7 +85,10 @@ def alert_on_sites(
 
     def process(batch: DataFrame, number: int) -> None:
         shapes = usable(batch, lattice.srid, "edit_id", *FEATURE_KEY, "edited_at")
-        alerts = meeting_pairs(strips(outlines(shapes), lattice), site_index, lattice)
+        edited = materialize(strips(outlines(shapes), lattice))
+        buckets = broadcast_if_small(edited.select("strip", "block").distinct())
+        nearby = site_index.join(buckets, buckets.columns, "left_semi")
+        alerts = meeting_pairs(edited, nearby, lattice)
         workspace.replace(f"{SITE_ALERTS}/batch={number}", alerts.drop("shared_area"))
 
     watched = edits.where(F.col("layer_name").isin(list(layers)))

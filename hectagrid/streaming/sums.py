@@ -31,7 +31,7 @@ def track_cover(edits: DataFrame, study: Study, workspace: Workspace) -> DataFra
 
     An edit that is newer than its feature's last one takes back the old shape and adds the new.
     Batch ``n`` reads both tables as they were before version ``n + 1`` and writes that version,
-    so it gives the same result when it is run again.
+    so it gives the same result when it is run again. It reads only the buckets of its own keys.
     """
     key = list(LAYER_CELL)
     cover = KeyedTable(workspace, LAYER_COVER, key)
@@ -48,13 +48,13 @@ def track_cover(edits: DataFrame, study: Study, workspace: Workspace) -> DataFra
 
     def process(batch: DataFrame, number: int) -> None:
         version = number + 1
-        changed = materialize(changed_rows(features.read(before=version), batch))
+        changed = materialize(changed_rows(features.read(version, near=batch), batch, version))
         old_and_new = "stack(2, -1, previous_geom, 1, geom) AS (sign, geom)"
         shapes = changed.selectExpr(*FEATURE_KEY, old_and_new)
 
         def update_cover() -> None:
             change = materialize(layer_cover(shapes, study.grid, sign="sign"))
-            known = cover.read(before=version).join(change, key, "left_semi")
+            known = cover.read(version, near=change).join(change, key, "left_semi")
             sums = named(features="sum(features)", area=without_residue("sum(area)"))
             cover.upsert(known.unionByName(change).groupBy(key).agg(*sums), version)
 

@@ -2,16 +2,19 @@
 
 from collections.abc import Iterable, Mapping
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hectagrid.execution import concurrently
 from hectagrid.functions.common import one_of
 from hectagrid.lattice import Lattice
 from hectagrid.model import Model
 from hectagrid.operators.grid import Grid, accepted_cells
+from hectagrid.operators.layers import as_layers
 from hectagrid.sources import schemas
 
+MODEL_TABLES = ("categories", "category_definition", "category_definition_rules", "scoring_rules")
+
 
 class Study:
     """Input tables, read as ``<folder>/<name>.parquet`` unless ``tables`` supplies them.
@@ -42,6 +45,23 @@ class Study:
         reader = self.spark.read.schema(schemas.INPUTS[name]) if declared else self.spark.read
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
+    def with_tables(self, **tables: DataFrame) -> Self:
+        """This study with some tables replaced. An unchanged grid or model is shared."""
+        all_tables = self._tables | tables
+        study = type(self)(self.spark, self.folder, tables=all_tables, lattice=self.lattice)
+        if "grid" in vars(self) and "square_grid" not in tables:
+            study.grid = self.grid
+        if "model" in vars(self) and tables.keys().isdisjoint(MODEL_TABLES):
+            study.model = self.model
+        return study
+
+    def with_feature_columns(self, id_column: str, geometry_column: str) -> Self:
+        """This study for input layers whose id and geometry columns have other names."""
+        if (id_column, geometry_column) == ("fid", "geom"):
+            return self
+        stored = self.table("layer_features", declared=False)
+        return self.with_tables(layer_features=as_layers(stored, id_column, geometry_column))
+
     @cached_property
     def features(self) -> DataFrame:
         """The features of all input layers, stacked."""
@@ -71,12 +91,7 @@ class Study:
     @cached_property
     def model(self) -> Model:
         """The scoring model."""
-        names = ("categories", "category_definition", "category_definition_rules", "scoring_rules")
-        return Model(*map(self.table, names))
-
-    def prepare(self) -> None:
-        """Index the grid and load the model now, side by side, rather than on first use."""
-        concurrently(self.spark, self.grid.slices, self.model.load)
+        return Model(*map(self.table, MODEL_TABLES))
 
     def features_of(self, layers: Iterable[str]) -> DataFrame:
         """The features of some input layers."""

@@ -3,8 +3,13 @@
 import random
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hectagrid.execution import local_table
 from hectagrid.lattice import Lattice
@@ -127,6 +132,16 @@ def make_study(spark: SparkSession, **rows: Iterable[tuple]) -> Study:
     return Study(spark, tables={name: table(spark, name, rows.get(name, [])) for name in INPUTS})
 
 
+def write_study(folder: Path, **rows: Iterable[tuple]) -> str:
+    """Write the tables of :func:`make_study` to a folder, and return its path."""
+    rows.setdefault("square_grid", grid_rows(square_bounds()))
+    for name, columns in INPUTS.items():
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+        records = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def by_key(rows: DataFrame, keys: str, values: str) -> dict:
     """Rows as a dictionary; ``keys`` and ``values`` list columns, and a single one is unwrapped."""
 

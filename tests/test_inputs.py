@@ -175,3 +175,16 @@ def test_ids_are_consecutive_repeatable_and_never_replaced(spark):
     assert first == second
     assert first.keys() == {(p, i + 1) for p, size in (("a", 490), ("b", 10)) for i in range(size)}
     assert with_feature_ids(rows, "LABEL") is rows
+
+
+def test_malformed_records_are_quarantined_and_can_be_corrected(workspace, tmp_path):
+    # Made up for the test: a sound record, a decimal comma, a cut-off record, a bad line number.
+    faulty = ["f,2,a,25832,POINT (1 2),3,5", "f,3,a", "f,x,a,25832,POINT (1 2),1"]
+    lines = ["file_name,line_no,layer_name,srid,wkt,score", "f,1,a,25832,POINT (1 2),3", *faulty]
+    delivery = tmp_path / "delivery.csv"
+    for corrections in ([], ["f,2,a,25832,POINT (1 2),3.5"]):
+        delivery.write_text("\n".join(lines + corrections) + "\n")
+        inputs.ingest_files(workspace, str(delivery), SRID)
+    assert by_key(workspace.read(inputs.INGESTED), "line_no", "score") == {1: 3, 2: 3.5}
+    quarantined = by_key(workspace.read(inputs.BAD_RECORDS), "malformed_record", "reason")
+    assert quarantined == dict.fromkeys(faulty, "malformed")

@@ -234,13 +234,13 @@ def test_a_stopped_run_resumes_without_redoing_or_doubling(spark, workspace):
     study = worked_study(spark, FEATURES + layer("unusable", None))
     left = resume.overlay_pending(study, workspace, layers_per_step=2, max_steps=1)
     assert left == ["unusable", "wells", "zones"]
-    finished = files_of(workspace, "layers/table=forest_cells")
+    finished = files_of(workspace, "overlays/table=forest_cells")
     layers.append_feature(study, workspace, "wells", fid=2)
-    assert workspace.layers.read(default_outputs(["wells"])).count() == 2
+    assert workspace.overlays.read(default_outputs(["wells"])).count() == 2
 
     assert resume.overlay_pending(study, workspace) == []
 
-    assert files_of(workspace, "layers/table=forest_cells") == finished
+    assert files_of(workspace, "overlays/table=forest_cells") == finished
     summary = resume.summarise_finished(workspace)
     assert by_key(summary, "layer_name", "pieces features cells area_overlap") == {
         "forest": (8, 4, 7, 23_250),

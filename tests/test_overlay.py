@@ -11,7 +11,7 @@ from hectagrid.operators import coverage, dissolve, distance, intersections, nea
 from hectagrid.operators.grid import Grid
 from hectagrid.operators.rules import gridded_scores
 from hectagrid.operators.shapes import outlines, usable
-from hectagrid.plans.layers import unscored_overlay
+from hectagrid.plans.layers import cut_and_measure
 from hectagrid.queries import overlays, scoring
 from tests import exact
 from tests.builders import (
@@ -79,7 +79,7 @@ def random_shapes(seed: int, count: int, kinds=("Polygon", "Polygon", "LineStrin
 def test_worked_cases(spark):
     features = [row for name, (shape, _) in CASES.items() for row in layer(name, shape)]
     study = make_study(spark, layer_features=features)
-    pieces = unscored_overlay(study, CASES)
+    pieces = cut_and_measure(study, CASES)
     found = by_key(pieces, "origin_layer square_id", "area_overlap item_percentage_population")
     expected = {(name, cell): a for name, (_, areas) in CASES.items() for cell, a in areas.items()}
     assert_close({key: area for key, (area, _) in found.items()}, expected)

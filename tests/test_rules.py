@@ -7,6 +7,7 @@ from hectagrid.model import Rule
 from hectagrid.operators import rules
 from hectagrid.plans import bookkeeping, scoring
 from hectagrid.queries import scoring as scoring_queries
+from hectagrid.sources.workspace import Workspace
 from tests.builders import box, by_key, layer, make_study, model, pieces, table
 from tests.tables import assert_close, run_sql, sql_rows
 
@@ -19,7 +20,7 @@ def test_area_rule_scores_one_layer_in_square_metres(spark, workspace):
     assert by_key(scored, "id", "feature_score") == {0: 201, 1: None, 2: None}
 
 
-def test_gridded_mode_skips_null_scores_and_spatial_mode_does_not(spark, workspace):
+def test_gridded_mode_skips_null_scores_and_spatial_mode_does_not(spark):
     own = [("a", square, 5_000.0, 1.0) for square in ("0_0", "2_0", "0_2", "2_2", "no_cell")]
     offered = [("0_0", 1, 5.5), ("0_0", 1, None), ("2_0", 1, None), ("0_2", 0, 2)]
     gridded = [("g", *piece) for piece in offered]
@@ -30,7 +31,7 @@ def test_gridded_mode_skips_null_scores_and_spatial_mode_does_not(spark, workspa
         layer_features=layer("s", *zones, scores=[5.5, None, None, 2]),
     )
     for second, first_score in (("g", 6.5), ("s", None)):
-        scored = scoring.run_intersect_rule(study, workspace, "a", second, weight=200)
+        scored = scoring.run_intersect_rule(study, Workspace(spark), "a", second, weight=200)
         assert by_key(scored, "square_id", "feature_score sources") == {
             "0_0": (first_score, 2),
             "2_0": (None, 1),

@@ -13,6 +13,7 @@ from hectagrid.operators import overlay, rollup, rules, selection
 from hectagrid.operators.grid import Grid
 from hectagrid.operators.joins import broadcast_if_small
 from hectagrid.operators.ranking import running_totals, with_count_below
+from hectagrid.plans.layers import scored_pieces
 from hectagrid.study import Study
 from tests.builders import LATTICE, SRID, X0, Y0, box, by_key, layer, make_study
 
@@ -68,7 +69,7 @@ def test_points_piled_on_one_spot_are_split_when_the_grid_is_shuffled(spark):
     grid = Grid(make_study(spark).grid.cells, LATTICE, max_broadcast_bytes=0)
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(overlay.cut_features(features, grid))
-    assert "ShuffledHashJoin(skew=true)" in plan
+    assert "SortMergeJoin(skew=true)" in plan
     assert "Broadcast" not in plan and "Cartesian" not in plan
 
 
@@ -97,6 +98,25 @@ def test_all_rules_of_a_model_need_one_join_of_large_tables(spark, data_dir):
     assert "lambdafunction" not in plan and "Python" not in plan
 
 
+def test_scoring_scans_the_pieces_twice_and_joins_them_once(spark, data_dir, workspace):
+    study = Study(spark, data_dir)
+    layers = execution.distinct_names(study.features, "layer_name")
+    scored = scored_pieces(study, workspace, layers, rules.BUILT_IN, reused={})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(scored)
+    assert plan.count("Scan ExistingRDD") == 2
+    assert plan.count("SortMergeJoin") + plan.count("ShuffledHashJoin") == 1
+
+
+def test_a_long_list_of_top_squares_is_not_sorted_in_one_task(spark):
+    sums = spark.range(3_000).selectExpr(
+        "'all' AS category_name", "string(id) AS square_id", "double(-id) AS category_score"
+    )
+    top = selection.top_squares(sums, 2_000)
+    assert "_range" in final_plan(top)
+    assert by_key(top, "place", "square_id") == {n + 1: str(n) for n in range(2_000)}
+
+
 def test_ranks_are_exact_across_many_ranges(spark):
     rows = spark.range(3_000).selectExpr("id", "id % 2 AS part", "greatest(id, 1000) AS value")
     with settings(spark, AS_IF_LARGE):

@@ -16,7 +16,15 @@ import pytest
 
 from hectagrid.execution import local_table
 from hectagrid.functions.wkt import write_wkt
-from hectagrid.operators import allocation, neighbourhood, pareto, regions, routes, spacing
+from hectagrid.operators import (
+    allocation,
+    neighbourhood,
+    pareto,
+    region_borders,
+    regions,
+    routes,
+    spacing,
+)
 from hectagrid.plans import publishing
 from hectagrid.queries import siting
 from tests.builders import LATTICE, X0, Y0, by_key, make_study
@@ -76,7 +84,8 @@ def greedy_sites(cells: list[tuple], apart: float) -> dict[str, float]:
     return {site[0]: site[3] for site in picked}
 
 
-def test_regions_and_their_outlines(spark, workspace):
+def test_regions_and_their_outlines(spark, workspace, monkeypatch):
+    monkeypatch.setattr(region_borders, "TILE_SQUARES", 4)
     cells = random_map(1, 13, 0.62)
     members = regions.with_regions(local_table(spark, cells, SURFACE), tile_squares=3)
     groups = connected(cells, neighbours_of(cells).get)
@@ -163,7 +172,7 @@ def test_pareto_front(spark, slab_points):
 
 
 def best_allocation(scores: list[list[float | None]], quota: int) -> float:
-    best = {(0, 0, 0): 0.0}
+    best = {(0,) * len(scores[0]): 0.0}
     for own in scores:
         for taken, total in list(best.items()):
             for use, score in enumerate(own):
@@ -227,6 +236,16 @@ def test_sample_routes(spark, data_dir):
     assert_close(found, {cell[0]: (cell[3], costs.get(cell[0])) for cell in cells})
 
 
+@pytest.mark.parametrize("count", [1, 6])
+def test_any_number_of_uses_can_be_allocated(spark, count):
+    dice = random.Random(7)
+    scores = [[dice.uniform(-2, 9) for _ in range(count)] for _ in range(20)]
+    vectors = local_table(spark, [(str(i), own) for i, own in enumerate(scores)], VECTORS)
+    allocated = allocation.allocate(vectors, list("abcdef")[:count], Fraction(1, 10)).toPandas()
+    assert allocated["square_id"].is_unique and len(allocated) == 2 * count
+    assert allocated["category_score"].sum() >= 0.99 * best_allocation(scores, 2)
+
+
 def test_sample_allocation_comes_close_to_an_upper_bound(spark, data_dir):
     select = "SELECT nature, water, farming FROM category_score_matrix"
     rows = sql_rows(data_dir, f"{select} WHERE coalesce(nature, water, farming) IS NOT NULL")

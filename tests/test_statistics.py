@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hectagrid.execution import local_table
 from hectagrid.operators import classes, clustering, learning, selection
 from hectagrid.plans import models
 from hectagrid.queries import comparisons, fieldwork, sql
+from hectagrid.study import Study
 from tests.builders import LATTICE, by_key, pieces, table
 from tests.tables import run_sql, sql_rows
 
@@ -159,6 +161,19 @@ def test_predictions_hold_on_later_visits(spark, data_dir, covers, visits, works
     assert quality.brier_score < verdicts.var()
 
 
+def test_held_out_verdicts_do_not_influence_the_predictions(spark, data_dir, workspace):
+    study = Study(spark, data_dir)
+    flipped = F.col("suitable") != (F.col("surveyed_at") >= fieldwork.HELD_OUT_FROM)
+    surveys = study.table("site_surveys").withColumn("suitable", flipped)
+    results = []
+    for variant in (study, study.with_tables(site_surveys=surveys)):
+        predicted = models.predict_suitability(variant, workspace, fieldwork.HELD_OUT_FROM)
+        quality = workspace.read(models.HELD_OUT_QUALITY).first().area_under_roc
+        results.append((by_key(predicted, "square_id", "probability"), quality))
+    (plain, plain_quality), (other, other_quality) = results
+    assert plain == pytest.approx(other) and plain_quality == pytest.approx(1 - other_quality)
+
+
 def test_one_sided_verdicts_still_give_probabilities(spark):
     rows = pieces(("a", "x", 100, 0), ("a", "y", None, 0), ("b", "z", 1e6, 0))
     profiles = learning.cover_profiles(table(spark, "gridded_pieces", rows), LATTICE)
@@ -197,10 +212,18 @@ def test_landscape_types_are_as_tight_as_converged_k_means(spark, data_dir, cove
 
 
 @pytest.mark.parametrize("different", [2, 4])
-def test_rare_profiles_fill_vacant_clusters(spark, monkeypatch, different):
-    monkeypatch.setattr(clustering, "SEED_SQUARES", 3)
+def test_rare_profiles_fill_vacant_clusters(spark, different):
     rows = pieces(*(("a", f"s{i}", 1_000 * min(i, different - 1), 0) for i in range(60)))
     profiles = learning.cover_profiles(table(spark, "gridded_pieces", rows), LATTICE)
     squares = clustering.cluster_profiles(profiles, 4).squares.toPandas()
     assert squares["cluster"].nunique() == different
     assert squares["distance"].max() < 1e-9
+
+
+def test_a_rare_and_distant_type_is_found_among_many_squares(spark):
+    common = "array(id % 3 / 10 + id % 1000 / 1e6, 0D)"
+    rows = spark.range(100_000).selectExpr(
+        "string(id) AS square_id", f"if(id IN (777, 77777), array(0D, 1D), {common}) AS cover"
+    )
+    types = clustering.cluster_profiles(learning.Profiles(rows, ["a", "b"]), 4).clusters
+    assert sorted(row.squares for row in types.collect()) == [2, 33_332, 33_333, 33_333]

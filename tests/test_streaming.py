@@ -149,3 +149,12 @@ def test_keyed_table_compacts_and_ignores_unfinished_versions(spark, workspace,
     assert by_key(counts.read(before=3), "key", "value") == {-1: 2} | dict.fromkeys(range(3), 0)
     folders = {Path(file).parent.name for file in counts.read().inputFiles()}
     assert folders == {"0000000003-full", "0000000004-changes"}
+
+
+def test_keyed_table_scans_only_the_buckets_of_some_keys(spark, workspace):
+    numbers = KeyedTable(workspace, "numbers", ["id"])
+    numbers.upsert(spark.range(40_000))
+    near = numbers.read(near=spark.range(20))
+    assert "PushedFilters: [In(key_bucket" in near._jdf.queryExecution().executedPlan().toString()
+    found = {row.id for row in near.collect()}
+    assert found >= set(range(20)) and len(found) < 400
