@@ -176,10 +176,11 @@ def with_cell_totals(pieces: DataFrame, cell_area: Sql) -> DataFrame:
 def with_own_scores(pieces: DataFrame, features: DataFrame) -> DataFrame:
     """Stored pieces as ``MEASURED``, with the ``score`` that their features have now.
 
-    In a layer with scores, a piece whose feature is gone keeps the one it was stored with.
+    Unless rules score its layer, a piece whose feature is gone keeps the score it was stored with.
     """
-    scored = distinct_names(features.where("score IS NOT NULL"), "layer_name")
-    is_scored = one_of("origin_layer", scored)
+    counts = features.groupBy("layer_name").agg(*named(scores="count(score)"))
+    ruled = distinct_names(counts.where("scores = 0"), "layer_name")
+    is_scored = f"NOT {one_of('origin_layer', ruled)}"
     scores = features.selectExpr(*AS_ORIGIN, "score", "true AS is_present").where(is_scored)
     score = f"CASE WHEN is_present THEN score WHEN {is_scored} THEN feature_score END"
     joined = pieces.join(scores, list(PIECE_ORIGIN), "left")

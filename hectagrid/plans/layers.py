@@ -18,7 +18,7 @@ from hectagrid.operators.rules import BUILT_IN, RuleKinds
 from hectagrid.plans import bookkeeping
 from hectagrid.plans.inputs import set_aside_unusable
 from hectagrid.plans.lookup import LayerLookup
-from hectagrid.sources.journal import UNEDITED, Basis, Entry
+from hectagrid.sources.journal import PATCHWORK, UNEDITED, Basis, Entry
 from hectagrid.sources.workspace import CUT, OVERLAYS, SCORED, Outputs, Workspace
 from hectagrid.study import Study
 
@@ -75,6 +75,9 @@ def append_feature(
         family, tables = workspace.family(last.family), last.tables
     pieces = overlay.unscored(cut_and_measure(study, [layer], chosen=f"fid = {fid:d}"))
     family.append(pieces, {layer: tables}, study.lattice.srid)
+    # A side table of a few features must not take the place of the whole layer.
+    if not last or (last.family, last.tables) == (family.name, tables):
+        workspace.journal.record([Entry(family.name, layer, tables, PATCHWORK)])
 
 
 def calculate_layer(

@@ -17,7 +17,7 @@ from hectagrid.plans.layers import scored_pieces
 from hectagrid.plans.lookup import LayerLookup, stacked
 from hectagrid.sources.journal import Basis, Entry
 from hectagrid.sources.keyed_table import KeyedTable
-from hectagrid.sources.workspace import CUT, LAYERS, SCORED, Workspace
+from hectagrid.sources.workspace import CUT, SCORED, Workspace
 from hectagrid.study import Study
 
 FEATURES = "features"
@@ -57,19 +57,8 @@ def refresh_layers(
     study.model.load()
     table = tracked_features(study, workspace)
     last_edit = dict(collect_small(table.read().groupBy("layer_name").max("merged_in"), "layers"))
-    outputs, scored = study.model.layer_outputs(last_edit), workspace.journal.latest(*SCORED)
-
-    def basis(layer: str, version: int | None) -> Basis:
-        return Basis(version, rule_ops.digest(study.model.rules_of([layer]), kinds))
-
-    def is_current(layer: str) -> bool:
-        version = scored[layer].basis.version if layer in scored else None
-        read = [layer, *rule_ops.second_layers(study.model.rules_of([layer]), kinds)]
-        if scored.get(layer) != Entry(LAYERS, layer, outputs[layer], basis(layer, version)):
-            return False
-        return all(last_edit.get(name, 0) <= version for name in read)
-
-    if outdated := {layer: outputs[layer] for layer in outputs if not is_current(layer)}:
+    outputs = study.model.layer_outputs(last_edit)
+    if outdated := _outdated_layers(study, workspace, last_edit, kinds):
         cut, version = workspace.journal.latest(*CUT).values(), table.version()
         known = [e for e in cut if e.owner in outputs and e.basis.version is not None]
         whole = {e.owner: e for e in known if e.basis.version >= last_edit[e.owner]}
@@ -77,12 +66,32 @@ def refresh_layers(
         changed = _changed_since(patched)
         gone = table.read().where(changed).selectExpr(*AS_ORIGIN)
         kept = workspace.read_layers(patched.values()).join(gone, list(PIECE_ORIGIN), "left_anti")
-        pieces = scored_pieces(study, workspace, outdated, kinds, whole, changed, kept)
-        bases = {layer: basis(layer, version) for layer in outdated}
-        workspace.layers.replace(pieces, outdated, study.lattice.srid, bases)
+        workspace.layers.replace(
+            scored_pieces(study, workspace, outdated, kinds, whole, changed, kept),
+            study.model.layer_outputs(outdated),
+            study.lattice.srid,
+            {layer: Basis(version, rules) for layer, rules in outdated.items()},
+        )
     return workspace.layers.read(outputs)
 
 
+def _outdated_layers(
+    study: Study, workspace: Workspace, last_edit: Mapping[str, int], kinds: RuleKinds
+) -> dict[str, str]:
+    """The layers whose tables a full calculation would change, with the digests of their rules."""
+    stored, outdated = workspace.journal.latest(*SCORED), {}
+    for layer, tables in study.model.layer_outputs(last_edit).items():
+        rules, entry = study.model.rules_of([layer]), stored.get(layer)
+        digest, read = rule_ops.digest(rules, kinds), rule_ops.second_layers(rules, kinds)
+        if (
+            entry is None
+            or (entry.tables, entry.basis.rules) != (tables, digest)
+            or any(last_edit.get(name, 0) > entry.basis.version for name in [layer, *read])
+        ):
+            outdated[layer] = digest
+    return outdated
+
+
 def _changed_since(stored: Mapping[str, Entry]) -> Sql:
     """Whether a tracked feature is newer than its layer's stored pieces, or there are none."""
     layers_at: dict[int, list[str]] = {0: []}

@@ -24,6 +24,8 @@ class Basis:
 
 
 UNEDITED = Basis(version=0)
+# Older than any version, so that a refresh cuts the whole layer again.
+PATCHWORK = Basis(version=-1)
 
 
 @dataclass(frozen=True)

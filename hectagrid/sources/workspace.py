@@ -25,7 +25,7 @@ OVERLAYS, LAYERS, GRIDDED = "overlays", "layers", "gridded"
 CUT, SCORED = (OVERLAYS, LAYERS), (LAYERS, GRIDDED)
 
 # Whatever the session says: replace all partitions, and mark a finished write as such.
-_WHOLE_TABLE_OPTIONS = {
+WHOLE_TABLE_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
@@ -98,7 +98,7 @@ class Workspace:
     def _write(self, name: str, rows: DataFrame, partitions: Sequence[str], mode: str) -> DataFrame:
         if partitions:
             rows = rows.hint("rebalance", *partitions)
-        writer = rows.write.options(**_WHOLE_TABLE_OPTIONS)
+        writer = rows.write.options(**WHOLE_TABLE_OPTIONS)
         writer.parquet(self.path(name), mode=mode, partitionBy=list(partitions))
         return self.read(name, rows.schema)
 
@@ -133,7 +133,6 @@ class TableFamily:
     def append(self, rows: DataFrame, outputs: Outputs, srid: int) -> None:
         """Add rows to their owners' tables."""
         self._write(rows, outputs, srid, "append")
-        self._record(outputs, {})
 
     def replace(
         self, rows: DataFrame, outputs: Outputs, srid: int, bases: Mapping[str, Basis] | None = None
@@ -155,14 +154,11 @@ class TableFamily:
         if without_rows:
             clear = partial(self.workspace.replace, rows=self._no_rows())
             concurrently(self.workspace.spark, *(partial(clear, part) for part in without_rows))
-        self._record(outputs, bases or {})
-        return self.read(outputs)
-
-    def _record(self, outputs: Outputs, bases: Mapping[str, Basis]) -> None:
         self.workspace.journal.record(
-            Entry(self.name, owner, list(tables), bases.get(owner, Basis()))
+            Entry(self.name, owner, list(tables), (bases or {}).get(owner, Basis()))
             for owner, tables in outputs.items()
         )
+        return self.read(outputs)
 
     def _part(self, table: str, owner: str) -> str:
         return f"{self.name}/table={folder_name(table)}/part={folder_name(owner)}"

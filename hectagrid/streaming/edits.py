@@ -4,8 +4,9 @@ An edit must count once however late it comes again, so no watermark limits what
 The state is one small key per edit; on a cluster, keep it in the RocksDB state store.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,19 +107,21 @@ def count_activity(edits: DataFrame, workspace: Workspace) -> DataFrame:
     """Keep counts of edits per layer and UTC day; a late edit corrects the day it was made on.
 
     A stream cannot count distinct values, so each edit becomes one token for itself and one for
-    its feature. Repeated tokens are dropped and the rest are counted.
+    its feature. Repeated tokens are dropped, first within each task so that a feature edited very
+    often floods none, and the rest are counted.
     """
     day = f"date_from_unix_date(int(floor(unix_micros(edited_at) / {24 * _MICROS_PER_HOUR})))"
     delay = "unix_micros(received_at) - unix_micros(edited_at)"
     key = ["layer_name", "edit_day"]
+    tokens = edits.selectExpr(
+        "layer_name",
+        f"{day} AS edit_day",
+        "edit_type",
+        f"{delay} > {LATE_AFTER_HOURS * _MICROS_PER_HOUR} AS is_late",
+        "stack(2, true, edit_id, false, fid) AS (is_edit, token)",
+    )
     counts = (
-        edits.selectExpr(
-            "layer_name",
-            f"{day} AS edit_day",
-            "edit_type",
-            f"{delay} > {LATE_AFTER_HOURS * _MICROS_PER_HOUR} AS is_late",
-            "stack(2, true, edit_id, false, fid) AS (is_edit, token)",
-        )
+        tokens.mapInArrow(_distinct_in_batches, tokens.schema)
         .dropDuplicates([*key, "is_edit", "token"])
         .groupBy(key)
         .agg(
@@ -133,3 +136,9 @@ def count_activity(edits: DataFrame, workspace: Workspace) -> DataFrame:
         )
     )
     return keep_current(counts, KeyedTable(workspace, EDIT_ACTIVITY, key))
+
+
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        yield from distinct.cast(batch.schema).to_batches()

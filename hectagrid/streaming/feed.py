@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hectagrid.execution import file_count, local_table, materialize
 from hectagrid.sources.keyed_table import KeyedTable
-from hectagrid.sources.workspace import Workspace
+from hectagrid.sources.workspace import WHOLE_TABLE_OPTIONS, Workspace
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -89,7 +90,7 @@ def replay(
 ) -> DataFrame:
     """Feed a stored table to a streaming job in its order of ``arrival``, as for a backfill.
 
-    Each delivery brings the given number of batches, and the job runs after it. It thus stops
+    Each delivery is one folder with so many batches, and the job runs after it. It thus stops
     between deliveries and restarts from its checkpoint. A replay of the same ``name`` goes on
     where the last one ended and delivers nothing twice. Returns the result of the job's last run.
     """
@@ -97,15 +98,14 @@ def replay(
     files_per_batch = max(file_count(rows), 1)
     if not workspace.has(waiting):
         in_order = rows.repartitionByRange(files_per_batch * sum(deliveries), *arrival)
-        workspace.replace(waiting, in_order)
-
-    def deliver(count: int | None) -> DataFrame:
-        files = [file for file in workspace.folder.names(waiting) if file.endswith(".parquet")]
-        for file in files[:count]:
-            workspace.folder.move(f"{waiting}/{file}", f"{inbox}/{file}")
-        path = workspace.path(inbox)
-        return job(arriving_files(workspace.spark, path, rows.schema, files_per_batch))
-
-    for batches in deliveries[:-1]:
-        deliver(batches * files_per_batch)
-    return deliver(None)
+        starts = accumulate(files_per_batch * batches for batches in deliveries[:-1])
+        delivery = " + ".join(["0", *(f"int(spark_partition_id() >= {n:d})" for n in starts)])
+        writer = in_order.selectExpr("*", f"{delivery} AS delivery").write.partitionBy("delivery")
+        writer.options(**WHOLE_TABLE_OPTIONS).parquet(workspace.path(waiting), "overwrite")
+
+    arrived = f"{workspace.path(inbox)}/*"
+    for number in range(len(deliveries)):
+        if workspace.folder.has(folder := f"{waiting}/delivery={number}"):
+            workspace.folder.move(folder, f"{inbox}/{number}")
+        result = job(arriving_files(workspace.spark, arrived, rows.schema, files_per_batch))
+    return result
