@@ -6,7 +6,8 @@ a new arc uv takes both steps, and the arcs u are bent to a copy of their target
 
 All arcs with one label lead to the same state, so a state is known by the arcs it lacks. Labels are
 numbered so that a gadget removes one range of them: v and the tokens that later grow from it to the
-right. A row of the transition table is then a short sorted list of range bounds.
+right. A row of the transition table is then a short sorted list of range bounds, and a label is
+missing from it if an odd number of bounds lie at or below that label.
 """
 
 from array import array
@@ -14,7 +15,11 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+
 NO_TOKEN = -1
+_CODE_POINT_BITS = 21
 
 
 class Merge(NamedTuple):
@@ -37,56 +42,61 @@ class TokenAutomaton:
             spelling[merged] = spelling[left] + spelling[right]
 
         self.label, removed_widths = _number_labels(symbols, merges, size)
-        self.start = array("I")
-        self.target = [self.start] * size
+        # The extra last entry, which NO_TOKEN selects, remains the start state.
+        self.target = [array("I")] * (size + 1)
         reachable = set(symbols)
         for (left, right, merged), width in zip(merges, removed_widths):
             between, label = self.target[left], self.label[right]
-            if left in reachable and right in reachable and self.has_arc(between, right):
+            if left in reachable and right in reachable and not bisect_right(between, label) & 1:
                 reachable.add(merged)
                 self.target[merged] = self.target[right]
                 self.target[left] = _without(between, label, label + width)
 
         self.length = [len(spelling.get(token, "")) for token in range(size)]
-        self.longest_in = _prefix_table({spelling[token]: token for token in reachable})
+        longest_in = _prefix_table({spelling[token]: token for token in reachable})
         self.next_shorter = [
-            self.longest_in.get(spelling.get(token, "")[:-1], NO_TOKEN) for token in range(size)
+            longest_in.get(spelling.get(token, "")[:-1], NO_TOKEN) for token in range(size)
         ]
+        # A trie of the spellings, in which edge n leads to node n and the root is -1.
+        node = {prefix: number for number, prefix in enumerate(longest_in)}
+        self.edges = pd.Index([node.get(p[:-1], -1) << _CODE_POINT_BITS | ord(p[-1]) for p in node])
+        self.longest_at_node = np.array(list(longest_in.values()))
 
-    def has_arc(self, state: array, token: int) -> bool:
-        """Whether the token may come next in this state."""
-        return not bisect_right(state, self.label[token]) & 1
-
-    def encode(self, word: str) -> list[int]:
-        """The labels of the path that spells a word.
+    def encode(self, symbols: str) -> list[int]:
+        """The labels of the path that spells these symbols.
 
         The longest arc is tried first, and left again at a dead end. Only one path spells any
-        prefix, so no position is reached twice and the time is linear in the word.
+        prefix, so no position is reached twice and the time is linear.
         """
-        path: list[int] = []
-        position, token = 0, self._longest_token(word, 0)
-        while position < len(word):
-            state = self.target[path[-1]] if path else self.start
-            while token != NO_TOKEN and not self.has_arc(state, token):
-                token = self.next_shorter[token]
-            if token != NO_TOKEN:
-                path.append(token)
-                position += self.length[token]
-                token = self._longest_token(word, position)
-            elif path:
-                position -= self.length[path[-1]]
-                token = self.next_shorter[path.pop()]
+        target, label, length, shorter = self.target, self.label, self.length, self.next_shorter
+        longest, end = self._longest_tokens(symbols), len(symbols)
+        path, position, state, token = [NO_TOKEN], 0, target[NO_TOKEN], longest[0]
+        while position < end:
+            if token == NO_TOKEN:
+                if (last := path.pop()) == NO_TOKEN:
+                    raise ValueError("the vocabulary cannot spell the text")
+                position -= length[last]
+                state, token = target[path[-1]], shorter[last]
+            elif bisect_right(state, label[token]) & 1:
+                token = shorter[token]
             else:
-                raise ValueError(f"the vocabulary cannot spell {word!r}")
-        return path
-
-    def _longest_token(self, word: str, start: int) -> int:
-        token = NO_TOKEN
-        for end in range(start + 1, len(word) + 1):
-            if (longer := self.longest_in.get(word[start:end])) is None:
-                break
-            token = longer
-        return token
+                path.append(token)
+                position += length[token]
+                state, token = target[token], longest[position]
+        return path[1:]
+
+    def _longest_tokens(self, symbols: str) -> memoryview:
+        """The longest token that starts at each position. All positions walk the trie at once."""
+        codes = np.frombuffer(symbols.encode("utf-32-le"), "<i4")
+        longest = np.full(len(codes) + 1, NO_TOKEN)
+        start, node, depth = np.arange(len(codes)), np.full(len(codes), -1), 0
+        while len(start):
+            node = self.edges.get_indexer(node << _CODE_POINT_BITS | codes[start + depth])
+            start, node, depth = start[node >= 0], node[node >= 0], depth + 1
+            longest[start] = self.longest_at_node[node]
+            inside = np.searchsorted(start, len(codes) - depth)
+            start, node = start[:inside], node[:inside]
+        return longest.data
 
 
 def _number_labels(

@@ -99,10 +99,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens, and digests of their ids and of the text that they decode to."""
-    tokenizer = default_tokenizer()
-    encoded = tokenization.encode(read_documents(spark, data_dir), tokenizer)
+    coded = tokenization.round_trip(read_documents(spark, data_dir), default_tokenizer())
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return tokenization.decode(encoded, tokenizer).select(
+    return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

@@ -6,8 +6,8 @@ apply. All merging is done by :class:`TokenAutomaton`.
 
 import json
 import re
-from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hectagrid.llm import blocks
 from hectagrid.llm.bpe_automaton import Merge, TokenAutomaton
+from hectagrid.llm.frames import with_fields
 
 # A task remembers the ids of chunks of text until they take about this much memory.
 CACHE_BYTES = 64 << 20
@@ -35,8 +36,9 @@ class Tokenizer:
     """
 
     def __init__(self, path: str | Path) -> None:
-        source = Path(path).read_text(encoding="utf-8")
-        definition, parts = json.loads(source), tokenizers.Tokenizer.from_str(source)
+        definition = json.loads(Path(path).read_text(encoding="utf-8"))
+        no_merges = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        parts = tokenizers.Tokenizer.from_str(json.dumps(definition | no_merges))
         self._normalizer, self._splitter = parts.normalizer, parts.pre_tokenizer
         self._check(definition)
 
@@ -48,43 +50,47 @@ class Tokenizer:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [Merge(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self._automaton = TokenAutomaton(symbols, merges)
+        self._lengths = np.array(self._automaton.length)
 
-        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        by_id = {token_id: token for token, token_id in (ids | self._special).items()}
+        special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        self._special = {token: np.int32(token_id).tobytes() for token, token_id in special.items()}
+        by_id = {token_id: token for token, token_id in (ids | special).items()}
         self.labels = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 1)])
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._cache, self._cached_bytes = dict(self._special), 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text. Each distinct chunk between white space is encoded once."""
+        if special := "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))):
+            texts = pc.replace_substring_regex(texts, special, r" \0 ")
         chunks = pc.ascii_split_whitespace(texts)
         coded = chunks.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = [self._cache.get(chunk) or self._encode_chunk(chunk) for chunk in distinct]
+        packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         in_order = pa.array(packed, pa.binary()).take(coded.indices)
         bounds = blocks.bounds_of(pc.binary_length(in_order).to_numpy() // 4)
         ids = np.frombuffer(in_order.buffers()[2], np.int32, bounds[-1])
         return blocks.lists(bounds[chunks.offsets.to_numpy()], ids)
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = array("i")
-        for piece in self._around_special.split(chunk):
-            if piece in self._special:
-                ids.append(self._special[piece])
-            else:
-                for word in self._words(piece):
-                    ids.extend(self._automaton.encode(word + _WORD_END))
+    def _packed_ids(self, chunks: list[str]) -> list[bytes]:
+        """Each chunk's ids as bytes. No merge passes a word's end, so new chunks share one path."""
         if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        packed = self._cache[chunk] = ids.tobytes()
-        self._cached_bytes += _CACHE_ENTRY_BYTES + len(chunk) + len(packed)
-        return packed
-
-    def _words(self, text: str) -> list[str]:
-        normal = self._normalizer.normalize_str(text) if self._normalizer else text
-        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+            self._cache, self._cached_bytes = dict(self._special), 0
+        new = [chunk for chunk in chunks if chunk not in self._cache]
+        words, word_bounds = self._words(new)
+        ids = np.array(self._automaton.encode(_WORD_END.join([*words, ""])), np.int32)
+        symbol_bounds = blocks.bounds_of(list(map(len, words)))[word_bounds] + word_bounds
+        cuts = ids.itemsize * np.searchsorted(blocks.bounds_of(self._lengths[ids]), symbol_bounds)
+        packed = ids.tobytes()
+        self._cache.update(zip(new, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
+        self._cached_bytes += _CACHE_ENTRY_BYTES * len(new) + symbol_bounds[-1] + len(packed)
+        return list(map(self._cache.get, chunks))
+
+    def _words(self, chunks: list[str]) -> tuple[list[str], np.ndarray]:
+        """The byte-level words of some chunks, and each chunk's bounds among them."""
+        normal = list(map(self._normalizer.normalize_str, chunks)) if self._normalizer else chunks
+        found = self._splitter.pre_tokenize_str(" ".join(normal))
+        chunk_starts = blocks.bounds_of([len(chunk) + 1 for chunk in normal])
+        bounds = np.searchsorted([start for _, (start, _) in found], chunk_starts)
+        return [word for word, _ in found], bounds
 
     def _check(self, definition: dict) -> None:
         model = definition["model"]
@@ -97,7 +103,7 @@ class Tokenizer:
             or any(token[name] for token in definition["added_tokens"] for name in token_options)
             or any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
             or self._splitter is None
-            or [len(word) for word in self._words("a \n ß")] != [1, 2]
+            or [len(word) for word in self._words(["a \n ß"])[0]] != [1, 2]
         ):
             raise ValueError("not a plain byte-level BPE with word ends that drops white space")
 
@@ -117,14 +123,32 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     labels = tokenizer.labels
 
-    def emit_labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            lengths = batch.value_lengths().fill_null(0).to_numpy()
-            for paths in blocks.in_blocks(batch, 4 * lengths):
-                ids = paths.flatten().fill_null(-1).to_numpy()
-                emitted = labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(labels))))
-                bounds = blocks.bounds_of(paths.value_lengths().fill_null(0).to_numpy())
-                kept_before = blocks.bounds_of(emitted.is_valid().to_numpy(zero_copy_only=False))
-                yield pc.binary_join(blocks.lists(kept_before[bounds], emitted.drop_null()), " ")
-
-    return rows.withColumn("decoded", F.arrow_udf(emit_labels, "string")("token_ids"))
+            for paths in blocks.in_blocks(batch, 4 * _lengths(batch)):
+                yield _emit_labels(paths, labels)
+
+    return rows.withColumn("decoded", F.arrow_udf(by_block, "string")("token_ids"))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one step, which takes half as many Python workers."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        paths = tokenizer.encode(texts)
+        return blocks.structs(token_ids=paths, decoded=_emit_labels(paths, tokenizer.labels))
+
+    fields = "token_ids array<int>, decoded string"
+    return with_fields(docs, blocks.per_text(there_and_back, fields))
+
+
+def _lengths(paths: pa.Array) -> np.ndarray:
+    return paths.value_lengths().fill_null(0).to_numpy()
+
+
+def _emit_labels(paths: pa.Array, labels: pa.Array) -> pa.Array:
+    ids = paths.flatten().fill_null(-1).to_numpy()
+    emitted = labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(labels))))
+    kept_before = blocks.bounds_of(emitted.is_valid().to_numpy(zero_copy_only=False))
+    bounds = kept_before[blocks.bounds_of(_lengths(paths))]
+    return pc.binary_join(blocks.lists(bounds, emitted.drop_null()), " ")

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from hectagrid.execution import local_table
 from hectagrid.llm import queries, tokenization
 from hectagrid.llm.bpe_automaton import Merge, TokenAutomaton
-from hectagrid.llm.tokenization import Tokenizer, decode, encode
+from hectagrid.llm.tokenization import Tokenizer, decode, encode, round_trip
 from tests.llm.corpus import ODD_ROWS, odd_documents, passed_through, plan_of
 
 TRICKY = ["<|endoftext|>", "<|STARTOFTEXT|>", "'s", "'LL", "</w>", "ΑΣ", "́", " ", "aaaaa", "!"]
@@ -79,6 +79,8 @@ def test_odd_rows_and_empty_tables(spark, tokenizer, package):
     for row in rows:
         assert row.token_ids == package.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == package.decode(row.token_ids, skip_special_tokens=False)
+    names = ["token_ids", "decoded"]
+    assert round_trip(docs, tokenizer).select(names).collect() == coded.select(names).collect()
     assert decode(encode(docs.limit(0), tokenizer), tokenizer).count() == 0
 
 
