@@ -32,13 +32,16 @@ def cut_and_measure(
     """
     features = study.features_of(layers)
 
-    def repair() -> tuple[DataFrame, DataFrame]:
-        outlined = materialize(layer_outlines(features, study.lattice.srid, chosen))
-        return outlined, broadcast_if_small(outline_totals(outlined))
+    def repair() -> DataFrame:
+        return materialize(layer_outlines(features, study.lattice.srid, chosen))
 
-    (outlined, totals), _ = concurrently(study.spark, repair, study.grid.slices)
+    outlined, _ = concurrently(study.spark, repair, study.grid.slices)
     shapes = outlined.where("is_chosen").selectExpr(*overlay.AS_ORIGIN, "score", "edges")
-    pieces = overlay.cut(shapes, study.grid)
+    pieces, totals = concurrently(
+        study.spark,
+        lambda: overlay.cut(shapes, study.grid),
+        lambda: broadcast_if_small(outline_totals(outlined)),
+    )
     if kept is not None:
         pieces = pieces.unionByName(overlay.with_own_scores(kept, features).select(pieces.columns))
     return overlay.measure(pieces, totals)
@@ -213,15 +216,20 @@ def scored_pieces(
     the ``reused``. All others go through :func:`cut_and_measure` together.
     """
     rules = study.model.rules_of(layers)
-    seconds = LayerLookup(study, workspace, rule_ops.second_layers(rules, kinds), inputs_first=True)
-    needed = {*layers, *seconds.shaped}
+    read = rule_ops.second_layers(rules, kinds)
+    needed = {*layers, *read}
     to_cut, to_read = sorted(needed - reused.keys()), sorted(needed & reused.keys())
-    parts = [cut_and_measure(study, to_cut, chosen, kept)] if to_cut or not to_read else []
-    if to_read:
-        stored = workspace.read_layers(reused[layer] for layer in to_read)
-        parts.append(overlay.with_own_scores(stored, study.features_of(to_read)))
-    pieces = materialize(reduce(DataFrame.unionByName, parts))
-    gridded = rule_ops.gridded_scores(seconds.pieces())
-    return rule_ops.score_overlay(pieces, rules, gridded, seconds.shaped, kinds).where(
-        one_of("origin_layer", layers)
+
+    def measured() -> DataFrame:
+        parts = [cut_and_measure(study, to_cut, chosen, kept)] if to_cut or not to_read else []
+        if to_read:
+            stored = workspace.read_layers(reused[layer] for layer in to_read)
+            parts.append(overlay.with_own_scores(stored, study.features_of(to_read)))
+        return materialize(reduce(DataFrame.unionByName, parts))
+
+    pieces, seconds = concurrently(
+        study.spark, measured, lambda: LayerLookup(study, workspace, read, inputs_first=True)
     )
+    gridded = rule_ops.gridded_scores(seconds.pieces())
+    scored = rule_ops.score_overlay(pieces, rules, gridded, seconds.shaped, kinds)
+    return scored.where(one_of("origin_layer", layers))

@@ -54,7 +54,8 @@ def run_intersect_rule(
     result is kept as by :func:`run_area_rule`.
     """
     found = LayerLookup(study, workspace, [second_layer])
-    found.require_known()
+    if found.shaped:
+        concurrently(study.spark, found.require_known, study.grid.slices)
     second = study.features_of(found.shaped) if found.shaped else found.pieces()
 
     def rule(pieces: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-SQL_DEFAULTS = {
+# Unlocated records pile up in one square, so splitting it is worth an extra shuffle.
+SKEW_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+SQL_DEFAULTS = SKEW_DEFAULTS | {
     "spark.sql.session.timeZone": "UTC",
-    # Unlocated records pile up in one square, so splitting it is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting wherever the smaller side's partitions turn out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Small per-square sets and maps stay in a hash table instead of falling back to a sort.
@@ -29,7 +30,12 @@ def build_session(
     chosen = START_SETTINGS | (settings or {})
     builder = SparkSession.builder.appName("hectagrid").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    set_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
+    """Apply those of some SQL settings that the session has not chosen itself."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark

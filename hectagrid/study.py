@@ -11,6 +11,7 @@ from hectagrid.lattice import Lattice
 from hectagrid.model import Model
 from hectagrid.operators.grid import Grid, accepted_cells
 from hectagrid.operators.layers import as_layers
+from hectagrid.session import SKEW_DEFAULTS, set_defaults
 from hectagrid.sources import schemas
 
 MODEL_TABLES = ("categories", "category_definition", "category_definition_rules", "scoring_rules")
@@ -20,7 +21,8 @@ class Study:
     """Input tables, read as ``<folder>/<name>.parquet`` unless ``tables`` supplies them.
 
     ``tables`` takes any DataFrame with the declared columns, so inputs can as well come from a
-    metastore, a database or another job.
+    metastore, a database or another job. In any session, a study turns on the splitting of hot
+    join keys unless that was turned off.
     """
 
     def __init__(
@@ -31,6 +33,7 @@ class Study:
         tables: Mapping[str, DataFrame] | None = None,
         lattice: Lattice = Lattice(),
     ) -> None:
+        set_defaults(spark, SKEW_DEFAULTS)
         self.spark = spark
         self.folder = folder
         self.lattice = lattice
