@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from hectagrid.llm.frames import whole_text
@@ -15,6 +15,8 @@ from hectagrid.llm.frames import whole_text
 BLOCK_BYTES = 1 << 20
 # What a row counts for besides its text, which bounds the rows of a block.
 ROW_BYTES = 512
+# Executors hold several copies of a batch outside their heap, and gain nothing from a large one.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BLOCK_BYTES
 
 WHITE_SPACE = b" \t\n\v\f\r"
 DIGITS = b"0123456789"
@@ -41,6 +43,12 @@ def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
     return in_blocks(texts.cast(pa.string()), pc.binary_length(texts).to_numpy())
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the batches that Spark hands to Python small, unless the session has chosen a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed by a function that takes a block of texts and returns a value for each."""
 
@@ -48,6 +56,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
         for batch in batches:
             yield from map(function, text_blocks(batch))
 
+    limit_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into filters and so running it twice.
     return F.arrow_udf(by_block, result_type).asNondeterministic()(whole_text())
 
