@@ -165,8 +165,8 @@ def _seeds(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         spans = rows.groupBy(key).agg(F.min("line").alias("seed"), F.max("line").alias("last"))
         return lookup_join(rows, spans.where("seed != last").drop("last"), key, "inner")
 
-    crowded = with_leader(lines.select("leaf", "line", "fields"), "leaf")
-    variants = materialize(crowded.drop("seed").distinct())
+    distinct = lines.select("leaf", "line", "fields").distinct()
+    variants = materialize(with_leader(distinct, "leaf").drop("seed"))
     fields = variants.select("line", "leaf", F.posexplode("fields"))
     votes = with_leader(fields.selectExpr("line", "xxhash64(leaf, pos, col) AS field"), "field")
     elected = votes.where("seed != line").groupBy("line").agg(F.mode("seed", True).alias("seed"))
