@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from hectagrid.execution import materialize
 from hectagrid.llm import blocks
 from hectagrid.llm.frames import WORD_PATTERN, attach, id_order, let, row_identity
+from hectagrid.llm.near_duplicates import Similarity
 from hectagrid.operators.joins import lookup_join
 
 WILDCARD = "<*>"
 # Two texts that share a line are mostly a text and its revision, which near-duplicate search finds.
 MIN_DOCUMENTS = 3
+# Sketches are this close for 99% of texts of similarity 0.8, and for 3% of those of 0.4.
+NEAR_COPY_BITS = 12
 
 _LINES_TYPE = "array<struct<number: int, line: long, leaf: long, fields: array<int>>>"
 
@@ -78,6 +81,7 @@ def drop_recurring_lines(
     *,
     min_documents: int = MIN_DOCUMENTS,
     keep_first: bool = True,
+    spare_near_copies: bool = False,
     count_as: str = "n_dropped_lines",
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template is in ``min_documents`` different texts.
@@ -86,9 +90,14 @@ def drop_recurring_lines(
     that nothing leaves the corpus altogether. Copies of a text, repeated rows included, count once
     and all fare alike. Blank lines stay, as do repeats within one text alone. A null text stays
     null, and a text that loses every line becomes empty. The column ``count_as`` is added.
+
+    With ``spare_near_copies``, texts that resemble the first keep its lines too. Use it ahead of a
+    search for near duplicates, which would not recognise them once they are gutted.
     """
-    recurring = _recurring_lines(docs, tree, min_documents)
-    if keep_first:
+    recurring = _recurring_lines(docs, tree, min_documents, with_sketches=spare_near_copies)
+    if keep_first and spare_near_copies:
+        recurring = recurring.where(f"bit_count(sketch ^ first.sketch) > {NEAR_COPY_BITS}")
+    elif keep_first:
         recurring = recurring.where("identity.text_hash != first.identity.text_hash")
     per_row = recurring.groupBy("identity").agg(F.collect_set("number").alias("numbers"))
     marked, found = attach(docs, row_identity(), materialize(per_row))
@@ -132,22 +141,27 @@ def recurring_templates(
     )
 
 
-def _recurring_lines(docs: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
-    """``(identity, number, template, n_documents, first)`` for each line of such a template."""
-    parsed = blocks.per_text(tree.parse, _LINES_TYPE).alias("lines")
+def _recurring_lines(
+    docs: DataFrame, tree: TemplateTree, min_documents: int, with_sketches: bool = False
+) -> DataFrame:
+    """``(identity, sketch, number, template, n_documents, first)`` for each recurring line."""
+
+    def parse(texts: pa.Array) -> pa.Array:
+        sketch = Similarity().sketches(texts) if with_sketches else np.zeros(len(texts), np.int64)
+        return blocks.structs(sketch=sketch, lines=tree.parse(texts))
+
+    parsed = blocks.per_text(parse, f"sketch long, lines {_LINES_TYPE}").alias("parsed")
     stored = materialize(docs.select(row_identity().alias("identity"), parsed))
-    lines = stored.select("identity", F.inline("lines"))
+    lines = stored.select("identity", "parsed.sketch", F.inline("parsed.lines"))
     templated = lines.join(materialize(_seeds(lines, tree)), "line", "left").select(
-        "identity", "number", F.coalesce("seed", "line").alias("template")
+        "identity", "sketch", "number", F.coalesce("seed", "line").alias("template")
     )
+    first = F.min(id_order(F.struct("doc_id", "text_hash")).withField("sketch", F.col("sketch")))
     recurring = (
-        templated.groupBy("template", "identity.text_hash")
+        templated.groupBy("template", "identity.text_hash", "sketch")
         .agg(F.min("identity.doc_id").alias("doc_id"))
         .groupBy("template")
-        .agg(
-            F.count("*").alias("n_documents"),
-            F.min(id_order(F.struct("doc_id", "text_hash"))).alias("first"),
-        )
+        .agg(F.count("*").alias("n_documents"), first.alias("first"))
         .where(F.col("n_documents") >= min_documents)
     )
     return lookup_join(templated, recurring, "template", "inner")
