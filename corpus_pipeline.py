@@ -4,6 +4,8 @@ Each stage takes a session, its documents and the data folder. All but the last
 they were given, so a stage can be rerun on its own from the stored result of the one before.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from hectagrid.llm.mixing import cycling_weights, mix_sources
 from hectagrid.llm.near_duplicates import drop_near_duplicates
 from hectagrid.llm.quality_classifier import keep_accepted
 from hectagrid.llm.queries import default_tokenizer, labelled_classifier, read_documents
+from hectagrid.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,12 +31,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines whose template recurs, and the rows that this leaves without a word.
 
-    ``n_chars`` follows a shortened text. Rows that lose nothing, null texts too, stay as they are.
+    What copies and near copies share is left to the next stage. ``n_chars`` follows a shortened
+    text. Rows that lose nothing, null texts too, stay as they are.
     """
     dropped = unused_name(docs, "dropped_lines")
     untouched = F.col(dropped) == 0
     return (
-        drop_recurring_lines(docs, count_as=dropped)
+        drop_recurring_lines(docs, spare_near_copies=True, count_as=dropped)
         .where(untouched | F.col("text").rlike(WORD_PATTERN))
         .withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
         .drop(dropped)
@@ -55,8 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, their ``decoded`` text and ``n_tokens``; a null text has no tokens."""
-    tokenizer = default_tokenizer()
-    coded = tokenization.decode(tokenization.encode(docs, tokenizer), tokenizer)
+    coded = tokenization.round_trip(docs, default_tokenizer())
     return coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -81,3 +84,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare a training corpus.")
+    parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    tokenized = run(build_session(), arguments.data, arguments.output)
+    tokenized.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
