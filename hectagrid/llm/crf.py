@@ -4,6 +4,7 @@ A token is a few feature numbers. A label's score at a token is the sum of the w
 features of the tokens around it, and each pair of successive labels adds a weight of its own.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -31,12 +32,7 @@ class Batch:
         steps_left = lengths[sequence] - step
 
         self.token = bounds[sequence] + step
-        self.steps = [slice(*ends) for ends in pairwise(bounds_of(widths).tolist())]
-        # For each step but the first: where its sequences were a step earlier, and where they are.
-        self.links = [
-            (slice(before.start, before.start + now.stop - now.start), now)
-            for before, now in pairwise(self.steps)
-        ]
+        self._step_bounds = bounds_of(widths)
         self.features = np.pad(features, ((0, 1), (0, 0)), constant_values=OUTSIDE)
         self.neighbours = [
             np.where(
@@ -47,6 +43,17 @@ class Batch:
             for offset in WINDOW
         ]
 
+    def steps(self, backwards: bool = False) -> Iterator[slice]:
+        """The tokens of each step."""
+        bounds = self._step_bounds[:: -1 if backwards else 1]
+        return (slice(*sorted(ends)) for ends in pairwise(bounds.data))
+
+    def links(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
+        """For each step but the first: where its sequences were a step earlier, and are now."""
+        for pair in pairwise(self.steps(backwards)):
+            before, now = reversed(pair) if backwards else pair
+            yield slice(before.start, before.start + now.stop - now.start), now
+
 
 @dataclass(frozen=True)
 class Crf:
@@ -65,12 +72,12 @@ class Crf:
     def decode(self, batch: Batch) -> np.ndarray:
         """Each token's label on its sequence's best path, by the Viterbi algorithm."""
         best = self.scores(batch)
-        for before, now in batch.links:
+        for before, now in batch.links():
             reached = (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
             # Only differences matter, and sums over a long sequence would drown them.
             best[:, now] += reached - reached[0]
         labels, following = np.zeros(len(batch.token), np.intp), []
-        for now in reversed(batch.steps):
+        for now in batch.steps(backwards=True):
             best[:, now][:, : len(following)] += self.transitions[:, following]
             following = labels[batch.token[now]] = best[:, now].argmax(axis=0)
         return labels
@@ -80,12 +87,12 @@ class Crf:
         scores, passing = self.scores(batch), np.exp(self.transitions)
         potential = np.exp(scores - scores.max(axis=0))
         forward, backward = potential.copy(), np.ones_like(potential)
-        for before, now in batch.links:
+        for before, now in batch.links():
             forward[:, now] = _normalised(potential[:, now] * (passing.T @ forward[:, before]))
 
         observed = np.eye(len(passing))[:, labels[batch.token]]
         of_transitions = np.zeros_like(passing)
-        for before, now in reversed(batch.links):
+        for before, now in batch.links(backwards=True):
             ahead = _normalised(potential[:, now] * backward[:, now])
             backward[:, before] = passing @ ahead
             behind = forward[:, before] / (forward[:, before] * backward[:, before]).sum(axis=0)

@@ -36,7 +36,7 @@ CUE_WORDS = {
     "identity": "ssn passport security",
     "account": "iban account konto",
     "secret": "token secret password passwd key apikey api_key access_token secret_key bearer",
-    "reference": "order invoice version commit page isbn checksum",
+    "impersonal": "order invoice version commit page isbn checksum",
 }
 
 # How many values each attribute of a token has, in the order in which Tokens lists them.
