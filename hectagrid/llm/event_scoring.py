@@ -27,6 +27,8 @@ MAX_PENDING_COUNTS = 2_000_000
 # The 64-bit events of a block of texts, and each text's bounds among them. No text has none.
 EventReader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+_PARTIAL_SCORE = "struct<n_events long, log_p double, rare array<struct<event long, times long>>>"
+
 
 class LanguageModel(Protocol):
     """A model under which a text's probability is the product of those of its events."""
@@ -65,6 +67,7 @@ def count_events(docs: DataFrame, reader: EventReader) -> DataFrame:
         if pending:
             yield from summed(pending).to_batches()
 
+    blocks.limit_batches(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
     partial = texts.mapInArrow(count_in_task, "event long, count long")
     return partial.groupBy("event").agg(F.sum("count").alias("count"))
@@ -79,7 +82,7 @@ def score_texts(
     that occurred in training. All models share one pass over the texts.
     """
     scorers = {name: _FrequentEvents(model, max_broadcast) for name, model in models.items()}
-    fields = ", ".join(f"{name} {_FrequentEvents.RESULT_TYPE}" for name in models)
+    fields = ", ".join(f"{name} {_PARTIAL_SCORE}" for name in models)
 
     def score_in_place(texts: pa.Array) -> pa.Array:
         return blocks.structs(**{name: scorer.score(texts) for name, scorer in scorers.items()})
@@ -91,9 +94,9 @@ def score_texts(
     joined, totals = scored, []
     for name, model in models.items():
         part = F.col("parts")[name]
-        rare = scored.select("row", F.explode(part["rare"]).alias("event"))
+        rare = scored.select("row", F.inline(part["rare"]))
         priced = lookup_join(rare, model.price(rare.select("event").distinct()), "event", "inner")
-        sums = F.struct(F.sum("log_p").alias("log_p"), F.count_if(~F.col("known")).alias("unknown"))
+        sums = F.expr("struct(sum(times * log_p) AS log_p, sum(if(known, 0, times)) AS unknown)")
         joined = joined.join(priced.groupBy("row").agg(sums.alias(f"rare_{name}")), "row", "left")
         rest = F.col(f"rare_{name}")
         total = F.struct(
@@ -113,8 +116,6 @@ def summable_log(probability: Column) -> Column:
 class _FrequentEvents:
     """The prices of at most ``limit`` of a model's most frequent events."""
 
-    RESULT_TYPE = "struct<n_events: long, log_p: double, rare: array<long>>"
-
     def __init__(self, model: LanguageModel, limit: int) -> None:
         # Eight tiers to each doubling of the count make at most 512 rows to collect.
         seen = model.seen().withColumn("tier", F.floor(8 * F.log2("count")))
@@ -128,12 +129,17 @@ class _FrequentEvents:
         self.log_p = np.append(table["log_p"].to_numpy(), 0.0)
 
     def score(self, texts: pa.Array) -> pa.Array:
-        """Per text: how many events it has, the sum over the frequent ones, and all the others."""
+        """Per text: its number of events, the sum over the frequent ones, counts of the others."""
         events, bounds = self.reader(texts)
         index = self.events.get_indexer(events)
-        rare = np.flatnonzero(index < 0)
+        missed = np.flatnonzero(index < 0)
+        text = np.searchsorted(bounds, missed, "right") - 1
+        places = pa.table({"text": text, "event": events[missed]})
+        rare = places.group_by(["text", "event"], use_threads=False).aggregate([([], "count_all")])
+        text, event, times = (column.to_numpy() for column in rare.sort_by("text").columns)
+        rare_bounds = np.searchsorted(text, np.arange(len(bounds)))
         return blocks.structs(
             n_events=np.diff(bounds),
             log_p=np.add.reduceat(self.log_p[index], bounds[:-1]),
-            rare=blocks.lists(np.searchsorted(rare, bounds), events[rare]),
+            rare=blocks.lists(rare_bounds, blocks.structs(event=event, times=times)),
         )
