@@ -144,3 +144,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fingerprint of each text that ignores the order of its paragraphs."""
     return with_fingerprints(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
+REPORTS = (
+    licence_matches,
+    quality_scores,
+    language_model_scores,
+    quality_verdicts,
+    source_mix,
+    token_digests,
+    near_duplicate_classes,
+    personal_data_spans,
+    deduplicated_lines,
+    document_fingerprints,
+)

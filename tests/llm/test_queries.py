@@ -11,6 +11,7 @@ import pytest
 import tokenizers
 
 from hectagrid.llm import queries, sql
+from hectagrid.llm.__main__ import main
 from hectagrid.llm.personal_patterns import PATTERNS, pattern_spans
 from tests.builders import by_key
 from tests.tables import assert_same_rows
@@ -66,3 +67,11 @@ def test_personal_data_is_listed_and_plain_prose_is_left_alone(spark, data_dir,
         for kind in PATTERNS:
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in matched)
         assert row.spans == "" or any(map(str.isdigit, text)) or "access_key" in row.spans
+
+
+@pytest.mark.parametrize(
+    "report", ["licence_matches", "deduplicated_lines", "document_fingerprints"]
+)
+def test_the_command_line_writes_a_row_per_document(spark, data_dir, texts, tmp_path, report):
+    main([report, data_dir, str(tmp_path / "report")])
+    assert sorted(pq.read_table(tmp_path / "report")["doc_id"].to_pylist()) == sorted(texts)
