@@ -1,12 +1,13 @@
 """Exact Jaccard tests between sets, and an exact way to find the pairs that are worth testing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import materialize
 from hectagrid.operators.joins import lookup_join
 
 _ROUNDING = 1e-6
+_BITMAP_WORDS = 16
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -27,6 +28,9 @@ def possible_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     two sets share at most what each has left from their first common item on. That gives each item
     a ``reach``: the size of the largest set that can be similar if this is the first common item.
     Items of a passage that many sets have come late and reach nothing.
+
+    The join also tests a bitmap of each set's items (Sandes and others, 2017), since two sets
+    differ in at least as many items as their bitmaps do in bits. So few near misses leave it.
     """
     items = sets.select("node", "label", F.size("items").alias("size"), F.explode("items"))
     items = items.withColumnRenamed("col", "item")
@@ -35,27 +39,43 @@ def possible_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         .agg(F.count("*").alias("sets"), (F.min("label") != F.max("label")).alias("mixed"))
         .where("mixed")
     )
+    by_frequency = F.sort_array(F.collect_list(F.struct("sets", "item")), asc=False)["item"]
     ordered = (
         lookup_join(items, between_labels, "item", "inner")
         .groupBy("node", "label", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "item")), asc=False)["item"].alias("all"))
-        .select("node", "label", "size", F.posexplode("all").alias("commoner", "item"))
+        .agg(by_frequency.alias("shared"), _bitmap().alias("map"))
+        .select("node", "label", "size", "map", F.posexplode("shared").alias("commoner", "item"))
     )
     reach = (F.col("commoner") + 1) * (1 + threshold) / threshold - F.col("size") + _ROUNDING
-    prefixes = ordered.select("item", "node", "label", "size", reach.alias("reach"))
+    prefixes = ordered.select("item", "node", "label", "size", "map", reach.alias("reach"))
     larger = materialize(prefixes.where(F.col("reach") >= threshold * F.col("size")))
-    smaller = larger.where("reach >= size").toDF("item", "b", "b_label", "b_size", "b_reach")
+    smaller = larger.where("reach >= size")
+    smaller = smaller.toDF("item", "b", "b_label", "b_size", "b_map", "b_reach")
+
+    bits = " + ".join(f"bit_count(map.word{n} ^ b_map.word{n})" for n in range(_BITMAP_WORDS))
+    allowed = F.expr("size + b_size") * (1 - threshold) / (1 + threshold) + _ROUNDING
+    close = F.isnull("b_map") | (F.expr(f"map.unshared + b_map.unshared + {bits}") <= allowed)
+    fits = F.expr("b_size <= least(size, reach) AND size <= b_reach") & close
 
     # A set meets a label as a whole first, so the members of one label never meet each other.
-    fits = "b_size <= least(size, reach) AND size <= b_reach"
     labels = smaller.groupBy("item", "b_label").agg(
-        F.min("b_size").alias("b_size"), F.max("b_reach").alias("b_reach")
+        F.min("b_size").alias("b_size"),
+        F.max("b_reach").alias("b_reach"),
+        F.when(F.count("*") == 1, F.first("b_map")).alias("b_map"),
     )
-    probes = lookup_join(larger, labels, "item", "inner").where(f"label != b_label AND {fits}")
     return (
-        probes.drop("b_size", "b_reach")
+        lookup_join(larger, labels, "item", "inner")
+        .where(F.expr("label != b_label") & fits)
+        .drop("b_size", "b_reach", "b_map")
         .join(smaller, ["item", "b_label"])
         .where(fits)
         .selectExpr("greatest(node, b) AS a", "least(node, b) AS b")
         .distinct()
     )
+
+
+def _bitmap() -> Column:
+    """Aggregate over a set's shared items: a bit that each flips, and how many others it has."""
+    flips = f"if(pmod(shiftright(item, 6), {_BITMAP_WORDS}) = {{0}}, shiftleft(1L, item & 63), 0)"
+    words = [F.expr(f"bit_xor({flips.format(n)}) AS word{n}") for n in range(_BITMAP_WORDS)]
+    return F.struct(*words, F.expr("size - count(*) AS unshared"))

@@ -97,6 +97,13 @@ def test_a_shared_passage_and_a_large_class_make_no_pairs(spark):
     assert possible_pairs(local_table(spark, quoting + one_class, SETS), 0.8).count() == 0
 
 
+def test_a_crowd_of_near_misses_makes_few_pairs(spark):
+    dice = random.Random(4)
+    common = [dice.getrandbits(63) for _ in range(200)]
+    sets = [(n, n, [*dice.sample(common, 185), *range(20 * n, 20 * n + 15)]) for n in range(400)]
+    assert possible_pairs(local_table(spark, sets, SETS), 0.8).count() < 400
+
+
 def test_a_long_chain_and_a_star_become_components(spark):
     chain = random.Random(3).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (800, 800)]
