@@ -1,8 +1,10 @@
 """Fingerprints are equal for equal multisets of paragraphs, add up, and estimate overlap."""
 
+import hashlib
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from hectagrid.execution import local_table
@@ -29,6 +31,17 @@ def assert_equal_just_for_equal_multisets(rows: list) -> None:
     assert len(pairs) == len(dict(pairs)) == len({row.fingerprint for row in rows})
 
 
+def test_the_format_is_the_plain_sum_of_hashed_lanes(spark):
+    def lane(paragraph: str, number: int) -> int:
+        seed = xxhash.xxh64_intdigest(number.to_bytes(4, "little"), 42)
+        hashed = xxhash.xxh64_digest(hashlib.sha256(paragraph.encode()).digest(), seed)
+        return int.from_bytes(hashed[:2], signed=True) | 1
+
+    parts = ["Größe", "😀 b", "Größe"]
+    expected = "".join(f"{sum(lane(part, n) for part in parts) % 2**32:08x}" for n in range(1, 65))
+    assert with_fingerprints(numbered(spark, ["\n".join(parts)])).first().fingerprint == expected
+
+
 def test_order_does_not_matter_but_number_does(spark):
     texts = ["a\nb", "b\n\na\n", "a\nb\nb", "a\na\nb", "a b", "A\nb", "a\n" * 2**16, ""]
     assert_equal_just_for_equal_multisets(with_fingerprints(numbered(spark, texts)).collect())

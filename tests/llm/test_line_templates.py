@@ -1,17 +1,13 @@
 """Recurring lines go, with their variable fields; everything else stays."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
-from hectagrid.llm.line_templates import drop_recurring_lines, recurring_templates
+import pyarrow as pa
+
+from hectagrid.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.builders import by_key
-from tests.llm.corpus import (
-    ODD_ROWS,
-    documents,
-    numbered,
-    odd_documents,
-    passed_through,
-    prose,
-)
+from tests.llm.corpus import ODD_ROWS, documents, numbered, odd_documents, passed_through, prose
 
 # The bylines are made up for the test.
 AUTHORS = "ada bo cy di ada ada eve flo".split()
@@ -29,6 +25,53 @@ def page(number: int) -> list[str]:
     ]
 
 
+def leaf_and_fields(line: str) -> tuple[tuple, tuple]:
+    words = line.split()
+    if not all(map(str.isdigit, words)):
+        words = ["*" if word.isdigit() else word for word in words]
+    rest, count = words[2:], min(len(words[2:]), 8)
+    runs = (rest[len(rest) * n // count : len(rest) * (n + 1) // count] for n in range(count))
+    return (len(words), *words[:2]), tuple(map(tuple, runs))
+
+
+def cleaned_in_one_process(texts: list[str]) -> list[str]:
+    """The whole method line by line. Only the order among lines comes from their hashes."""
+    lines = [line for text in texts for line in text.split("\n")]
+    hashes = TemplateTree().parse(pa.array(lines)).flatten().field("line").to_pylist()
+    rank = dict(zip(map(leaf_and_fields, lines), hashes))
+
+    def template(line: str) -> tuple:
+        leaf, fields = own = leaf_and_fields(line)
+        peers = sorted((other for other in rank if other[0] == leaf), key=rank.get)
+        votes = Counter(next(p for p in peers if p[1][n] == run) for n, run in enumerate(fields))
+        seed = min(votes.keys() - {own}, key=lambda peer: (-votes[peer], rank[peer]), default=own)
+        agreeing = sum(a == b for a, b in zip(fields, seed[1]))
+        return seed if (2 + agreeing) / (2 + len(fields)) >= 0.7 else own
+
+    holders = defaultdict(dict)
+    for text in texts:
+        for line in text.split("\n"):
+            holders[template(line)][text] = None
+
+    def stays(line: str, text: str) -> bool:
+        first, *others = holders[template(line)]
+        return len(others) < 2 or text == first
+
+    return ["\n".join(line for line in text.split("\n") if stays(line, text)) for text in texts]
+
+
+def test_random_lines_fare_as_in_a_plain_implementation(spark):
+    dice = random.Random(0)
+
+    def line() -> str:
+        return " ".join(dice.choices("aaaaaabcde17", k=dice.choice([1, 3, 5, 8, 14])))
+
+    texts = ["\n".join(line() for _ in range(dice.randint(1, 5))) for _ in range(250)]
+    found = by_key(drop_recurring_lines(numbered(spark, texts)), "doc_id", "text")
+    assert found == dict(enumerate(cleaned_in_one_process(texts)))
+    assert 20 < sum(found[n] == text for n, text in enumerate(texts)) < 200
+
+
 def test_templates_are_generalised_and_dropped_from_all_but_the_first(spark):
     docs = numbered(spark, ["\n".join(page(number)) for number in range(8)])
     cleaned = by_key(drop_recurring_lines(docs.repartition(5)), "doc_id", "text n_dropped_lines")
@@ -50,6 +93,14 @@ def test_a_shared_leaf_copies_and_repeats_in_one_text_are_not_enough(spark):
     assert texts == dict(enumerate(one_leaf + others + ["", "", "rest"]))
 
 
+def test_near_copies_of_the_first_text_can_be_spared(spark):
+    revisions = [f"{prose(1, words=200)}\n{PASSAGE}\n{prose(n, words=3)}" for n in range(2, 6)]
+    docs = numbered(spark, [*revisions, f"{prose(6, words=200)}\n{PASSAGE}"])
+    for spare, expected in ((False, [0, 11, 11, 11, 1]), (True, [0, 0, 0, 0, 1])):
+        cleaned = drop_recurring_lines(docs, spare_near_copies=spare)
+        assert by_key(cleaned, "doc_id", "n_dropped_lines") == dict(enumerate(expected))
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark, "n_dropped_lines")
     rows = passed_through(drop_recurring_lines(docs))

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hectagrid.execution import local_table
-from hectagrid.llm.mixing import cycling_weights, mix_sources, plan_mix
+from hectagrid.llm.mixing import _sampling_key, cycling_weights, letter_share, mix_sources, plan_mix
 from tests.builders import by_key
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, passed_through, plan_of, prose
 from tests.tables import assert_close
+from tests.test_scaling import AS_IF_LARGE, settings
 
 WEIGHTS = "source string, weight double"
 
@@ -34,6 +35,18 @@ def test_excess_is_reshared_twice_and_whole_epochs_come_first(spark):
     assert mixed == +Counter(by_key(planned, "doc_id", "copies"))
 
 
+def test_the_draw_equals_one_sorted_walk_through_each_source(spark):
+    rows = [(n, prose(n, words=1 + n % 37), "en", "aaabc"[n % 5]) for n in range(600)]
+    docs = documents(spark, rows).withColumn("draw", _sampling_key(letter_share(), seed=0))
+    with settings(spark, AS_IF_LARGE):
+        planned = plan_mix(docs, cycling_weights(docs)).collect()
+    walked = Counter()
+    for row in sorted(planned, key=lambda row: row.draw):
+        epochs, rest = divmod(row.target, row.source_size)
+        assert row.copies == epochs + (walked[row.source] + row.size / 2 < rest)
+        walked[row.source] += row.size
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = spark.range(40_000).selectExpr(
         "id AS doc_id", "'word' AS text", "if(id < 30000, 'drawn', 'unlisted') AS source"
