@@ -55,6 +55,9 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, text_blocks(batch))
+        # The worker now waits for its next task, while the JVM beside it may need the memory.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     limit_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into filters and so running it twice.

@@ -7,7 +7,6 @@ apply. All merging is done by :class:`TokenAutomaton`.
 import json
 import re
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +21,7 @@ from hectagrid.llm.bpe_automaton import Merge, TokenAutomaton
 from hectagrid.llm.frames import with_fields
 
 # A task remembers the ids of chunks of text until they take about this much memory.
-CACHE_BYTES = 64 << 20
-_CACHE_ENTRY_BYTES = 120
+CACHE_BYTES = 24 << 20
 # Marks the last symbol of a word. Byte-level words have only printable characters.
 _WORD_END = "\0"
 
@@ -53,36 +51,34 @@ class Tokenizer:
         self._lengths = np.array(self._automaton.length)
 
         special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._special = {token: np.int32(token_id).tobytes() for token, token_id in special.items()}
+        self._special = sorted(special, key=len, reverse=True)
         by_id = {token_id: token for token, token_id in (ids | special).items()}
         self.labels = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 1)])
-        self._cache, self._cached_bytes = dict(self._special), 0
+        # The chunks of text met so far and their ids. The special tokens come first and stay.
+        self._chunks = pa.array(self._special, pa.string())
+        self._ids = pa.array([[special[token]] for token in self._special], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text. Each distinct chunk between white space is encoded once."""
-        if special := "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))):
-            texts = pc.replace_substring_regex(texts, special, r" \0 ")
+        if self._special:
+            any_special = "|".join(map(re.escape, self._special))
+            texts = pc.replace_substring_regex(texts, any_special, r" \0 ")
         chunks = pc.ascii_split_whitespace(texts)
-        coded = chunks.flatten().dictionary_encode()
-        packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        in_order = pa.array(packed, pa.binary()).take(coded.indices)
-        bounds = blocks.bounds_of(pc.binary_length(in_order).to_numpy() // 4)
-        ids = np.frombuffer(in_order.buffers()[2], np.int32, bounds[-1])
-        return blocks.lists(bounds[chunks.offsets.to_numpy()], ids)
-
-    def _packed_ids(self, chunks: list[str]) -> list[bytes]:
-        """Each chunk's ids as bytes. No merge passes a word's end, so new chunks share one path."""
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = dict(self._special), 0
-        new = [chunk for chunk in chunks if chunk not in self._cache]
-        words, word_bounds = self._words(new)
+        is_full = self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES
+        known = len(self._special if is_full else self._chunks)
+        coded = pa.concat_arrays([self._chunks[:known], chunks.flatten()]).dictionary_encode()
+        new = self._encode_chunks(coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
+        self._chunks, self._ids = coded.dictionary, pa.concat_arrays([self._ids[:known], new])
+        in_order = self._ids.take(coded.indices[known:])
+        return pa.ListArray.from_arrays(in_order.offsets.take(chunks.offsets), in_order.values)
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
+        """The ids of each chunk. No merge passes a word's end, so all of them share one path."""
+        words, word_bounds = self._words(chunks)
         ids = np.array(self._automaton.encode(_WORD_END.join([*words, ""])), np.int32)
         symbol_bounds = blocks.bounds_of(list(map(len, words)))[word_bounds] + word_bounds
-        cuts = ids.itemsize * np.searchsorted(blocks.bounds_of(self._lengths[ids]), symbol_bounds)
-        packed = ids.tobytes()
-        self._cache.update(zip(new, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
-        self._cached_bytes += _CACHE_ENTRY_BYTES * len(new) + symbol_bounds[-1] + len(packed)
-        return list(map(self._cache.get, chunks))
+        token_bounds = np.searchsorted(blocks.bounds_of(self._lengths[ids]), symbol_bounds)
+        return blocks.lists(token_bounds, ids)
 
     def _words(self, chunks: list[str]) -> tuple[list[str], np.ndarray]:
         """The byte-level words of some chunks, and each chunk's bounds among them."""
