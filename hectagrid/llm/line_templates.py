@@ -22,12 +22,13 @@ from hectagrid.llm.near_duplicates import Similarity
 from hectagrid.operators.joins import lookup_join
 
 WILDCARD = "<*>"
-# Two texts that share a line are mostly a text and its revision, which near-duplicate search finds.
+# Two texts can share a short line by chance, but not a passage.
 MIN_DOCUMENTS = 3
+MIN_PASSAGE_DOCUMENTS = 2
 # Sketches are this close for 99% of texts of similarity 0.8, and for 3% of those of 0.4.
 NEAR_COPY_BITS = 12
 
-_LINES_TYPE = "array<struct<number: int, line: long, leaf: long, fields: array<int>>>"
+_LINE_TYPE = "struct<number: int, line: long, leaf: long, fields: array<int>, passage: boolean>"
 
 
 @dataclass(frozen=True)
@@ -36,15 +37,16 @@ class TemplateTree:
 
     Each word after the leading ones is a field; in longer lines, the words are dealt into
     ``max_fields`` equal runs. ``similarity`` is the share of the leading words and fields in which
-    a line must agree with its seed.
+    a line must agree with its seed. A line of more than ``passage_words`` words is a passage.
     """
 
     leading_words: int = 2
     max_fields: int = 8
     similarity: float = 0.7
+    passage_words: int = 50
 
     def parse(self, texts: pa.Array) -> pa.Array:
-        """For each line with a word: its number, and hashes of it, its leaf and its fields."""
+        """For each line with a word: its number, hashes of it, its leaf and fields, its kind."""
         block = blocks.Block(texts)
         words = blocks.Words(block)
         text, number, bounds = words.lines()
@@ -71,6 +73,7 @@ class TemplateTree:
             line=np.diff(before[bounds]).view(np.int64),
             leaf=blocks.salted(before[body] - before[bounds[:-1]], lengths).view(np.int64),
             fields=blocks.lists(blocks.bounds_of(field_counts), fields),
+            passage=lengths > self.passage_words,
         )
         return blocks.lists(blocks.bounds_of(np.bincount(text, minlength=len(texts))), lines)
 
@@ -86,6 +89,8 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template is in ``min_documents`` different texts.
 
+    For a passage, as the ``tree`` defines it, two different texts are always enough.
+
     With ``keep_first``, the text with the least id (null last) keeps its lines of a template, so
     that nothing leaves the corpus altogether. Copies of a text, repeated rows included, count once
     and all fare alike. Blank lines stay, as do repeats within one text alone. A null text stays
@@ -150,21 +155,23 @@ def _recurring_lines(
         sketch = Similarity().sketches(texts) if with_sketches else np.zeros(len(texts), np.int64)
         return blocks.structs(sketch=sketch, lines=tree.parse(texts))
 
-    parsed = blocks.per_text(parse, f"sketch long, lines {_LINES_TYPE}").alias("parsed")
+    parsed = blocks.per_text(parse, f"sketch long, lines array<{_LINE_TYPE}>").alias("parsed")
     stored = materialize(docs.select(row_identity().alias("identity"), parsed))
     lines = stored.select("identity", "parsed.sketch", F.inline("parsed.lines"))
     templated = lines.join(materialize(_seeds(lines, tree)), "line", "left").select(
-        "identity", "sketch", "number", F.coalesce("seed", "line").alias("template")
+        "identity", "sketch", "number", "passage", F.coalesce("seed", "line").alias("template")
     )
     first = F.min(id_order(F.struct("doc_id", "text_hash")).withField("sketch", F.col("sketch")))
+    needed = F.least(F.lit(min_documents), F.when(F.col("passage"), MIN_PASSAGE_DOCUMENTS))
     recurring = (
-        templated.groupBy("template", "identity.text_hash", "sketch")
+        templated.groupBy("template", "passage", "identity.text_hash", "sketch")
         .agg(F.min("identity.doc_id").alias("doc_id"))
-        .groupBy("template")
+        .groupBy("template", "passage")
         .agg(F.count("*").alias("n_documents"), first.alias("first"))
-        .where(F.col("n_documents") >= min_documents)
+        .where(F.col("n_documents") >= needed)
+        .drop("passage")
     )
-    return lookup_join(templated, recurring, "template", "inner")
+    return lookup_join(templated.drop("passage"), recurring, "template", "inner")
 
 
 def _seeds(lines: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -93,6 +93,15 @@ def test_a_shared_leaf_copies_and_repeats_in_one_text_are_not_enough(spark):
     assert texts == dict(enumerate(one_leaf + others + ["", "", "rest"]))
 
 
+def test_a_passage_recurs_from_the_second_text_on(spark):
+    fifty, longer = (prose(count, words=count, per_line=count) for count in (50, 51))
+    openings = [fifty, fifty, longer, longer, PASSAGE]
+    texts = [f"{line}\n{prose(number)}" for number, line in enumerate(openings)]
+    cleaned = drop_recurring_lines(numbered(spark, [*texts, texts[4]]))
+    expected = [*texts[:3], prose(3), texts[4], texts[4]]
+    assert by_key(cleaned, "doc_id", "text") == dict(enumerate(expected))
+
+
 def test_near_copies_of_the_first_text_can_be_spared(spark):
     revisions = [f"{prose(1, words=200)}\n{PASSAGE}\n{prose(n, words=3)}" for n in range(2, 6)]
     docs = numbered(spark, [*revisions, f"{prose(6, words=200)}\n{PASSAGE}"])
