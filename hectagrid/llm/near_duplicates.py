@@ -6,7 +6,8 @@
 3. Where a bucket's other members are then still in several classes, they may be linked among
    themselves. Exact bounds tell which of them can be, and those are compared too.
 
-So no bucket is capped, and none is expanded into all its pairs.
+So no bucket is capped, and none is expanded into all its pairs. Texts are sifted before they are
+joined, so most of those that share no bucket are never shuffled.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from hectagrid.llm.bagminhash import Bags, signatures
 from hectagrid.llm.components import component_roots, with_root
 from hectagrid.llm.frames import id_order, row_identity
 from hectagrid.llm.overlap import possible_pairs, similar_pairs
+from hectagrid.llm.sieve import sift
 from hectagrid.operators.joins import lookup_join
 
 
@@ -97,8 +99,10 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each of the :func:`duplicate_classes`: one with its least id."""
-    leaders = _classify(docs, similarity).where("row = leader.row").select("identity")
-    return _fetch(docs, materialize(leaders)).select("document.*")
+    fates = materialize(_classify(docs, similarity).selectExpr("identity", "row = leader.row kept"))
+    leaders, others = (fates.where(fate).select("identity") for fate in ("kept", "NOT kept"))
+    doubtful, safe = sift(docs, row_identity(), others)
+    return safe.union(_fetch(doubtful, leaders).select("document.*"))
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -157,7 +161,8 @@ def _label(nodes: DataFrame, stars: DataFrame, sets: DataFrame, threshold: float
 
 def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add to each wanted ``identity`` one row that has it, as the struct ``document``."""
-    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("document"))
+    likely = sift(docs, row_identity(), wanted.select("identity")).possible
+    rows = likely.select(row_identity().alias("identity"), F.struct("*").alias("document"))
     others = F.col("document").dropFields("text").cast("string")
     # Spark thins out the rows of a window before the shuffle when only the first one is kept.
     place = F.row_number().over(Window.partitionBy("identity").orderBy(others))
