@@ -2,10 +2,12 @@
 
 Lines are parsed by a tree of fixed depth, as log messages are by Drain (He and others, 2017). Words
 with digits become wildcards; the number of words and the leading words then lead to a leaf. Within
-a leaf, a line joins a seed that it mostly agrees with, and where they differ becomes a wildcard.
+a leaf, lines that mostly agree are linked. A template is all lines connected by chains of links,
+and where they differ becomes a wildcard.
 
-The tree is a set of grouping keys, not an object. Seeds are elected by aggregates and joins instead
+The tree is a set of grouping keys, not an object. Links are found by aggregates and joins instead
 of by order of arrival, so no task holds a leaf and the result does not depend on the partitioning.
+It is that of comparing all pairs of a leaf, however crowded.
 """
 
 from dataclasses import dataclass
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 
 from hectagrid.execution import materialize
 from hectagrid.llm import blocks
-from hectagrid.llm.frames import WORD_PATTERN, attach, id_order, let, row_identity
-from hectagrid.llm.near_duplicates import Similarity
+from hectagrid.llm.frames import WORD_PATTERN, attach, id_order, let, row_identity, whole_text
+from hectagrid.llm.near_duplicates import Similarity, with_labels
+from hectagrid.llm.sieve import sift
 from hectagrid.operators.joins import lookup_join
 
 WILDCARD = "<*>"
@@ -28,7 +31,9 @@ MIN_PASSAGE_DOCUMENTS = 2
 # Sketches are this close for 99% of texts of similarity 0.8, and for 3% of those of 0.4.
 NEAR_COPY_BITS = 12
 
-_LINE_TYPE = "struct<number: int, line: long, leaf: long, fields: array<int>, passage: boolean>"
+_ROUNDING = 1e-6
+_LINE_TYPE = "struct<number: int, line: long, leaf: long, passage: boolean>"
+_KEYS_TYPE = "struct<node: long, items: array<long>, buckets: array<long>>"
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,7 @@ class TemplateTree:
 
     Each word after the leading ones is a field; in longer lines, the words are dealt into
     ``max_fields`` equal runs. ``similarity`` is the share of the leading words and fields in which
-    a line must agree with its seed. A line of more than ``passage_words`` words is a passage.
+    two linked lines must agree. A line of more than ``passage_words`` words is a passage.
     """
 
     leading_words: int = 2
@@ -46,37 +51,76 @@ class TemplateTree:
     passage_words: int = 50
 
     def parse(self, texts: pa.Array) -> pa.Array:
-        """For each line with a word: its number, hashes of it, its leaf and fields, its kind."""
-        block = blocks.Block(texts)
-        words = blocks.Words(block)
-        text, number, bounds = words.lines()
-        lengths = np.diff(bounds)
-        line, place = blocks.unroll(lengths)
-
-        has_digit, has_letter = (
-            np.logical_or.reduceat(block.among(members), words.starts)
-            for members in (blocks.DIGITS, blocks.LETTERS)
+        """For each line with a word: its number, hashes of it and of its leaf, and its kind."""
+        text, number, bounds, placed = _placed_words(texts)
+        before = np.cumulative_sum(placed, include_initial=True)
+        lines = blocks.structs(
+            number=number.astype(np.int32),
+            line=np.diff(before[bounds]).view(np.int64),
+            leaf=self._leaves(before, bounds).view(np.int64),
+            passage=np.diff(bounds) > self.passage_words,
         )
-        # Rows of bare numbers would otherwise all be one template.
-        masked = has_digit & (blocks.run_sums(has_letter & ~has_digit, bounds) > 0)[line]
-        placed = blocks.salted(np.where(masked, np.uint64(0), words.hashes()), place)
+        return blocks.lists(blocks.bounds_of(np.bincount(text, minlength=len(texts))), lines)
+
+    def keys(self, texts: pa.Array) -> pa.Array:
+        """For each line with a word: its hash, the items it is compared by, and its buckets.
+
+        The fields are cut into one run more than may differ, and each run names a bucket. So two
+        similar lines always share a bucket.
+        """
+        text, _, bounds, placed = _placed_words(texts)
         before = np.cumulative_sum(placed, include_initial=True)
+        leaves = self._leaves(before, bounds)
+        before, bounds = self._dealt(before, bounds)
+        placed, lengths = np.diff(before), np.diff(bounds)
+        items = blocks.salted(placed, np.repeat(leaves, lengths))
 
         body = bounds[:-1] + np.minimum(lengths, self.leading_words)
         rest = bounds[1:] - body
-        field_counts = np.minimum(rest, self.max_fields)
-        owner, field = blocks.unroll(field_counts)
-        start, stop = body[owner] + rest[owner] * [field, field + 1] // field_counts[owner]
-        fields = (before[stop] - before[start]).astype(np.uint32).view(np.int32)
+        run_counts = (lengths * (1 - self.similarity) + _ROUNDING).astype(np.int64) + 1
+        owner, run = blocks.unroll(run_counts)
+        start, stop = body[owner] + rest[owner] * [run, run + 1] // run_counts[owner]
+        buckets = blocks.salted(before[stop] - before[start], leaves[owner])
         lines = blocks.structs(
-            number=number.astype(np.int32),
-            line=np.diff(before[bounds]).view(np.int64),
-            leaf=blocks.salted(before[body] - before[bounds[:-1]], lengths).view(np.int64),
-            fields=blocks.lists(blocks.bounds_of(field_counts), fields),
-            passage=lengths > self.passage_words,
+            node=np.diff(before[bounds]).view(np.int64),
+            items=blocks.lists(bounds, items.view(np.int64)),
+            buckets=blocks.lists(blocks.bounds_of(run_counts), buckets.view(np.int64)),
         )
         return blocks.lists(blocks.bounds_of(np.bincount(text, minlength=len(texts))), lines)
 
+    def _dealt(self, before: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums and line bounds over leading words and fields, from those over words."""
+        leading = np.minimum(np.diff(bounds), self.leading_words)
+        rest = np.diff(bounds) - leading
+        counts = np.minimum(rest, self.max_fields)
+        line, place = blocks.unroll(leading + counts)
+        field = np.maximum(place - leading[line], 0)
+        starts = bounds[line] + place - field + rest[line] * field // np.maximum(counts[line], 1)
+        return before[np.append(starts, bounds[-1])], blocks.bounds_of(leading + counts)
+
+    def _leaves(self, before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A hash of each line's length and leading words, from the running sum of word hashes."""
+        lengths = np.diff(bounds)
+        body = bounds[:-1] + np.minimum(lengths, self.leading_words)
+        return blocks.salted(before[body] - before[bounds[:-1]], lengths)
+
+
+def _placed_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """:meth:`blocks.Words.lines`, and a hash of each word or wildcard and its place in the line."""
+    block = blocks.Block(texts)
+    words = blocks.Words(block)
+    text, number, bounds = words.lines()
+    line, place = blocks.unroll(np.diff(bounds))
+
+    has_digit, has_letter = (
+        np.logical_or.reduceat(block.among(members), words.starts)
+        for members in (blocks.DIGITS, blocks.LETTERS)
+    )
+    # Rows of bare numbers would otherwise all be one template.
+    masked = has_digit & (blocks.run_sums(has_letter & ~has_digit, bounds) > 0)[line]
+    placed = blocks.salted(np.where(masked, np.uint64(0), words.hashes()), place)
+    return text, number, bounds, placed
+
 
 def drop_recurring_lines(
     docs: DataFrame,
@@ -158,7 +202,7 @@ def _recurring_lines(
     parsed = blocks.per_text(parse, f"sketch long, lines array<{_LINE_TYPE}>").alias("parsed")
     stored = materialize(docs.select(row_identity().alias("identity"), parsed))
     lines = stored.select("identity", "parsed.sketch", F.inline("parsed.lines"))
-    templated = lines.join(materialize(_seeds(lines, tree)), "line", "left").select(
+    templated = lines.join(materialize(_seeds(docs, lines, tree)), "line", "left").select(
         "identity", "sketch", "number", "passage", F.coalesce("seed", "line").alias("template")
     )
     first = F.min(id_order(F.struct("doc_id", "text_hash")).withField("sketch", F.col("sketch")))
@@ -174,30 +218,38 @@ def _recurring_lines(
     return lookup_join(templated.drop("passage"), recurring, "template", "inner")
 
 
-def _seeds(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``(line, seed)`` for the distinct lines that join another line of their leaf.
+def _seeds(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``(line, seed)`` for the distinct lines of each template but the least, which is its seed.
 
-    Of the lines that agree in a field, the least leads it. A line's seed is the other line that
-    leads most of its fields, if the two are similar enough.
+    Each line is compared with the least line of each of its buckets. Where that leaves a bucket's
+    lines in several templates, an exact search finds all other links between them.
     """
+    variants = materialize(_variants(docs, lines, tree))
+    members = variants.select(F.col("node").alias("line"), F.explode("buckets").alias("bucket"))
+    stars = materialize(_with_pivot(members, "bucket").withColumnRenamed("line", "node"))
+    # Two lines that agree in k of their n items have a Jaccard similarity of k / (2n - k).
+    threshold = tree.similarity / (2 - tree.similarity)
+    sets = variants.select("node", "items")
+    labelled = with_labels(variants.select("node"), stars, sets, threshold)
+    return labelled.where("node != label").selectExpr("node AS line", "label AS seed")
 
-    def with_leader(rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key is in several distinct lines, with the least of those."""
-        spans = rows.groupBy(key).agg(F.min("line").alias("seed"), F.max("line").alias("last"))
-        return lookup_join(rows, spans.where("seed != last").drop("last"), key, "inner")
 
-    distinct = lines.select("leaf", "line", "fields").distinct()
-    variants = materialize(with_leader(distinct, "leaf").drop("seed"))
-    fields = variants.select("line", "leaf", F.posexplode("fields"))
-    votes = with_leader(fields.selectExpr("line", "xxhash64(leaf, pos, col) AS field"), "field")
-    elected = votes.where("seed != line").groupBy("line").agg(F.mode("seed", True).alias("seed"))
+def _variants(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """:meth:`TemplateTree.keys` of all distinct lines that share their leaf, and of a few others.
 
-    agreements = F.zip_with("fields", "seed_fields", lambda own, other: own == other)
-    agreeing = F.size(F.array_remove(agreements, False))
-    share = (tree.leading_words + agreeing) / (tree.leading_words + F.size("fields"))
-    return (
-        elected.join(variants, "line")
-        .join(variants.selectExpr("line AS seed", "fields AS seed_fields"), "seed")
-        .where(share >= tree.similarity)
-        .select("line", "seed")
+    Most lines are alone in their leaf, so the keys are made in a second pass over the texts.
+    """
+    place = F.xxhash64("identity", "number")
+    distinct = lines.groupBy("leaf", "line").agg(F.min(place).alias("place"))
+    written = docs.select(row_identity().alias("identity"), "text").select(
+        "identity", F.posexplode(F.split(whole_text(), "\n")).alias("number", "text")
     )
+    likely = sift(written, place, _with_pivot(distinct, "leaf").select("place")).possible
+    keys = blocks.per_text(tree.keys, f"array<{_KEYS_TYPE}>").alias("keys")
+    return likely.select(keys).select(F.inline("keys")).distinct()
+
+
+def _with_pivot(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in several distinct lines, with the least of those as ``pivot``."""
+    spans = rows.groupBy(key).agg(F.min("line").alias("pivot"), F.max("line").alias("last"))
+    return lookup_join(rows, spans.where("pivot != last").drop("last"), key, "inner")

@@ -126,7 +126,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = nodes.select("first.identity", "node").join(stars.select("node").distinct(), "node")
     items = blocks.per_text(similarity.occurrences, "array<long>").alias("items")
     sets = materialize(_fetch(docs, wanted).select("node", "document.text").select("node", items))
-    labelled = materialize(_label(nodes, stars, sets, similarity.threshold))
+    labelled = materialize(with_labels(nodes, stars, sets, similarity.threshold))
     classes = labelled.groupBy("label").agg(
         F.min("first").alias("leader"), F.sum("copies").alias("class_size")
     )
@@ -144,7 +144,7 @@ def _stars(nodes: DataFrame) -> DataFrame:
     return materialize(lookup_join(shared.drop("count"), pivots, "bucket"))
 
 
-def _label(nodes: DataFrame, stars: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def with_labels(nodes: DataFrame, stars: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Give the nodes of each class one ``label``."""
     spokes = stars.where("node != pivot")
     to_pivots = spokes.selectExpr("greatest(node, pivot) AS a", "least(node, pivot) AS b")

@@ -2,10 +2,9 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
-import pyarrow as pa
-
-from hectagrid.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
+from hectagrid.llm.line_templates import drop_recurring_lines, recurring_templates
 from tests.builders import by_key
 from tests.llm.corpus import ODD_ROWS, documents, numbered, odd_documents, passed_through, prose
 
@@ -35,18 +34,18 @@ def leaf_and_fields(line: str) -> tuple[tuple, tuple]:
 
 
 def cleaned_in_one_process(texts: list[str]) -> list[str]:
-    """The whole method line by line. Only the order among lines comes from their hashes."""
-    lines = [line for text in texts for line in text.split("\n")]
-    hashes = TemplateTree().parse(pa.array(lines)).flatten().field("line").to_pylist()
-    rank = dict(zip(map(leaf_and_fields, lines), hashes))
-
-    def template(line: str) -> tuple:
-        leaf, fields = own = leaf_and_fields(line)
-        peers = sorted((other for other in rank if other[0] == leaf), key=rank.get)
-        votes = Counter(next(p for p in peers if p[1][n] == run) for n, run in enumerate(fields))
-        seed = min(votes.keys() - {own}, key=lambda peer: (-votes[peer], rank[peer]), default=own)
-        agreeing = sum(a == b for a, b in zip(fields, seed[1]))
-        return seed if (2 + agreeing) / (2 + len(fields)) >= 0.7 else own
+    """The whole method line by line, comparing all pairs."""
+    distinct = {leaf_and_fields(line) for text in texts for line in text.split("\n")}
+    linked = {line: frozenset([line]) for line in distinct}
+    for own, other in combinations(distinct, 2):
+        if own[0] == other[0]:
+            agreeing = sum(a == b for a, b in zip(own[1], other[1]))
+            if (2 + agreeing) / (2 + len(own[1])) >= 0.7:
+                merged = linked[own] | linked[other]
+                linked.update(dict.fromkeys(merged, merged))
+
+    def template(line: str) -> frozenset:
+        return linked[leaf_and_fields(line)]
 
     holders = defaultdict(dict)
     for text in texts:
@@ -72,6 +71,24 @@ def test_random_lines_fare_as_in_a_plain_implementation(spark):
     assert 20 < sum(found[n] == text for n, text in enumerate(texts)) < 200
 
 
+def test_no_template_is_missed_in_a_crowded_leaf(spark):
+    dice = random.Random(1)
+    vocabulary = [a + b for a in "bdklmnprst" for b in "aeiou"]
+
+    def line() -> list[str]:
+        return ["It", "was", *dice.choices(vocabulary, [1 / n for n in range(1, 51)], k=8)]
+
+    texts = []
+    for _ in range(60):
+        words, place = line(), dice.randrange(2, 10)
+        texts += [" ".join([*words[:place], word, *words[place + 1 :]]) for word in "xyz"]
+    texts += [" ".join(line()) for _ in range(800)]
+    found = by_key(drop_recurring_lines(numbered(spark, texts)), "doc_id", "text")
+    assert sum(found[n + 1] == found[n + 2] == "" for n in range(0, 180, 3)) == 60
+    assert found == dict(enumerate(cleaned_in_one_process(texts)))
+    assert sum(map(bool, found.values())) > 600
+
+
 def test_templates_are_generalised_and_dropped_from_all_but_the_first(spark):
     docs = numbered(spark, ["\n".join(page(number)) for number in range(8)])
     cleaned = by_key(drop_recurring_lines(docs.repartition(5)), "doc_id", "text n_dropped_lines")
