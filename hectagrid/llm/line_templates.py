@@ -21,6 +21,7 @@ from hectagrid.execution import materialize
 from hectagrid.llm import blocks
 from hectagrid.llm.frames import WORD_PATTERN, attach, id_order, let, row_identity, whole_text
 from hectagrid.llm.near_duplicates import Similarity, with_labels
+from hectagrid.llm.overlap import similar_pairs
 from hectagrid.llm.sieve import sift
 from hectagrid.operators.joins import lookup_join
 
@@ -28,8 +29,6 @@ WILDCARD = "<*>"
 # Two texts can share a short line by chance, but not a passage.
 MIN_DOCUMENTS = 3
 MIN_PASSAGE_DOCUMENTS = 2
-# Sketches are this close for 99% of texts of similarity 0.8, and for 3% of those of 0.4.
-NEAR_COPY_BITS = 12
 
 _ROUNDING = 1e-6
 _LINE_TYPE = "struct<number: int, line: long, leaf: long, passage: boolean>"
@@ -51,16 +50,18 @@ class TemplateTree:
     passage_words: int = 50
 
     def parse(self, texts: pa.Array) -> pa.Array:
-        """For each line with a word: its number, hashes of it and of its leaf, and its kind."""
+        """Each text's word count and, per line with a word, its number, hash, leaf and kind."""
         text, number, bounds, placed = _placed_words(texts)
         before = np.cumulative_sum(placed, include_initial=True)
+        text_bounds = blocks.bounds_of(np.bincount(text, minlength=len(texts)))
         lines = blocks.structs(
             number=number.astype(np.int32),
             line=np.diff(before[bounds]).view(np.int64),
             leaf=self._leaves(before, bounds).view(np.int64),
             passage=np.diff(bounds) > self.passage_words,
         )
-        return blocks.lists(blocks.bounds_of(np.bincount(text, minlength=len(texts))), lines)
+        n_words = np.diff(bounds[text_bounds]).astype(np.int32)
+        return blocks.structs(n_words=n_words, lines=blocks.lists(text_bounds, lines))
 
     def keys(self, texts: pa.Array) -> pa.Array:
         """For each line with a word: its hash, the items it is compared by, and its buckets.
@@ -140,14 +141,15 @@ def drop_recurring_lines(
     and all fare alike. Blank lines stay, as do repeats within one text alone. A null text stays
     null, and a text that loses every line becomes empty. The column ``count_as`` is added.
 
-    With ``spare_near_copies``, texts that resemble the first keep its lines too. Use it ahead of a
-    search for near duplicates, which would not recognise them once they are gutted.
+    With ``spare_near_copies``, texts that are near duplicates of the first, by their exact overlap
+    of shingles, keep its lines too. Use it ahead of a search for near duplicates, which would not
+    recognise them once they are gutted.
     """
-    recurring = _recurring_lines(docs, tree, min_documents, with_sketches=spare_near_copies)
-    if keep_first and spare_near_copies:
-        recurring = recurring.where(f"bit_count(sketch ^ first.sketch) > {NEAR_COPY_BITS}")
-    elif keep_first:
+    recurring = _recurring_lines(docs, tree, min_documents)
+    if keep_first:
         recurring = recurring.where("identity.text_hash != first.identity.text_hash")
+    if keep_first and spare_near_copies:
+        recurring = _without_near_copies(docs, recurring, Similarity())
     per_row = recurring.groupBy("identity").agg(F.collect_set("number").alias("numbers"))
     marked, found = attach(docs, row_identity(), materialize(per_row))
     dropped = F.col(found)["numbers"]
@@ -190,28 +192,48 @@ def recurring_templates(
     )
 
 
-def _recurring_lines(
-    docs: DataFrame, tree: TemplateTree, min_documents: int, with_sketches: bool = False
+def _without_near_copies(
+    docs: DataFrame, recurring: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """``(identity, sketch, number, template, n_documents, first)`` for each recurring line."""
-
-    def parse(texts: pa.Array) -> pa.Array:
-        sketch = Similarity().sketches(texts) if with_sketches else np.zeros(len(texts), np.int64)
-        return blocks.structs(sketch=sketch, lines=tree.parse(texts))
-
-    parsed = blocks.per_text(parse, f"sketch long, lines array<{_LINE_TYPE}>").alias("parsed")
+    """``(identity, number)`` of the recurring lines whose text is no near copy of their first."""
+    # Of two near copies, the shorter has at least the threshold's share of the other's shingles.
+    sizes = [
+        F.greatest(F.col(words) - similarity.shingle_words + 1, F.lit(1))
+        for words in ("n_words", "first.n_words")
+    ]
+    lines = materialize(
+        recurring.select(
+            "identity",
+            "number",
+            F.col("identity.text_hash").alias("a"),
+            F.col("first.identity.text_hash").alias("b"),
+            (F.least(*sizes) + _ROUNDING >= similarity.threshold * F.greatest(*sizes)).alias("fit"),
+        )
+    )
+    pairs = lines.where("fit").select("a", "b").distinct()
+    texts = docs.select(row_identity()["text_hash"].alias("node"), whole_text().alias("text"))
+    likely = sift(texts, F.col("node"), pairs.select(F.explode(F.array("a", "b")))).possible
+    items = blocks.per_text(similarity.occurrences, "array<long>").alias("items")
+    sets = materialize(likely.distinct().select("node", items))
+    near = similar_pairs(pairs, sets, similarity.threshold)
+    return lookup_join(lines, near, ["a", "b"], "left_anti").select("identity", "number")
+
+
+def _recurring_lines(docs: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
+    """``(identity, n_words, number, template, n_documents, first)`` for each recurring line."""
+    parsed = blocks.per_text(tree.parse, f"n_words int, lines array<{_LINE_TYPE}>").alias("parsed")
     stored = materialize(docs.select(row_identity().alias("identity"), parsed))
-    lines = stored.select("identity", "parsed.sketch", F.inline("parsed.lines"))
+    lines = stored.select("identity", "parsed.n_words", F.inline("parsed.lines"))
     templated = lines.join(materialize(_seeds(docs, lines, tree)), "line", "left").select(
-        "identity", "sketch", "number", "passage", F.coalesce("seed", "line").alias("template")
+        "identity", "n_words", "number", "passage", F.coalesce("seed", "line").alias("template")
     )
-    first = F.min(id_order(F.struct("doc_id", "text_hash")).withField("sketch", F.col("sketch")))
+    holder = id_order(F.struct("doc_id", "text_hash")).withField("n_words", F.col("n_words"))
     needed = F.least(F.lit(min_documents), F.when(F.col("passage"), MIN_PASSAGE_DOCUMENTS))
     recurring = (
-        templated.groupBy("template", "passage", "identity.text_hash", "sketch")
+        templated.groupBy("template", "passage", "identity.text_hash", "n_words")
         .agg(F.min("identity.doc_id").alias("doc_id"))
         .groupBy("template", "passage")
-        .agg(F.count("*").alias("n_documents"), first.alias("first"))
+        .agg(F.count("*").alias("n_documents"), F.min(holder).alias("first"))
         .where(F.col("n_documents") >= needed)
         .drop("passage")
     )

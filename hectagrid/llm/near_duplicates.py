@@ -68,10 +68,6 @@ class Similarity:
         hashes = components.reshape(-1, self.band_size).sum(axis=1)
         return blocks.lists(np.arange(len(texts) + 1) * self.bands, hashes.view(np.int64))
 
-    def sketches(self, texts: pa.Array) -> np.ndarray:
-        """One bit of 64 components per text. Two of similarity s differ in about 32(1 − s) bits."""
-        return np.packbits(signatures(self.bags(texts), 64) & 1).view(np.int64)
-
     def occurrences(self, texts: pa.Array) -> pa.Array:
         """Each text's multiset as a set, in which the n-th copy of a shingle is an item."""
         bags = self.bags(texts)

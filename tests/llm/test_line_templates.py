@@ -127,6 +127,18 @@ def test_near_copies_of_the_first_text_can_be_spared(spark):
         assert by_key(cleaned, "doc_id", "n_dropped_lines") == dict(enumerate(expected))
 
 
+def test_only_texts_from_the_near_duplicate_threshold_on_are_spared(spark):
+    # A pair shares 80 shingles, of 100 in all if the second text ends in 10 words of its own.
+    endings = [10, 11, 20, 40] * 10
+    texts = []
+    for n, ending in enumerate(endings):
+        shared = prose(n, words=84, per_line=84)
+        texts += [f"{shared}\n{prose(100 + n, words=10)}", f"{shared}\n{prose(200 + n, ending)}"]
+    cleaned = drop_recurring_lines(numbered(spark, texts), spare_near_copies=True)
+    expected = [count for ending in endings for count in (0, int(ending > 10))]
+    assert by_key(cleaned, "doc_id", "n_dropped_lines") == dict(enumerate(expected))
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark, "n_dropped_lines")
     rows = passed_through(drop_recurring_lines(docs))
