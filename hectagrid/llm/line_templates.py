@@ -39,13 +39,12 @@ _KEYS_TYPE = "struct<node: long, items: array<long>, buckets: array<long>>"
 class TemplateTree:
     """How lines are parsed.
 
-    Each word after the leading ones is a field; in longer lines, the words are dealt into
-    ``max_fields`` equal runs. ``similarity`` is the share of the leading words and fields in which
-    two linked lines must agree. A line of more than ``passage_words`` words is a passage.
+    Each word after the leading ones is a field, however long the line. ``similarity`` is the share
+    of all their words in which two linked lines must agree, place by place. A line of more than
+    ``passage_words`` words is a passage.
     """
 
     leading_words: int = 2
-    max_fields: int = 8
     similarity: float = 0.7
     passage_words: int = 50
 
@@ -71,9 +70,7 @@ class TemplateTree:
         """
         text, _, bounds, placed = _placed_words(texts)
         before = np.cumulative_sum(placed, include_initial=True)
-        leaves = self._leaves(before, bounds)
-        before, bounds = self._dealt(before, bounds)
-        placed, lengths = np.diff(before), np.diff(bounds)
+        lengths, leaves = np.diff(bounds), self._leaves(before, bounds)
         items = blocks.salted(placed, np.repeat(leaves, lengths))
 
         body = bounds[:-1] + np.minimum(lengths, self.leading_words)
@@ -89,16 +86,6 @@ class TemplateTree:
         )
         return blocks.lists(blocks.bounds_of(np.bincount(text, minlength=len(texts))), lines)
 
-    def _dealt(self, before: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Running sums and line bounds over leading words and fields, from those over words."""
-        leading = np.minimum(np.diff(bounds), self.leading_words)
-        rest = np.diff(bounds) - leading
-        counts = np.minimum(rest, self.max_fields)
-        line, place = blocks.unroll(leading + counts)
-        field = np.maximum(place - leading[line], 0)
-        starts = bounds[line] + place - field + rest[line] * field // np.maximum(counts[line], 1)
-        return before[np.append(starts, bounds[-1])], blocks.bounds_of(leading + counts)
-
     def _leaves(self, before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A hash of each line's length and leading words, from the running sum of word hashes."""
         lengths = np.diff(bounds)

@@ -28,9 +28,7 @@ def leaf_and_fields(line: str) -> tuple[tuple, tuple]:
     words = line.split()
     if not all(map(str.isdigit, words)):
         words = ["*" if word.isdigit() else word for word in words]
-    rest, count = words[2:], min(len(words[2:]), 8)
-    runs = (rest[len(rest) * n // count : len(rest) * (n + 1) // count] for n in range(count))
-    return (len(words), *words[:2]), tuple(map(tuple, runs))
+    return (len(words), *words[:2]), tuple(words[2:])
 
 
 def cleaned_in_one_process(texts: list[str]) -> list[str]:
@@ -101,6 +99,17 @@ def test_templates_are_generalised_and_dropped_from_all_but_the_first(spark):
     }
 
 
+def test_long_lines_are_compared_word_by_word(spark):
+    texts = []
+    for places in (range(10, 100, 25), range(2, 92, 3), range(2, 95, 3)):
+        words = prose(len(places), words=100, per_line=100).split()
+        varied = ["changed" if place in places else word for place, word in enumerate(words)]
+        texts += [" ".join(words), " ".join(varied)]
+    cleaned = drop_recurring_lines(numbered(spark, texts))
+    # The pairs agree in 96, 70 and 69 of their 100 words.
+    assert by_key(cleaned, "doc_id", "n_dropped_lines") == dict(enumerate([0, 1, 0, 1, 0, 0]))
+
+
 def test_a_shared_leaf_copies_and_repeats_in_one_text_are_not_enough(spark):
     one_leaf = [f"It was {prose(number, words=6)}" for number in range(200)]
     others = [*["same text"] * 5, "again\nagain\nagain", "twice\na", "twice\nb"]
