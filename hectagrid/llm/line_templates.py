@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hectagrid.execution import materialize
@@ -31,7 +31,7 @@ MIN_DOCUMENTS = 3
 MIN_PASSAGE_DOCUMENTS = 2
 
 _ROUNDING = 1e-6
-_LINE_TYPE = "struct<number: int, line: long, leaf: long, passage: boolean>"
+_LINE_TYPE = "struct<number: int, line: long, leaf: long, start: int, stop: int>"
 _KEYS_TYPE = "struct<node: long, items: array<long>, buckets: array<long>>"
 
 
@@ -40,8 +40,8 @@ class TemplateTree:
     """How lines are parsed.
 
     Each word after the leading ones is a field, however long the line. ``similarity`` is the share
-    of all their words in which two linked lines must agree, place by place. A line of more than
-    ``passage_words`` words is a passage.
+    of all their words in which two linked lines must agree, place by place. A line, or a run of
+    successive lines, of more than ``passage_words`` words is a passage.
     """
 
     leading_words: int = 2
@@ -49,15 +49,17 @@ class TemplateTree:
     passage_words: int = 50
 
     def parse(self, texts: pa.Array) -> pa.Array:
-        """Each text's word count and, per line with a word, its number, hash, leaf and kind."""
+        """Each text's word count and, per line with a word, its number, hash, leaf and span."""
         text, number, bounds, placed = _placed_words(texts)
         before = np.cumulative_sum(placed, include_initial=True)
         text_bounds = blocks.bounds_of(np.bincount(text, minlength=len(texts)))
+        first_word = bounds[text_bounds[text]]
         lines = blocks.structs(
             number=number.astype(np.int32),
             line=np.diff(before[bounds]).view(np.int64),
             leaf=self._leaves(before, bounds).view(np.int64),
-            passage=np.diff(bounds) > self.passage_words,
+            start=(bounds[:-1] - first_word).astype(np.int32),
+            stop=(bounds[1:] - first_word).astype(np.int32),
         )
         n_words = np.diff(bounds[text_bounds]).astype(np.int32)
         return blocks.structs(n_words=n_words, lines=blocks.lists(text_bounds, lines))
@@ -121,7 +123,8 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template is in ``min_documents`` different texts.
 
-    For a passage, as the ``tree`` defines it, two different texts are always enough.
+    For a passage, as the ``tree`` defines it, two different texts are always enough. They must have
+    the templates of its lines in the same order, with only blank lines between them.
 
     With ``keep_first``, the text with the least id (null last) keeps its lines of a template, so
     that nothing leaves the corpus altogether. Copies of a text, repeated rows included, count once
@@ -211,20 +214,51 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, min_documents: int) ->
     parsed = blocks.per_text(tree.parse, f"n_words int, lines array<{_LINE_TYPE}>").alias("parsed")
     stored = materialize(docs.select(row_identity().alias("identity"), parsed))
     lines = stored.select("identity", "parsed.n_words", F.inline("parsed.lines"))
-    templated = lines.join(materialize(_seeds(docs, lines, tree)), "line", "left").select(
-        "identity", "n_words", "number", "passage", F.coalesce("seed", "line").alias("template")
-    )
+    seeded = lines.join(materialize(_seeds(docs, lines, tree)), "line", "left")
+    template = F.coalesce("seed", "line").alias("template")
+    templated = seeded.select("identity", "n_words", "number", "start", "stop", template)
+    shared = materialize(_held(templated, "template", min(min_documents, MIN_PASSAGE_DOCUMENTS)))
+    passages = _held(_passages(shared, tree.passage_words), "passage", MIN_PASSAGE_DOCUMENTS)
+    frequent = shared.where(F.col("n_documents") >= min_documents).drop("start", "stop")
+    return frequent.unionByName(passages.select("identity", "n_words", "first", F.inline("lines")))
+
+
+def _held(rows: DataFrame, key: str, min_documents: int) -> DataFrame:
+    """The rows whose key is in enough different texts, with ``n_documents`` and the ``first``."""
     holder = id_order(F.struct("doc_id", "text_hash")).withField("n_words", F.col("n_words"))
-    needed = F.least(F.lit(min_documents), F.when(F.col("passage"), MIN_PASSAGE_DOCUMENTS))
-    recurring = (
-        templated.groupBy("template", "passage", "identity.text_hash", "n_words")
+    holders = (
+        rows.groupBy(key, "identity.text_hash", "n_words")
         .agg(F.min("identity.doc_id").alias("doc_id"))
-        .groupBy("template", "passage")
+        .groupBy(key)
         .agg(F.count("*").alias("n_documents"), F.min(holder).alias("first"))
-        .where(F.col("n_documents") >= needed)
-        .drop("passage")
+        .where(F.col("n_documents") >= min_documents)
+    )
+    return lookup_join(rows, holders, key, "inner")
+
+
+def _passages(lines: DataFrame, passage_words: int) -> DataFrame:
+    """``(identity, n_words, passage, lines)``: the shortest passages from and up to each line.
+
+    They cover every longer passage, so two texts that share one also share these parts of it.
+    ``passage`` is a hash of the templates in their order.
+    """
+    line = F.struct("number", "template", "n_documents").alias("line")
+    distinct = lines.select("identity", "n_words", "start", "stop", line).distinct()
+    text = Window.partitionBy("identity")
+
+    def passage(edge: str, low: int, high: int) -> Column:
+        frame = text.orderBy(edge).rangeBetween(low, high)
+        words = F.sum(F.col("stop") - F.col("start")).over(frame)
+        unbroken = words == F.max("stop").over(frame) - F.min("start").over(frame)
+        return F.when(unbroken & (words > passage_words), F.collect_list("line").over(frame))
+
+    both = F.array(passage("start", 0, passage_words), passage("stop", -passage_words, 0))
+    return materialize(
+        distinct.select("identity", "n_words", both.alias("both"))
+        .select("identity", "n_words", F.explode(F.array_distinct("both")).alias("lines"))
+        .where(F.col("lines").isNotNull())
+        .withColumn("passage", F.xxhash64("lines.template"))
     )
-    return lookup_join(templated.drop("passage"), recurring, "template", "inner")
 
 
 def _seeds(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:

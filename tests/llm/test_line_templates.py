@@ -128,6 +128,29 @@ def test_a_passage_recurs_from_the_second_text_on(spark):
     assert by_key(cleaned, "doc_id", "text") == dict(enumerate(expected))
 
 
+def test_a_passage_of_several_lines_recurs_from_the_second_text_on(spark):
+    long, fifty, just_over, parted, turned = (
+        prose(seed, words, per_line=17).split("\n")
+        for seed, words in enumerate([83, 50, 51, 68, 68], 600)
+    )
+    firsts = [long, fifty, just_over, parted, turned, ["above", PASSAGE, "below"]]
+    seconds = [
+        [*long[:2], "", *long[2:]],
+        fifty,
+        just_over,
+        [*parted[:2], "between", *parted[2:]],
+        turned[::-1],
+        firsts[-1],
+    ]
+    rows = [(n, "\n".join([*lines, prose(n)])) for n, lines in enumerate(firsts + seconds)]
+    expected = dict(rows) | {6: f"\n{prose(6)}", 8: prose(8), 11: prose(11)}
+    rows += rows[6:8]
+    for spare in (False, True):
+        cleaned = drop_recurring_lines(documents(spark, rows), spare_near_copies=spare)
+        found = cleaned.select("doc_id", "text").collect()
+        assert Counter(found) == Counter((n, expected[n]) for n, _ in rows)
+
+
 def test_near_copies_of_the_first_text_can_be_spared(spark):
     revisions = [f"{prose(1, words=200)}\n{PASSAGE}\n{prose(n, words=3)}" for n in range(2, 6)]
     docs = numbered(spark, [*revisions, f"{prose(6, words=200)}\n{PASSAGE}"])
