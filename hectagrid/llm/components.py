@@ -7,14 +7,14 @@ neighbours. The number of steps grows with the logarithm of a component's size.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hectagrid.execution import materialize
+from hectagrid.execution import materialize_measured
 from hectagrid.operators.joins import lookup_join
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """``(node, root)`` for the links ``(a, b)``. A root, its component's least node, has no row."""
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    while not _only_stars(edges := materialize(edges.distinct())):
+    while not _only_stars(edges := materialize_measured(edges.distinct())):
         edges = _small_star(_large_star(edges))
     return edges.toDF("node", "root")
 
