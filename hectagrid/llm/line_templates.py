@@ -5,9 +5,9 @@ with digits become wildcards; the number of words and the leading words then lea
 a leaf, lines that mostly agree are linked. A template is all lines connected by chains of links,
 and where they differ becomes a wildcard.
 
-The tree is a set of grouping keys, not an object. Links are found by aggregates and joins instead
-of by order of arrival, so no task holds a leaf and the result does not depend on the partitioning.
-It is that of comparing all pairs of a leaf, however crowded.
+The tree is a set of grouping keys, not an object. The few lines of an ordinary leaf are grouped and
+compared with each other. Links in a crowded leaf are found by aggregates and joins, so no task
+holds one. Either way the result is that of comparing all pairs, whatever the partitioning.
 """
 
 from dataclasses import dataclass
@@ -29,10 +29,14 @@ WILDCARD = "<*>"
 # Two texts can share a short line by chance, but not a passage.
 MIN_DOCUMENTS = 3
 MIN_PASSAGE_DOCUMENTS = 2
+# A leaf with more distinct lines than this, or more words in them, is crowded.
+MAX_GROUPED_LINES = 64
+MAX_GROUPED_WORDS = 100_000
 
 _ROUNDING = 1e-6
 _LINE_TYPE = "struct<number: int, line: long, leaf: long, start: int, stop: int>"
 _KEYS_TYPE = "struct<node: long, items: array<long>, buckets: array<long>>"
+_SEED_TYPE = "struct<line: long, seed: long>"
 
 
 @dataclass(frozen=True)
@@ -88,6 +92,29 @@ class TemplateTree:
         )
         return blocks.lists(blocks.bounds_of(np.bincount(text, minlength=len(texts))), lines)
 
+    def seeds(self, texts: pa.Array) -> pa.Array:
+        """For texts that each list one leaf's lines: each line with its template's least, if other.
+
+        All pairs of a leaf are compared, so it must not be crowded.
+        """
+        text, _, bounds, placed = _placed_words(texts)
+        before = np.cumulative_sum(placed, include_initial=True)
+        lengths, leaves = np.diff(bounds), self._leaves(before, bounds)
+        links = [np.empty((2, 0), np.intp)]
+        for gap in range(1, np.bincount(text, minlength=1).max()):
+            first = np.flatnonzero(leaves[:-gap] == leaves[gap:])
+            pair, place = blocks.unroll(lengths[first])
+            own, other = (placed[bounds[side][pair] + place] for side in (first, first + gap))
+            agreeing = blocks.run_sums(own == other, blocks.bounds_of(lengths[first]))
+            linked = first[agreeing >= lengths[first] * self.similarity - _ROUNDING]
+            links.append(np.stack([linked, linked + gap]))
+
+        line = np.diff(before[bounds]).view(np.int64)
+        seed = _least_connected(line, *np.concatenate(links, axis=1))
+        moved = seed != line
+        text_bounds = blocks.bounds_of(np.bincount(text[moved], minlength=len(texts)))
+        return blocks.lists(text_bounds, blocks.structs(line=line[moved], seed=seed[moved]))
+
     def _leaves(self, before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A hash of each line's length and leading words, from the running sum of word hashes."""
         lengths = np.diff(bounds)
@@ -95,6 +122,15 @@ class TemplateTree:
         return blocks.salted(before[body] - before[bounds[:-1]], lengths)
 
 
+def _least_connected(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each value, the least that a chain of links between places ``a`` and ``b`` leads to."""
+    least = values.copy()
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, a, least[b])
+        np.minimum.at(least, b, least[a])
+    return least
+
+
 def _placed_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """:meth:`blocks.Words.lines`, and a hash of each word or wildcard and its place in the line."""
     block = blocks.Block(texts)
@@ -262,12 +298,27 @@ def _passages(lines: DataFrame, passage_words: int) -> DataFrame:
 
 
 def _seeds(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``(line, seed)`` for the distinct lines of each template but the least, which is its seed.
+    """``(line, seed)`` for the distinct lines of each template but the least, which is its seed."""
+    variants = materialize(_variants(docs, lines))
+    listed = F.array_join(F.collect_set("text"), "\n").alias("text")
+    grouped = (
+        variants.where("NOT crowded")
+        .groupBy("leaf")
+        .agg(listed)
+        .select(blocks.per_text(tree.seeds, f"array<{_SEED_TYPE}>").alias("seeds"))
+        .select(F.inline("seeds"))
+    )
+    return grouped.union(_crowded_seeds(variants.where("crowded"), tree))
+
+
+def _crowded_seeds(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """:func:`_seeds` from the ``text`` of lines whose leaves may have any size.
 
     Each line is compared with the least line of each of its buckets. Where that leaves a bucket's
     lines in several templates, an exact search finds all other links between them.
     """
-    variants = materialize(_variants(docs, lines, tree))
+    keys = blocks.per_text(tree.keys, f"array<{_KEYS_TYPE}>").alias("keys")
+    variants = materialize(lines.select(keys).select(F.inline("keys")).distinct())
     members = variants.select(F.col("node").alias("line"), F.explode("buckets").alias("bucket"))
     stars = materialize(_with_pivot(members, "bucket").withColumnRenamed("line", "node"))
     # Two lines that agree in k of their n items have a Jaccard similarity of k / (2n - k).
@@ -277,19 +328,23 @@ def _seeds(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return labelled.where("node != label").selectExpr("node AS line", "label AS seed")
 
 
-def _variants(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """:meth:`TemplateTree.keys` of all distinct lines that share their leaf, and of a few others.
+def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(leaf, crowded, text)`` of the distinct lines that share their leaf.
 
-    Most lines are alone in their leaf, so the keys are made in a second pass over the texts.
+    Most lines are alone in their leaf, so the others are fetched in a second pass over the texts.
     """
     place = F.xxhash64("identity", "number")
-    distinct = lines.groupBy("leaf", "line").agg(F.min(place).alias("place"))
+    length = (F.col("stop") - F.col("start")).alias("length")
+    distinct = lines.groupBy("leaf", "line", length).agg(F.min(place).alias("place"))
+    crowded = (F.count("*") > MAX_GROUPED_LINES) | (F.sum("length") > MAX_GROUPED_WORDS)
+    leaves = distinct.groupBy("leaf").agg(F.count("*").alias("size"), crowded.alias("crowded"))
+    in_company = lookup_join(distinct, leaves.where("size > 1"), "leaf", "inner")
+    wanted = materialize(in_company.select("place", "leaf", "crowded"))
     written = docs.select(row_identity().alias("identity"), "text").select(
         "identity", F.posexplode(F.split(whole_text(), "\n")).alias("number", "text")
     )
-    likely = sift(written, place, _with_pivot(distinct, "leaf").select("place")).possible
-    keys = blocks.per_text(tree.keys, f"array<{_KEYS_TYPE}>").alias("keys")
-    return likely.select(keys).select(F.inline("keys")).distinct()
+    likely = sift(written, place, wanted.select("place")).possible
+    return likely.select(place.alias("place"), "text").join(wanted, "place").drop("place")
 
 
 def _with_pivot(rows: DataFrame, key: str) -> DataFrame:

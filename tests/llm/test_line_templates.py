@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from hectagrid.llm import line_templates
 from hectagrid.llm.line_templates import drop_recurring_lines, recurring_templates
 from tests.builders import by_key
 from tests.llm.corpus import ODD_ROWS, documents, numbered, odd_documents, passed_through, prose
@@ -87,6 +88,26 @@ def test_no_template_is_missed_in_a_crowded_leaf(spark):
     assert sum(map(bool, found.values())) > 600
 
 
+def test_only_crowded_leaves_are_searched_by_joins(spark, monkeypatch):
+    def chain(opening: str) -> list[str]:
+        """Lines of which each is linked to the next alone."""
+        return [" ".join([opening, "was", *"x" * n, *"y" * (8 - n)]) for n in (4, 0, 8, 2, 6)]
+
+    crowd = [f"We saw {prose(number, words=6)}" for number in range(70)]
+    texts = [*chain("It"), *chain("That"), *crowd]
+    searched, with_labels = [], line_templates.with_labels
+
+    def counting(nodes, *others):
+        searched.append(nodes.count())
+        return with_labels(nodes, *others)
+
+    monkeypatch.setattr(line_templates, "with_labels", counting)
+    found = by_key(drop_recurring_lines(numbered(spark, texts)), "doc_id", "text")
+    assert found == dict(enumerate(cleaned_in_one_process(texts)))
+    assert [n for n in range(10) if found[n]] == [0, 5]
+    assert searched == [len(crowd)]
+
+
 def test_templates_are_generalised_and_dropped_from_all_but_the_first(spark):
     docs = numbered(spark, ["\n".join(page(number)) for number in range(8)])
     cleaned = by_key(drop_recurring_lines(docs.repartition(5)), "doc_id", "text n_dropped_lines")
