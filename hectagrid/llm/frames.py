@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hectagrid.execution import MAX_SMALL_ROWS, materialize
+from hectagrid.operators.joins import unused_name
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -44,14 +45,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def unpack(rows: DataFrame, holder: str) -> DataFrame:
     """Turn the fields of a struct column into columns, replacing those of the same names."""
     names = rows.schema[holder].dataType.names

@@ -1,44 +1,5 @@
-"""Keep wide rows out of a shuffle when their key cannot match, by a Bloom filter held in a table."""
+"""The Bloom filter that keeps texts out of a shuffle, which the map operators use as well."""
 
-from typing import NamedTuple
+from hectagrid.operators.sieve import ADDRESS_BITS, Sifted, sift
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from hectagrid.llm.frames import attach, unused_name
-
-# The filter has at most 2**19 rows of two longs, however many keys it stands for.
-ADDRESS_BITS = 19
-
-
-class Sifted(NamedTuple):
-    """Rows whose key is ``possible``, for an exact join to settle, and those ``ruled_out``."""
-
-    possible: DataFrame
-    ruled_out: DataFrame
-
-
-def sift(rows: DataFrame, key: Column, keys: DataFrame, address_bits: int = ADDRESS_BITS) -> Sifted:
-    """Part the rows, unchanged and unshuffled, by whether the column of ``keys`` may hold theirs.
-
-    Each key sets three bits in one of ``2**address_bits`` words, which are broadcast. No row whose
-    key is listed, be it null, is ever ruled out. Of the others, one in a hundred stays possible at
-    five keys per word and one in two at 33: a filter that is too small costs time, never rows.
-    """
-
-    def address(hashed: Column) -> Column:
-        return F.shiftrightunsigned(hashed, 64 - address_bits)
-
-    listed = F.xxhash64(keys[0])
-    words = keys.groupBy(address(listed).alias("word")).agg(F.bit_or(_bits(listed)).alias("bits"))
-    own = unused_name(rows, "_hash")
-    hashed = rows.withColumn(own, F.xxhash64(key))
-    probed, found = attach(hashed, address(F.col(own)), F.broadcast(words))
-    unset = _bits(F.col(own)).bitwiseAND(F.bitwise_not(F.zeroifnull(F.col(found)["bits"])))
-    return Sifted(*(probed.where(side).drop(own, found) for side in (unset == 0, unset != 0)))
-
-
-def _bits(hashed: Column) -> Column:
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return a.bitwiseOR(b).bitwiseOR(c)
+__all__ = ["ADDRESS_BITS", "Sifted", "sift"]

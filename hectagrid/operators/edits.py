@@ -10,6 +10,7 @@ from hectagrid.operators.grid import BLOCK_ROWS, Grid, block_of
 from hectagrid.operators.joins import lookup_join
 from hectagrid.operators.overlay import cut_features
 from hectagrid.operators.shapes import FEATURE_KEY
+from hectagrid.operators.sieve import with_keys_of
 
 _KEY = list(FEATURE_KEY)
 
@@ -50,7 +51,7 @@ def changed_rows(tracked: DataFrame, edits: DataFrame, version: int) -> DataFram
     A deleted feature stays as a marked row, so that an older edit arriving later cannot bring it
     back. Columns that edits do not carry keep their values, and ``merged_in`` becomes ``version``.
     """
-    before = tracked.join(edits.select(_KEY).distinct(), _KEY, "left_semi").selectExpr(
+    before = with_keys_of(tracked, edits.select(_KEY).distinct(), _KEY).selectExpr(
         "* EXCEPT (geom, score, deleted, edited_at, edit_id)",
         "geom AS previous_geom",
         "struct(edited_at, edit_id) AS applied",

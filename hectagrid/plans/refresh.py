@@ -4,13 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from hectagrid.execution import collect_small
+from hectagrid.execution import collect_small, materialize
 from hectagrid.functions.common import Sql, one_of
 from hectagrid.operators import edits as edit_ops
 from hectagrid.operators import rules as rule_ops
 from hectagrid.operators.overlay import AS_ORIGIN, PIECE_ORIGIN
 from hectagrid.operators.rules import BUILT_IN, RuleKinds
 from hectagrid.operators.shapes import FEATURE_KEY
+from hectagrid.operators.sieve import without_keys_of
 from hectagrid.plans.bookkeeping import with_recorded_memberships
 from hectagrid.plans.categories import write_categories
 from hectagrid.plans.layers import scored_pieces
@@ -64,8 +65,8 @@ def refresh_layers(
         whole = {e.owner: e for e in known if e.basis.version >= last_edit[e.owner]}
         patched = {e.owner: e for e in known if e.owner not in whole}
         changed = _changed_since(patched)
-        gone = table.read().where(changed).selectExpr(*AS_ORIGIN)
-        kept = workspace.read_layers(patched.values()).join(gone, list(PIECE_ORIGIN), "left_anti")
+        gone = materialize(table.read().where(changed).selectExpr(*AS_ORIGIN))
+        kept = without_keys_of(workspace.read_layers(patched.values()), gone, PIECE_ORIGIN)
         workspace.layers.replace(
             scored_pieces(study, workspace, outdated, kinds, whole, changed, kept),
             study.model.layer_outputs(outdated),
