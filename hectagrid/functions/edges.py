@@ -114,6 +114,19 @@ def mean_clamped(p: Sql, q: Sql, top: Sql) -> Sql:
              / abs({p} - {q}) END"""
 
 
+def area_in_box(edges: Sql, box: Box) -> Sql:
+    """Area of an outline's ground inside a box. Edges that pass above or below it cost little."""
+    top = f"({box.ymax} - {box.ymin})"
+    west, east = f"greatest(e.start, {box.xmin})", f"least(e.stop, {box.xmax})"
+    ends = f"named_struct('p', {height('e', west, box.ymin)}, 'q', {height('e', east, box.ymin)})"
+    crossing = let("ends", ends, mean_clamped("ends.p", "ends.q", top))
+    mean_height = f"if(e.y0 > {box.ymax} AND e.y1 > {box.ymax}, {top}, {crossing})"
+    is_idle = f"e.side = 0 OR e.y0 < {box.ymin} AND e.y1 < {box.ymin} OR {west} >= {east}"
+    return f"""aggregate({edges}, 0D,
+        (area, e) -> if({is_idle}, area, area + e.side * ({east} - {west}) * {mean_height}),
+        area -> {within_box("area", box)})"""
+
+
 def touches_box(e: Sql, box: Box) -> Sql:
     """Whether an edge shares a point with a box.
 

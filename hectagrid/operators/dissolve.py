@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from hectagrid.execution import materialize
 from hectagrid.functions.common import Sql, named, percent
+from hectagrid.functions.edges import area_in_box
 from hectagrid.functions.geometry import Box
 from hectagrid.functions.sweep import united_outline
 from hectagrid.operators.coverage import LAYER_CELL, polygon_outlines
-from hectagrid.operators.grid import Grid
-from hectagrid.operators.joins import lookup_join
-from hectagrid.operators.overlay import SLICE, cut, edge_terms, strips_with_cells
-from hectagrid.operators.shapes import FEATURE_KEY
+from hectagrid.operators.grid import BUCKET, SLICE, Grid
+from hectagrid.operators.overlay import cut, edge_terms
+from hectagrid.operators.shapes import strips
 
 # Outlines are united about this many at a time; a cell with up to twice as many needs one step.
 FAN_IN = 8
 
-_SLICE_KEY = [*LAYER_CELL, *SLICE]
+# With the keys of the join among those of the group, edges are united where the join left them.
+_LAYER_BUCKET = ["layer_name", *BUCKET]
+_SLICE_KEY = [*_LAYER_BUCKET, "square_id", *SLICE]
 
 
 def dissolved_cover(features: DataFrame, grid: Grid) -> DataFrame:
@@ -25,11 +27,7 @@ def dissolved_cover(features: DataFrame, grid: Grid) -> DataFrame:
     Most cells have one polygon with area in them, or one that fills them, and need no union.
     """
     polygons = materialize(polygon_outlines(features, grid.lattice.srid))
-    pieces = materialize(
-        cut(polygons, grid).selectExpr(
-            *LAYER_CELL, "fid", "shared_area", f"{Box.named().area} AS cell_area"
-        )
-    )
+    pieces = cut(polygons, grid).withColumn("cell_area", F.expr(Box.named().area))
     cells = materialize(
         pieces.groupBy(*LAYER_CELL, "cell_area").agg(
             *named(
@@ -40,12 +38,14 @@ def dissolved_cover(features: DataFrame, grid: Grid) -> DataFrame:
             )
         )
     )
-    contested = cells.where("rivals > 1 AND largest < cell_area").select(*LAYER_CELL, "rivals")
-    rivals = lookup_join(pieces.where("shared_area > 0"), contested, LAYER_CELL, "inner")
-    contesting = polygons.join(rivals.select(*FEATURE_KEY).distinct(), list(FEATURE_KEY))
+    is_contested = F.expr("rivals > 1 AND largest < cell_area")
+    contested = cells.where(is_contested)
+    slices = contested.select(*LAYER_CELL, "rivals").join(grid.slices(), "square_id")
     parts = (
-        strips_with_cells(contesting, grid)
-        .join(rivals, [*LAYER_CELL, "fid"])
+        strips(polygons, grid.lattice)
+        .join(slices.hint("merge"), _LAYER_BUCKET)
+        .where("slice_ymax >= low AND slice_ymin <= high")
+        .where(f"{area_in_box('edges', SLICE)} > 0")
         .selectExpr(*_SLICE_KEY, "fid", "rivals", f"{_clipped('edges', SLICE)} AS edges")
     )
     most_rivals = contested.selectExpr("coalesce(max(rivals), 0)").first()[0]
@@ -55,7 +55,8 @@ def dissolved_cover(features: DataFrame, grid: Grid) -> DataFrame:
         .agg(*named(united="sum(area_term)"))
     )
     covered = "least(greatest(united, largest), summed_area, cell_area)"
-    return cells.join(unions, list(LAYER_CELL), "left").selectExpr(
+    settled = contested.join(unions, list(LAYER_CELL), "left")
+    return settled.unionByName(cells.where(~is_contested), allowMissingColumns=True).selectExpr(
         *LAYER_CELL,
         "polygons",
         "summed_area",
@@ -81,13 +82,14 @@ def _clipped(edges: Sql, box: Box) -> Sql:
 def _unite(parts: DataFrame, most_rivals: int) -> DataFrame:
     """One outline per slice. A crowded one is united in a tree of salted groups, never at once."""
     union = united_outline(F.collect_list("edges")).alias("edges")
-    calm = parts.where(f"rivals <= {2 * FAN_IN}").select(*_SLICE_KEY, "edges")
-    if most_rivals > 2 * FAN_IN:
-        crowded = parts.where(f"rivals > {2 * FAN_IN}").selectExpr(
-            *_SLICE_KEY, "edges", "pmod(xxhash64(fid), rivals) AS salt"
-        )
-        while most_rivals > 2 * FAN_IN:
-            crowded = crowded.groupBy(*_SLICE_KEY, *named(salt=f"salt div {FAN_IN}")).agg(union)
-            most_rivals = -(-most_rivals // FAN_IN)
-        calm = calm.unionByName(crowded.drop("salt"))
-    return calm.groupBy(_SLICE_KEY).agg(union)
+    calm = parts.where(f"rivals <= {2 * FAN_IN}").groupBy(_SLICE_KEY).agg(union)
+    if most_rivals <= 2 * FAN_IN:
+        return calm
+    crowded = parts.where(f"rivals > {2 * FAN_IN}").selectExpr(
+        *_SLICE_KEY, "edges", "pmod(xxhash64(fid), rivals) AS salt"
+    )
+    while most_rivals > 2 * FAN_IN:
+        salted = crowded.withColumn("salt", F.expr(f"salt div {FAN_IN}"))
+        crowded = salted.repartition(*_SLICE_KEY, "salt").groupBy(*_SLICE_KEY, "salt").agg(union)
+        most_rivals = -(-most_rivals // FAN_IN)
+    return calm.unionByName(crowded.groupBy(_SLICE_KEY).agg(union))
