@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hectagrid.operators.sieve import without_keys_of
 from hectagrid.sources.workspace import Workspace
 
 # After this many versions of changes the next one holds the whole table again.
 COMPACT_AFTER = 16
-# Rows are stored in the order of a hash bucket of their key, and a file holds runs of buckets.
+# Each file is in the order of a hash bucket of the key. A file of changes holds runs of buckets.
 BUCKETS = 4096
 BUCKETS_PER_RUN = 16
 
@@ -72,15 +73,16 @@ class KeyedTable:
         if folders and kind == _FULL:
             rows = self._overlaid(self.read(version), rows)
         bucketed = rows.withColumn(_BUCKET, self._bucket())
-        runs = bucketed.repartition(F.expr(f"{_BUCKET} div {BUCKETS_PER_RUN}"))
+        if kind == _CHANGES:
+            bucketed = bucketed.repartition(F.expr(f"{_BUCKET} div {BUCKETS_PER_RUN}"))
         name = f"{self.name}/{version:010d}-{kind}"
-        self._schema = self.workspace.replace(name, runs.sortWithinPartitions(_BUCKET)).schema
+        self._schema = self.workspace.replace(name, bucketed.sortWithinPartitions(_BUCKET)).schema
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self.keys), F.lit(BUCKETS))
 
     def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer, self.keys, "left_anti").unionByName(newer).select(older.columns)
+        return without_keys_of(older, newer, self.keys).unionByName(newer)
 
     def _folders(self, before: int | None = None) -> list[str]:
         """The finished versions from the last full one on, oldest first."""

@@ -9,6 +9,7 @@ from hectagrid.operators import rollup
 from hectagrid.operators.coverage import LAYER_CELL, layer_cover
 from hectagrid.operators.edits import changed_rows
 from hectagrid.operators.shapes import FEATURE_KEY
+from hectagrid.operators.sieve import with_keys_of
 from hectagrid.plans.refresh import tracked_features
 from hectagrid.sources.keyed_table import KeyedTable
 from hectagrid.sources.workspace import Workspace
@@ -54,7 +55,7 @@ def track_cover(edits: DataFrame, study: Study, workspace: Workspace) -> DataFra
 
         def update_cover() -> None:
             change = materialize(layer_cover(shapes, study.grid, sign="sign"))
-            known = cover.read(version, near=change).join(change, key, "left_semi")
+            known = with_keys_of(cover.read(version, near=change), change, key)
             sums = named(features="sum(features)", area=without_residue("sum(area)"))
             cover.upsert(known.unionByName(change).groupBy(key).agg(*sums), version)
 
