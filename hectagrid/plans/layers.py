@@ -231,5 +231,5 @@ def scored_pieces(
         study.spark, measured, lambda: LayerLookup(study, workspace, read, inputs_first=True)
     )
     gridded = rule_ops.gridded_scores(seconds.pieces())
-    scored = rule_ops.score_overlay(pieces, rules, gridded, seconds.shaped, kinds)
+    scored = rule_ops.score_overlay(pieces, rules, gridded, seconds.shaped, kinds, study.lattice)
     return scored.where(one_of("origin_layer", layers))
