@@ -1,4 +1,4 @@
-"""Keep wide rows out of a shuffle when their key cannot match, by a Bloom filter held in a table."""
+"""Keep wide rows out of a shuffle if their key cannot match, by a Bloom filter held in a table."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
